@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -109,6 +109,17 @@ def frame(spark: SparkSession, schema: StructType, *records: Mapping) -> DataFra
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def table_of(spark: SparkSession, schema: StructType | str, tuples: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return frame(spark, schema, *(dict(zip(schema.names, row, strict=True)) for row in tuples))
+
+
+def data_files(folder: str, partitions: str = "*") -> set[Path]:
+    """The Parquet files in some partitions. A rewritten file has a new name."""
+    return set(Path(folder).glob(f"{partitions}/*.parquet"))
+
+
 def deliver(input_dir: str | Path, name: str, records: Sequence[Mapping] | pa.Table) -> str:
     """Add one more file to an input table, as a collector would. Returns the input folder."""
     folder = Path(input_dir, f"{name}.parquet")

@@ -11,6 +11,13 @@ SECOND = 1_000 * MILLISECOND
 HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+
+
+def instant_of(micros: int | None) -> Column:
+    """A constant instant from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
@@ -38,13 +45,13 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(whole_periods(F.unix_micros(moment), DAY).cast("int"))
 
 
-def utc_hour(moment: Column | str) -> Column:
-    """The first instant of the UTC clock hour that holds ``moment``."""
-    return F.timestamp_micros(whole_periods(F.unix_micros(moment), HOUR) * HOUR)
+def period_start(moment: Column | str, period: int) -> Column:
+    """The first instant of the UTC ``HOUR`` or ``DAY`` that holds ``moment``."""
+    return F.timestamp_micros(whole_periods(F.unix_micros(moment), period) * period)
 
 
-def utc_text(moment: Column | str, pattern: str) -> Column:
+def utc_text(moment: Column | str, pattern: str = ISO_PATTERN) -> Column:
     """Format an instant as a clock in UTC shows it."""
     options = {"timestampFormat": pattern, "timeZone": "UTC"}
     # ``date_format`` always uses the session's zone; the JSON writer accepts one of its own.
-    return F.get_json_object(F.to_json(F.array(moment), options), "$[0]")
+    return F.get_json_object(F.to_json(F.named_struct(F.lit("at"), moment), options), "$.at")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from watchlake.functions.clock import SECOND, utc_day, whole_periods
+
 # Unicode white space, plus the four information separators U+001C to U+001F.
 WHITE_SPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -18,7 +20,7 @@ WHITE_SPACE = (
 _DIGITS = r"\A\d++\z"
 _NUMERAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*\z"
 # Two numerals without points, joined by "=", that differ only in zeros and exponent.
-_SAME_DIGITS = r"\A(-?(\d*[1-9]|)0*)=\s*[+-]?0*+\2[0]*+(?!\d)"
+_SAME_DIGITS = r"\A(-?(\d*[1-9]|)0*)=\s*[+-]?0*+\2[0]*+(?:[eE]|\s*\z)"
 
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = (
@@ -56,6 +58,17 @@ def instant(text: Column) -> Column:
     return spelled_out.try_cast("timestamp")
 
 
+def could_spell(text: Column, moment: Column) -> Column:
+    """A cheap test that every spelling of ``moment`` passes, and few other times do.
+
+    An offset moves the date by one day at most, and never changes the seconds.
+    """
+    dates = [text.contains(F.date_add(utc_day(moment), days).cast("string")) for days in (0, -1, 1)]
+    second = F.pmod(whole_periods(F.unix_micros(moment), SECOND), F.lit(60))
+    seconds = F.when(second > 0, F.lpad(second.cast("string"), 3, ":0")).otherwise("")
+    return text.contains(seconds) & (dates[0] | dates[1] | dates[2])
+
+
 def duration_seconds(text: Column) -> Column:
     """Read ``PT[nH][nM][nS]`` as seconds. Days, weeks, fractions and overflow give null."""
     rest, total = F.substr(text, F.lit(3)), F.lit(0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.keyed import look_up
-from watchlake.operators.lineage import materialize
+from watchlake.operators.lineage import materialize_as_table
 
 
 def linked_groups(memberships: DataFrame, node: str, via: str) -> DataFrame:
@@ -36,7 +36,7 @@ def linked_groups(memberships: DataFrame, node: str, via: str) -> DataFrame:
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and without repeats in either direction."""
     ends = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ends.where("a != b").distinct())
+    return materialize_as_table(ends.where("a != b").distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from watchlake.session import shared_folder
+from watchlake.session import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops: the result is a Parquet table, whose true size Spark knows.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so in a loop they
+    soon rule out every broadcast, and then grow so long that planning itself stalls.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.plans.bronze import responses, watchlists
 from watchlake.plans.bronze.collection import Collection, record_failures
 from watchlake.session import run_together
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_input, read_pending
 from watchlake.sources.lake import Lake
 
 __all__ = [
@@ -22,12 +22,6 @@ __all__ = [
 ]
 
 
-def read_pending(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The runs that wait to be processed, and the responses to their calls."""
-    runs = read_input(spark, input_dir, "pending_runs")
-    return runs, read_input(spark, input_dir, "api_responses")
-
-
 def watchlist_validate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each run's watchlist is accepted, and if not, why."""
     return watchlists.verdicts(read_input(spark, input_dir, "pending_runs"))

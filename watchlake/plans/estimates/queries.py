@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.estimates import sketches
 from watchlake.plans.silver.history import dated, video_readings
-from watchlake.plans.silver.queries import read_videos
 from watchlake.plans.telemetry.queries import read_calls
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_videos
 
 __all__ = [
     "approx_call_latency",
@@ -35,4 +34,4 @@ def approx_engagement_quartiles(spark: SparkSession, input_dir: str) -> DataFram
 
 def approx_heavy_channels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The channels that take up most of the collected video rows."""
-    return sketches.heavy_channels(read_input(spark, input_dir, "bronze_videos"))
+    return sketches.heavy_channels(read_videos(spark, input_dir))

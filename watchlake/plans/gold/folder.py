@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import last_collected
-from watchlake.plans.silver.history import at_snapshot
+from watchlake.plans.silver.history import at_snapshot, newest_instant
 from watchlake.sources.files import path_exists
 from watchlake.sources.lake import gold_tables
 
@@ -65,8 +65,7 @@ class GoldFolder:
     @cached_property
     def current_growth(self) -> DataFrame:
         """The growth rows of the newest snapshot, read from that day's folder alone."""
-        micros = self.mart_channel_snapshot.select(F.unix_micros(F.max("ingested_at"))).first()[0]
-        newest = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        newest = newest_instant(self.mart_channel_snapshot)
         return at_snapshot(self._tables["mart_channel_growth"].scan(), newest)
 
 

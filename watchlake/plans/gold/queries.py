@@ -8,8 +8,7 @@ from watchlake.plans.gold import store
 from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels
 from watchlake.plans.silver.history import accumulate, split_off_newest_day
-from watchlake.plans.silver.queries import read_channels, read_videos
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_channels, read_videos
 from watchlake.sources.lake import Lake
 
 __all__ = [
@@ -103,7 +102,7 @@ def gold_incremental_refresh(
     A lake without channel history first gets the loads of all earlier days.
     """
     lake = Lake(spark, lake_dir)
-    earlier, newest = split_off_newest_day(read_input(spark, input_dir, "bronze_channels"))
+    earlier, newest = split_off_newest_day(read_channels(spark, input_dir))
     stored = [lake.silver_channels, *(lake.gold[name] for name in store.CHANNEL_TABLES)]
     if any(table.is_empty() for table in stored):
         accumulate(lake.silver_channels, clean_channels(earlier))

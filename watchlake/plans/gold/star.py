@@ -1,4 +1,4 @@
-"""The star schema as DataFrames over the cleaned history.
+"""The star schema as DataFrames over the snapshot history.
 
 Clients get renamed and channels change lists, but channel ids are stable. So each channel belongs,
 with its whole history, to the client of its newest reading. Descriptive attributes go the other
@@ -12,12 +12,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from watchlake.functions.clock import instant_of
 from watchlake.functions.metrics import pooled_engagement, posting_cadence, to_decimals
 from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
 from watchlake.operators.ordered import with_position
 from watchlake.plans.gold.series import growth, last_collected, with_rank
-from watchlake.plans.silver.history import at_snapshot, dated, last_loaded
+from watchlake.plans.silver.cleaning import clean_channels, clean_videos
+from watchlake.plans.silver.history import at_snapshot, channel_readings, dated, last_loaded
 from watchlake.sources import schemas
 from watchlake.sources.files import empty_table
 from watchlake.sources.lake import Lake
@@ -33,9 +35,9 @@ _NEWEST = ("client_name", "is_owner", "subscriber_count", "view_count", "video_c
 class StarSchema:
     """The gold tables of one history, each an attribute with the table's name.
 
-    ``channels`` and ``videos`` are cleaned rows. They may hold rivals for a silver key, unless
-    ``merged`` promises otherwise, which saves a shuffle. The first use of any table makes one pass
-    over the channel history; everything else is lazy.
+    ``channels`` and ``videos`` are raw or cleaned rows. They may hold rivals for a silver key,
+    unless ``merged`` promises otherwise, which saves a shuffle. The first use of any table makes
+    one pass over the channel history; the tables themselves are lazy.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class StarSchema:
         if videos is None:
             videos = empty_table(channels.sparkSession, schemas.SILVER_VIDEOS)
         self._channels = dated(channels)
-        self._videos = dated(videos)
+        self._videos = videos
         self._merged = merged
 
     @classmethod
@@ -54,14 +56,14 @@ class StarSchema:
 
     @cached_property
     def _roster(self) -> DataFrame:
-        """One row per channel: the values of its newest reading, and its ``first`` reading."""
-        position = ("ingested_at", "load_order")
+        """One row per channel: the values of its newest reading and the attributes of its first."""
+        arrival = F.struct("ingested_at", "load_order").alias("first_arrival")
         earliest = F.struct(-F.unix_micros("ingested_at"), "load_order")
         ends = self._channels.groupBy("channel_id").agg(
-            F.max(F.struct(*position, *_NEWEST)).alias("newest"),
-            F.max_by(F.struct(*position, *_FIRST_SEEN), earliest).alias("first"),
+            F.max(F.struct("ingested_at", "load_order", *_NEWEST)).alias("newest"),
+            F.max_by(F.struct(arrival, *_FIRST_SEEN), earliest).alias("first"),
         )
-        return materialize(ends.select("channel_id", "newest.*", "first"))
+        return materialize(clean_channels(ends.select("channel_id", "newest.*", "first.*")))
 
     @cached_property
     def _extent(self) -> Row:
@@ -75,7 +77,7 @@ class StarSchema:
     @property
     def newest_snapshot(self) -> Column:
         """The time of the newest channel snapshot over all clients, as a constant."""
-        return F.timestamp_micros(F.lit(self._extent.newest_micros).cast("bigint"))
+        return instant_of(self._extent.newest_micros)
 
     @cached_property
     def dim_client(self) -> DataFrame:
@@ -83,7 +85,7 @@ class StarSchema:
 
         A new name renumbers the clients after it, so ids mean nothing outside one gold build.
         """
-        own = F.struct("first.ingested_at", "first.load_order", "first.channel_handle")
+        own = F.struct("first_arrival", "channel_handle")
         clients = self._roster.groupBy("client_name").agg(
             F.min(F.when(F.col("is_owner"), own))["channel_handle"].alias("owner_handle")
         )
@@ -95,17 +97,17 @@ class StarSchema:
     @cached_property
     def dim_channel(self) -> DataFrame:
         """Each channel's attributes as first seen."""
-        return _as_table(self._roster.select("channel_id", "first.*"), "dim_channel")
+        return _as_table(self._roster, "dim_channel")
 
     @cached_property
     def dim_video(self) -> DataFrame:
         """Each video's attributes as first seen."""
         # Only a video's first snapshot matters, so every step drops the later ones along the way.
         first_copy = [F.asc("ingested_at"), F.desc("load_order")]
-        per_list = first_per_key(self._videos, ["video_id", "client_name"], first_copy)
+        per_list = first_per_key(dated(self._videos), ["video_id", "client_name"], first_copy)
         canonical = first_per_key(self._relabelled(per_list), _VIDEO, first_copy)
         first = first_per_key(canonical, ["video_id"], ["ingested_at", "load_order"])
-        return _as_table(first, "dim_video")
+        return _as_table(clean_videos(first), "dim_video")
 
     @cached_property
     def channel_clients(self) -> DataFrame:
@@ -115,7 +117,7 @@ class StarSchema:
     @cached_property
     def canonical_channels(self) -> DataFrame:
         """Channel readings under the newest client; ``listed_client`` is the name at the time."""
-        readings = last_loaded(self._channels, ["channel_id"])
+        readings = channel_readings(self._channels)
         as_listed = readings.withColumnRenamed("client_name", "listed_client").drop("is_owner")
         owners = self._roster.select("channel_id", "client_name", "is_owner")
         relabelled = self._look_up(as_listed, owners, "channel_id")
@@ -146,7 +148,7 @@ class StarSchema:
         """The video facts of each channel's own newest video snapshot."""
         newest_copy = [F.desc("ingested_at"), F.desc("load_order")]
         newest = first_per_key(self._relabelled(self._silver(self._videos)), _VIDEO, newest_copy)
-        facts = _as_table(self._with_client_id(newest), "fact_video_stats")
+        facts = _as_table(self._with_client_id(clean_videos(newest)), "fact_video_stats")
         return last_collected(materialize(facts))
 
     @cached_property
@@ -158,7 +160,7 @@ class StarSchema:
     def current_channels(self) -> DataFrame:
         """The channel facts of the newest snapshot, with first-seen titles."""
         newest = at_snapshot(self._roster, self.newest_snapshot)
-        return self._ranked(self._with_client_id(newest), "first.channel_title")
+        return self._ranked(self._with_client_id(newest), "channel_title")
 
     @cached_property
     def current_growth(self) -> DataFrame:
@@ -169,10 +171,7 @@ class StarSchema:
     def channel_video_metrics(self) -> DataFrame:
         """Each channel's view-weighted engagement and posting cadence at the newest snapshot."""
         videos = self._canonical(at_snapshot(self._videos, self.newest_snapshot))
-        metrics = videos.groupBy("client_name", "channel_id").agg(
-            to_decimals(pooled_engagement(), ENGAGEMENT_DECIMALS).alias("engagement_rate"),
-            to_decimals(posting_cadence(), CADENCE_DECIMALS).alias("videos_per_week"),
-        )
+        metrics = _video_metrics(videos, "client_name", "channel_id")
         return (
             self._with_client_id(metrics)
             .where(F.col("client_id").isNotNull())
@@ -182,8 +181,10 @@ class StarSchema:
     @cached_property
     def mart_channel_snapshot(self) -> DataFrame:
         """The current picture. A channel that the newest snapshot missed has no row."""
-        keys = ["client_id", "channel_id"]
-        picture = self.current_channels.join(self.channel_video_metrics, keys, "left")
+        # All copies of a current channel's video go to that channel's client, so none is looked up.
+        copies = self._silver(clean_videos(at_snapshot(self._videos, self.newest_snapshot)))
+        metrics = _video_metrics(last_loaded(copies, ["video_id", "channel_id"]), "channel_id")
+        picture = self.current_channels.join(metrics, "channel_id", "left")
         return _as_table(picture, "mart_channel_snapshot")
 
     def _look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -194,7 +195,7 @@ class StarSchema:
         return self._look_up(rows, self.dim_client.drop("owner_handle"), "client_name")
 
     def _channel_facts(self, history: DataFrame, members: DataFrame) -> DataFrame:
-        readings = last_loaded(history, ["channel_id"]).drop("is_owner")
+        readings = channel_readings(history).drop("is_owner")
         ranked = self._ranked(self._look_up(readings, members, "channel_id"))
         return _as_table(ranked, "fact_channel_stats")
 
@@ -210,10 +211,18 @@ class StarSchema:
         return joined.withColumn("client_name", F.coalesce("newest_client", "client_name"))
 
     def _silver(self, videos: DataFrame) -> DataFrame:
+        videos = dated(videos)
         return videos if self._merged else last_loaded(videos, ["video_id", "client_name"])
 
     def _canonical(self, videos: DataFrame) -> DataFrame:
-        return last_loaded(self._relabelled(self._silver(videos)), _VIDEO)
+        return last_loaded(self._relabelled(self._silver(clean_videos(videos))), _VIDEO)
+
+
+def _video_metrics(videos: DataFrame, *keys: str) -> DataFrame:
+    return videos.groupBy(*keys).agg(
+        to_decimals(pooled_engagement(), ENGAGEMENT_DECIMALS).alias("engagement_rate"),
+        to_decimals(posting_cadence(), CADENCE_DECIMALS).alias("videos_per_week"),
+    )
 
 
 def _as_table(rows: DataFrame, name: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.network import graph
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_channels
 
 __all__ = ["client_alias_groups", "competitor_groups", "reference_channel_score"]
 
 
 def _listings(spark: SparkSession, input_dir: str) -> DataFrame:
-    return graph.listings(read_input(spark, input_dir, "bronze_channels"))
+    return graph.listings(read_channels(spark, input_dir))
 
 
 def client_alias_groups(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Typing and tidying raw rows, one row at a time, and counting what that loses."""
+"""Typing and tidying raw rows, one row at a time, and counting what that loses.
+
+Cleaning skips columns that are absent or already typed. A plan that keeps only a few of many rows
+can therefore choose them first, and pay for reading only those.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +15,8 @@ from pyspark.sql import functions as F
 from watchlake.functions.clock import utc_day
 from watchlake.functions.parsing import counter, duration_seconds, evaluated_once, instant, stripped
 
-Readers = Mapping[str, Callable[[Column], Column]]
+Reader = Callable[[Column], Column]
+Readers = Mapping[str, Reader]
 
 # The raw text columns of each table, and how they are read.
 CHANNEL_READERS: Readers = {
@@ -33,20 +39,33 @@ VIDEO_READERS: Readers = {
 UNKNOWN_COUNTRY = "UNKNOWN"
 
 
-def clean_channels(raw: DataFrame) -> DataFrame:
+def is_raw(rows: DataFrame, column: str) -> bool:
+    """Whether ``column`` is still text."""
+    return (column, "string") in rows.dtypes
+
+
+def with_snapshot_time(rows: DataFrame) -> DataFrame:
+    """Read ``ingested_at`` and nothing else. Most plans filter on it, so it is read only once."""
+    if not is_raw(rows, "ingested_at"):
+        return rows
+    return rows.withColumn("ingested_at", evaluated_once(_value(instant, "ingested_at")))
+
+
+def clean_channels(rows: DataFrame) -> DataFrame:
     """Typed counters and times, a stripped title and an upper-case country."""
-    values = _read(CHANNEL_READERS)
-    values["channel_title"] = stripped(F.col("channel_title"))
-    values["channel_country"] = F.coalesce(F.upper("channel_country"), F.lit(UNKNOWN_COUNTRY))
-    return _with_values(raw, values)
+    rows = with_snapshot_time(rows)
+    tidying = {"channel_title": stripped, "channel_country": _country}
+    return rows.withColumns(_values(rows, {**CHANNEL_READERS, **tidying}))
 
 
-def clean_videos(raw: DataFrame) -> DataFrame:
+def clean_videos(rows: DataFrame) -> DataFrame:
     """Typed counters and times, a stripped title, and the duration in seconds beside its text."""
-    values = _read(VIDEO_READERS)
-    values["video_duration_seconds"] = values.pop("video_duration")
-    values["video_title"] = stripped(F.col("video_title"))
-    return _with_values(raw, values)
+    rows = with_snapshot_time(rows)
+    values = _values(rows, {**VIDEO_READERS, "video_title": stripped})
+    seconds = values.pop("video_duration", None)
+    if seconds is not None and "video_duration_seconds" not in rows.columns:
+        values["video_duration_seconds"] = seconds
+    return rows.withColumns(values)
 
 
 def quality_profile(raw: DataFrame, table_name: str, readers: Readers) -> DataFrame:
@@ -58,7 +77,7 @@ def quality_profile(raw: DataFrame, table_name: str, readers: Readers) -> DataFr
             (F.count("*") - F.count(name)).alias("null_count"),
             (F.count(name) - F.count(value)).alias("unreadable_count"),
         )
-        for name, value in _read(readers).items()
+        for name, value in _values(raw, readers).items()
     ]
     days = raw.groupBy(utc_day("landed_at").alias("landed_date"))
     return days.agg(F.array(*checks).alias("checks")).select(
@@ -66,11 +85,15 @@ def quality_profile(raw: DataFrame, table_name: str, readers: Readers) -> DataFr
     )
 
 
-def _read(readers: Readers) -> dict[str, Column]:
-    return {name: read(F.col(name)) for name, read in readers.items()}
+def _country(code: Column) -> Column:
+    return F.coalesce(F.upper(code), F.lit(UNKNOWN_COUNTRY))
+
+
+def _values(rows: DataFrame, readers: Readers) -> dict[str, Column]:
+    return {name: _value(read, name) for name, read in readers.items() if is_raw(rows, name)}
 
 
-def _with_values(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
-    # Most plans filter on the snapshot time, so it is read first, and the rest only where needed.
-    snapshot_time = evaluated_once(values.pop("ingested_at"))
-    return raw.drop("landed_at").withColumn("ingested_at", snapshot_time).withColumns(values)
+@cache
+def _value(read: Reader, column: str) -> Column:
+    """Building a reader's expression takes many calls to the JVM, so each is built once."""
+    return read(F.col(column))

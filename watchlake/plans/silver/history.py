@@ -12,18 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.clock import utc_day
+from watchlake.functions.clock import DAY, instant_of, period_start, utc_day
+from watchlake.functions.parsing import could_spell
 from watchlake.operators.keyed import first_per_key
 from watchlake.operators.lineage import materialize
+from watchlake.plans.silver.cleaning import clean_channels, clean_videos, is_raw, with_snapshot_time
 from watchlake.sources import schemas
 from watchlake.sources.lake import LOAD_ORDER
 from watchlake.sources.table import BY_SNAPSHOT_DAY, DatedTable
 
 
 def dated(history: DataFrame) -> DataFrame:
-    """The cleaned rows that belong to a snapshot, with ``load_order``: greater was loaded later."""
+    """The raw or cleaned rows that belong to a snapshot, with ``load_order``: greater is later."""
     order = F.struct(*LOAD_ORDER) if "run_id" in history.columns else F.col("landing_id")
-    return history.where(F.col("ingested_at").isNotNull()).withColumn("load_order", order)
+    timed = with_snapshot_time(history).where("ingested_at IS NOT NULL")
+    return timed.withColumn("load_order", order)
 
 
 def last_loaded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,26 +36,38 @@ def last_loaded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def channel_readings(channels: DataFrame) -> DataFrame:
     """One cleaned row per channel and snapshot."""
-    return last_loaded(dated(channels), ["channel_id"])
+    return last_loaded(clean_channels(dated(channels)), ["channel_id"])
 
 
 def video_readings(videos: DataFrame) -> DataFrame:
     """One cleaned row per video and snapshot."""
-    return last_loaded(dated(videos), ["video_id"])
+    return last_loaded(clean_videos(dated(videos)), ["video_id"])
 
 
 def at_snapshot(rows: DataFrame, moment: Column) -> DataFrame:
-    """The rows of one snapshot. Of a stored table, only that day's folder is read."""
+    """The rows of the snapshot at a constant ``moment``, skipping as much of the scan as can be.
+
+    Of a stored table, only that day's folder is read. Raw rows are sifted by their text before
+    their time is read, which Parquet can do for whole row groups at once.
+    """
     if BY_SNAPSHOT_DAY.name in rows.columns:
-        rows = rows.where(F.col(BY_SNAPSHOT_DAY.name) == utc_day(moment))
+        # The day is null throughout a table that was written without day folders.
+        day = F.col(BY_SNAPSHOT_DAY.name)
+        rows = rows.where((day == utc_day(moment)) | day.isNull())
+    if is_raw(rows, "ingested_at"):
+        rows = with_snapshot_time(rows.where(could_spell(F.col("ingested_at"), moment)))
     return rows.where(F.col("ingested_at") == moment)
 
 
+def newest_instant(rows: DataFrame, column: str = "ingested_at") -> Column:
+    """The greatest instant in a column, found now, as a constant that filters can push down."""
+    return instant_of(rows.select(F.unix_micros(F.max(column))).first()[0])
+
+
 def split_off_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that landed before the UTC day of the newest load, and those that landed on it."""
-    newest_day = F.lit(raw.select(utc_day(F.max("landed_at"))).first()[0])
-    landing_day = utc_day("landed_at")
-    return raw.where(landing_day < newest_day), raw.where(landing_day == newest_day)
+    midnight = period_start(newest_instant(raw, "landed_at"), DAY)
+    return raw.where(F.col("landed_at") < midnight), raw.where(F.col("landed_at") >= midnight)
 
 
 def accumulate(history: DatedTable, cleaned: DataFrame) -> None:

@@ -9,33 +9,23 @@ from watchlake.operators.keyed import join_null_safe
 from watchlake.plans.silver import cleaning
 from watchlake.plans.silver.history import accumulate, merge_effects, split_off_newest_day
 from watchlake.sources import schemas
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_channels, read_input, read_videos
 from watchlake.sources.lake import Lake
 
 __all__ = ["bronze_quality_profile", "silver_channels", "silver_upsert_batch", "silver_videos"]
 
 
-def read_channels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every landed channel row, cleaned."""
-    return cleaning.clean_channels(read_input(spark, input_dir, "bronze_channels"))
-
-
-def read_videos(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every landed video row, cleaned."""
-    return cleaning.clean_videos(read_input(spark, input_dir, "bronze_videos"))
-
-
 def silver_channels(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge landed channel rows into the history: one row per client, channel and snapshot."""
     history = Lake(spark, lake_dir).silver_channels
-    accumulate(history, read_channels(spark, input_dir))
+    accumulate(history, cleaning.clean_channels(read_channels(spark, input_dir)))
     return history.read().select(*schemas.SILVER_CHANNELS.names)
 
 
 def silver_videos(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge landed video rows into the history: one row per client, video and snapshot."""
     history = Lake(spark, lake_dir).silver_videos
-    accumulate(history, read_videos(spark, input_dir))
+    accumulate(history, cleaning.clean_videos(read_videos(spark, input_dir)))
     return history.read().select(*schemas.SILVER_VIDEOS.names)
 
 
@@ -47,7 +37,7 @@ def silver_upsert_batch(
     A lake without video history first gets the loads of all earlier days.
     """
     history = Lake(spark, lake_dir).silver_videos
-    earlier, newest = split_off_newest_day(read_input(spark, input_dir, "bronze_videos"))
+    earlier, newest = split_off_newest_day(read_videos(spark, input_dir))
     if history.is_empty():
         accumulate(history, cleaning.clean_videos(earlier))
     batch = cleaning.clean_videos(newest)

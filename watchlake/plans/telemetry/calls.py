@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.clock import MILLISECOND, elapsed, utc_day, utc_hour
+from watchlake.functions.clock import HOUR, MILLISECOND, elapsed, period_start, utc_day
 from watchlake.functions.parsing import evaluated_once, instant
 from watchlake.operators.ordered import with_running_sum
 from watchlake.sources.lake import Lake
@@ -82,7 +82,7 @@ def hourly_health(calls: DataFrame) -> DataFrame:
     errors = F.count_if(F.col("status") == "error")
     return (
         calls.where(F.col("called_at").isNotNull())
-        .groupBy(utc_hour("called_at").alias("hour_start"), "endpoint")
+        .groupBy(period_start("called_at", HOUR).alias("hour_start"), "endpoint")
         .agg(
             F.count("*").alias("calls"),
             errors.alias("errors"),

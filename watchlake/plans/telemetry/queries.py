@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.bronze.collection import Collection
-from watchlake.plans.bronze.queries import read_pending
 from watchlake.plans.telemetry import calls, captures, digest, health, runs
-from watchlake.sources.inputs import read_input, read_optional_input
+from watchlake.sources.inputs import read_input, read_optional_input, read_pending
 from watchlake.sources.lake import Lake
 
 __all__ = [

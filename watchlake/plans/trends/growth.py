@@ -1,4 +1,7 @@
-"""How each channel develops. All functions take channel readings, one per channel and snapshot."""
+"""How each channel develops.
+
+``history`` is raw or cleaned channel rows; ``readings`` are one cleaned row per channel and snapshot.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,20 @@ from watchlake.functions.metrics import change
 from watchlake.operators.keyed import first_per_key, look_up
 from watchlake.operators.ordered import with_position
 from watchlake.plans.gold.series import channel_series
+from watchlake.plans.silver.cleaning import clean_channels, with_snapshot_time
+from watchlake.plans.silver.history import dated
 
 FORECAST_DAYS = 30
 
 
 def daily_growth(history: DataFrame) -> DataFrame:
-    """Each channel's last counters per UTC day, and their change since its last day with any.
-
-    ``history`` may also hold several ``dated`` copies of a reading.
-    """
-    closing = first_per_key(
-        history.withColumn("snapshot_date", utc_day("ingested_at")),
+    """Each channel's last counters per UTC day, and their change since its last day with any."""
+    last_of_day = first_per_key(
+        dated(history).withColumn("snapshot_date", utc_day("ingested_at")),
         ["channel_id", "snapshot_date"],
         [F.desc("ingested_at"), F.desc("load_order")],
     )
+    closing = clean_channels(last_of_day)
     figures = ("snapshot_date", "subscriber_count", "view_count", "video_count")
     days_apart = F.datediff("snapshot_date", "before.snapshot_date").cast("bigint")
     gained = change("subscriber_count", "before.subscriber_count")
@@ -119,12 +122,13 @@ def attribute_versions(readings: DataFrame) -> DataFrame:
 def gaps(history: DataFrame) -> DataFrame:
     """The stretches of snapshots that a channel missed after it was first seen.
 
-    ``history`` may also hold several ``dated`` copies of a reading. Snapshots are numbered, and a
-    jump in a channel's numbers is a gap, so absences are never listed one by one.
+    Snapshots are numbered, and a jump in a channel's numbers is a gap, so absences are never
+    listed one by one.
     """
-    instants = history.select("ingested_at").distinct()
+    spellings = history.select("ingested_at").distinct()
+    instants = with_snapshot_time(spellings).dropna().distinct()
     calendar = with_position(instants, [], ["ingested_at"], "number", total="snapshots")
-    presences = history.select("channel_id", "ingested_at").distinct()
+    presences = dated(history).select("channel_id", "ingested_at").distinct()
     series = channel_series()
     stretches = (
         look_up(presences, calendar, ["ingested_at"], "inner")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.queries import fact_channel_stats, fact_video_stats
-from watchlake.plans.silver.history import channel_readings, dated, video_readings
-from watchlake.plans.silver.queries import read_channels, read_videos
+from watchlake.plans.silver.history import channel_readings, video_readings
 from watchlake.plans.trends import growth, monetization, rivalry, videos
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_channels, read_input, read_videos
 
 __all__ = [
     "channel_attribute_history",
@@ -30,7 +29,7 @@ __all__ = [
 
 def daily_channel_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily growth in subscribers, views and videos, whatever the snapshot interval was."""
-    return growth.daily_growth(dated(read_channels(spark, input_dir)))
+    return growth.daily_growth(read_channels(spark, input_dir))
 
 
 def subscriber_gain_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,21 +49,21 @@ def channel_attribute_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stretches of snapshots that each channel missed, open-ended ones included."""
-    return growth.gaps(dated(read_channels(spark, input_dir)))
+    return growth.gaps(read_channels(spark, input_dir))
 
 
 def monetization_projection(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each channel can start to earn money and how much, under the default assumptions."""
     readings = channel_readings(read_channels(spark, input_dir))
     counters = readings.select("channel_id", "ingested_at", "subscriber_count", "view_count")
-    catalogue = videos.newest_readings(dated(read_videos(spark, input_dir)))
+    catalogue = videos.newest_readings(read_videos(spark, input_dir))
     return monetization.projection(materialize(counters), catalogue)
 
 
 def theme_top_five(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five biggest current channels of each theme, across all watchlists."""
     themes = read_input(spark, input_dir, "channel_themes")
-    return rivalry.theme_leaders(dated(read_channels(spark, input_dir)), themes)
+    return rivalry.theme_leaders(read_channels(spark, input_dir), themes)
 
 
 def top_five_spells(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,8 +78,8 @@ def owner_overtakes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def watchlist_ranking_as_listed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each watchlist ranked as it stood at the time, with no channel moved to another client."""
-    ranks = rivalry.ranks_as_listed(dated(read_channels(spark, input_dir)))
-    return rivalry.with_list_movement(ranks).drop("load_order")
+    ranks = rivalry.ranks_as_listed(read_channels(spark, input_dir))
+    return rivalry.with_list_movement(ranks).drop("landing_id")
 
 
 def trending_videos(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,4 +94,4 @@ def engagement_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def video_length_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Views and engagement of short, medium and long videos on each channel."""
-    return videos.length_performance(videos.newest_readings(dated(read_videos(spark, input_dir))))
+    return videos.length_performance(videos.newest_readings(read_videos(spark, input_dir)))

@@ -10,7 +10,14 @@ from watchlake.functions.parsing import handle_slug
 from watchlake.operators.intervals import overlapping_pairs
 from watchlake.operators.keyed import look_up, top_per_key
 from watchlake.plans.gold.series import channel_series, with_rank
-from watchlake.plans.silver.history import last_loaded
+from watchlake.plans.silver.cleaning import clean_channels, with_snapshot_time
+from watchlake.plans.silver.history import (
+    at_snapshot,
+    channel_readings,
+    dated,
+    last_loaded,
+    newest_instant,
+)
 
 LISTING = ["client_name", "channel_id"]
 
@@ -95,10 +102,11 @@ def _meetings(owner_track: Column, rival_track: Column) -> Column:
 
 
 def ranks_as_listed(history: DataFrame) -> DataFrame:
-    """Rank ``dated`` channel rows on each list as it stood, so a shared channel counts on all."""
-    listed = last_loaded(history, LISTING)
-    needed = listed.select(*LISTING, "ingested_at", "subscriber_count", "load_order")
-    return with_rank(needed, "client_name").drop("is_top5")
+    """Rank channel rows on each list as it stood, so that a shared channel counts on all."""
+    counts = clean_channels(dated(history)).select(
+        *LISTING, "ingested_at", "subscriber_count", "landing_id", "load_order"
+    )
+    return with_rank(last_loaded(counts, LISTING), "client_name").drop("is_top5", "load_order")
 
 
 def with_list_movement(ranks: DataFrame) -> DataFrame:
@@ -116,10 +124,10 @@ def themes_by_slug(themes: DataFrame) -> DataFrame:
 
 
 def theme_leaders(history: DataFrame, themes: DataFrame, count: int = TOP_RANKS) -> DataFrame:
-    """The biggest channels of each theme in the newest snapshot of ``dated`` channel rows."""
-    newest = history.agg(F.max("ingested_at")).scalar()
+    """The biggest channels of each theme in the newest snapshot of the channel rows."""
+    newest = newest_instant(with_snapshot_time(history.select("ingested_at").distinct()))
     current = (
-        last_loaded(history.where(F.col("ingested_at") == newest), ["channel_id"])
+        channel_readings(at_snapshot(history, newest))
         .where(F.col("subscriber_count").isNotNull())
         .withColumn("slug", handle_slug(F.col("channel_handle")))
     )

@@ -11,6 +11,8 @@ from watchlake.operators.keyed import first_per_key, top_per_key
 from watchlake.operators.lineage import materialize
 from watchlake.operators.ordered import with_middle_value
 from watchlake.plans.gold.series import channel_series
+from watchlake.plans.silver.cleaning import clean_videos
+from watchlake.plans.silver.history import dated
 
 TRENDING_COUNT = 10
 
@@ -20,8 +22,9 @@ MEDIUM_SECONDS = 1200
 
 
 def newest_readings(history: DataFrame) -> DataFrame:
-    """Of ``dated`` video rows, the newest reading of each video."""
-    return first_per_key(history, ["video_id"], [F.desc("ingested_at"), F.desc("load_order")])
+    """Of raw or cleaned video rows, the newest reading of each video, cleaned."""
+    newest_first = [F.desc("ingested_at"), F.desc("load_order")]
+    return clean_videos(first_per_key(dated(history), ["video_id"], newest_first))
 
 
 def trending(facts: DataFrame, count: int = TRENDING_COUNT) -> DataFrame:

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw text compresses so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One monitoring cycle compiles several hundred classes and the next cycle needs them again.

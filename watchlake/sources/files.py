@@ -9,10 +9,21 @@ from pyspark.sql.types import StructType
 from watchlake.sources.schemas import TEXT, columns
 
 
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def has_subfolder(spark: SparkSession, folder: str) -> bool:
+    """Whether an existing folder holds another one."""
+    file_system, location = _locate(spark, folder)
+    return any(entry.isDirectory() for entry in file_system.listStatus(location))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -25,6 +25,22 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
 
 
+def read_channels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every landed channel row, raw."""
+    return read_input(spark, input_dir, "bronze_channels")
+
+
+def read_videos(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every landed video row, raw."""
+    return read_input(spark, input_dir, "bronze_videos")
+
+
+def read_pending(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The runs that wait to be processed, and the responses to their calls."""
+    runs = read_input(spark, input_dir, "pending_runs")
+    return runs, read_input(spark, input_dir, "api_responses")
+
+
 def read_optional_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table that a new installation may not have yet; it is empty until then."""
     return read_folder(spark, f"{input_dir}/{name}.parquet", INPUT_TABLES[name])

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructType
 from watchlake.functions.clock import utc_day
 from watchlake.operators.keyed import first_per_key, join_null_safe
 from watchlake.operators.lineage import materialize
-from watchlake.sources.files import empty_table, path_exists, read_folder
+from watchlake.sources.files import empty_table, has_subfolder, path_exists, read_folder
 from watchlake.sources.schemas import columns
 
 # The folder name that Spark gives to a null partition value.
@@ -99,6 +99,12 @@ class DatedTable(Table):
             wanted |= partition.isNull()
         return self.scan().where(wanted).select(*self.schema.names)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        super().overwrite(rows)
+        if not has_subfolder(self.spark, self.path):
+            # Without rows there is no file, and other readers would not find the columns.
+            self._write_empty_partition(None)
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` in by key; on equal versions the new row wins. Safe to repeat.
 
@@ -133,6 +139,7 @@ class DatedTable(Table):
         shrinking = {day for day, gains in gains_rows.items() if not gains}
         emptied = shrinking - self.dates_of(kept) if shrinking else ()
         self._replace_partitions(kept.unionByName(changes.where("_sign > 0").drop("_sign")))
+        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
         for day in emptied:
             self._write_empty_partition(day)
 
@@ -140,7 +147,6 @@ class DatedTable(Table):
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def _write_empty_partition(self, day: date | None) -> None:
-        """Dynamic overwrite skips a partition that gets no rows, which would keep its old ones."""
         folder = f"{self.path}/{self.partitioning.name}={day or _NULL_PARTITION}"
         Table(self.spark, folder, self.schema).overwrite(empty_table(self.spark, self.schema))
 

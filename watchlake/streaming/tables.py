@@ -22,7 +22,7 @@ GROWTH = columns(
     delta_views=LONG,
     load_order=LONG,
 )
-LIST_RANKS = columns(_LISTED, subscriber_count=LONG, load_order=LONG, rank=LONG)
+LIST_RANKS = columns(_LISTED, subscriber_count=LONG, landing_id=LONG, rank=LONG)
 ALERTS = columns(_LISTED, rank=LONG, prev_rank=LONG, status_top5=TEXT)
 SIGHTINGS = columns(
     channel_id=TEXT,

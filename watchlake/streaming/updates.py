@@ -74,7 +74,7 @@ def update_growth(live: LiveTables, raw: DataFrame) -> None:
 
 def update_alerts(live: LiveTables, raw: DataFrame) -> None:
     """Keep the crossings of the top-five line; late rows add and withdraw alerts."""
-    listing = [*LISTING, "ingested_at", "subscriber_count", "load_order"]
+    listing = [*LISTING, "ingested_at", "subscriber_count", "landing_id"]
     arrived = materialize(dated(clean_channels(raw)).select(*listing))
     tail = _Tail(live.list_ranks, arrived, "client_name")
     stored = tail.of(live.list_ranks)
