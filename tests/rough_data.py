@@ -37,7 +37,8 @@ def write_rough_copy(source_dir: str, target_dir: str) -> None:
     for table, (row_id, hot, optional) in _DAMAGE.items():
         query = f"FROM {table}"
         for column in hot.split():
-            value = f"(SELECT min({column}) FROM {table} WHERE {column}::VARCHAR > '2')"
+            some_value = f"(SELECT min({column}) FROM {table} WHERE {column} > '2')"
+            value = "true" if column == "is_owner" else some_value
             query = _replaced(query, column, f"hash({row_id}, 'hot {column}') % 3 = 0", value)
         for column in optional.split():
             query = _replaced(query, column, f"hash({row_id}, 'null {column}') % 11 = 0", "NULL")

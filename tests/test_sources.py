@@ -43,10 +43,12 @@ def test_an_empty_batch_and_a_failed_write_leave_the_files_alone(spark, table, m
     table.upsert(table_of(spark, SCHEMA, []))
 
     writer = DatedTable._writer
-    broken = F.raise_error("disk full").cast("string")
-    monkeypatch.setattr(
-        DatedTable, "_writer", lambda self, merged: writer(self, merged.withColumn("note", broken))
-    )
+
+    def failing_writer(self, merged, _):
+        broken = F.when(F.col("note") == "lost", F.raise_error("disk full")).otherwise("")
+        return writer(self, merged.withColumn("note", broken), regroup=False)
+
+    monkeypatch.setattr(DatedTable, "_writer", failing_writer)
     with pytest.raises(PySparkException, match="disk full"):
         table.upsert(table_of(spark, SCHEMA, [("a", at(1), 9, "lost")]))
     assert data_files(table.path) == files

@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_same, settings, specified
+from tests.support import assert_same, plan, settings, specified
 from watchlake import specs
 from watchlake.catalog import QUERIES
 
 SPECIFIED = [name for name in QUERIES if name in specs.names()]
 
+# Between them, these reach every place where a plan chooses its way by the size of the data.
+SIZE_DEPENDENT = [
+    "api_failure_streaks",
+    "fact_video_stats",
+    "layer_growth",
+    "mart_channel_growth",
+    "quick_reading",
+    "snapshot_gaps",
+    "video_length_performance",
+    "watchlist_ranking_as_listed",
+]
+
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_collected_data(spark, small_dir, name):
-    expected = specified(small_dir, name)
+def test_on_skewed_data_in_another_time_zone(spark, rough_dir, name):
+    expected = specified(rough_dir, name)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, small_dir), expected)
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Marquesas"}):
+        result = QUERIES[name](spark, rough_dir)
+        assert not re.search("EvalPython|CartesianProduct|NestedLoop", plan(result))
+        assert_same(result, expected)
 
 
 @pytest.mark.usefixtures("cluster_paths")
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_skewed_data_without_broadcasts_in_another_time_zone(spark, rough_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Marquesas"}):
-        assert_same(QUERIES[name](spark, rough_dir), specified(rough_dir, name))
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_with_split_groups_and_without_broadcasts(spark, rough_dir, name):
+    assert_same(QUERIES[name](spark, rough_dir), specified(rough_dir, name))
+
+
+@pytest.mark.parametrize("name", ["kpi_cards", "land_videos", "owner_overtakes", "top_videos"])
+def test_on_data_as_collected(spark, small_dir, name):
+    assert_same(QUERIES[name](spark, small_dir), specified(small_dir, name))
+
+
+@pytest.mark.parametrize("other", [[1.0], [1.0, 1.0], [1.0, 0.0], [1.000001, None]])
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same(pa.table({"x": [1.0, None]}), pa.table({"x": other}))

@@ -16,14 +16,14 @@ HLL_BITS = 14
 # An estimated quantile is off by at most one part in this many, by rank.
 QUANTILE_ACCURACY = 1_000
 
-# A channel is heavy from this share of all rows. With so many counters, no estimate is off by
-# more than 0.0003 of all rows, which the margin covers.
+# A channel is heavy from this share of all rows. A sketch with so many counters, of which the
+# upper half is read, errs by less than the margin, again as a share of all rows.
 HEAVY_SHARE = 0.005
 HEAVY_MARGIN = 0.0005
 HEAVY_COUNTERS = 10_000
 
-# Partial sketches are merged in this many tasks before the last merge.
-_MERGE_TASKS = 256
+# The sketches of all input partitions are merged in this many groups, not in one task.
+_MERGE_GROUPS = 256
 
 _DISTINCT = {
     "client_count": "client_name",
@@ -84,20 +84,14 @@ def engagement_quartiles(readings: DataFrame) -> DataFrame:
 
 def heavy_channels(rows: DataFrame) -> DataFrame:
     """The channels that hold ``HEAVY_SHARE`` of the rows or more, without a count per channel."""
-    threshold = HEAVY_SHARE - HEAVY_MARGIN
-    partial = rows.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
-    merged = (
-        partial.groupBy("merge_task")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(channel_id, {HEAVY_COUNTERS}) AS sketch"),
-            F.count("*").alias("row_count"),
-        )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {HEAVY_COUNTERS}) AS sketch",
-            "sum(row_count) AS total_rows",
-        )
+    leaders = F.expr(f"approx_top_k(channel_id, {HEAVY_COUNTERS // 2}, {HEAVY_COUNTERS})")
+    return (
+        rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(leaders.alias("leaders"))
+        .select(F.inline("leaders").alias("channel_id", "row_count"))
+        .groupBy("channel_id")
+        .agg(F.sum("row_count").alias("estimated_rows"))
+        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
+        .where(F.col("estimated_rows") >= (HEAVY_SHARE - HEAVY_MARGIN) * F.col("total_rows"))
     )
-    heaviest = F.expr(f"approx_top_k_estimate(sketch, {int(2 / threshold)})")
-    return merged.select(
-        F.inline(heaviest).alias("channel_id", "estimated_rows"), "total_rows"
-    ).where(F.col("estimated_rows") >= threshold * F.col("total_rows"))

@@ -27,6 +27,7 @@ from watchlake.sources.lake import Lake
 ENGAGEMENT_DECIMALS = 5
 CADENCE_DECIMALS = 2
 
+_LISTED_VIDEO = ("video_id", "client_name")
 _VIDEO = ("video_id", "channel_id", "client_name")
 _FIRST_SEEN = ("channel_handle", "channel_title", "channel_country", "channel_published_at")
 _NEWEST = ("client_name", "is_owner", "subscriber_count", "view_count", "video_count")
@@ -36,7 +37,7 @@ class StarSchema:
     """The gold tables of one history, each an attribute with the table's name.
 
     ``channels`` and ``videos`` are raw or cleaned rows. They may hold rivals for a silver key,
-    unless ``merged`` promises otherwise, which saves a shuffle. The first use of any table makes
+    unless ``merged`` promises otherwise, which saves a pass. The first use of any table makes
     one pass over the channel history; the tables themselves are lazy.
     """
 
@@ -68,12 +69,26 @@ class StarSchema:
     @cached_property
     def _extent(self) -> Row:
         """The newest snapshot, and the sizes that decide how to join and rank."""
-        return self._roster.agg(
-            F.unix_micros(F.max("ingested_at")).alias("newest_micros"),
+        clients = self._roster.groupBy("client_name").agg(
+            F.max("ingested_at").alias("newest"),
             F.count("*").alias("channels"),
-            lookup_bytes("channel_id", "client_name").alias("lookup_bytes"),
+            lookup_bytes("channel_id", "client_name").alias("bytes"),
+        )
+        return clients.agg(
+            F.unix_micros(F.max("newest")).alias("newest_micros"),
+            F.count("*").alias("clients"),
+            F.max("channels").alias("longest_list"),
+            F.sum("bytes").alias("channel_bytes"),
+            lookup_bytes("client_name").alias("client_bytes"),
         ).first()
 
+    @cached_property
+    def _moved_videos(self) -> tuple[DataFrame, int]:
+        """The few videos that have been seen under several channels, and their size in bytes."""
+        channels = self._videos.groupBy("video_id").agg(F.count_distinct("channel_id").alias("n"))
+        moved = materialize(channels.where("n > 1").select("video_id"))
+        return moved, moved.select(lookup_bytes("video_id")).first()[0]
+
     @property
     def newest_snapshot(self) -> Column:
         """The time of the newest channel snapshot over all clients, as a constant."""
@@ -90,7 +105,7 @@ class StarSchema:
             F.min(F.when(F.col("is_owner"), own))["channel_handle"].alias("owner_handle")
         )
         numbered = with_position(
-            clients, [], ["client_name"], "client_id", group_bound=self._extent.channels
+            clients, [], ["client_name"], "client_id", group_bound=self._extent.clients
         )
         return _as_table(numbered, "dim_client")
 
@@ -104,7 +119,7 @@ class StarSchema:
         """Each video's attributes as first seen."""
         # Only a video's first snapshot matters, so every step drops the later ones along the way.
         first_copy = [F.asc("ingested_at"), F.desc("load_order")]
-        per_list = first_per_key(dated(self._videos), ["video_id", "client_name"], first_copy)
+        per_list = first_per_key(dated(self._videos), _LISTED_VIDEO, first_copy)
         canonical = first_per_key(self._relabelled(per_list), _VIDEO, first_copy)
         first = first_per_key(canonical, ["video_id"], ["ingested_at", "load_order"])
         return _as_table(clean_videos(first), "dim_video")
@@ -120,23 +135,27 @@ class StarSchema:
         readings = channel_readings(self._channels)
         as_listed = readings.withColumnRenamed("client_name", "listed_client").drop("is_owner")
         owners = self._roster.select("channel_id", "client_name", "is_owner")
-        relabelled = self._look_up(as_listed, owners, "channel_id")
+        relabelled = self._per_channel(as_listed, owners)
         return relabelled.select(*schemas.SILVER_CHANNELS.names, "listed_client")
 
     @cached_property
     def canonical_videos(self) -> DataFrame:
         """Video rows under their channel's newest client, with the copies of others collapsed."""
-        return self._canonical(self._videos).select(*schemas.SILVER_VIDEOS.names)
+        canonical = last_loaded(clean_videos(self._video_copies()), _VIDEO)
+        return canonical.select(*schemas.SILVER_VIDEOS.names)
 
     @cached_property
     def fact_channel_stats(self) -> DataFrame:
         """Channel readings, ranked within their client at every snapshot."""
-        return self._channel_facts(self._channels, self.channel_clients)
+        return self.channel_facts(self._channels, self.channel_clients)
 
-    def facts_of(self, members: DataFrame) -> DataFrame:
-        """The channel facts of whole clients, given as their rows of ``channel_clients``."""
-        history = self._channels.join(members.select("channel_id"), "channel_id", "left_semi")
-        return self._channel_facts(history, members)
+    def channel_facts(self, history: DataFrame, assigned: DataFrame) -> DataFrame:
+        """The facts of part of the history, given ``channel_clients`` as ``assigned``.
+
+        For each of its clients and snapshots, the part must hold all of that client's channels.
+        """
+        readings = channel_readings(history).drop("is_owner")
+        return _as_table(self._ranked(self._per_channel(readings, assigned)), "fact_channel_stats")
 
     @cached_property
     def fact_video_stats(self) -> DataFrame:
@@ -147,7 +166,7 @@ class StarSchema:
     def last_collected_videos(self) -> DataFrame:
         """The video facts of each channel's own newest video snapshot."""
         newest_copy = [F.desc("ingested_at"), F.desc("load_order")]
-        newest = first_per_key(self._relabelled(self._silver(self._videos)), _VIDEO, newest_copy)
+        newest = first_per_key(self._video_copies(), _VIDEO, newest_copy)
         facts = _as_table(self._with_client_id(clean_videos(newest)), "fact_video_stats")
         return last_collected(materialize(facts))
 
@@ -170,7 +189,7 @@ class StarSchema:
     @cached_property
     def channel_video_metrics(self) -> DataFrame:
         """Each channel's view-weighted engagement and posting cadence at the newest snapshot."""
-        videos = self._canonical(at_snapshot(self._videos, self.newest_snapshot))
+        videos = last_loaded(self._relabelled(self._current_videos()), _VIDEO)
         metrics = _video_metrics(videos, "client_name", "channel_id")
         return (
             self._with_client_id(metrics)
@@ -182,40 +201,48 @@ class StarSchema:
     def mart_channel_snapshot(self) -> DataFrame:
         """The current picture. A channel that the newest snapshot missed has no row."""
         # All copies of a current channel's video go to that channel's client, so none is looked up.
-        copies = self._silver(clean_videos(at_snapshot(self._videos, self.newest_snapshot)))
-        metrics = _video_metrics(last_loaded(copies, ["video_id", "channel_id"]), "channel_id")
+        videos = last_loaded(self._current_videos(), ["video_id", "channel_id"])
+        metrics = _video_metrics(videos, "channel_id")
         picture = self.current_channels.join(metrics, "channel_id", "left")
         return _as_table(picture, "mart_channel_snapshot")
 
-    def _look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """Join ids or names from a table that is no larger than the roster's ids and names."""
-        return look_up(rows, table, [key], table_bytes=self._extent.lookup_bytes)
+    def _per_channel(self, rows: DataFrame, owners: DataFrame) -> DataFrame:
+        return look_up(rows, owners, ["channel_id"], table_bytes=self._extent.channel_bytes)
 
     def _with_client_id(self, rows: DataFrame) -> DataFrame:
-        return self._look_up(rows, self.dim_client.drop("owner_handle"), "client_name")
-
-    def _channel_facts(self, history: DataFrame, members: DataFrame) -> DataFrame:
-        readings = channel_readings(history).drop("is_owner")
-        ranked = self._ranked(self._look_up(readings, members, "channel_id"))
-        return _as_table(ranked, "fact_channel_stats")
+        ids = self.dim_client.drop("owner_handle")
+        return look_up(rows, ids, ["client_name"], table_bytes=self._extent.client_bytes)
 
     def _ranked(self, readings: DataFrame, *extra: str) -> DataFrame:
         facts = schemas.GOLD["fact_channel_stats"].names
         known = [name for name in facts if name in readings.columns]
         needed = readings.select(*known, "load_order", *extra)
-        return with_rank(needed, "client_id", self._extent.channels).drop("load_order")
+        return with_rank(needed, "client_id", self._extent.longest_list).drop("load_order")
 
     def _relabelled(self, videos: DataFrame) -> DataFrame:
         owners = self._roster.select("channel_id", F.col("client_name").alias("newest_client"))
-        joined = self._look_up(videos, owners, "channel_id")
+        joined = self._per_channel(videos, owners)
         return joined.withColumn("client_name", F.coalesce("newest_client", "client_name"))
 
-    def _silver(self, videos: DataFrame) -> DataFrame:
-        videos = dated(videos)
-        return videos if self._merged else last_loaded(videos, ["video_id", "client_name"])
+    def _current_videos(self) -> DataFrame:
+        """The silver video rows of the newest snapshot."""
+        videos = dated(clean_videos(at_snapshot(self._videos, self.newest_snapshot)))
+        return videos if self._merged else last_loaded(videos, _LISTED_VIDEO)
 
-    def _canonical(self, videos: DataFrame) -> DataFrame:
-        return last_loaded(self._relabelled(self._silver(clean_videos(videos))), _VIDEO)
+    def _video_copies(self) -> DataFrame:
+        """The video rows that compete for a canonical key, under their newest client.
+
+        A row that loses its silver key loses the canonical key to the same rival, unless the two
+        name different channels. So the silver rule needs a shuffle only for videos that moved.
+        """
+        videos = dated(self._videos)
+        moved, size = (None, 0) if self._merged else self._moved_videos
+        if size > 0:
+            settled, unsettled = (
+                look_up(videos, moved, ["video_id"], how, size) for how in ("anti", "semi")
+            )
+            videos = settled.unionByName(last_loaded(unsettled, _LISTED_VIDEO))
+        return self._relabelled(videos)
 
 
 def _video_metrics(videos: DataFrame, *keys: str) -> DataFrame:

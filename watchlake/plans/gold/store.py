@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.keyed import look_up
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import growth
 from watchlake.plans.gold.star import StarSchema
@@ -15,6 +16,8 @@ from watchlake.plans.silver.history import accumulate
 from watchlake.session import run_together
 from watchlake.sources import schemas
 from watchlake.sources.lake import Lake
+from watchlake.sources.table import DatedTable
+from watchlake.sources.tail import Tail, first_day
 
 CHANNEL_TABLES = ("dim_client", "fact_channel_stats", "mart_channel_growth")
 
@@ -50,43 +53,53 @@ def gold_volumes(lake: Lake) -> DataFrame:
 def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     """Merge cleaned channel rows into silver and bring ``CHANNEL_TABLES`` up to date.
 
-    Ranks are per client, so only clients that the loads affect are computed again, and only days
-    on which a row differs are rewritten. Returns the facts that are new or changed.
+    Ranks are per client and snapshot, so only the clients and days that the loads bear on are
+    computed again, and only days on which a row differs are rewritten. Returns the facts that are
+    new or changed.
     """
     accumulate(lake.silver_channels, loads)
     star = StarSchema.of_lake(lake)
     dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
 
-    members = materialize(_affected_channels(star.channel_clients, facts.read(), loads))
-    new_facts = materialize(star.facts_of(members))
-    old_facts, old_growth = (
-        table.read().join(members.select("channel_id"), "channel_id", "left_semi")
-        for table in (facts, mart)
-    )
-    before = old_facts.join(dimension.read(), "client_id", "left")
-    after = new_facts.join(star.dim_client, "client_id")
+    assigned = materialize(star.channel_clients)
+    tail = _affected(assigned, facts, loads)
+    old_facts = tail.of(facts)
+    new_facts = materialize(star.channel_facts(tail.of(lake.silver_channels), assigned))
+    new_growth = tail.trimmed(growth(tail.continued(facts, new_facts, ["channel_id"])))
+    before = look_up(old_facts, dimension.read(), ["client_id"])
+    after = look_up(new_facts, star.dim_client, ["client_id"])
 
     # The stored facts tell which clients are affected, so they change after the mart: an
     # interrupted refresh finds the same work again.
     changes, _ = run_together(
         lake.spark,
         lambda: materialize(_changed_facts(before, after)),
-        lambda: mart.revise(old_growth, growth(new_facts)),
+        lambda: mart.revise(tail.of(mart), new_growth),
+    )
+    run_together(
+        lake.spark,
+        lambda: facts.revise(old_facts, new_facts),
+        lambda: dimension.overwrite(star.dim_client),
     )
-    facts.revise(old_facts, new_facts)
-    dimension.overwrite(star.dim_client)
     return changes
 
 
-def _affected_channels(assigned: DataFrame, facts: DataFrame, loads: DataFrame) -> DataFrame:
-    """The channels of each client that got new rows or a new id, or gained or lost a channel."""
-    stored = facts.select("channel_id", F.col("client_id").alias("stored_id")).distinct()
-    moved = assigned.join(stored, "channel_id").where("client_id != stored_id")
-    loaded = assigned.join(loads.select("channel_id").distinct(), "channel_id", "left_semi")
-    clients = loaded.select("client_id").union(
-        moved.select(F.explode(F.array("client_id", "stored_id")))
+def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
+    """The channels of each client that got new rows or a new id, or gained or lost a channel.
+
+    New rows alone change nothing before their first day. A channel that has changed its client id
+    or owner flag changes the past too.
+    """
+    stored = facts.read().selectExpr("channel_id", "client_id AS old_id", "is_owner AS was_owner")
+    moved = materialize(
+        assigned.join(stored.distinct(), "channel_id")
+        .where("client_id != old_id OR is_owner != was_owner")
+        .selectExpr("explode(array(client_id, old_id)) AS client_id")
     )
-    return assigned.join(clients.distinct(), "client_id", "left_semi")
+    loaded = assigned.join(loads.select("channel_id").distinct(), "channel_id", "left_semi")
+    clients = moved.union(loaded.select("client_id")).distinct()
+    channels = look_up(assigned, clients, ["client_id"], "left_semi").select("channel_id")
+    return Tail(materialize(channels), first_day(facts, loads) if moved.isEmpty() else None)
 
 
 def _changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -111,6 +111,7 @@ class DatedTable(Table):
         The partition must follow from the keys, so that all rivals lie in the same folder.
         """
         rows = self._declared(rows).withColumn("_is_new", F.lit(True))
+        dates = set()
         if self.exists():
             rows = materialize(rows)
             dates = self.dates_of(rows)
@@ -118,7 +119,9 @@ class DatedTable(Table):
                 return
             rows = rows.unionByName(self.read_dates(dates).withColumn("_is_new", F.lit(False)))
         newest_first = [F.desc(name) for name in (*self.version, "_is_new")]
-        self._replace_partitions(first_per_key(rows, self.keys, newest_first))
+        merged = first_per_key(rows, self.keys, newest_first)
+        # The usual batch has one date, and the merge has then spread it evenly already.
+        self._replace_partitions(merged, regroup=len(dates) != 1)
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, rewriting only dates that differ."""
@@ -143,16 +146,18 @@ class DatedTable(Table):
         for day in emptied:
             self._write_empty_partition(day)
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+    def _replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        writer = self._writer(rows, regroup)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def _write_empty_partition(self, day: date | None) -> None:
         folder = f"{self.path}/{self.partitioning.name}={day or _NULL_PARTITION}"
         Table(self.spark, folder, self.schema).overwrite(empty_table(self.spark, self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         name = self.partitioning.name
-        # Rebalancing gives a small date one file and spreads a large one over many tasks.
         dated = self._declared(rows).withColumn(name, self.partitioning.value())
-        writer = dated.hint("rebalance", name).write.partitionBy(name)
-        return writer.format("parquet").option("path", self.path)
+        if regroup:
+            # This gives a small date one file and spreads a large one over many tasks.
+            dated = dated.hint("rebalance", name)
+        return dated.write.partitionBy(name).format("parquet").option("path", self.path)

@@ -52,7 +52,7 @@ def stream_channel_growth(
     lake = Lake(spark, lake_dir)
     raw = stream_input(spark, input_dir, "bronze_channels", schedule.files_per_batch)
     streams.start_growth(raw, lake, schedule).awaitTermination()
-    return LiveTables(lake).growth.read().drop("load_order")
+    return LiveTables(lake).growth.read().drop("landing_id")
 
 
 def stream_top_five_alerts(

@@ -20,7 +20,7 @@ GROWTH = columns(
     delta_subscribers=LONG,
     view_count=LONG,
     delta_views=LONG,
-    load_order=LONG,
+    landing_id=LONG,
 )
 LIST_RANKS = columns(_LISTED, subscriber_count=LONG, landing_id=LONG, rank=LONG)
 ALERTS = columns(_LISTED, rank=LONG, prev_rank=LONG, status_top5=TEXT)

@@ -6,88 +6,43 @@ that it bears on are computed again, and only days on which a result differs are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import SECOND, micros_between, whole_periods
-from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
+from watchlake.operators.keyed import first_per_key, look_up
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import with_deltas
 from watchlake.plans.silver.cleaning import clean_channels, clean_videos
-from watchlake.plans.silver.history import dated, last_loaded
+from watchlake.plans.silver.history import channel_readings, dated
 from watchlake.plans.trends.rivalry import LISTING, ranks_as_listed, with_list_movement
-from watchlake.sources.table import DatedTable
+from watchlake.sources.tail import Tail, first_day
 from watchlake.streaming.tables import SIGHTINGS, LiveTables
 
-ALERT_STATUSES = ("entrou", "saiu")
-
-
-class _Tail:
-    """The stored rows that a batch can change: those of its ``scope`` from its earliest day on."""
-
-    def __init__(self, table: DatedTable, arrived: DataFrame, scope: str) -> None:
-        self._table = table
-        self._scope = arrived.select(scope).distinct()
-        days = table.dates_of(arrived) if table.exists() else ()
-        self._start: date | None = min(days, default=None)
-
-    def of(self, table: DatedTable) -> DataFrame:
-        """The tail of the table itself, or of one that is derived from it."""
-        rows = table.scan()
-        if self._start is not None:
-            rows = rows.where(F.col(table.partitioning.name) >= self._start)
-        return look_up(rows, self._scope, self._scope.columns, "left_semi")
-
-    def rows_before(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The last stored row before the tail, for each key of ``series`` that has one.
-
-        Nearly all are on the day before. Older days are searched for the few other keys only, so
-        that the history is filtered but not shuffled.
-        """
-        stored, day = self._table.scan(), F.col(self._table.partitioning.name)
-        if self._start is None:
-            return stored.limit(0)
-        eve = self._start - timedelta(days=1)
-        wanted = series.select(*keys).distinct()
-        recent = stored.where(day == eve).join(wanted, list(keys), "left_semi")
-        missing = materialize(wanted.join(recent, list(keys), "left_anti"))
-        size = missing.select(lookup_bytes(*keys)).first()[0]
-        if size > 0:
-            older = look_up(stored.where(day < eve), missing, keys, "left_semi", size)
-            recent = recent.unionByName(older)
-        return first_per_key(recent, keys, [F.desc("ingested_at")])
+CROSSINGS = ("entrou", "saiu")
 
 
 def update_growth(live: LiveTables, raw: DataFrame) -> None:
     """Keep each reading's change since the one before; a late reading corrects the next one too."""
-    reading = ["channel_id", "ingested_at", "subscriber_count", "view_count", "load_order"]
+    reading = ["channel_id", "ingested_at", "subscriber_count", "view_count", "landing_id"]
     arrived = materialize(dated(clean_channels(raw)).select(*reading))
-    tail = _Tail(live.growth, arrived, "channel_id")
+    tail = Tail(arrived.select("channel_id").distinct(), first_day(live.growth, arrived))
     stored = tail.of(live.growth)
-    readings = last_loaded(arrived.union(stored.select(*reading)), ["channel_id"])
-    before = tail.rows_before(arrived, ["channel_id"]).select(*reading)
-    live.growth.revise(stored, with_deltas(_after(before, readings)).where("in_tail"))
+    readings = channel_readings(arrived.union(stored.select(*reading))).select(*reading)
+    deltas = with_deltas(tail.continued(live.growth, readings, ["channel_id"]))
+    live.growth.revise(stored, tail.trimmed(deltas))
 
 
 def update_alerts(live: LiveTables, raw: DataFrame) -> None:
     """Keep the crossings of the top-five line; late rows add and withdraw alerts."""
     listing = [*LISTING, "ingested_at", "subscriber_count", "landing_id"]
     arrived = materialize(dated(clean_channels(raw)).select(*listing))
-    tail = _Tail(live.list_ranks, arrived, "client_name")
+    tail = Tail(arrived.select("client_name").distinct(), first_day(live.list_ranks, arrived))
     stored = tail.of(live.list_ranks)
     ranks = materialize(ranks_as_listed(arrived.union(stored.select(*listing))))
-    before = tail.rows_before(ranks, LISTING).select(*ranks.columns)
-    moves = with_list_movement(_after(before, ranks)).where("in_tail")
-    live.alerts.revise(tail.of(live.alerts), moves.where(F.col("status_top5").isin(*ALERT_STATUSES)))
+    moves = tail.trimmed(with_list_movement(tail.continued(live.list_ranks, ranks, LISTING)))
     live.list_ranks.revise(stored, ranks)
-
-
-def _after(before: DataFrame, tail: DataFrame) -> DataFrame:
-    marked = tail.withColumn("in_tail", F.lit(True))
-    return marked.unionByName(before.withColumn("in_tail", F.lit(False)))
+    live.alerts.revise(tail.of(live.alerts), moves.where(F.col("status_top5").isin(*CROSSINGS)))
 
 
 def update_uploads(live: LiveTables, raw: DataFrame) -> None:
