@@ -1,7 +1,8 @@
 """A copy of an input folder that is deliberately corrupted for the tests.
 
 Single keys get a third of the rows, videos turn up under several channels, optional values go
-missing and rows repeat. Changes depend on a row's id alone, so copies of a row stay copies.
+missing, snapshot times are zero dates and rows repeat.
+Changes depend on a row's id alone, so copies of a row stay copies.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def write_rough_copy(source_dir: str, target_dir: str) -> None:
             query = _replaced(query, column, f"hash({row_id}, 'hot {column}') % 3 = 0", value)
         for column in optional.split():
             query = _replaced(query, column, f"hash({row_id}, 'null {column}') % 11 = 0", "NULL")
+        if table.startswith("bronze"):
+            query = _replaced(query, "ingested_at", f"hash({row_id}) % 97 = 0", "'0001-01-01'")
         if table not in _WITHOUT_REPEATS:
             query = f"{query} UNION ALL FROM ({query}) WHERE hash({row_id}) % 5 = 0"
         pq.write_table(sql(source_dir, query), f"{target_dir}/{table}.parquet")

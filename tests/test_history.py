@@ -105,7 +105,8 @@ def test_incremental_refresh_equals_a_rebuild_and_spares_other_days(spark, lake,
             assert_same(lake.gold[name].read(), specified(folder, name))
         return rows(changes, "channel_id", "ingested_at", "change")
 
-    refresh(channel(1, "m", "big", 1, 9), channel(2, "m", "small", 1, 5), channel(3, "z", "far", 1, 1))
+    rivals = [channel(1, "m", "big", 1, 9), channel(2, "m", "small", 1, 5)]
+    refresh(*rivals, channel(3, "z", "far", 1, 1))
     first_day = data_files(lake.gold_dir, "*/*2026-03-01")
     assert refresh(channel(4, "m", "small", 2, 6)) == [("small", at(2), "insert")]
     assert first_day and data_files(lake.gold_dir, "*/*2026-03-01") == first_day

@@ -19,7 +19,8 @@ def failing(message: str):
 
 
 def test_a_cycle_stores_every_layer_and_can_be_repeated(spark, lake, tmp_path):
-    deliver(tmp_path, "bronze_channels", [channel(2**62, "old name", "a", day, 5) for day in (1, 2)])
+    history = [channel(2**62 + day, "old name", "a", day, 5) for day in (1, 2)]
+    deliver(tmp_path, "bronze_channels", history)
     deliver(tmp_path, "bronze_videos", [video(1, "old name", "a", "kept", 1)])
     Run(2, "refused", [], suffix=1).deliver(tmp_path)
     folder = Run(2, "new name", ["@a", "@lost"], suffix=2).finds("@a", 8).deliver(tmp_path)

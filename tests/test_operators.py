@@ -54,7 +54,8 @@ def test_exact_median(skewed):
     for _, group, value in rows(skewed.dropna(subset="v")):
         values[group].append(value)
     medians = ordered.with_middle_value(skewed, ["g"], "v", "m").groupBy("g").agg(F.avg("m"))
-    assert dict(rows(medians)) == {g: statistics.median(v) if v else None for g, v in values.items()}
+    expected = {g: statistics.median(known) if known else None for g, known in values.items()}
+    assert dict(rows(medians)) == expected
 
 
 @pytest.mark.usefixtures("cluster_paths")
@@ -156,7 +157,7 @@ def pagerank_over_all_edges(memberships, iterations: int) -> list[tuple]:
 
 def test_pagerank_with_shared_and_crowded_lists(spark):
     draw = random.Random(3)
-    pairs = {(f"l{draw.choice([0, 0, 0, 1, 2, 3, 4])}", f"n{draw.randrange(40)}") for _ in range(90)}
+    pairs = {(f"l{draw.choice('0001234')}", f"n{draw.randrange(40)}") for _ in range(90)}
     memberships = [(*pair, draw.random() < 0.4) for pair in sorted(pairs)]
     memberships += [("alone", "hermit", True), ("unowned", "all", False)]
     table = table_of(spark, "list string, node string, owns boolean", memberships)
@@ -170,7 +171,7 @@ def test_pagerank_without_edges(spark):
 
 def test_nearest_bigger_is_exact_among_clusters_copies_and_outliers(spark):
     draw = random.Random(4)
-    places = [(round(draw.lognormvariate(6, 2)) + 1, draw.gauss(), draw.gauss()) for _ in range(200)]
+    places = [(int(draw.lognormvariate(6, 2)) + 1, draw.gauss(), draw.gauss()) for _ in range(200)]
     places += [(500 + no % 3, draw.gauss(0, 1e-4), draw.gauss(0, 1e-4)) for no in range(60)]
     places += [(1_000, 0.0, 0.0)] * 60 + [(500, 0.0, 0.0), (1, 30.0, -30.0), (2**62, 0.0, 9.0)]
     points = [(f"p{no:03}", s, math.log(s) / 2 - 3, y, z) for no, (s, y, z) in enumerate(places)]

@@ -55,15 +55,24 @@ def test_each_key_is_passed_on_once_across_a_restart(spark, lake, rough_dir, tmp
     assert set(passed) <= set(landed)
 
 
-def test_a_snapshot_closes_once_the_allowed_lateness_has_passed(spark, lake, tmp_path):
+def test_keys_are_forgotten_once_the_allowed_lateness_has_passed(spark, lake, tmp_path):
     deliveries = [
-        [channel(1, "c", "a", 1, 1), channel(2, "c", "a", 9, 1)],
-        [channel(3, "c", "a", 1, 1), channel(4, "c", "b", 1, 1), channel(5, "c", "b", 8, 1)],
+        [
+            channel(1, "c", "forgotten", 1, 1),
+            channel(2, "c", "remembered", 9, 1),
+            channel(3, "c", "wild time", 9, 1, ingested_at="2999-01-01"),
+        ],
+        [
+            channel(4, "c", "forgotten", 1, 1, landed_at=at(10)),
+            channel(5, "c", "remembered", 9, 1, landed_at=at(10)),
+            channel(6, "c", "too late", 1, 1),
+            channel(7, "c", "in time", 8, 1),
+        ],
     ]
     for loads in deliveries:
         folder = deliver(tmp_path, "bronze_channels", loads)
         passed = queries.stream_snapshot_dedup(spark, folder, lake.root, lateness="2 days")
-    assert rows(passed, "landing_id") == [(1,), (2,), (5,)]
+    assert rows(passed, "landing_id") == [(1,), (2,), (3,), (4,), (7,)]
 
 
 def test_a_late_reading_corrects_the_next_one_across_gaps(spark, lake):

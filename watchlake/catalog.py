@@ -21,9 +21,9 @@ from watchlake.plans.trends import queries as trends
 from watchlake.streaming import queries as streaming
 
 _JOBS = (monitor_run, scheduled_monitor, dashboard_refresh)
-_MODULES = (bronze, silver, gold, dashboard, telemetry, trends, network, estimates, models, streaming)
+_PLANS = (bronze, silver, gold, dashboard, telemetry, trends, network, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     **{job.__name__: job for job in _JOBS},
-    **{name: getattr(module, name) for module in _MODULES for name in module.__all__},
+    **{name: getattr(module, name) for module in (*_PLANS, streaming) for name in module.__all__},
 }

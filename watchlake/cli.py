@@ -112,10 +112,10 @@ def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _check_watchlists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Judge watchlist files."""
+    """Check watchlist files."""
     return watchlists.verdicts(read_watchlist_files(spark, args.path), key="source_file")
 
 
 def _check_gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Judge whether the dashboard can read a gold folder."""
+    """Check whether the dashboard can read a gold folder."""
     return check_gold(spark, args.path)

@@ -21,6 +21,8 @@ from watchlake.sources.inputs import read_input
 from watchlake.sources.lake import Lake
 from watchlake.sources.table import Table
 
+_READING_ORDER = ("metric", "ingested_at", "position", "rank")
+
 
 def dashboard_refresh(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
@@ -135,5 +137,7 @@ def _write_views(lake: Lake, views: Mapping[str, DataFrame]) -> dict[str, DataFr
 
 def _write_view(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     table = Table(lake.spark, f"{lake.root}/dashboard/{name}", rows.schema.toNullable())
-    table.overwrite(rows)
+    # A page looks up one selection or client, the first column. Sorting lets it skip row groups.
+    order = [column for column in _READING_ORDER if column in rows.columns]
+    table.overwrite(rows.sortWithinPartitions(rows.columns[0], *map(F.asc_nulls_last, order)))
     return table.read()

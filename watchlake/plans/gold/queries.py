@@ -8,6 +8,7 @@ from watchlake.plans.gold import store
 from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels
 from watchlake.plans.silver.history import accumulate, split_off_newest_day
+from watchlake.session import run_together
 from watchlake.sources.inputs import read_channels, read_videos
 from watchlake.sources.lake import Lake
 
@@ -103,8 +104,10 @@ def gold_incremental_refresh(
     """
     lake = Lake(spark, lake_dir)
     earlier, newest = split_off_newest_day(read_channels(spark, input_dir))
-    stored = [lake.silver_channels, *(lake.gold[name] for name in store.CHANNEL_TABLES)]
-    if any(table.is_empty() for table in stored):
-        accumulate(lake.silver_channels, clean_channels(earlier))
-        store.write_gold(lake, StarSchema.of_lake(lake), store.CHANNEL_TABLES)
+    if lake.silver_channels.is_empty():
+        run_together(
+            spark,
+            lambda: accumulate(lake.silver_channels, clean_channels(earlier)),
+            lambda: store.write_channel_tables(lake, StarSchema(earlier)),
+        )
     return store.refresh_channel_tables(lake, clean_channels(newest))

@@ -1,25 +1,18 @@
-"""The star schema as DataFrames over the snapshot history.
-
-Clients get renamed and channels change lists, but channel ids are stable. So each channel belongs,
-with its whole history, to the client of its newest reading. Descriptive attributes go the other
-way: the dimensions keep them as first seen.
-"""
+"""The star schema and its marts, as DataFrames over the snapshot history."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.clock import instant_of
 from watchlake.functions.metrics import pooled_engagement, posting_cadence, to_decimals
-from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
-from watchlake.operators.ordered import with_position
+from watchlake.plans.gold.roster import Roster
 from watchlake.plans.gold.series import growth, last_collected, with_rank
-from watchlake.plans.silver.cleaning import clean_channels, clean_videos
-from watchlake.plans.silver.history import at_snapshot, channel_readings, dated, last_loaded
+from watchlake.plans.gold.video_history import VideoHistory
+from watchlake.plans.silver.history import at_snapshot, channel_readings
 from watchlake.sources import schemas
 from watchlake.sources.files import empty_table
 from watchlake.sources.lake import Lake
@@ -27,18 +20,14 @@ from watchlake.sources.lake import Lake
 ENGAGEMENT_DECIMALS = 5
 CADENCE_DECIMALS = 2
 
-_LISTED_VIDEO = ("video_id", "client_name")
-_VIDEO = ("video_id", "channel_id", "client_name")
-_FIRST_SEEN = ("channel_handle", "channel_title", "channel_country", "channel_published_at")
-_NEWEST = ("client_name", "is_owner", "subscriber_count", "view_count", "video_count")
+_UNRANKED_FACT = schemas.columns(schemas.GOLD["fact_channel_stats"], rank=None, is_top5=None).names
 
 
 class StarSchema:
     """The gold tables of one history, each an attribute with the table's name.
 
-    ``channels`` and ``videos`` are raw or cleaned rows. They may hold rivals for a silver key,
-    unless ``merged`` promises otherwise, which saves a pass. The first use of any table makes
-    one pass over the channel history; the tables themselves are lazy.
+    ``channels`` and ``videos`` are raw or cleaned rows; ``merged`` promises that they are silver
+    rows, which saves work. Creating the schema makes one pass over the channel history.
     """
 
     def __init__(
@@ -46,9 +35,9 @@ class StarSchema:
     ) -> None:
         if videos is None:
             videos = empty_table(channels.sparkSession, schemas.SILVER_VIDEOS)
-        self._channels = dated(channels)
-        self._videos = videos
-        self._merged = merged
+        self.roster = Roster(channels)
+        self._channels = channels
+        self._videos = VideoHistory(videos, self.roster, merged)
 
     @classmethod
     def of_lake(cls, lake: Lake) -> StarSchema:
@@ -56,119 +45,41 @@ class StarSchema:
         return cls(lake.silver_channels.scan(), lake.silver_videos.scan(), merged=True)
 
     @cached_property
-    def _roster(self) -> DataFrame:
-        """One row per channel: the values of its newest reading and the attributes of its first."""
-        arrival = F.struct("ingested_at", "load_order").alias("first_arrival")
-        earliest = F.struct(-F.unix_micros("ingested_at"), "load_order")
-        ends = self._channels.groupBy("channel_id").agg(
-            F.max(F.struct("ingested_at", "load_order", *_NEWEST)).alias("newest"),
-            F.max_by(F.struct(arrival, *_FIRST_SEEN), earliest).alias("first"),
-        )
-        return materialize(clean_channels(ends.select("channel_id", "newest.*", "first.*")))
-
-    @cached_property
-    def _extent(self) -> Row:
-        """The newest snapshot, and the sizes that decide how to join and rank."""
-        clients = self._roster.groupBy("client_name").agg(
-            F.max("ingested_at").alias("newest"),
-            F.count("*").alias("channels"),
-            lookup_bytes("channel_id", "client_name").alias("bytes"),
-        )
-        return clients.agg(
-            F.unix_micros(F.max("newest")).alias("newest_micros"),
-            F.count("*").alias("clients"),
-            F.max("channels").alias("longest_list"),
-            F.sum("bytes").alias("channel_bytes"),
-            lookup_bytes("client_name").alias("client_bytes"),
-        ).first()
+    def canonical_channels(self) -> DataFrame:
+        """Channel readings under the newest client; ``listed_client`` is the name at the time."""
+        as_listed = channel_readings(self._channels).selectExpr("*", "client_name AS listed_client")
+        relabelled = self.roster.relabelled(as_listed, "client_name", "is_owner")
+        return relabelled.select(*schemas.SILVER_CHANNELS.names, "listed_client")
 
     @cached_property
-    def _moved_videos(self) -> tuple[DataFrame, int]:
-        """The few videos that have been seen under several channels, and their size in bytes."""
-        channels = self._videos.groupBy("video_id").agg(F.count_distinct("channel_id").alias("n"))
-        moved = materialize(channels.where("n > 1").select("video_id"))
-        return moved, moved.select(lookup_bytes("video_id")).first()[0]
-
-    @property
-    def newest_snapshot(self) -> Column:
-        """The time of the newest channel snapshot over all clients, as a constant."""
-        return instant_of(self._extent.newest_micros)
+    def canonical_videos(self) -> DataFrame:
+        """Video rows under their channel's newest client, with the copies of others collapsed."""
+        return self._videos.canonical().select(*schemas.SILVER_VIDEOS.names)
 
     @cached_property
     def dim_client(self) -> DataFrame:
-        """Clients numbered from 1 in name order, each with the oldest handle it called its own.
-
-        A new name renumbers the clients after it, so ids mean nothing outside one gold build.
-        """
-        own = F.struct("first_arrival", "channel_handle")
-        clients = self._roster.groupBy("client_name").agg(
-            F.min(F.when(F.col("is_owner"), own))["channel_handle"].alias("owner_handle")
-        )
-        numbered = with_position(
-            clients, [], ["client_name"], "client_id", group_bound=self._extent.clients
-        )
-        return _as_table(numbered, "dim_client")
+        """Clients with dense ids. A new name renumbers those after it, so ids last one build."""
+        return _as_table(self.roster.clients, "dim_client")
 
     @cached_property
     def dim_channel(self) -> DataFrame:
         """Each channel's attributes as first seen."""
-        return _as_table(self._roster, "dim_channel")
+        return _as_table(self.roster.channels, "dim_channel")
 
     @cached_property
     def dim_video(self) -> DataFrame:
         """Each video's attributes as first seen."""
-        # Only a video's first snapshot matters, so every step drops the later ones along the way.
-        first_copy = [F.asc("ingested_at"), F.desc("load_order")]
-        per_list = first_per_key(dated(self._videos), _LISTED_VIDEO, first_copy)
-        canonical = first_per_key(self._relabelled(per_list), _VIDEO, first_copy)
-        first = first_per_key(canonical, ["video_id"], ["ingested_at", "load_order"])
-        return _as_table(clean_videos(first), "dim_video")
-
-    @cached_property
-    def channel_clients(self) -> DataFrame:
-        """Each channel's ``client_id`` and ``is_owner``."""
-        return self._with_client_id(self._roster).select("channel_id", "client_id", "is_owner")
-
-    @cached_property
-    def canonical_channels(self) -> DataFrame:
-        """Channel readings under the newest client; ``listed_client`` is the name at the time."""
-        readings = channel_readings(self._channels)
-        as_listed = readings.withColumnRenamed("client_name", "listed_client").drop("is_owner")
-        owners = self._roster.select("channel_id", "client_name", "is_owner")
-        relabelled = self._per_channel(as_listed, owners)
-        return relabelled.select(*schemas.SILVER_CHANNELS.names, "listed_client")
-
-    @cached_property
-    def canonical_videos(self) -> DataFrame:
-        """Video rows under their channel's newest client, with the copies of others collapsed."""
-        canonical = last_loaded(clean_videos(self._video_copies()), _VIDEO)
-        return canonical.select(*schemas.SILVER_VIDEOS.names)
+        return _as_table(self._videos.first_seen(), "dim_video")
 
     @cached_property
     def fact_channel_stats(self) -> DataFrame:
         """Channel readings, ranked within their client at every snapshot."""
-        return self.channel_facts(self._channels, self.channel_clients)
-
-    def channel_facts(self, history: DataFrame, assigned: DataFrame) -> DataFrame:
-        """The facts of part of the history, given ``channel_clients`` as ``assigned``.
-
-        For each of its clients and snapshots, the part must hold all of that client's channels.
-        """
-        readings = channel_readings(history).drop("is_owner")
-        return _as_table(self._ranked(self._per_channel(readings, assigned)), "fact_channel_stats")
+        return channel_facts(self._channels, self.roster)
 
     @cached_property
     def fact_video_stats(self) -> DataFrame:
         """Video counters per snapshot. ``client_id`` is null for a client without channel rows."""
-        return _as_table(self._with_client_id(self.canonical_videos), "fact_video_stats")
-
-    @cached_property
-    def last_collected_videos(self) -> DataFrame:
-        """The video facts of each channel's own newest video snapshot."""
-        newest_copy = [F.desc("ingested_at"), F.desc("load_order")]
-        newest = first_per_key(self._video_copies(), _VIDEO, newest_copy)
-        facts = _as_table(self._with_client_id(clean_videos(newest)), "fact_video_stats")
-        return last_collected(materialize(facts))
+        return _as_table(self.roster.with_client_id(self.canonical_videos), "fact_video_stats")
 
     @cached_property
     def mart_channel_growth(self) -> DataFrame:
@@ -176,73 +87,49 @@ class StarSchema:
         return growth(self.fact_channel_stats)
 
     @cached_property
-    def current_channels(self) -> DataFrame:
-        """The channel facts of the newest snapshot, with first-seen titles."""
-        newest = at_snapshot(self._roster, self.newest_snapshot)
-        return self._ranked(self._with_client_id(newest), "channel_title")
-
-    @cached_property
-    def current_growth(self) -> DataFrame:
-        """The growth rows of the newest snapshot."""
-        return at_snapshot(self.mart_channel_growth, self.newest_snapshot)
+    def mart_channel_snapshot(self) -> DataFrame:
+        """The current picture. A channel that the newest snapshot missed has no row."""
+        metrics = _video_metrics(self._videos.current_by_channel(), "channel_id")
+        picture = self.current_channels.join(metrics, "channel_id", "left")
+        return _as_table(picture, "mart_channel_snapshot")
 
     @cached_property
     def channel_video_metrics(self) -> DataFrame:
         """Each channel's view-weighted engagement and posting cadence at the newest snapshot."""
-        videos = last_loaded(self._relabelled(self._current_videos()), _VIDEO)
-        metrics = _video_metrics(videos, "client_name", "channel_id")
+        metrics = _video_metrics(self._videos.current(), "client_name", "channel_id")
         return (
-            self._with_client_id(metrics)
+            self.roster.with_client_id(metrics)
             .where(F.col("client_id").isNotNull())
             .select("client_id", "channel_id", "engagement_rate", "videos_per_week")
         )
 
     @cached_property
-    def mart_channel_snapshot(self) -> DataFrame:
-        """The current picture. A channel that the newest snapshot missed has no row."""
-        # All copies of a current channel's video go to that channel's client, so none is looked up.
-        videos = last_loaded(self._current_videos(), ["video_id", "channel_id"])
-        metrics = _video_metrics(videos, "channel_id")
-        picture = self.current_channels.join(metrics, "channel_id", "left")
-        return _as_table(picture, "mart_channel_snapshot")
+    def current_channels(self) -> DataFrame:
+        """The channel facts of the newest snapshot, with first-seen titles."""
+        newest = at_snapshot(self.roster.channels, self.roster.newest_snapshot)
+        return _ranked(self.roster.with_client_id(newest), self.roster, "channel_title")
+
+    @cached_property
+    def current_growth(self) -> DataFrame:
+        """The growth rows of the newest snapshot."""
+        return at_snapshot(self.mart_channel_growth, self.roster.newest_snapshot)
+
+    @cached_property
+    def last_collected_videos(self) -> DataFrame:
+        """The video facts of each channel's own newest video snapshot."""
+        facts = _as_table(self.roster.with_client_id(self._videos.last_seen()), "fact_video_stats")
+        return last_collected(materialize(facts))
+
+
+def channel_facts(history: DataFrame, roster: Roster) -> DataFrame:
+    """The channel facts of the roster's history, or of a part that holds whole lists."""
+    readings = roster.assigned(channel_readings(history))
+    return _as_table(_ranked(readings, roster), "fact_channel_stats")
+
 
-    def _per_channel(self, rows: DataFrame, owners: DataFrame) -> DataFrame:
-        return look_up(rows, owners, ["channel_id"], table_bytes=self._extent.channel_bytes)
-
-    def _with_client_id(self, rows: DataFrame) -> DataFrame:
-        ids = self.dim_client.drop("owner_handle")
-        return look_up(rows, ids, ["client_name"], table_bytes=self._extent.client_bytes)
-
-    def _ranked(self, readings: DataFrame, *extra: str) -> DataFrame:
-        facts = schemas.GOLD["fact_channel_stats"].names
-        known = [name for name in facts if name in readings.columns]
-        needed = readings.select(*known, "load_order", *extra)
-        return with_rank(needed, "client_id", self._extent.longest_list).drop("load_order")
-
-    def _relabelled(self, videos: DataFrame) -> DataFrame:
-        owners = self._roster.select("channel_id", F.col("client_name").alias("newest_client"))
-        joined = self._per_channel(videos, owners)
-        return joined.withColumn("client_name", F.coalesce("newest_client", "client_name"))
-
-    def _current_videos(self) -> DataFrame:
-        """The silver video rows of the newest snapshot."""
-        videos = dated(clean_videos(at_snapshot(self._videos, self.newest_snapshot)))
-        return videos if self._merged else last_loaded(videos, _LISTED_VIDEO)
-
-    def _video_copies(self) -> DataFrame:
-        """The video rows that compete for a canonical key, under their newest client.
-
-        A row that loses its silver key loses the canonical key to the same rival, unless the two
-        name different channels. So the silver rule needs a shuffle only for videos that moved.
-        """
-        videos = dated(self._videos)
-        moved, size = (None, 0) if self._merged else self._moved_videos
-        if size > 0:
-            settled, unsettled = (
-                look_up(videos, moved, ["video_id"], how, size) for how in ("anti", "semi")
-            )
-            videos = settled.unionByName(last_loaded(unsettled, _LISTED_VIDEO))
-        return self._relabelled(videos)
+def _ranked(readings: DataFrame, roster: Roster, *extra: str) -> DataFrame:
+    needed = readings.select(*_UNRANKED_FACT, "load_order", *extra)
+    return with_rank(needed, "client_id", roster.longest_list).drop("load_order")
 
 
 def _video_metrics(videos: DataFrame, *keys: str) -> DataFrame:

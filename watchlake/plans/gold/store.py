@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.keyed import look_up
 from watchlake.operators.lineage import materialize
+from watchlake.plans.gold.roster import Roster
 from watchlake.plans.gold.series import growth
-from watchlake.plans.gold.star import StarSchema
+from watchlake.plans.gold.star import StarSchema, channel_facts
 from watchlake.plans.silver.history import accumulate
 from watchlake.session import run_together
-from watchlake.sources import schemas
 from watchlake.sources.lake import Lake
 from watchlake.sources.table import DatedTable
 from watchlake.sources.tail import Tail, first_day
@@ -25,10 +24,22 @@ _FACT_KEY = ["channel_id", "ingested_at"]
 _FACT_VALUES = ["client_name", "subscriber_count", "view_count", "video_count", "rank", "is_owner"]
 
 
-def write_gold(lake: Lake, star: StarSchema, names: Iterable[str] = schemas.GOLD) -> None:
-    """Replace gold tables, by default all seven."""
-    writes = [partial(lake.gold[name].overwrite, getattr(star, name)) for name in names]
-    run_together(lake.spark, *writes)
+def write_gold(lake: Lake, star: StarSchema) -> None:
+    """Replace the seven gold tables."""
+    others = [name for name in lake.gold if name not in CHANNEL_TABLES]
+    writes = [partial(lake.gold[name].overwrite, getattr(star, name)) for name in others]
+    run_together(lake.spark, partial(write_channel_tables, lake, star), *writes)
+
+
+def write_channel_tables(lake: Lake, star: StarSchema) -> None:
+    """Replace ``CHANNEL_TABLES``. Growth comes from the written facts, which are ranked once."""
+    dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
+    run_together(
+        lake.spark,
+        partial(facts.overwrite, star.fact_channel_stats),
+        partial(dimension.overwrite, star.dim_client),
+    )
+    mart.overwrite(growth(facts.read()))
 
 
 def gold_volumes(lake: Lake) -> DataFrame:
@@ -58,16 +69,15 @@ def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     new or changed.
     """
     accumulate(lake.silver_channels, loads)
-    star = StarSchema.of_lake(lake)
+    roster = Roster(lake.silver_channels.read())
     dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
 
-    assigned = materialize(star.channel_clients)
-    tail = _affected(assigned, facts, loads)
+    tail = _affected(materialize(roster.assignments), facts, loads)
     old_facts = tail.of(facts)
-    new_facts = materialize(star.channel_facts(tail.of(lake.silver_channels), assigned))
+    new_facts = materialize(channel_facts(tail.of(lake.silver_channels), roster))
     new_growth = tail.trimmed(growth(tail.continued(facts, new_facts, ["channel_id"])))
     before = look_up(old_facts, dimension.read(), ["client_id"])
-    after = look_up(new_facts, star.dim_client, ["client_id"])
+    after = look_up(new_facts, roster.clients, ["client_id"])
 
     # The stored facts tell which clients are affected, so they change after the mart: an
     # interrupted refresh finds the same work again.
@@ -79,7 +89,7 @@ def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     run_together(
         lake.spark,
         lambda: facts.revise(old_facts, new_facts),
-        lambda: dimension.overwrite(star.dim_client),
+        lambda: dimension.overwrite(roster.clients),
     )
     return changes
 
@@ -90,6 +100,8 @@ def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
     New rows alone change nothing before their first day. A channel that has changed its client id
     or owner flag changes the past too.
     """
+    if facts.is_empty():
+        return Tail(assigned.select("channel_id"), None)
     stored = facts.read().selectExpr("channel_id", "client_id AS old_id", "is_owner AS was_owner")
     moved = materialize(
         assigned.join(stored.distinct(), "channel_id")

@@ -33,7 +33,7 @@ _KMEANS_ATTEMPTS = 20
 
 @dataclass(frozen=True)
 class Profiles:
-    """The current channels whose three measures are positive, with their standardized logarithms."""
+    """The current channels whose three measures are positive, with standardized logarithms."""
 
     channels: DataFrame
     size_deviation: float

@@ -55,7 +55,7 @@ def append_calls(lake: Lake, responses: DataFrame) -> None:
 
 
 def daily_usage(raw: DataFrame) -> DataFrame:
-    """Calls, errors and quota refusals per UTC day and endpoint; a null endpoint is the day's total.
+    """Calls, errors and quota refusals per UTC day and endpoint; a null endpoint is the total.
 
     Rows that are equal in every column were logged twice, and count once.
     """

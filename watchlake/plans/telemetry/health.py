@@ -95,7 +95,7 @@ def recent_runs(runs: DataFrame, count: int = HISTORY_LENGTH) -> DataFrame:
 
 
 def latest_errors(runs: DataFrame, calls: DataFrame) -> DataFrame:
-    """The failed ones among the typed ``calls`` of the latest run; an earlier run never stands in."""
+    """The failed calls of the latest run, from typed ``calls``. No earlier run stands in."""
     latest_run = runs.agg(F.max_by("run_id", _recency())).scalar()
     failed = calls.where((F.col("status") == "error") & (F.col("run_id") == latest_run))
     return failed.select(

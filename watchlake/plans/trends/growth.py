@@ -1,6 +1,6 @@
 """How each channel develops.
 
-``history`` is raw or cleaned channel rows; ``readings`` are one cleaned row per channel and snapshot.
+``history`` is raw or cleaned rows; ``readings`` are one cleaned row per channel and snapshot.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ LISTING = ["client_name", "channel_id"]
 
 
 def spells(facts: DataFrame) -> DataFrame:
-    """Each unbroken stay of a channel in its list's top five. A missed snapshot does not end one."""
+    """Each unbroken stay of a channel in its list's top five. A missed snapshot ends none."""
     inside = F.col("is_top5").eqNullSafe(True)
     # A spell and the row that ends it have the same number of outside rows before them.
     earlier = channel_series().rowsBetween(Window.unboundedPreceding, -1)

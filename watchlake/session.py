@@ -25,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One monitoring cycle compiles several hundred classes and the next cycle needs them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The keys that a stream remembers grow with the lists, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from watchlake.operators.lineage import materialize
 from watchlake.sources.files import empty_table, has_subfolder, path_exists, read_folder
 from watchlake.sources.schemas import columns
 
+# A partition's date as in its folder name. Raw times can lie outside the range of Python's dates.
+Day = str | None
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -87,14 +89,15 @@ class DatedTable(Table):
         schema = columns(self.schema, **{self.partitioning.name: DateType()})
         return read_folder(self.spark, self.path, schema)
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
+    def dates_of(self, rows: DataFrame) -> set[Day]:
         """The partitions that ``rows`` belong to: at most one per calendar day."""
-        return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
+        dates = rows.select(self.partitioning.value().alias("day")).distinct()
+        return {day for (day,) in dates.selectExpr("string(day)").collect()}
 
-    def read_dates(self, dates: Collection[date | None]) -> DataFrame:
+    def read_dates(self, dates: Collection[Day]) -> DataFrame:
         """The rows of some partitions; no other file is opened."""
         partition = F.col(self.partitioning.name)
-        wanted = partition.isin([day for day in dates if day is not None])
+        wanted = partition.isin([F.lit(day).cast("date") for day in dates if day is not None])
         if None in dates:
             wanted |= partition.isNull()
         return self.scan().where(wanted).select(*self.schema.names)
@@ -132,9 +135,8 @@ class DatedTable(Table):
         signed = signed.unionByName(self._declared(old).withColumn("_sign", F.lit(-1)))
         balance = signed.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
         changes = materialize(balance.where("_sign != 0"))
-        gains_rows = dict(
-            changes.groupBy(self.partitioning.value()).agg(F.max("_sign") > 0).collect()
-        )
+        days = changes.groupBy(self.partitioning.value().cast("string"))
+        gains_rows = dict(days.agg(F.max("_sign") > 0).collect())
         if not gains_rows:
             return
         changed_keys = changes.select(*self.keys)
@@ -150,7 +152,7 @@ class DatedTable(Table):
         writer = self._writer(rows, regroup)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def _write_empty_partition(self, day: date | None) -> None:
+    def _write_empty_partition(self, day: Day) -> None:
         folder = f"{self.path}/{self.partitioning.name}={day or _NULL_PARTITION}"
         Table(self.spark, folder, self.schema).overwrite(empty_table(self.spark, self.schema))
 

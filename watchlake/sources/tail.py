@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import utc_day
@@ -15,10 +14,12 @@ from watchlake.operators.lineage import materialize
 from watchlake.sources.table import DatedTable
 
 
-def first_day(table: DatedTable, arrived: DataFrame) -> date | None:
-    """The earliest day of ``table`` that rows have arrived for; none if it is not yet written."""
-    days = table.dates_of(arrived) - {None} if table.exists() else ()
-    return min(days, default=None)
+def first_day(table: DatedTable, arrived: DataFrame) -> Column | None:
+    """The earliest day that rows have arrived for, as a constant; none for an unwritten table."""
+    if not table.exists():
+        return None
+    day = arrived.select(F.min(table.partitioning.value()).cast("string")).first()[0]
+    return F.lit(day).cast("date")
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Tail:
     """The rows with a key in ``scope``, from the day ``start`` on or else from the beginning."""
 
     scope: DataFrame
-    start: date | None
+    start: Column | None
 
     def of(self, table: DatedTable) -> DataFrame:
         """This tail of a table. The folders of earlier days are not opened."""
@@ -44,7 +45,7 @@ class Tail:
         if self.start is None:
             return rows
         stored, day = table.scan(), F.col(table.partitioning.name)
-        eve = self.start - timedelta(days=1)
+        eve = F.date_sub(self.start, 1)
         wanted = rows.select(*keys).distinct()
         found = stored.where(day == eve).join(wanted, list(keys), "left_semi")
         missing = materialize(wanted.join(found, list(keys), "left_anti"))

@@ -31,16 +31,18 @@ def start_first_arrivals(
 ) -> StreamingQuery:
     """Append the first arrival of each client, channel and snapshot, and drop its repeats.
 
-    A snapshot that is more than ``lateness`` behind the newest is closed: its keys are forgotten
-    and its further rows are ignored, so no key is ever passed on twice.
+    A key is remembered until ``lateness`` after its row landed, and a row that arrives more than
+    ``lateness`` behind the newest load is ignored. The clock is the load time, because a single
+    wild value in the raw snapshot text would otherwise close every snapshot at once.
     """
     output = LiveTables(lake).first_arrivals
     firsts = (
         clean_channels(raw)
         .where(F.col("ingested_at").isNotNull())
-        .select(*output.schema.names)
-        .withWatermark("ingested_at", lateness)
-        .dropDuplicates(list(CHANNEL_KEY))
+        .select(*output.schema.names, "landed_at")
+        .withWatermark("landed_at", lateness)
+        .dropDuplicatesWithinWatermark(list(CHANNEL_KEY))
+        .drop("landed_at")
     )
     writer = firsts.writeStream.format("parquet").option("path", output.path)
     return schedule.start(writer, lake, "first_arrivals")
