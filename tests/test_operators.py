@@ -40,8 +40,8 @@ def test_running_sums_and_positions(skewed):
     summed = ordered.with_running_sum(skewed, ["g"], order, F.col("no"), "sum", total="total")
     total = F.sum("no").over(Window.partitionBy("g"))
     assert_same(summed, skewed.withColumns({"sum": F.sum("no").over(window), "total": total}))
-    numbered = ordered.with_position(skewed, [], [F.desc("no")], "place")
-    assert rows(numbered, "no", "place") == [(no, 301 - no) for no in range(301)]
+    numbered = ordered.with_position(skewed, ["g"], order, "place")
+    assert_same(numbered, skewed.withColumn("place", F.row_number().over(window)))
 
 
 def test_previous_value(skewed):
@@ -58,11 +58,12 @@ def test_exact_median(skewed):
     assert dict(rows(medians)) == expected
 
 
-@pytest.mark.usefixtures("cluster_paths")
-def test_numbering_many_rows_sends_only_range_subtotals_to_one_task(spark):
-    steps = plan(ordered.with_position(spark.range(99), [], ["id"], "n")).splitlines()
-    (gathered,) = [below for step, below in itertools.pairwise(steps) if "SinglePartition" in step]
-    assert "HashAggregate(keys=[_range" in gathered
+@pytest.mark.parametrize("count", [0, 3, 500])
+def test_numbering_all_rows_uses_no_single_partition(spark, count):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = ordered.with_sequence(spark.range(count), [F.desc("id")], "n", total="all")
+    assert rows(numbered) == [(no, count - no, count) for no in range(count)]
+    assert "SinglePartition" not in plan(numbered)
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

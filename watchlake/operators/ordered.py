@@ -51,12 +51,31 @@ def with_position(
     order: Order,
     name: str,
     *,
-    total: str | None = None,
     group_bound: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 without gaps. An empty ``group`` numbers all rows."""
-    one = F.lit(1)
-    return with_running_sum(rows, group, order, one, name, total=total, group_bound=group_bound)
+    """Number each group's rows from 1 without gaps."""
+    return with_running_sum(rows, group, order, F.lit(1), name, group_bound=group_bound)
+
+
+def with_sequence(rows: DataFrame, order: Order, name: str, total: str | None = None) -> DataFrame:
+    """Number all rows from 1 without gaps, in an ``order`` without ties. Computed at once.
+
+    Every partition of the sorted rows counts for itself, and is then shifted by the sizes of those
+    before it. ``total`` names a further column for the number of rows.
+    """
+    places = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    parts = placed.groupBy("_part").agg(F.min(name), F.count("*")).collect()
+
+    shifts, rows_before = {}, 0
+    for part, first_id, size in sorted(parts):
+        shifts[part] = rows_before + 1 - first_id
+        rows_before += size
+    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    numbers = {name: F.col(name) + F.expr(f"array({by_part})[_part]")}
+    if total is not None:
+        numbers[total] = F.lit(rows_before).cast("bigint")
+    return placed.withColumns(numbers).drop("_part")
 
 
 def with_previous(

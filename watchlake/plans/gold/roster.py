@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.clock import instant_of
 from watchlake.operators.keyed import look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
-from watchlake.operators.ordered import with_position
+from watchlake.operators.ordered import with_sequence
 from watchlake.plans.silver.cleaning import clean_channels
 from watchlake.plans.silver.history import dated
 
@@ -44,16 +44,26 @@ class Roster:
         self.channels = materialize(clean_channels(ends))
 
     @cached_property
-    def _extent(self) -> Row:
-        """The newest snapshot, and the sizes that decide how to join and rank."""
-        clients = self.channels.groupBy("client_name").agg(
+    def clients(self) -> DataFrame:
+        """Clients numbered from 1 in name order, each with the oldest handle it called its own."""
+        return self._lists.select("client_id", "client_name", "owner_handle")
+
+    @cached_property
+    def _lists(self) -> DataFrame:
+        own = F.when(F.col("is_owner"), F.struct("first_arrival", "channel_handle"))
+        lists = self.channels.groupBy("client_name").agg(
+            F.min(own)["channel_handle"].alias("owner_handle"),
             F.max("ingested_at").alias("newest"),
             F.count("*").alias("channels"),
             lookup_bytes("channel_id", "client_name").alias("bytes"),
         )
-        return clients.agg(
+        return with_sequence(lists, ["client_name"], "client_id")
+
+    @cached_property
+    def _extent(self) -> Row:
+        """The newest snapshot, and the sizes that decide how to join and rank."""
+        return self._lists.agg(
             F.unix_micros(F.max("newest")).alias("newest_micros"),
-            F.count("*").alias("clients"),
             F.max("channels").alias("longest_list"),
             F.sum("bytes").alias("channel_bytes"),
             lookup_bytes("client_name").alias("client_bytes"),
@@ -69,16 +79,6 @@ class Roster:
         """The most channels that belong to one client."""
         return self._extent.longest_list or 0
 
-    @cached_property
-    def clients(self) -> DataFrame:
-        """Clients numbered from 1 in name order, each with the oldest handle it called its own."""
-        own = F.when(F.col("is_owner"), F.struct("first_arrival", "channel_handle"))
-        clients = self.channels.groupBy("client_name").agg(
-            F.min(own)["channel_handle"].alias("owner_handle")
-        )
-        count = self._extent.clients
-        return with_position(clients, [], ["client_name"], "client_id", group_bound=count)
-
     @cached_property
     def assignments(self) -> DataFrame:
         """Each channel's ``client_id`` and ``is_owner``."""

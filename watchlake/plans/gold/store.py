@@ -57,8 +57,9 @@ def gold_volumes(lake: Lake) -> DataFrame:
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     volumes = reduce(stack, map(volume, lake.gold))
-    # One row per table, so the window holds seven rows.
-    return volumes.withColumn("gold_rows", F.expr("sum(row_count) OVER ()"))
+    seven = F.collect_list(F.struct(*volumes.columns))
+    totalled = volumes.agg(seven.alias("tables"), F.sum("row_count").alias("gold_rows"))
+    return totalled.select(F.inline("tables"), "gold_rows")
 
 
 def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.clock import DAY, micros_between, shifted, utc_day
 from watchlake.functions.metrics import change
 from watchlake.operators.keyed import first_per_key, look_up
-from watchlake.operators.ordered import with_position
+from watchlake.operators.ordered import with_sequence
 from watchlake.plans.gold.series import channel_series
 from watchlake.plans.silver.cleaning import clean_channels, with_snapshot_time
 from watchlake.plans.silver.history import dated
@@ -127,7 +127,7 @@ def gaps(history: DataFrame) -> DataFrame:
     """
     spellings = history.select("ingested_at").distinct()
     instants = with_snapshot_time(spellings).dropna().distinct()
-    calendar = with_position(instants, [], ["ingested_at"], "number", total="snapshots")
+    calendar = with_sequence(instants, ["ingested_at"], "number", total="snapshots")
     presences = dated(history).select("channel_id", "ingested_at").distinct()
     series = channel_series()
     stretches = (
