@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and queries that can be run")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[common], help=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser

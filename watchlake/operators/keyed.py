@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.operators.lineage import materialize
+
 Order = Sequence[Column | str]
 
 BROADCAST_SETTING = "spark.watchlake.maxBroadcastBytes"
@@ -64,3 +67,33 @@ def look_up(
     if table_bytes is not None and table_bytes <= limit:
         table = F.broadcast(table)
     return join_null_safe(rows, table, keys, how)
+
+
+class KeySet:
+    """The distinct values of some text columns, for filtering large tables.
+
+    The set is computed and measured on first use. A small one filters without a shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._source = rows
+        self._keys = keys
+
+    @cached_property
+    def _values(self) -> DataFrame:
+        return materialize(self._source.select(*self._keys).distinct())
+
+    @cached_property
+    def _bytes(self) -> int:
+        return self._values.select(lookup_bytes(*self._keys)).first()[0]
+
+    def is_empty(self) -> bool:
+        return self._bytes == 0
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return look_up(rows, self._values, self._keys, "left_semi", self._bytes)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return look_up(rows, self._values, self._keys, "left_anti", self._bytes)

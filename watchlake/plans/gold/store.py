@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.keyed import look_up
+from watchlake.operators.keyed import KeySet, look_up
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.roster import Roster
 from watchlake.plans.gold.series import growth
@@ -73,7 +73,7 @@ def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     roster = Roster(lake.silver_channels.read())
     dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
 
-    tail = _affected(materialize(roster.assignments), facts, loads)
+    tail = _affected(roster.assignments, facts, loads)
     old_facts = tail.of(facts)
     new_facts = materialize(channel_facts(tail.of(lake.silver_channels), roster))
     new_growth = tail.trimmed(growth(tail.continued(facts, new_facts, ["channel_id"])))
@@ -102,7 +102,7 @@ def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
     or owner flag changes the past too.
     """
     if facts.is_empty():
-        return Tail(assigned.select("channel_id"), None)
+        return Tail(KeySet(assigned, "channel_id"), None)
     stored = facts.read().selectExpr("channel_id", "client_id AS old_id", "is_owner AS was_owner")
     moved = materialize(
         assigned.join(stored.distinct(), "channel_id")
@@ -111,8 +111,8 @@ def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
     )
     loaded = assigned.join(loads.select("channel_id").distinct(), "channel_id", "left_semi")
     clients = moved.union(loaded.select("client_id")).distinct()
-    channels = look_up(assigned, clients, ["client_id"], "left_semi").select("channel_id")
-    return Tail(materialize(channels), first_day(facts, loads) if moved.isEmpty() else None)
+    channels = KeySet(look_up(assigned, clients, ["client_id"], "left_semi"), "channel_id")
+    return Tail(channels, first_day(facts, loads) if moved.isEmpty() else None)
 
 
 def _changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
-from watchlake.operators.lineage import materialize
+from watchlake.operators.keyed import KeySet, first_per_key
 from watchlake.plans.gold.roster import Roster
 from watchlake.plans.silver.cleaning import clean_videos
 from watchlake.plans.silver.history import at_snapshot, dated, last_loaded
@@ -71,11 +70,9 @@ class VideoHistory:
         if self._merged:
             return self._relabelled(rows)
         channels = self._rows.groupBy("video_id").agg(F.count_distinct("channel_id").alias("n"))
-        moved = materialize(channels.where("n > 1").select("video_id"))
-        size = moved.select(lookup_bytes("video_id")).first()[0]
-        if size > 0:
-            contested = last_loaded(look_up(rows, moved, ["video_id"], "left_semi", size), _SILVER)
-            rows = look_up(rows, moved, ["video_id"], "left_anti", size).unionByName(contested)
+        moved = KeySet(channels.where("n > 1"), "video_id")
+        if not moved.is_empty():
+            rows = moved.drop(rows).unionByName(last_loaded(moved.keep(rows), _SILVER))
         return self._relabelled(rows)
 
     def _relabelled(self, rows: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import utc_day
-from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
-from watchlake.operators.lineage import materialize
+from watchlake.operators.keyed import KeySet, first_per_key
 from watchlake.sources.table import DatedTable
 
 
@@ -26,7 +25,7 @@ def first_day(table: DatedTable, arrived: DataFrame) -> Column | None:
 class Tail:
     """The rows with a key in ``scope``, from the day ``start`` on or else from the beginning."""
 
-    scope: DataFrame
+    scope: KeySet
     start: Column | None
 
     def of(self, table: DatedTable) -> DataFrame:
@@ -34,7 +33,7 @@ class Tail:
         rows = table.scan()
         if self.start is not None:
             rows = rows.where(F.col(table.partitioning.name) >= self.start)
-        return look_up(rows, self.scope, self.scope.columns, "left_semi")
+        return self.scope.keep(rows) if table.exists() else rows
 
     def continued(self, table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The tail's new ``rows``, plus the last row that ``table`` has before it for each key.
@@ -48,11 +47,9 @@ class Tail:
         eve = F.date_sub(self.start, 1)
         wanted = rows.select(*keys).distinct()
         found = stored.where(day == eve).join(wanted, list(keys), "left_semi")
-        missing = materialize(wanted.join(found, list(keys), "left_anti"))
-        size = missing.select(lookup_bytes(*keys)).first()[0]
-        if size > 0:
-            older = look_up(stored.where(day < eve), missing, keys, "left_semi", size)
-            found = found.unionByName(older)
+        missing = KeySet(wanted.join(found, list(keys), "left_anti"), *keys)
+        if not missing.is_empty():
+            found = found.unionByName(missing.keep(stored.where(day < eve)))
         before = first_per_key(found, keys, [F.desc("ingested_at")])
         return rows.union(before.select(*rows.columns))
 

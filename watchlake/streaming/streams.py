@@ -36,13 +36,16 @@ def start_first_arrivals(
     wild value in the raw snapshot text would otherwise close every snapshot at once.
     """
     output = LiveTables(lake).first_arrivals
+    # Streams cannot combine rows before a shuffle. Each input partition's copies are therefore
+    # removed under a key of their own first, so that a flood of one row is spread over all tasks.
     firsts = (
         clean_channels(raw)
         .where(F.col("ingested_at").isNotNull())
-        .select(*output.schema.names, "landed_at")
+        .select(*output.schema.names, "landed_at", F.spark_partition_id().alias("salt"))
         .withWatermark("landed_at", lateness)
-        .dropDuplicatesWithinWatermark(list(CHANNEL_KEY))
-        .drop("landed_at")
+        .dropDuplicatesWithinWatermark([*CHANNEL_KEY, "salt"])
+        .dropDuplicatesWithinWatermark([*CHANNEL_KEY])
+        .drop("landed_at", "salt")
     )
     writer = firsts.writeStream.format("parquet").option("path", output.path)
     return schedule.start(writer, lake, "first_arrivals")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import SECOND, micros_between, whole_periods
-from watchlake.operators.keyed import first_per_key, look_up
+from watchlake.operators.keyed import KeySet, first_per_key, look_up
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import with_deltas
 from watchlake.plans.silver.cleaning import clean_channels, clean_videos
@@ -25,8 +25,8 @@ CROSSINGS = ("entrou", "saiu")
 def update_growth(live: LiveTables, raw: DataFrame) -> None:
     """Keep each reading's change since the one before; a late reading corrects the next one too."""
     reading = ["channel_id", "ingested_at", "subscriber_count", "view_count", "landing_id"]
-    arrived = materialize(dated(clean_channels(raw)).select(*reading))
-    tail = Tail(arrived.select("channel_id").distinct(), first_day(live.growth, arrived))
+    arrived = dated(clean_channels(raw)).select(*reading)
+    tail = Tail(KeySet(arrived, "channel_id"), first_day(live.growth, arrived))
     stored = tail.of(live.growth)
     readings = channel_readings(arrived.union(stored.select(*reading))).select(*reading)
     deltas = with_deltas(tail.continued(live.growth, readings, ["channel_id"]))
@@ -36,8 +36,8 @@ def update_growth(live: LiveTables, raw: DataFrame) -> None:
 def update_alerts(live: LiveTables, raw: DataFrame) -> None:
     """Keep the crossings of the top-five line; late rows add and withdraw alerts."""
     listing = [*LISTING, "ingested_at", "subscriber_count", "landing_id"]
-    arrived = materialize(dated(clean_channels(raw)).select(*listing))
-    tail = Tail(arrived.select("client_name").distinct(), first_day(live.list_ranks, arrived))
+    arrived = dated(clean_channels(raw)).select(*listing)
+    tail = Tail(KeySet(arrived, "client_name"), first_day(live.list_ranks, arrived))
     stored = tail.of(live.list_ranks)
     ranks = materialize(ranks_as_listed(arrived.union(stored.select(*listing))))
     moves = tail.trimmed(with_list_movement(tail.continued(live.list_ranks, ranks, LISTING)))
@@ -53,6 +53,8 @@ def update_uploads(live: LiveTables, raw: DataFrame) -> None:
     """
     seen = dated(clean_videos(raw)).withColumnRenamed("ingested_at", "first_seen_at")
     known = live.sightings.read().withColumn("is_new", F.lit(False))
+    if live.sightings.exists():
+        known = KeySet(raw, "channel_id").keep(known)
     firsts = materialize(
         first_per_key(
             known.union(seen.select(*SIGHTINGS.names, F.lit(True))),
