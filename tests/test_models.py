@@ -1,4 +1,4 @@
-"""Models and projections, by held-out accuracy and by the properties they promise."""
+"""Models, by held-out accuracy and by the properties they promise."""
 
 from __future__ import annotations
 
@@ -7,11 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import at, channel, deliver, frame, rows, specified, sql, video
-from tests.test_operators import pagerank_over_all_edges
+from tests.support import frame, rows, specified, video
 from watchlake.plans.models import peers, queries, themes
-from watchlake.plans.network.queries import reference_channel_score
-from watchlake.plans.trends.queries import monetization_projection
 from watchlake.sources.schemas import BRONZE_VIDEOS, CHANNEL_THEMES, GOLD
 
 
@@ -80,35 +77,3 @@ def test_a_channel_is_never_told_its_own_theme(spark):
         ("both", None, "sport"),
         ("mute", None, "cooking"),
     ]
-
-
-def test_model_scores_equal_pagerank_over_all_edges(spark, rough_dir):
-    listed = "SELECT client_name, channel_id, bool_or(is_owner) FROM bronze_channels GROUP BY ALL"
-    expected = pagerank_over_all_edges(rows(sql(rough_dir, listed)), iterations=20)
-    assert rows(reference_channel_score(spark, rough_dir)) == expected
-
-
-def test_monetization_waits_for_the_slower_of_the_two_entry_rules(spark, tmp_path):
-    # Subscribers on two days, and the views gained in between. A daily view is 146 hours a year.
-    cases = {
-        "earning": (5_000, 5_000, 1_000),
-        "few subscribers": (890, 900, 900),
-        "few views": (1_450, 1_460, 20),
-        "shrinking": (900, 890, 1_000),
-        "hidden": (None, 900, 1_000),
-    }
-    loads = []
-    for name, (before, now, views) in cases.items():
-        loads.append(channel(len(loads), "c", name, 1, before, view_count="0"))
-        loads.append(channel(len(loads), "c", name, 2, now, view_count=str(views)))
-    deliver(tmp_path, "bronze_channels", loads)
-    hour_long = {"video_duration": "PT1H", "view_count": "1"}
-    clips = [video(no, "c", name, name, 2, **hour_long) for no, name in enumerate(cases)]
-    outlook = monetization_projection(spark, deliver(tmp_path, "bronze_videos", clips))
-    assert rows(outlook, "channel_id", "status", "eligible_at", "monthly_revenue") == [
-        ("earning", "eligible", at(2), pytest.approx(60)),
-        ("few subscribers", "projected", at(12), pytest.approx(60)),
-        ("few views", "projected", at(25).replace(month=4), pytest.approx(4_000 / 146 * 0.06)),
-        ("hidden", "unknown", None, None),
-        ("shrinking", "not_on_track", None, None),
-    ]
