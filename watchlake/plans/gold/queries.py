@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.gold import store
+from watchlake.plans.gold.roster import channel_ends
 from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels
 from watchlake.plans.silver.history import accumulate, split_off_newest_day
 from watchlake.session import run_together
 from watchlake.sources.inputs import read_channels, read_videos
 from watchlake.sources.lake import Lake
+from watchlake.sources.schemas import GOLD
 
 __all__ = [
     "canonical_channels",
@@ -55,7 +57,7 @@ def dim_client(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dim_channel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Channels with their attributes as first seen."""
-    return channel_star(spark, input_dir).dim_channel
+    return channel_ends(read_channels(spark, input_dir)).select(*GOLD["dim_channel"].names)
 
 
 def dim_video(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ with its whole history, to the client of its newest reading.
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import instant_of
@@ -22,64 +20,42 @@ _FIRST_SEEN = ("channel_handle", "channel_title", "channel_country", "channel_pu
 _NEWEST = ("client_name", "is_owner", "subscriber_count", "view_count", "video_count")
 
 
+def channel_ends(history: DataFrame) -> DataFrame:
+    """One row per channel, from raw or cleaned rows, cleaned.
+
+    It has the client, owner flag and counters of the channel's newest reading, and the descriptive
+    attributes of its first.
+    """
+    arrival = F.struct("ingested_at", "load_order").alias("first_arrival")
+    earliest = F.struct(-F.unix_micros("ingested_at"), "load_order")
+    channels = dated(history).groupBy("channel_id")
+    ends = channels.agg(
+        F.max(F.struct("ingested_at", "load_order", *_NEWEST)).alias("newest"),
+        F.max_by(F.struct(arrival, *_FIRST_SEEN), earliest).alias("first"),
+    )
+    return clean_channels(ends.select("channel_id", "newest.*", "first.*"))
+
+
 class Roster:
-    """Both ends of each channel's history, found in one pass over raw or cleaned channel rows.
+    """The channels and clients of a history, found at once in one pass over it.
 
-    ``channels`` has one row per channel: the client, owner flag and counters of its newest
-    reading, and the descriptive attributes of its first.
+    ``channels`` are its ``channel_ends``. ``clients`` are numbered from 1 in name order, each with
+    the oldest handle that it called its own. ``newest_snapshot`` is a constant, and
+    ``longest_list`` the most channels that belong to one client.
     """
 
     def __init__(self, history: DataFrame) -> None:
-        arrival = F.struct("ingested_at", "load_order").alias("first_arrival")
-        earliest = F.struct(-F.unix_micros("ingested_at"), "load_order")
-        ends = (
-            dated(history)
-            .groupBy("channel_id")
-            .agg(
-                F.max(F.struct("ingested_at", "load_order", *_NEWEST)).alias("newest"),
-                F.max_by(F.struct(arrival, *_FIRST_SEEN), earliest).alias("first"),
-            )
-            .select("channel_id", "newest.*", "first.*")
-        )
-        self.channels = materialize(clean_channels(ends))
-
-    @cached_property
-    def clients(self) -> DataFrame:
-        """Clients numbered from 1 in name order, each with the oldest handle it called its own."""
-        return self._lists.select("client_id", "client_name", "owner_handle")
-
-    @cached_property
-    def _lists(self) -> DataFrame:
-        own = F.when(F.col("is_owner"), F.struct("first_arrival", "channel_handle"))
-        lists = self.channels.groupBy("client_name").agg(
-            F.min(own)["channel_handle"].alias("owner_handle"),
-            F.max("ingested_at").alias("newest"),
-            F.count("*").alias("channels"),
-            lookup_bytes("channel_id", "client_name").alias("bytes"),
-        )
-        return with_sequence(lists, ["client_name"], "client_id")
-
-    @cached_property
-    def _extent(self) -> Row:
-        """The newest snapshot, and the sizes that decide how to join and rank."""
-        return self._lists.agg(
-            F.unix_micros(F.max("newest")).alias("newest_micros"),
-            F.max("channels").alias("longest_list"),
-            F.sum("bytes").alias("channel_bytes"),
-            lookup_bytes("client_name").alias("client_bytes"),
+        self.channels = materialize(channel_ends(history))
+        lists = with_sequence(_lists(self.channels), ["client_name"], "client_id")
+        self.clients = lists.select("client_id", "client_name", "owner_handle")
+        newest, self.longest_list, self._channel_bytes, self._client_bytes = lists.agg(
+            F.unix_micros(F.max("newest")),
+            F.max("channels"),
+            F.sum("bytes"),
+            lookup_bytes("client_name"),
         ).first()
+        self.newest_snapshot = instant_of(newest)
 
-    @property
-    def newest_snapshot(self) -> Column:
-        """The time of the newest channel snapshot over all clients, as a constant."""
-        return instant_of(self._extent.newest_micros)
-
-    @property
-    def longest_list(self) -> int:
-        """The most channels that belong to one client."""
-        return self._extent.longest_list or 0
-
-    @cached_property
     def assignments(self) -> DataFrame:
         """Each channel's ``client_id`` and ``is_owner``."""
         return self.with_client_id(self.channels).select("channel_id", "client_id", "is_owner")
@@ -87,11 +63,11 @@ class Roster:
     def with_client_id(self, rows: DataFrame) -> DataFrame:
         """Add the id of each row's ``client_name``; null for a name that has no channel."""
         ids = self.clients.drop("owner_handle")
-        return look_up(rows, ids, ["client_name"], table_bytes=self._extent.client_bytes)
+        return look_up(rows, ids, ["client_name"], table_bytes=self._client_bytes)
 
     def assigned(self, rows: DataFrame) -> DataFrame:
         """Give channel rows their channel's ``client_id`` and ``is_owner``."""
-        return self._per_channel(rows.drop("is_owner"), self.assignments)
+        return self._per_channel(rows.drop("is_owner"), self.assignments())
 
     def relabelled(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace ``columns`` by the channel's newest values; an unknown channel keeps its own."""
@@ -100,4 +76,14 @@ class Roster:
         return self._per_channel(rows, newest).withColumns(values).drop("_newest")
 
     def _per_channel(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return look_up(rows, table, ["channel_id"], table_bytes=self._extent.channel_bytes)
+        return look_up(rows, table, ["channel_id"], table_bytes=self._channel_bytes)
+
+
+def _lists(channels: DataFrame) -> DataFrame:
+    own = F.when(F.col("is_owner"), F.struct("first_arrival", "channel_handle"))
+    return channels.groupBy("client_name").agg(
+        F.min(own)["channel_handle"].alias("owner_handle"),
+        F.max("ingested_at").alias("newest"),
+        F.count("*").alias("channels"),
+        lookup_bytes("channel_id", "client_name").alias("bytes"),
+    )

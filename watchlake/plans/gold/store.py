@@ -26,8 +26,11 @@ _FACT_VALUES = ["client_name", "subscriber_count", "view_count", "video_count",
 
 def write_gold(lake: Lake, star: StarSchema) -> None:
     """Replace the seven gold tables."""
-    others = [name for name in lake.gold if name not in CHANNEL_TABLES]
-    writes = [partial(lake.gold[name].overwrite, getattr(star, name)) for name in others]
+
+    def write(name: str) -> None:
+        lake.gold[name].overwrite(getattr(star, name))
+
+    writes = [partial(write, name) for name in lake.gold if name not in CHANNEL_TABLES]
     run_together(lake.spark, partial(write_channel_tables, lake, star), *writes)
 
 
@@ -66,18 +69,16 @@ def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     """Merge cleaned channel rows into silver and bring ``CHANNEL_TABLES`` up to date.
 
     Ranks are per client and snapshot, so only the clients and days that the loads bear on are
-    computed again, and only days on which a row differs are rewritten. Returns the facts that are
-    new or changed.
+    computed again. Returns the facts that are new or changed.
     """
     accumulate(lake.silver_channels, loads)
     roster = Roster(lake.silver_channels.read())
     dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
 
-    tail = _affected(roster.assignments, facts, loads)
-    old_facts = tail.of(facts)
+    tail = _affected(roster.assignments(), facts, loads)
     new_facts = materialize(channel_facts(tail.of(lake.silver_channels), roster))
     new_growth = tail.trimmed(growth(tail.continued(facts, new_facts, ["channel_id"])))
-    before = look_up(old_facts, dimension.read(), ["client_id"])
+    before = look_up(tail.of(facts), dimension.read(), ["client_id"])
     after = look_up(new_facts, roster.clients, ["client_id"])
 
     # The stored facts tell which clients are affected, so they change after the mart: an
@@ -85,11 +86,11 @@ def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
     changes, _ = run_together(
         lake.spark,
         lambda: materialize(_changed_facts(before, after)),
-        lambda: mart.revise(tail.of(mart), new_growth),
+        lambda: _replace_tail(mart, tail, new_growth),
     )
     run_together(
         lake.spark,
-        lambda: facts.revise(old_facts, new_facts),
+        lambda: _replace_tail(facts, tail, new_facts),
         lambda: dimension.overwrite(roster.clients),
     )
     return changes
@@ -115,6 +116,14 @@ def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
     return Tail(channels, first_day(facts, loads) if moved.isEmpty() else None)
 
 
+def _replace_tail(table: DatedTable, tail: Tail, rows: DataFrame) -> None:
+    if tail.start is None:
+        # A changed past shows on nearly every day, so looking for unchanged days would not pay.
+        table.replace_partitions(tail.scope.drop(table.read()).unionByName(rows))
+    else:
+        table.revise(tail.of(table), rows)
+
+
 def _changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     values = F.struct(*_FACT_VALUES)
     return (

@@ -124,12 +124,12 @@ class DatedTable(Table):
         newest_first = [F.desc(name) for name in (*self.version, "_is_new")]
         merged = first_per_key(rows, self.keys, newest_first)
         # The usual batch has one date, and the merge has then spread it evenly already.
-        self._replace_partitions(merged, regroup=len(dates) != 1)
+        self.replace_partitions(merged, regroup=len(dates) != 1)
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, rewriting only dates that differ."""
         if not self.exists():
-            self._replace_partitions(new)
+            self.replace_partitions(new)
             return
         signed = self._declared(new).withColumn("_sign", F.lit(1))
         signed = signed.unionByName(self._declared(old).withColumn("_sign", F.lit(-1)))
@@ -143,12 +143,13 @@ class DatedTable(Table):
         kept = join_null_safe(self.read_dates(gains_rows), changed_keys, self.keys, "left_anti")
         shrinking = {day for day, gains in gains_rows.items() if not gains}
         emptied = shrinking - self.dates_of(kept) if shrinking else ()
-        self._replace_partitions(kept.unionByName(changes.where("_sign > 0").drop("_sign")))
+        self.replace_partitions(kept.unionByName(changes.where("_sign > 0").drop("_sign")))
         # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
         for day in emptied:
             self._write_empty_partition(day)
 
-    def _replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace each date that ``rows`` have by those rows, which may be read from the table."""
         writer = self._writer(rows, regroup)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
