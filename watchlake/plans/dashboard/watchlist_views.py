@@ -31,6 +31,11 @@ TOP_FIVE_CAPTIONS = {
     "novo": "Novo",
 }
 
+# The sentences under the ranking table.
+LEADER_NOTE = "O canal selecionado lidera a watchlist em inscritos."
+GAP_NOTE = "A distância para %s, líder em inscritos, é de %s."
+ENGAGEMENT_NOTE = "O engajamento está %s da mediana da watchlist (%s)."
+
 _ATTRIBUTES = ("channel_handle", "channel_country", "channel_published_at")
 _CHANGES = ("delta_subscribers", "delta_views", "rank_delta", "movement", "status_top5")
 
@@ -155,19 +160,11 @@ def standings(snapshot: DataFrame) -> DataFrame:
 
 def standing_notes(standing: DataFrame) -> DataFrame:
     """``standings`` as two sentences per channel; null where there is nothing to say."""
-    behind = F.format_string(
-        "Faltam %s inscritos para alcançar %s.",
-        display.compact_text(F.col("subscriber_gap")),
-        F.coalesce("leader_title", "leader_channel_id"),
-    )
-    size_note = F.when(F.col("is_leader"), "Este canal tem mais inscritos na lista.").when(
-        F.col("subscriber_gap").isNotNull(), behind
-    )
-    engagement_note = F.format_string(
-        "Engajamento %s da mediana da lista, que é de %s.",
-        "engagement_position",
-        display.percent_text(F.col("engagement_median")),
-    )
+    gap, leader = F.col("subscriber_gap"), F.coalesce("leader_title", "leader_channel_id")
+    behind = F.format_string(GAP_NOTE, leader, display.compact_text(gap))
+    size_note = F.when(F.col("is_leader"), LEADER_NOTE).when(gap.isNotNull(), behind)
+    median = display.percent_text(F.col("engagement_median"))
+    engagement_note = F.format_string(ENGAGEMENT_NOTE, "engagement_position", median)
     return standing.select(
         "client_id",
         "channel_id",

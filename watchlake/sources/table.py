@@ -103,6 +103,7 @@ class DatedTable(Table):
         return self.scan().where(wanted).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table, leaving none of its earlier dates."""
         super().overwrite(rows)
         if not has_subfolder(self.spark, self.path):
             # Without rows there is no file, and other readers would not find the columns.
@@ -149,7 +150,10 @@ class DatedTable(Table):
             self._write_empty_partition(day)
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace each date that ``rows`` have by those rows, which may be read from the table."""
+        """Replace each date that ``rows`` have by those rows, which may be read from the table.
+
+        Without ``regroup``, rows are written by the tasks that hold them, which saves a shuffle.
+        """
         writer = self._writer(rows, regroup)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
