@@ -149,7 +149,7 @@ def test_naive_bayes_equals_training_without_the_item(spark):
     def predict(item: str) -> str:
         def cost(label: str) -> float:
             peers = [other for other in labels if other != item and labels[other] == label]
-            seen = sum((counts[peer] for peer in peers), Counter())
+            seen = Counter(word for peer in peers for word in counts[peer])
             words = counts.get(item, {}).items()
             fit = sum(n * math.log((seen[word] + 1) / (seen.total() + 9)) for word, n in words)
             return -math.log(len(peers)) - fit

@@ -15,21 +15,22 @@ def leave_one_out_labels(items: DataFrame, words: DataFrame, smoothing: float =
     """``items`` with their ``predicted`` label, null if no other item has a label.
 
     ``items`` has ``item`` and a nullable ``label``; ``words`` has ``item``, ``word`` and ``n``, its
-    count there. The model is nothing but counts, so taking an item's own counts out again gives
+    count there. In training an item counts once per word, so that a huge item cannot drown the
+    others of its label. The model is nothing but counts: taking an item's own out again gives
     exactly the model trained without it, at the cost of training once. The set of labels must be
     small, as each item is scored against all of them.
     """
     worded = look_up(words, items, ["item"], "inner")
-    lengths = words.groupBy("item").agg(F.sum("n").alias("length"))
-    measured = items.join(lengths, "item", "left").fillna({"length": 0})
+    lengths = words.groupBy("item").agg(F.sum("n").alias("length"), F.count("*").alias("variety"))
+    measured = items.join(lengths, "item", "left").fillna({"length": 0, "variety": 0})
     is_own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
 
     word_counts = (
         worded.where(F.col("label").isNotNull())
         .groupBy("word", F.col("label").alias("candidate"))
-        .agg(F.sum("n").alias("word_total"))
+        .agg(F.count("*").alias("word_items"))
     )
-    seen = F.col("word_total") - is_own * F.col("n")
+    seen = F.col("word_items") - is_own
     # A word that a label never has adds nothing here, which keeps the join sparse.
     evidence = look_up(worded, word_counts, ["word"], "inner").select(
         "item", "candidate", (F.col("n") * F.log1p(seen / smoothing)).alias("score")
@@ -38,16 +39,16 @@ def leave_one_out_labels(items: DataFrame, words: DataFrame, smoothing: float =
     classes = (
         measured.where(F.col("label").isNotNull())
         .groupBy(F.col("label").alias("candidate"))
-        .agg(F.count("*").alias("class_items"), F.sum("length").alias("class_words"))
+        .agg(F.count("*").alias("class_items"), F.sum("variety").alias("class_words"))
     )
     all_classes = classes.agg(F.collect_list(F.struct(*classes.columns))).scalar()
     vocabulary = words.agg(F.count_distinct("word") + 1).scalar()
     examples = F.col("class_items") - is_own
-    class_words = F.col("class_words") - is_own * F.col("length")
+    class_words = F.col("class_words") - is_own * F.col("variety")
     baseline = F.log(examples) - F.col("length") * F.log(class_words / smoothing + vocabulary)
     priors = (
         measured.withColumn("classes", all_classes)
-        .select("item", "label", "length", F.inline("classes"))
+        .select(*measured.columns, F.inline("classes"))
         .select("item", "candidate", baseline.alias("score"), examples.alias("examples"))
     )
 
