@@ -10,6 +10,7 @@ first holders only, so n copies make n - 1 pairs. Only hashes are shuffled to fi
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,17 +120,23 @@ def _pairs(shared: DataFrame, min_words: int) -> DataFrame:
 def _by_partner(lines: list[dict], min_words: int) -> dict[int, list[dict]]:
     """Give each shortest stretch that could be a block to the first holder of its rarest line."""
     given: dict[int, dict[int, dict]] = defaultdict(dict)
-    for start in range(len(lines)):
-        stretch, size = [], 0
-        for line in lines[start : start + min_words]:
-            if size >= min_words or line["place"] != lines[start]["place"] + len(stretch):
+    for stretch in chain(_stretches(lines, min_words), _stretches(lines[::-1], min_words)):
+        rarest = min(stretch, key=lambda line: (line["holders"], -line["first_holder"]))
+        given[rarest["first_holder"]].update((line["place"], line) for line in stretch)
+    return {partner: [own[place] for place in sorted(own)] for partner, own in given.items()}
+
+
+def _stretches(lines: list[dict], min_words: int) -> Iterator[list[dict]]:
+    """From each line on, the fewest consecutive lines that have enough words."""
+    for start, first in enumerate(lines):
+        size = 0
+        for count, line in enumerate(lines[start : start + min_words]):
+            if abs(line["place"] - first["place"]) != count:
                 break
-            stretch.append(line)
             size += line["size"]
-        if size >= min_words:
-            rarest = min(stretch, key=lambda line: (line["holders"], -line["first_holder"]))
-            given[rarest["first_holder"]].update((line["place"], line) for line in stretch)
-    return {partner: list(by_place.values()) for partner, by_place in given.items()}
+            if size >= min_words:
+                yield lines[start : start + count + 1]
+                break
 
 
 def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
