@@ -77,7 +77,8 @@ class OpenWindows:
         windows = [window for level in reversed(self._windows) for window in level]
         for place, window in enumerate(windows):
             gap = self._capacity - sum(len(piece.ids) for piece in window)
-            while gap > max_gap and place < len(windows) - 1:
+            is_wide = gap > max_gap
+            while is_wide and gap and place < len(windows) - 1:
                 piece = windows[-1].pop()
                 if len(piece.ids) > gap:
                     piece, rest = piece.cut(gap)
