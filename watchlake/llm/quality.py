@@ -33,11 +33,12 @@ _PHRASE_WORDS = 3
 
 # Each transformed statistic, with the least standard deviation that it is granted. Square roots
 # even out the variance of shares. Most shares are 0 in most prose, where the floor alone decides.
+# Repeats are set against some more lines and words, as one repeat in a short text says little.
 _FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.025,
-    "sqrt(n_dup_lines / n_lines)": 0.1,
-    "sqrt(n_repeat_words / n_words)": 0.08,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.1,
+    "sqrt(n_repeat_words / (n_words + 200))": 0.08,
     "sqrt(n_digits / word_chars)": 0.07,
     "sqrt(n_capitals / word_chars)": 0.05,
 }
