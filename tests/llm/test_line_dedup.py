@@ -73,6 +73,9 @@ def test_what_goes_and_what_stays(spark):
         (f"Yes.\n{D}\nHome page\nAbout us\nOur shop", None, 0),
         (f"before\n{menu}\nafter", "before\nafter", 4),
         (f"{E}\n{E}\n{A} \n{A.upper()}", None, 0),
+        ("one two three four\napart\nfive six seven eight", None, 0),
+        ("one two three four\nfive six seven eight", None, 0),
+        ("again\none two three four\nfive six seven eight", "again", 2),
     ]
     result = dedup_lines(documents(spark, [text for text, _, _ in cases]))
     assert rows(result, "doc_id", "text", "n_removed_lines") == [

@@ -39,7 +39,7 @@ def test_each_stage_takes_effect(spark):
     assert ids(original) == [None, *sorted([*range(100), 4]), 102, 103]
     shortened = prose(102, 120)
     assert rows(original.where("doc_id = 102"), "text", "n_chars") == [(shortened, len(shortened))]
-    assert ids(unique) == ids(packed.where("start = 0")) == [None, *range(100)]
+    assert ids(unique) == ids(packed.where("start = 0")) == [None, *range(100), 102]
     assert good.dtypes == original.dtypes == unique.dtypes == docs.dtypes
     assert has_clashing_columns(unique)
 

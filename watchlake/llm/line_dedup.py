@@ -4,13 +4,12 @@ Every line hash is counted over all documents. Wherever a document has enough co
 earlier documents hold too, the rarest of them names a partner: the first document with that line.
 The two are aligned by patience diff, and their common blocks are deleted from the later one.
 
-Rarity is relative, so there is no limit above which a passage escapes. Documents are paired with
-first holders only, so n copies make n - 1 pairs. Only hashes are shuffled to find the blocks.
+Rarity is relative, so there is no limit above which a passage escapes. Short lines that are all
+common are looked up together, as if they were one. Documents are paired with first holders only, so
+n copies make n - 1 pairs. Only hashes are shuffled to find the blocks.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.llm import words
-from watchlake.llm.arrays import lists, unpack
+from watchlake.llm.arrays import lists, offsets_of, row_numbers, spans, unpack
 from watchlake.llm.patience import common_blocks
 from watchlake.llm.tasks import map_batches, stored
 from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
@@ -105,38 +104,41 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
 
 def _pairs(shared: DataFrame, min_words: int) -> DataFrame:
     """One row per document and ``partner``, with the ``lines`` that point to that partner."""
-
-    def nominate(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [
-            row | {"lines": lines, "partner": partner}
-            for row in batch.to_pylist()
-            for partner, lines in _by_partner(row["lines"], min_words).items()
-        ]
-        return pa.RecordBatch.from_pylist(rows, batch.schema.append(pa.field("partner", pa.int64())))
-
-    return map_batches(shared, nominate, f"{shared.schema.toDDL()}, partner bigint")
-
-
-def _by_partner(lines: list[dict], min_words: int) -> dict[int, list[dict]]:
-    """Give each shortest stretch that could be a block to the first holder of its rarest line."""
-    given: dict[int, dict[int, dict]] = defaultdict(dict)
-    for stretch in chain(_stretches(lines, min_words), _stretches(lines[::-1], min_words)):
-        rarest = min(stretch, key=lambda line: (line["holders"], -line["first_holder"]))
-        given[rarest["first_holder"]].update((line["place"], line) for line in stretch)
-    return {partner: [own[place] for place in sorted(own)] for partner, own in given.items()}
+    stretches = stored(
+        map_batches(shared, lambda batch: _stretches(batch, min_words), shared.schema.toDDL())
+    )
+    rarest = F.array_min(F.transform("lines", lambda line: F.array(line.holders, line.first_holder)))
+    is_settled = (F.size("lines") == 1) | (rarest[0] == 2)
+    by_line = stretches.where(is_settled).withColumn("partner", rarest[1])
+
+    # The first document with several common lines together either brought the newest of them, or
+    # has them as a stretch of its own.
+    common = stretches.where(~is_settled).withColumn("hash", F.xxhash64("lines.hash"))
+    together = common.groupBy("hash").agg(F.min("age").alias("first_together"))
+    partners = F.explode(F.array(F.array_max("lines.first_holder"), "first_together"))
+    by_stretch = look_up(common, together, ["hash"], "inner").select(*stretches.columns, partners)
+    return (
+        by_line.union(by_stretch)
+        .where("partner < age")
+        .groupBy(*_KEY, "partner")
+        .agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    )
 
 
-def _stretches(lines: list[dict], min_words: int) -> Iterator[list[dict]]:
-    """From each line on, the fewest consecutive lines that have enough words."""
-    for start, first in enumerate(lines):
-        size = 0
-        for count, line in enumerate(lines[start : start + min_words]):
-            if abs(line["place"] - first["place"]) != count:
-                break
-            size += line["size"]
-            if size >= min_words:
-                yield lines[start : start + count + 1]
-                break
+def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """One row for each shortest run of consecutive ``lines`` with enough words, from either end."""
+    lines = batch["lines"].flatten()
+    document = row_numbers(offsets_of(batch["lines"].value_lengths().to_numpy()))
+    place, before = lines.field("place").to_numpy(), offsets_of(lines.field("size").to_numpy())
+    every = np.arange(len(lines))
+    forward = every, np.searchsorted(before, before[:-1] + min_words) - 1
+    backward = np.searchsorted(before, before[1:] - min_words, "right") - 1, every
+    ends = np.unique(np.hstack([forward, backward]), axis=1)
+    first, last = ends[:, (ends[0] >= 0) & (ends[1] < len(lines))]
+    unbroken = (document[first] == document[last]) & (place[last] - place[first] == last - first)
+    first, lengths = first[unbroken], (last - first + 1)[unbroken]
+    runs = lists(lines.take(spans(first, lengths)), offsets_of(lengths))
+    return batch.select(_KEY).take(document[first]).append_column("lines", runs)
 
 
 def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
@@ -160,8 +162,8 @@ def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_words: int) -> DataFr
 def _in_blocks(lines: list[dict], partner: list[int], min_words: int) -> list[int]:
     # Where lines between two stretches were left out, a line that matches nothing stands for them.
     own = []
-    for line in lines:
-        if own and line["place"] != own[-1]["place"] + 1:
+    for place, line in sorted({line["place"]: line for line in lines}.items()):
+        if own and place != own[-1]["place"] + 1:
             own.append({"hash": None})
         own.append(line)
     blocks = common_blocks([line["hash"] for line in own], partner)
