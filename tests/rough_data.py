@@ -30,6 +30,7 @@ _DAMAGE = {
     "layer_captures": ("capture_id", "captured_at", ""),
     "dashboard_selections": ("selection_id", "client_name", "channel_ids metric top_n"),
     "channel_themes": ("channel_handle", "theme", "theme"),
+    "channel_earnings": ("report_id", "channel_id", "views watch_minutes revenue_cents"),
 }
 _WITHOUT_REPEATS = ("pending_runs", "layer_captures", "dashboard_selections")
 

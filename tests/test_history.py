@@ -8,14 +8,11 @@ from tests.support import (
     assert_same,
     at,
     channel,
-    data_files,
     deliver,
     frame,
     rows,
-    specified,
     video,
 )
-from watchlake.plans.gold import store
 from watchlake.plans.gold.folder import GoldFolder, check_gold
 from watchlake.plans.gold.queries import gold_build
 from watchlake.plans.gold.star import StarSchema
@@ -96,29 +93,18 @@ def test_merging_a_batch_again_inserts_and_replaces_nothing(spark, lake, tmp_pat
     assert again == [(at(1), 1, 0, 0, 1, 5), (at(2), 1, 0, 0, 1, 0)]
 
 
-def test_incremental_refresh_equals_a_rebuild_and_spares_other_days(spark, lake, tmp_path):
-    def refresh(*loads) -> list[tuple]:
-        folder = deliver(tmp_path, "bronze_channels", loads)
-        batch = clean_channels(frame(spark, BRONZE_CHANNELS, *loads))
-        changes = store.refresh_channel_tables(lake, batch)
-        for name in store.CHANNEL_TABLES:
-            assert_same(lake.gold[name].read(), specified(folder, name))
-        return rows(changes, "channel_id", "ingested_at", "change")
-
-    rivals = [channel(1, "m", "big", 1, 9), channel(2, "m", "small", 1, 5)]
-    refresh(*rivals, channel(3, "z", "far", 1, 1))
-    first_day = data_files(lake.gold_dir, "*/*2026-03-01")
-    assert refresh(channel(4, "m", "small", 2, 6)) == [("small", at(2), "insert")]
-    assert first_day and data_files(lake.gold_dir, "*/*2026-03-01") == first_day
-
-    # A new client renumbers "z", takes "big" with its past, and so promotes "small" in hindsight.
-    move = channel(5, "n", "big", 3, 9)
-    assert refresh(move) == [
-        ("big", at(1), "update"),
-        ("big", at(3), "insert"),
-        ("small", at(1), "update"),
+def test_days_that_are_delivered_together_are_all_merged(spark, lake, tmp_path):
+    for days in ((1, 2), (3, 4)):
+        loads = [video(day, "c", "a", "x", day) for day in days]
+        late = video(10 + days[0], "c", "a", f"late {days[0]}", 1)
+        folder = deliver(tmp_path, "bronze_videos", [*loads, late])
+        effects = silver_upsert_batch(spark, folder, lake.root)
+    assert rows(effects, "ingested_at", "inserted", "rows_after") == [
+        (at(1), 0, 3),
+        (at(2), 0, 1),
+        (at(3), 0, 1),
+        (at(4), 1, 1),
     ]
-    assert refresh(move) == []
 
 
 @pytest.fixture
@@ -132,7 +118,7 @@ def test_gold_without_videos_has_typed_empty_video_tables(spark, lake, gold_with
     counts = dict(rows(gold_without_videos, "table_name", "row_count"))
     assert counts == {name: int("video" not in name) for name in GOLD}
     for name in ("dim_video", "fact_video_stats"):
-        on_disk = spark.read.parquet(lake.gold[name].path)
+        on_disk = spark.read.parquet(*lake.gold[name].paths)
         assert on_disk.select(*GOLD[name].names).schema == GOLD[name]
 
 

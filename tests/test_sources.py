@@ -38,6 +38,12 @@ def test_upsert_keeps_the_greatest_version_and_can_be_repeated(spark, table):
     assert untouched and data_files(table.path, "*2026-03-01") == untouched
 
 
+def test_new_keys_and_repeated_rows_rewrite_no_file(spark, table):
+    files = data_files(table.path)
+    table.upsert(table_of(spark, SCHEMA, [("a", at(2), 5, "old"), ("a", at(2, 4), 1, "later")]))
+    assert files < data_files(table.path) and table.read().count() == 4
+
+
 def test_an_empty_batch_and_a_failed_write_leave_the_files_alone(spark, table, monkeypatch):
     files = data_files(table.path)
     table.upsert(table_of(spark, SCHEMA, []))

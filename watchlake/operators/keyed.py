@@ -44,9 +44,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def lookup_bytes(*texts: str) -> Column:
+def lookup_bytes(*texts: str, where: Column | None = None) -> Column:
     """Aggregate: the ``table_bytes`` of a table with these text columns and a few numbers."""
-    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD), F.lit(0))
+    size = F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD
+    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
 
 
 def look_up(
@@ -97,3 +98,13 @@ class KeySet:
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return look_up(rows, self._values, self._keys, "left_anti", self._bytes)
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with ``name`` true where the key is in the set and null elsewhere."""
+        flagged = self._values.withColumn(name, F.lit(True))
+        return look_up(rows, flagged, self._keys, "left", self._bytes)
+
+    def without(self, rows: DataFrame) -> KeySet:
+        """The keys of the set that none of ``rows`` has."""
+        present = rows.select(*self._keys).distinct()
+        return KeySet(join_null_safe(self._values, present, self._keys, "left_anti"), *self._keys)

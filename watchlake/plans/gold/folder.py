@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.functions.clock import utc_day
+from watchlake.operators.keyed import KeySet
 from watchlake.operators.lineage import materialize
-from watchlake.plans.gold.series import last_collected
+from watchlake.plans.gold.series import last_collected, with_video_attributes
 from watchlake.plans.silver.history import at_snapshot, newest_instant
+from watchlake.sources.builds import Build, gold_table
 from watchlake.sources.files import path_exists
-from watchlake.sources.lake import gold_tables
+from watchlake.sources.schemas import GOLD
+from watchlake.sources.table import BY_SNAPSHOT_DAY
 
 REQUIRED_TABLES = (
     "dim_channel",
@@ -34,6 +38,7 @@ class GoldRefusedError(ValueError):
 class GoldFolder:
     """The stored gold tables, under the same attribute names as in ``StarSchema``.
 
+    The folder holds published builds, of which the newest is read, or one plain folder per table.
     The two video tables are optional and read as empty when absent; a column that a table lacks
     reads as null. Any other defect raises ``GoldRefusedError``.
     """
@@ -41,7 +46,11 @@ class GoldFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         if not path_exists(spark, path):
             raise GoldRefusedError(path, "no_folder")
-        self._tables = tables = gold_tables(spark, path)
+        build = Build.published(spark, path)
+        self._tables = tables = {
+            name: build[name] if build.number else gold_table(spark, f"{path}/{name}", name)
+            for name in GOLD
+        }
         missing = [name for name in REQUIRED_TABLES if not tables[name].exists()]
         if missing:
             raise GoldRefusedError(path, "missing_tables", ", ".join(missing))
@@ -57,16 +66,29 @@ class GoldFolder:
         self.mart_channel_snapshot = tables["mart_channel_snapshot"].read()
         self.current_channels = self.mart_channel_snapshot
 
-    @cached_property
-    def last_collected_videos(self) -> DataFrame:
-        """The video facts of each channel's own newest video snapshot."""
-        return materialize(last_collected(self.fact_video_stats))
+    def last_collected_videos(self, channels: KeySet) -> DataFrame:
+        """The videos of some channels at each one's own newest video snapshot, with attributes.
+
+        Older days are searched only for the channels that have no videos on the newest one.
+        """
+        facts = self._tables["fact_video_stats"].scan()
+        is_recent = F.col(BY_SNAPSHOT_DAY.name) >= utc_day(self._newest)
+        found = channels.keep(facts.where(is_recent))
+        missing = channels.without(found)
+        if not missing.is_empty():
+            found = found.union(missing.keep(facts.where(~is_recent.eqNullSafe(True))))
+        shown = materialize(last_collected(found))
+        described = KeySet(shown, "video_id").keep(self.dim_video)
+        return materialize(with_video_attributes(shown, described))
 
     @cached_property
     def current_growth(self) -> DataFrame:
         """The growth rows of the newest snapshot, read from that day's folder alone."""
-        newest = newest_instant(self.mart_channel_snapshot)
-        return at_snapshot(self._tables["mart_channel_growth"].scan(), newest)
+        return at_snapshot(self._tables["mart_channel_growth"].scan(), self._newest)
+
+    @cached_property
+    def _newest(self) -> Column:
+        return newest_instant(self.mart_channel_snapshot)
 
 
 def check_gold(spark: SparkSession, path: str) -> DataFrame:

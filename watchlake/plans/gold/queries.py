@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.plans.gold import store
+from watchlake.plans.gold.folder import GoldFolder
+from watchlake.plans.gold.refresh import refresh_and_compare, refresh_gold
 from watchlake.plans.gold.roster import channel_ends
 from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels
-from watchlake.plans.silver.history import accumulate, split_off_newest_day
-from watchlake.session import run_together
+from watchlake.plans.silver.history import accumulate, landed_on_newest_day
+from watchlake.sources.deliveries import new_rows
 from watchlake.sources.inputs import read_channels, read_videos
 from watchlake.sources.lake import Lake
 from watchlake.sources.schemas import GOLD
@@ -40,6 +42,15 @@ def full_star(spark: SparkSession, input_dir: str) -> StarSchema:
     return StarSchema(read_channels(spark, input_dir), read_videos(spark, input_dir))
 
 
+def open_gold(
+    spark: SparkSession, input_dir: str, lake_dir: str | None, *, videos: bool = True
+) -> StarSchema | GoldFolder:
+    """A lake's stored gold, once checked. Without a lake, gold is computed from the input folder."""
+    if lake_dir is not None:
+        return GoldFolder(spark, Lake(spark, lake_dir).gold_dir)
+    return full_star(spark, input_dir) if videos else channel_star(spark, input_dir)
+
+
 def canonical_channels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every channel reading, under the channel's newest client and owner flag."""
     return channel_star(spark, input_dir).canonical_channels
@@ -102,14 +113,12 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Apply the newest day's channel loads to stored gold, and list the facts that changed.
 
-    A lake without channel history first gets the loads of all earlier days.
+    The lake first gets whatever it lacks of the earlier days.
     """
-    lake = Lake(spark, lake_dir)
-    earlier, newest = split_off_newest_day(read_channels(spark, input_dir))
-    if lake.silver_channels.is_empty():
-        run_together(
-            spark,
-            lambda: accumulate(lake.silver_channels, clean_channels(earlier)),
-            lambda: store.write_channel_tables(lake, StarSchema(earlier)),
-        )
-    return store.refresh_channel_tables(lake, clean_channels(newest))
+    lake, landed = Lake(spark, lake_dir), read_channels(spark, input_dir)
+    in_batch = landed_on_newest_day(landed)
+    with new_rows(lake, input_dir, "bronze_channels") as unseen:
+        accumulate(lake.silver_channels, clean_channels(unseen.where(~in_batch)))
+        refresh_gold(lake)
+        accumulate(lake.silver_channels, clean_channels(unseen.where(in_batch)))
+    return refresh_and_compare(lake)

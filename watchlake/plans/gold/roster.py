@@ -75,8 +75,12 @@ class Roster:
         values = {name: F.coalesce(f"_newest.{name}", name) for name in columns}
         return self._per_channel(rows, newest).withColumns(values).drop("_newest")
 
-    def _per_channel(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return look_up(rows, table, ["channel_id"], table_bytes=self._channel_bytes)
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose channel is not on the roster."""
+        return self._per_channel(rows, self.channels.select("channel_id"), "left_anti")
+
+    def _per_channel(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        return look_up(rows, table, ["channel_id"], how, self._channel_bytes)
 
 
 def _lists(channels: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from watchlake.operators.keyed import look_up
 from watchlake.operators.ordered import with_position
 from watchlake.sources import schemas
 
+VIDEO_ATTRIBUTES = ("video_title", "video_published_at", "video_duration_seconds", "video_definition")
+_VIDEO_FACT = schemas.columns(schemas.GOLD["fact_video_stats"], client_id=None).names
+
 
 def channel_series() -> WindowSpec:
     """One channel's rows in time order. Use it on one row per snapshot, which bounds its length."""
@@ -59,7 +62,12 @@ def growth(facts: DataFrame) -> DataFrame:
 
 
 def last_collected(video_facts: DataFrame) -> DataFrame:
-    """Of each client's channel, the video facts of the last snapshot that has any."""
-    channels = video_facts.groupBy("client_id", "channel_id")
-    newest = channels.agg(F.max("ingested_at").alias("ingested_at"))
+    """Of each channel, the video facts of the last snapshot that has any."""
+    newest = video_facts.groupBy("channel_id").agg(F.max("ingested_at").alias("ingested_at"))
     return look_up(video_facts, newest, newest.columns, "inner")
+
+
+def with_video_attributes(video_facts: DataFrame, dim_video: DataFrame) -> DataFrame:
+    """The counters of some video facts, with the ``VIDEO_ATTRIBUTES`` as first seen."""
+    attributes = dim_video.select("video_id", *VIDEO_ATTRIBUTES)
+    return look_up(video_facts.select(*_VIDEO_FACT), attributes, ["video_id"])

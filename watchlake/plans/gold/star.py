@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.metrics import pooled_engagement, posting_cadence, to_decimals
+from watchlake.operators.keyed import KeySet, look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.roster import Roster
-from watchlake.plans.gold.series import growth, last_collected, with_rank
+from watchlake.plans.gold.series import growth, last_collected, with_rank, with_video_attributes
 from watchlake.plans.gold.video_history import VideoHistory
-from watchlake.plans.silver.history import at_snapshot, channel_readings
+from watchlake.plans.silver.history import at_snapshot, channel_readings, dated
 from watchlake.sources import schemas
 from watchlake.sources.files import empty_table
 from watchlake.sources.lake import Lake
@@ -26,23 +27,29 @@ _UNRANKED_FACT = schemas.columns(schemas.GOLD["fact_channel_stats"], rank=None,
 class StarSchema:
     """The gold tables of one history, each an attribute with the table's name.
 
-    ``channels`` and ``videos`` are raw or cleaned rows; ``merged`` promises that they are silver
-    rows, which saves work. Creating the schema makes one pass over the channel history.
+    ``channels`` and ``videos`` are raw or cleaned rows. ``lake`` promises that they are its silver
+    rows, which saves work. Unless their ``roster`` is given, finding it takes one pass now.
     """
 
     def __init__(
-        self, channels: DataFrame, videos: DataFrame | None = None, *, merged: bool = False
+        self,
+        channels: DataFrame,
+        videos: DataFrame | None = None,
+        *,
+        lake: Lake | None = None,
+        roster: Roster | None = None,
     ) -> None:
         if videos is None:
             videos = empty_table(channels.sparkSession, schemas.SILVER_VIDEOS)
-        self.roster = Roster(channels)
+        self.lake = lake
+        self.roster = roster or Roster(channels)
+        self.videos = VideoHistory(videos, self.roster, merged=lake is not None)
         self._channels = channels
-        self._videos = VideoHistory(videos, self.roster, merged)
 
     @classmethod
-    def of_lake(cls, lake: Lake) -> StarSchema:
+    def of_lake(cls, lake: Lake, roster: Roster | None = None) -> StarSchema:
         """The star schema of a lake's silver tables."""
-        return cls(lake.silver_channels.scan(), lake.silver_videos.scan(), merged=True)
+        return cls(lake.silver_channels.scan(), lake.silver_videos.scan(), lake=lake, roster=roster)
 
     @cached_property
     def canonical_channels(self) -> DataFrame:
@@ -54,7 +61,7 @@ class StarSchema:
     @cached_property
     def canonical_videos(self) -> DataFrame:
         """Video rows under their channel's newest client, with the copies of others collapsed."""
-        return self._videos.canonical().select(*schemas.SILVER_VIDEOS.names)
+        return self.videos.canonical().select(*schemas.SILVER_VIDEOS.names)
 
     @cached_property
     def dim_client(self) -> DataFrame:
@@ -69,17 +76,17 @@ class StarSchema:
     @cached_property
     def dim_video(self) -> DataFrame:
         """Each video's attributes as first seen."""
-        return _as_table(self._videos.first_seen(), "dim_video")
+        return _as_table(self.videos.first_seen(), "dim_video")
 
     @cached_property
     def fact_channel_stats(self) -> DataFrame:
         """Channel readings, ranked within their client at every snapshot."""
-        return channel_facts(self._channels, self.roster)
+        return ranked_facts(self.roster.assigned(channel_readings(self._channels)), self.roster)
 
     @cached_property
     def fact_video_stats(self) -> DataFrame:
         """Video counters per snapshot. ``client_id`` is null for a client without channel rows."""
-        return _as_table(self.roster.with_client_id(self.canonical_videos), "fact_video_stats")
+        return _as_table(self.videos.canonical(), "fact_video_stats")
 
     @cached_property
     def mart_channel_growth(self) -> DataFrame:
@@ -89,14 +96,14 @@ class StarSchema:
     @cached_property
     def mart_channel_snapshot(self) -> DataFrame:
         """The current picture. A channel that the newest snapshot missed has no row."""
-        metrics = _video_metrics(self._videos.current_by_channel(), "channel_id")
+        metrics = _video_metrics(self.videos.current_by_channel(), "channel_id")
         picture = self.current_channels.join(metrics, "channel_id", "left")
         return _as_table(picture, "mart_channel_snapshot")
 
     @cached_property
     def channel_video_metrics(self) -> DataFrame:
         """Each channel's view-weighted engagement and posting cadence at the newest snapshot."""
-        metrics = _video_metrics(self._videos.current(), "client_name", "channel_id")
+        metrics = _video_metrics(self.videos.current(), "client_name", "channel_id")
         return (
             self.roster.with_client_id(metrics)
             .where(F.col("client_id").isNotNull())
@@ -112,18 +119,37 @@ class StarSchema:
     @cached_property
     def current_growth(self) -> DataFrame:
         """The growth rows of the newest snapshot."""
-        return at_snapshot(self.mart_channel_growth, self.roster.newest_snapshot)
+        facts = ranked_facts(self.recent_readings, self.roster)
+        return at_snapshot(growth(facts), self.roster.newest_snapshot)
 
     @cached_property
-    def last_collected_videos(self) -> DataFrame:
-        """The video facts of each channel's own newest video snapshot."""
-        facts = _as_table(self.roster.with_client_id(self._videos.last_seen()), "fact_video_stats")
-        return last_collected(materialize(facts))
-
-
-def channel_facts(history: DataFrame, roster: Roster) -> DataFrame:
-    """The channel facts of the roster's history, or of a part that holds whole lists."""
-    readings = roster.assigned(channel_readings(history))
+    def recent_readings(self) -> DataFrame:
+        """Each list's readings now, and whenever one of its current channels was last seen before."""
+        history, now = dated(self._channels), self.roster.newest_snapshot
+        channels = self.roster.with_client_id(self.roster.channels)
+        previous = history.where(F.col("ingested_at") < now).groupBy("channel_id")
+        lists = (
+            at_snapshot(channels, now)
+            .join(previous.agg(F.max("ingested_at").alias("before")), "channel_id", "left")
+            .groupBy("client_id")
+            .agg(F.array_append(F.collect_set("before"), now).alias("instants"))
+        )
+        moments = F.explode("instants").alias("ingested_at")
+        listed = look_up(channels, lists, ["client_id"], "inner")
+        wanted = materialize(listed.select("channel_id", "client_id", "is_owner", moments))
+        size = wanted.select(lookup_bytes("channel_id")).first()[0]
+        key = ["channel_id", "ingested_at"]
+        return channel_readings(look_up(history.drop("is_owner"), wanted, key, "inner", size))
+
+    def last_collected_videos(self, channels: KeySet) -> DataFrame:
+        """The videos of some channels at each one's own newest video snapshot, with attributes."""
+        ends = self.videos.ends(channels)
+        facts = last_collected(channels.keep(ends.last_seen()))
+        return materialize(with_video_attributes(facts, ends.first_seen()))
+
+
+def ranked_facts(readings: DataFrame, roster: Roster) -> DataFrame:
+    """The channel facts of readings that have their ``client_id`` and make up whole lists."""
     return _as_table(_ranked(readings, roster), "fact_channel_stats")
 
 

@@ -1,4 +1,4 @@
-"""Writing the gold tables, wholly or in part, and measuring them."""
+"""Writing all gold tables as one build, and measuring them."""
 
 from __future__ import annotations
 
@@ -7,49 +7,48 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.keyed import KeySet, look_up
-from watchlake.operators.lineage import materialize
-from watchlake.plans.gold.roster import Roster
 from watchlake.plans.gold.series import growth
-from watchlake.plans.gold.star import StarSchema, channel_facts
-from watchlake.plans.silver.history import accumulate
+from watchlake.plans.gold.star import StarSchema
 from watchlake.session import run_together
+from watchlake.sources.builds import Draft
 from watchlake.sources.lake import Lake
-from watchlake.sources.table import DatedTable
-from watchlake.sources.tail import Tail, first_day
-
-CHANNEL_TABLES = ("dim_client", "fact_channel_stats", "mart_channel_growth")
-
-_FACT_KEY = ["channel_id", "ingested_at"]
-_FACT_VALUES = ["client_name", "subscriber_count", "view_count", "video_count", "rank", "is_owner"]
 
 
 def write_gold(lake: Lake, star: StarSchema) -> None:
-    """Replace the seven gold tables."""
+    """Replace the seven gold tables at once. If a write fails, readers keep the build before."""
+    draft = lake.build().draft(inherit=False)
 
     def write(name: str) -> None:
-        lake.gold[name].overwrite(getattr(star, name))
-
-    writes = [partial(write, name) for name in lake.gold if name not in CHANNEL_TABLES]
-    run_together(lake.spark, partial(write_channel_tables, lake, star), *writes)
+        draft.write(name, getattr(star, name))
+
+    def write_channel_series() -> None:
+        # Growth comes from the written facts, which are ranked once.
+        write("fact_channel_stats")
+        draft.write("mart_channel_growth", growth(draft["fact_channel_stats"].read()))
+
+    names = ("dim_client", "dim_channel", "fact_video_stats", "mart_channel_snapshot")
+    steps = [write_channel_series, *(partial(write, name) for name in names)]
+    if star.lake is lake:
+        steps.append(partial(draft.write, "roster", star.roster.channels))
+        steps.append(lambda: write_first_videos(draft, star.videos.first_seen()))
+    else:
+        steps.append(partial(write, "dim_video"))
+    run_together(lake.spark, *steps)
+    draft.publish()
 
 
-def write_channel_tables(lake: Lake, star: StarSchema) -> None:
-    """Replace ``CHANNEL_TABLES``. Growth comes from the written facts, which are ranked once."""
-    dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
-    run_together(
-        lake.spark,
-        partial(facts.overwrite, star.fact_channel_stats),
-        partial(dimension.overwrite, star.dim_client),
-    )
-    mart.overwrite(growth(facts.read()))
+def write_first_videos(draft: Draft, first_seen: DataFrame) -> None:
+    """Write each video's first row with its time, and without that as the video dimension."""
+    draft.write("first_videos", first_seen)
+    draft.write("dim_video", draft["first_videos"].read())
 
 
 def gold_volumes(lake: Lake) -> DataFrame:
     """Per stored gold table: its rows and snapshots, its newest snapshot, and all rows of gold."""
+    gold = lake.gold
 
     def volume(name: str) -> DataFrame:
-        rows = lake.gold[name].read()
+        rows = gold[name].read()
         measures = ["count(*) AS row_count"]
         if "ingested_at" in rows.columns:
             measures += [
@@ -59,81 +58,7 @@ def gold_volumes(lake: Lake) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS table_name", *measures)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    volumes = reduce(stack, map(volume, lake.gold))
+    volumes = reduce(stack, map(volume, gold))
     seven = F.collect_list(F.struct(*volumes.columns))
     totalled = volumes.agg(seven.alias("tables"), F.sum("row_count").alias("gold_rows"))
     return totalled.select(F.inline("tables"), "gold_rows")
-
-
-def refresh_channel_tables(lake: Lake, loads: DataFrame) -> DataFrame:
-    """Merge cleaned channel rows into silver and bring ``CHANNEL_TABLES`` up to date.
-
-    Ranks are per client and snapshot, so only the clients and days that the loads bear on are
-    computed again. Returns the facts that are new or changed.
-    """
-    accumulate(lake.silver_channels, loads)
-    roster = Roster(lake.silver_channels.read())
-    dimension, facts, mart = (lake.gold[name] for name in CHANNEL_TABLES)
-
-    tail = _affected(roster.assignments(), facts, loads)
-    new_facts = materialize(channel_facts(tail.of(lake.silver_channels), roster))
-    new_growth = tail.trimmed(growth(tail.continued(facts, new_facts, ["channel_id"])))
-    before = look_up(tail.of(facts), dimension.read(), ["client_id"])
-    after = look_up(new_facts, roster.clients, ["client_id"])
-
-    # The stored facts tell which clients are affected, so they change after the mart: an
-    # interrupted refresh finds the same work again.
-    changes, _ = run_together(
-        lake.spark,
-        lambda: materialize(_changed_facts(before, after)),
-        lambda: _replace_tail(mart, tail, new_growth),
-    )
-    run_together(
-        lake.spark,
-        lambda: _replace_tail(facts, tail, new_facts),
-        lambda: dimension.overwrite(roster.clients),
-    )
-    return changes
-
-
-def _affected(assigned: DataFrame, facts: DatedTable, loads: DataFrame) -> Tail:
-    """The channels of each client that got new rows or a new id, or gained or lost a channel.
-
-    New rows alone change nothing before their first day. A channel that has changed its client id
-    or owner flag changes the past too.
-    """
-    if facts.is_empty():
-        return Tail(KeySet(assigned, "channel_id"), None)
-    stored = facts.read().selectExpr("channel_id", "client_id AS old_id", "is_owner AS was_owner")
-    moved = materialize(
-        assigned.join(stored.distinct(), "channel_id")
-        .where("client_id != old_id OR is_owner != was_owner")
-        .selectExpr("explode(array(client_id, old_id)) AS client_id")
-    )
-    loaded = assigned.join(loads.select("channel_id").distinct(), "channel_id", "left_semi")
-    clients = moved.union(loaded.select("client_id")).distinct()
-    channels = KeySet(look_up(assigned, clients, ["client_id"], "left_semi"), "channel_id")
-    return Tail(channels, first_day(facts, loads) if moved.isEmpty() else None)
-
-
-def _replace_tail(table: DatedTable, tail: Tail, rows: DataFrame) -> None:
-    if tail.start is None:
-        # A changed past shows on nearly every day, so looking for unchanged days would not pay.
-        table.replace_partitions(tail.scope.drop(table.read()).unionByName(rows))
-    else:
-        table.revise(tail.of(table), rows)
-
-
-def _changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    values = F.struct(*_FACT_VALUES)
-    return (
-        after.join(before.select(*_FACT_KEY, values.alias("old")), _FACT_KEY, "left")
-        .where(~values.eqNullSafe(F.col("old")))
-        .select(
-            *_FACT_KEY,
-            F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
-            *_FACT_VALUES,
-            F.col("old.client_name").alias("old_client_name"),
-            F.col("old.rank").alias("old_rank"),
-        )
-    )

@@ -8,12 +8,11 @@ shortest way to its own part of the result.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.keyed import KeySet, first_per_key
+from watchlake.operators.keyed import KeySet, first_per_key, look_up, lookup_bytes
+from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.roster import Roster
 from watchlake.plans.silver.cleaning import clean_videos
 from watchlake.plans.silver.history import at_snapshot, dated, last_loaded
@@ -31,8 +30,23 @@ class VideoHistory:
         self._merged = merged
 
     def canonical(self) -> DataFrame:
-        """All canonical rows."""
-        return last_loaded(clean_videos(self._rivals), _CANONICAL)
+        """All canonical rows, with ``client_id``: null for a client without channel rows.
+
+        One lookup gives name and id. Its key is the listing, so a channel that is on every list is
+        no hot key. Both rules then share one shuffle.
+        """
+        listing = ["channel_id", "client_name"]
+        listed = self._rows.select(*listing).distinct().withColumn("listed", F.col("client_name"))
+        resolved = self._roster.with_client_id(self._relabelled(listed))
+        clients = materialize(
+            resolved.selectExpr("channel_id", "listed AS client_name", "client_name AS new", "client_id")
+        )
+        size = clients.select(lookup_bytes(*listing, "new")).first()[0]
+        rows = look_up(dated(clean_videos(self._rows)), clients, listing, "inner", size)
+        if not self._merged:
+            rows = last_loaded(rows.repartition("video_id", "ingested_at"), _SILVER)
+        winners = last_loaded(rows, ["video_id", "channel_id", "new"])
+        return winners.drop("client_name").withColumnRenamed("new", "client_name")
 
     def first_seen(self) -> DataFrame:
         """Each video's earliest canonical row; of several, the one that was loaded first."""
@@ -43,9 +57,31 @@ class VideoHistory:
         return clean_videos(first_per_key(canonical, ["video_id"], ["ingested_at", "load_order"]))
 
     def last_seen(self) -> DataFrame:
-        """The newest canonical row of each client, channel and video."""
+        """The newest canonical row of each video and channel, for channels of the roster."""
         newest_copy = [F.desc("ingested_at"), F.desc("load_order")]
-        return clean_videos(first_per_key(self._rivals, _CANONICAL, newest_copy))
+        newest = first_per_key(self._silver(self._rows), ["video_id", "channel_id"], newest_copy)
+        return clean_videos(newest).drop("client_name")
+
+    def ends(self, channels: KeySet) -> VideoHistory:
+        """What decides ``first_seen`` and ``last_seen`` for the videos of some channels.
+
+        That is each video's first and last snapshot, or all of a video that has changed its channel.
+        Two scans find these rows, and only they are kept.
+        """
+        rows = dated(self._rows)
+        spans = rows.groupBy("video_id").agg(
+            F.array(F.min("ingested_at"), F.max("ingested_at")).alias("ends"),
+            F.min("channel_id").alias("channel_id"),
+            (F.min("channel_id") != F.max("channel_id")).alias("moved"),
+        )
+        spans = channels.marked(spans, "wanted").where("wanted OR moved")
+        spans = materialize(spans.select("video_id", "ends", "moved"))
+        size = spans.select(lookup_bytes("video_id")).first()[0]
+        decisive = look_up(rows, spans, ["video_id"], "inner", size).where(
+            "moved OR array_contains(ends, ingested_at)"
+        )
+        kept = materialize(self._silver(decisive.drop("ends", "moved")))
+        return VideoHistory(kept, self._roster, merged=True)
 
     def current(self) -> DataFrame:
         """The canonical rows at the time of the newest channel snapshot."""
@@ -56,24 +92,10 @@ class VideoHistory:
         return last_loaded(self._current_silver(), ["video_id", "channel_id"]).drop("client_name")
 
     def _current_silver(self) -> DataFrame:
-        rows = dated(clean_videos(at_snapshot(self._rows, self._roster.newest_snapshot)))
-        return rows if self._merged else last_loaded(rows, _SILVER)
-
-    @cached_property
-    def _rivals(self) -> DataFrame:
-        """The relabelled rows that compete under the canonical rule.
+        return self._silver(clean_videos(at_snapshot(self._rows, self._roster.newest_snapshot)))
 
-        A row that loses under the silver rule would lose to the same row again, unless the two
-        name different channels. So that rule needs a shuffle only for videos that have moved.
-        """
-        rows = dated(self._rows)
-        if self._merged:
-            return self._relabelled(rows)
-        channels = self._rows.groupBy("video_id").agg(F.count_distinct("channel_id").alias("n"))
-        moved = KeySet(channels.where("n > 1"), "video_id")
-        if not moved.is_empty():
-            rows = moved.drop(rows).unionByName(last_loaded(moved.keep(rows), _SILVER))
-        return self._relabelled(rows)
+    def _silver(self, rows: DataFrame) -> DataFrame:
+        return dated(rows) if self._merged else last_loaded(dated(rows), _SILVER)
 
     def _relabelled(self, rows: DataFrame) -> DataFrame:
         return self._roster.relabelled(rows, "client_name")

@@ -64,10 +64,20 @@ def newest_instant(rows: DataFrame, column: str = "ingested_at") -> Column:
     return instant_of(rows.select(F.unix_micros(F.max(column))).first()[0])
 
 
-def split_off_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that landed before the UTC day of the newest load, and those that landed on it."""
+def newest_snapshot(history: DataFrame) -> Column:
+    """The time of the newest snapshot in raw or cleaned rows. Each spelling is read only once."""
+    return newest_instant(with_snapshot_time(history.select("ingested_at").distinct()))
+
+
+def at_newest_snapshot(history: DataFrame) -> DataFrame:
+    """The raw or cleaned rows of the newest snapshot."""
+    return at_snapshot(history, newest_snapshot(history))
+
+
+def landed_on_newest_day(raw: DataFrame) -> Column:
+    """Whether a row landed on the UTC day of the newest load in ``raw``, which is found now."""
     midnight = period_start(newest_instant(raw, "landed_at"), DAY)
-    return raw.where(F.col("landed_at") < midnight), raw.where(F.col("landed_at") >= midnight)
+    return F.col("landed_at") >= F.coalesce(midnight, instant_of(0))
 
 
 def accumulate(history: DatedTable, cleaned: DataFrame) -> None:

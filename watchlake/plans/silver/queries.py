@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.keyed import join_null_safe
 from watchlake.plans.silver import cleaning
-from watchlake.plans.silver.history import accumulate, merge_effects, split_off_newest_day
+from watchlake.plans.silver.history import accumulate, landed_on_newest_day, merge_effects
 from watchlake.sources import schemas
+from watchlake.sources.deliveries import new_rows
 from watchlake.sources.inputs import read_channels, read_input, read_videos
 from watchlake.sources.lake import Lake
 
@@ -34,15 +35,15 @@ def silver_upsert_batch(
 ) -> DataFrame:
     """Merge the newest day's video loads into the history, and report the effect per snapshot.
 
-    A lake without video history first gets the loads of all earlier days.
+    The lake first gets whatever it lacks of the earlier days.
     """
-    history = Lake(spark, lake_dir).silver_videos
-    earlier, newest = split_off_newest_day(read_videos(spark, input_dir))
-    if history.is_empty():
-        accumulate(history, cleaning.clean_videos(earlier))
-    batch = cleaning.clean_videos(newest)
-    effects = merge_effects(history, batch)
-    accumulate(history, batch)
+    lake = Lake(spark, lake_dir)
+    history, in_batch = lake.silver_videos, landed_on_newest_day(read_videos(spark, input_dir))
+    with new_rows(lake, input_dir, "bronze_videos") as unseen:
+        accumulate(history, cleaning.clean_videos(unseen.where(~in_batch)))
+        batch = cleaning.clean_videos(unseen.where(in_batch))
+        effects = merge_effects(history, batch)
+        accumulate(history, batch)
 
     views = F.try_sum(F.coalesce("view_count", F.lit(0)))
     after = (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_subfolder(spark: SparkSession, folder: str) -> bool:
-    """Whether an existing folder holds another one."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is absent."""
     file_system, location = _locate(spark, folder)
-    return any(entry.isDirectory() for entry in file_system.listStatus(location))
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear whole, by writing it under a hidden name and renaming it."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

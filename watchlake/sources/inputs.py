@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.sources import schemas
 from watchlake.sources.files import read_folder
+from watchlake.sources.lake import Lake
 
 INPUT_TABLES = {
     "bronze_channels": schemas.BRONZE_CHANNELS,
@@ -17,6 +18,7 @@ INPUT_TABLES = {
     "layer_captures": schemas.LAYER_CAPTURES,
     "dashboard_selections": schemas.DASHBOARD_SELECTIONS,
     "channel_themes": schemas.CHANNEL_THEMES,
+    "channel_earnings": schemas.CHANNEL_EARNINGS,
 }
 
 
@@ -25,14 +27,18 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
 
 
-def read_channels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every landed channel row, raw."""
-    return read_input(spark, input_dir, "bronze_channels")
+def read_channels(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The channel history: every landed row, raw, or if a lake is given its silver rows."""
+    if lake_dir is None:
+        return read_input(spark, input_dir, "bronze_channels")
+    return Lake(spark, lake_dir).silver_channels.scan()
 
 
-def read_videos(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every landed video row, raw."""
-    return read_input(spark, input_dir, "bronze_videos")
+def read_videos(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The video history: every landed row, raw, or if a lake is given its silver rows."""
+    if lake_dir is None:
+        return read_input(spark, input_dir, "bronze_videos")
+    return Lake(spark, lake_dir).silver_videos.scan()
 
 
 def read_pending(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

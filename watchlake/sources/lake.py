@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import utc_day
@@ -10,6 +12,7 @@ from watchlake.functions.parsing import instant
 from watchlake.functions.run_ids import run_day
 from watchlake.session import scratch_folder
 from watchlake.sources import schemas
+from watchlake.sources.builds import Build, BuiltTable
 from watchlake.sources.table import BY_SNAPSHOT_DAY, DatedTable, Partitioning, Table
 
 CHANNEL_KEY = ("client_name", "channel_id", "ingested_at")
@@ -25,26 +28,13 @@ _BY_CAPTURE_MONTH = Partitioning(
     "capture_month", lambda: F.trunc(utc_day(instant(F.col("captured_at"))), "month")
 )
 
-# The gold tables that grow with every snapshot, with the keys by which they can be revised.
-_GOLD_SERIES = {
-    "fact_channel_stats": ("channel_id", "ingested_at"),
-    "fact_video_stats": (),
-    "mart_channel_growth": ("channel_id", "ingested_at"),
+# What is noted of each silver row that changes.
+_CHANGES = {
+    "channels": schemas.columns(channel_id=schemas.TEXT, ingested_at=schemas.INSTANT),
+    "videos": schemas.columns(ingested_at=schemas.INSTANT),
 }
 
 
-def gold_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
-    """The seven tables of a gold folder, by name."""
-    tables = {}
-    for name, schema in schemas.GOLD.items():
-        path = f"{folder}/{name}"
-        if name in _GOLD_SERIES:
-            tables[name] = DatedTable(spark, path, schema, BY_SNAPSHOT_DAY, _GOLD_SERIES[name])
-        else:
-            tables[name] = Table(spark, path, schema)
-    return tables
-
-
 class Lake:
     """The tables under one root folder. Without a root, a new scratch folder is used."""
 
@@ -63,6 +53,7 @@ class Lake:
             BY_SNAPSHOT_DAY,
             keys=CHANNEL_KEY,
             version=LOAD_ORDER,
+            journal=partial(self._note_changes, "channels"),
         )
         self.silver_videos = DatedTable(
             spark,
@@ -71,10 +62,10 @@ class Lake:
             BY_SNAPSHOT_DAY,
             keys=VIDEO_KEY,
             version=LOAD_ORDER,
+            journal=partial(self._note_changes, "videos"),
         )
 
         self.gold_dir = f"{root}/gold"
-        self.gold = gold_tables(spark, self.gold_dir)
 
         telemetry = f"{root}/telemetry"
         self.runs = DatedTable(
@@ -91,3 +82,26 @@ class Lake:
             _BY_CAPTURE_MONTH,
             keys=["captured_at", "layer", "table_name"],
         )
+
+    def build(self) -> Build:
+        """The gold build that readers see now."""
+        return Build.published(self.spark, self.gold_dir)
+
+    @property
+    def gold(self) -> dict[str, BuiltTable]:
+        """The seven tables of the present build, by name."""
+        build = self.build()
+        return {name: build[name] for name in schemas.GOLD}
+
+    def changes(self, since: Build, table: str) -> Table:
+        """Where the silver ``channels`` or ``videos`` have changed since a build was published."""
+        path = f"{self.root}/progress/changes/{since.number}/{table}"
+        return Table(self.spark, path, _CHANGES[table])
+
+    def _note_changes(self, table: str, rows: DataFrame) -> None:
+        """Called before silver is written, so that gold catches up even after a crash."""
+        build = self.build()
+        if build.follows_silver:
+            noted = rows.where("ingested_at IS NOT NULL").select(*_CHANGES[table].names).distinct()
+            if not noted.isEmpty():
+                self.changes(build, table).append(noted)

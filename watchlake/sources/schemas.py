@@ -126,11 +126,20 @@ DASHBOARD_SELECTIONS = columns(
     top_n=INT,
 )
 CHANNEL_THEMES = columns(channel_handle=TEXT, theme=TEXT)
+CHANNEL_EARNINGS = columns(
+    report_id=LONG,
+    channel_id=TEXT,
+    week_end=INSTANT,
+    views=LONG,
+    watch_minutes=LONG,
+    revenue_cents=LONG,
+)
 
 # JSON documents, as DDL. One response shape covers channels, playlist pages and videos.
 
+# The leaves keep their JSON types, so that those can be checked; as text, any value would fit.
 WATCHLIST_DOCUMENT = """
-    clientes array<struct<cliente: string, meu_canal: string, canais: array<string>>>
+    clientes array<struct<cliente: variant, meu_canal: variant, canais: array<variant>>>
 """
 RESPONSE_DOCUMENT = """
     nextPageToken string,
@@ -264,6 +273,24 @@ GOLD = {
     ),
 }
 
+# What a build keeps beside gold, so that the next one need not read the whole history.
+
+_LOAD_ORDER = columns(ORIGIN, landing_id=LONG)
+_ARRIVAL = columns(ingested_at=INSTANT, load_order=_LOAD_ORDER)
+GOLD_STATE = {
+    "roster": columns(
+        GOLD["dim_channel"],
+        _ARRIVAL,
+        client_name=TEXT,
+        is_owner=FLAG,
+        subscriber_count=LONG,
+        view_count=LONG,
+        video_count=LONG,
+        first_arrival=_ARRIVAL,
+    ),
+    "first_videos": columns(GOLD["dim_video"], ingested_at=INSTANT),
+}
+
 # Telemetry, with typed times.
 
 RUNS = columns(

@@ -7,20 +7,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
-from watchlake.functions.clock import utc_day
-from watchlake.operators.keyed import first_per_key, join_null_safe
+from watchlake.functions.clock import instant_of, utc_day
+from watchlake.operators.keyed import first_per_key, join_null_safe, look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
-from watchlake.sources.files import empty_table, has_subfolder, path_exists, read_folder
+from watchlake.sources.files import empty_table, names_in, path_exists, read_folder
 from watchlake.sources.schemas import columns
 
-# A partition's date as in its folder name. Raw times can lie outside the range of Python's dates.
+# A partition's value as in its folder name. Raw times can lie outside the range of Python's dates.
 Day = str | None
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+HASH_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -61,15 +63,36 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date column that names a table's folders, and how it follows from a row."""
+    """A column, usually a date, that names a table's folders, and how it follows from a row."""
 
     name: str
     value: Callable[[], Column]
+    kind: DataType = DateType()
+
+    def added_to(self, schema: StructType) -> StructType:
+        return columns(schema, **{self.name: self.kind})
+
+    def is_in(self, values: Collection[Day]) -> Column:
+        """A filter that skips all folders but those of ``values``."""
+        partition = F.col(self.name)
+        wanted = partition.isin([F.lit(one).cast(self.kind) for one in values if one is not None])
+        return wanted | partition.isNull() if None in values else wanted
+
+    def folder_of(self, value: Day) -> str:
+        return f"{self.name}={value or _NULL_PARTITION}"
+
+    def value_of(self, folder: str) -> Day:
+        return None if folder == self.folder_of(None) else folder.removeprefix(f"{self.name}=")
 
 
 BY_SNAPSHOT_DAY = Partitioning("ingested_date", lambda: utc_day("ingested_at"))
 
 
+def by_hash(column: str) -> Partitioning:
+    """A fixed number of folders, for a table that is looked up by ``column`` and not by time."""
+    return Partitioning("bucket", lambda: F.pmod(F.hash(column), HASH_BUCKETS), IntegerType())
+
+
 @dataclass(frozen=True)
 class DatedTable(Table):
     """A table with a folder per date, of which a change rewrites only those it touches.
@@ -78,16 +101,22 @@ class DatedTable(Table):
     only once every task has succeeded. A table may have one writer at a time.
 
     ``keys`` identify a row, null being a value like any other. Among rivals for a key, the row
-    that is greatest in the ``version`` columns wins.
+    that is greatest in the ``version`` columns wins. ``journal`` is shown the rows that ``upsert``
+    is about to add or change.
     """
 
     partitioning: Partitioning
     keys: Sequence[str] = ()
     version: Sequence[str] = ()
+    journal: Callable[[DataFrame], None] = lambda rows: None
 
     def scan(self) -> DataFrame:
-        schema = columns(self.schema, **{self.partitioning.name: DateType()})
-        return read_folder(self.spark, self.path, schema)
+        return read_folder(self.spark, self.path, self.partitioning.added_to(self.schema))
+
+    def partition_folders(self) -> list[str]:
+        """The names of the table's folders."""
+        prefix = f"{self.partitioning.name}="
+        return [name for name in names_in(self.spark, self.path) if name.startswith(prefix)]
 
     def dates_of(self, rows: DataFrame) -> set[Day]:
         """The partitions that ``rows`` belong to: at most one per calendar day."""
@@ -96,36 +125,41 @@ class DatedTable(Table):
 
     def read_dates(self, dates: Collection[Day]) -> DataFrame:
         """The rows of some partitions; no other file is opened."""
-        partition = F.col(self.partitioning.name)
-        wanted = partition.isin([F.lit(day).cast("date") for day in dates if day is not None])
-        if None in dates:
-            wanted |= partition.isNull()
-        return self.scan().where(wanted).select(*self.schema.names)
+        return self.scan().where(self.partitioning.is_in(dates)).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving none of its earlier dates."""
         super().overwrite(rows)
-        if not has_subfolder(self.spark, self.path):
+        if not self.partition_folders():
             # Without rows there is no file, and other readers would not find the columns.
             self._write_empty_partition(None)
 
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows without touching the stored ones. ``regroup`` is as in ``replace_partitions``."""
+        self._writer(rows, regroup).mode("append").save()
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` in by key; on equal versions the new row wins. Safe to repeat.
 
-        The partition must follow from the keys, so that all rivals lie in the same folder.
+        The partition must follow from the keys, so that all rivals lie in the same folder. New keys
+        are appended; a folder is rewritten only if one of its rows loses to a different one.
         """
-        rows = self._declared(rows).withColumn("_is_new", F.lit(True))
-        dates = set()
-        if self.exists():
-            rows = materialize(rows)
-            dates = self.dates_of(rows)
-            if not dates:
-                return
-            rows = rows.unionByName(self.read_dates(dates).withColumn("_is_new", F.lit(False)))
-        newest_first = [F.desc(name) for name in (*self.version, "_is_new")]
-        merged = first_per_key(rows, self.keys, newest_first)
-        # The usual batch has one date, and the merge has then spread it evenly already.
-        self.replace_partitions(merged, regroup=len(dates) != 1)
+        newest_first = [F.desc(name) for name in self.version or self.keys]
+        batch = first_per_key(self._declared(rows), self.keys, newest_first)
+        if not self.exists():
+            self.journal(rows)
+            self.replace_partitions(batch)
+            return
+        batch = materialize(batch)
+        if (rivals := self._rivals(batch)) is None:
+            return
+        row, old = F.struct(*self.schema.names), F.col("_old")
+        wins = row != old
+        if self.version:
+            wins &= F.struct(*self.version) >= F.struct(*(old[v].alias(v) for v in self.version))
+        faced = join_null_safe(batch, rivals.select(*self.keys, row.alias("_old")), self.keys, "left")
+        signs = {"_adds": F.lit(True), "_removes": old.isNotNull()}
+        self._apply(faced.where(old.isNull() | wins).withColumns(signs).drop("_old"))
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, rewriting only dates that differ."""
@@ -135,19 +169,8 @@ class DatedTable(Table):
         signed = self._declared(new).withColumn("_sign", F.lit(1))
         signed = signed.unionByName(self._declared(old).withColumn("_sign", F.lit(-1)))
         balance = signed.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
-        changes = materialize(balance.where("_sign != 0"))
-        days = changes.groupBy(self.partitioning.value().cast("string"))
-        gains_rows = dict(days.agg(F.max("_sign") > 0).collect())
-        if not gains_rows:
-            return
-        changed_keys = changes.select(*self.keys)
-        kept = join_null_safe(self.read_dates(gains_rows), changed_keys, self.keys, "left_anti")
-        shrinking = {day for day, gains in gains_rows.items() if not gains}
-        emptied = shrinking - self.dates_of(kept) if shrinking else ()
-        self.replace_partitions(kept.unionByName(changes.where("_sign > 0").drop("_sign")))
-        # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
-        for day in emptied:
-            self._write_empty_partition(day)
+        signs = {"_adds": F.col("_sign") > 0, "_removes": F.col("_sign") < 0}
+        self._apply(balance.where("_sign != 0").withColumns(signs))
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace each date that ``rows`` have by those rows, which may be read from the table.
@@ -157,8 +180,49 @@ class DatedTable(Table):
         writer = self._writer(rows, regroup)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def _rivals(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows with a key of the batch; none at all if the batch is empty."""
+        by_snapshot = "ingested_at" in self.keys
+        moment = F.unix_micros("ingested_at") if by_snapshot else F.lit(None)
+        days = batch.groupBy(self.partitioning.value().cast("string").alias("day"))
+        found = days.agg(lookup_bytes(*self.keys), F.min(moment), F.max(moment)).collect()
+        if not found:
+            return None
+        stored = self.read_dates([day for day, *_ in found])
+        if by_snapshot:
+            # Parquet skips the other snapshots of each day by its statistics.
+            spans = [F.col("ingested_at").between(*map(instant_of, span)) for _, _, *span in found]
+            stored = stored.where(_any_of([*spans, F.isnull("ingested_at")]))
+        size = sum(size for _, size, *_ in found)
+        return look_up(stored, batch.select(*self.keys), self.keys, "left_semi", size)
+
+    def _apply(self, changes: DataFrame) -> None:
+        """Take out the stored row of each key that a change ``_removes``; put in those it ``_adds``."""
+        day = self.partitioning.value()
+        changes = materialize(changes.withColumn(self.partitioning.name, day))
+        removed_bytes = lookup_bytes(*self.keys, where=F.col("_removes"))
+        days = changes.groupBy(day.cast("string")).agg(F.bool_or("_adds"), removed_bytes).collect()
+        if not days:
+            return
+        added = changes.where("_adds")
+        self.journal(added)
+        rewritten = {day: adds for day, adds, size in days if size}
+        is_rewritten = self.partitioning.is_in(rewritten).eqNullSafe(True)
+        if rewritten:
+            removed, size = changes.where("_removes").select(*self.keys), sum(d[2] for d in days)
+            kept = look_up(self.read_dates(rewritten), removed, self.keys, "left_anti", size)
+            shrinking = {day for day, adds in rewritten.items() if not adds}
+            emptied = shrinking - self.dates_of(kept) if shrinking else ()
+            arriving = added.where(is_rewritten).hint("rebalance", self.partitioning.name)
+            self.replace_partitions(kept.union(self._declared(arriving)), regroup=False)
+            # Dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
+            for day in emptied:
+                self._write_empty_partition(day)
+        if len(rewritten) < len(days):
+            self.append(added.where(~is_rewritten))
+
     def _write_empty_partition(self, day: Day) -> None:
-        folder = f"{self.path}/{self.partitioning.name}={day or _NULL_PARTITION}"
+        folder = f"{self.path}/{self.partitioning.folder_of(day)}"
         Table(self.spark, folder, self.schema).overwrite(empty_table(self.spark, self.schema))
 
     def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
@@ -168,3 +232,9 @@ class DatedTable(Table):
             # This gives a small date one file and spreads a large one over many tasks.
             dated = dated.hint("rebalance", name)
         return dated.write.partitionBy(name).format("parquet").option("path", self.path)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of alternatives, which stays shallow however many there are."""
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:]) if middle else conditions[0]

@@ -3,56 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType
 
 from watchlake.functions.clock import utc_day
-from watchlake.operators.keyed import KeySet, first_per_key
-from watchlake.sources.table import DatedTable
+from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
+from watchlake.operators.lineage import materialize
+from watchlake.sources.schemas import TEXT, columns
+from watchlake.sources.table import DatedTable, by_hash
 
 
-def first_day(table: DatedTable, arrived: DataFrame) -> Column | None:
-    """The earliest day that rows have arrived for, as a constant; none for an unwritten table."""
-    if not table.exists():
-        return None
-    day = arrived.select(F.min(table.partitioning.value()).cast("string")).first()[0]
-    return F.lit(day).cast("date")
-
-
-@dataclass(frozen=True)
 class Tail:
-    """The rows with a key in ``scope``, from the day ``start`` on or else from the beginning."""
+    """For each value of ``scope`` in a batch, its rows from the first day that the batch has for it.
 
-    scope: KeySet
-    start: Column | None
+    ``series`` has one time series per ``keys``, which include ``scope``. An index beside it lists
+    each one's days, so a new key opens no older day and a late row reopens only its own scope.
+    """
 
-    def of(self, table: DatedTable) -> DataFrame:
-        """This tail of a table. The folders of earlier days are not opened."""
-        rows = table.scan()
-        if self.start is not None:
-            rows = rows.where(F.col(table.partitioning.name) >= self.start)
-        return self.scope.keep(rows) if table.exists() else rows
+    def __init__(
+        self, series: DatedTable, keys: Sequence[str], scope: str, arrived: DataFrame
+    ) -> None:
+        self._series, self._keys, self._scope = series, list(keys), scope
+        schema = columns(**dict.fromkeys(keys, TEXT), days=ArrayType(DateType()))
+        self._index = DatedTable(series.spark, f"{series.path}_days", schema, by_hash(scope), keys)
+        self._starts = None
+        if series.exists():
+            firsts = arrived.groupBy(scope).agg(F.min(utc_day("ingested_at")).alias("_start"))
+            self._starts = materialize(firsts)
+            measures = F.min("_start").cast("string"), lookup_bytes(scope)
+            self._first_day, self._bytes = self._starts.select(*measures).first()
+        self._days = self._indexed(arrived)
 
-    def continued(self, table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The tail's new ``rows``, plus the last row that ``table`` has before it for each key.
+    def of(self, table: DatedTable) -> DataFrame:
+        """This tail of a table by snapshot day. The folders of earlier days are not opened."""
+        if self._starts is None:
+            return table.scan()
+        is_recent = F.col(table.partitioning.name) >= F.lit(self._first_day).cast("date")
+        return self.trimmed(table.scan().where(is_recent))
 
-        Nearly all of those are on the day before. Older days are searched for the few other keys
-        only, so that the history is filtered but not shuffled.
-        """
-        if self.start is None:
+    def continued(self, rows: DataFrame) -> DataFrame:
+        """The tail's new ``rows``, plus the last row that the series has before it for each key."""
+        if self._starts is None:
             return rows
-        stored, day = table.scan(), F.col(table.partitioning.name)
-        eve = F.date_sub(self.start, 1)
-        wanted = rows.select(*keys).distinct()
-        found = stored.where(day == eve).join(wanted, list(keys), "left_semi")
-        missing = KeySet(wanted.join(found, list(keys), "left_anti"), *keys)
-        if not missing.is_empty():
-            found = found.unionByName(missing.keep(stored.where(day < eve)))
-        before = first_per_key(found, keys, [F.desc("ingested_at")])
+        eve = F.array_max(F.filter("days", lambda day: day < F.col("_start"))).alias("_day")
+        days = self._days.join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
+        eves = materialize(self._with_start(days).select(*self._keys, eve).dropna())
+        sizes = dict(eves.groupBy(F.expr("string(_day)")).agg(lookup_bytes(*self._keys)).collect())
+        stored = self._series.read_dates(sizes).withColumn("_day", utc_day("ingested_at"))
+        found = look_up(stored, eves, eves.columns, "left_semi", sum(sizes.values()))
+        before = first_per_key(found, self._keys, [F.desc("ingested_at")])
         return rows.union(before.select(*rows.columns))
 
     def trimmed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that ``continued`` added."""
-        return rows if self.start is None else rows.where(utc_day("ingested_at") >= self.start)
+        """Those of ``rows`` that belong to the tail."""
+        if self._starts is None:
+            return rows
+        started = self._with_start(rows)
+        return started.where(utc_day("ingested_at") >= F.col("_start")).drop("_start")
+
+    def _with_start(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self._starts, [self._scope], "inner", self._bytes)
+
+    def _indexed(self, arrived: DataFrame) -> DataFrame:
+        """Add the batch's days to the index, and return the entries near the batch's.
+
+        The index is written first. If the batch then fails, it is repeated before any other.
+        """
+        rows = arrived.select(*self._keys, "ingested_at")
+        if not self._index.exists():
+            rows = rows.union(self._series.read().select(*rows.columns))
+        days = rows.select(*self._keys, utc_day("ingested_at").alias("day"))
+        if self._index.exists():
+            known = self._index.read_dates(self._index.dates_of(arrived))
+            days = days.union(known.select(*self._keys, F.explode("days")))
+        entries = days.groupBy(*self._keys).agg(F.sort_array(F.collect_set("day")).alias("days"))
+        if self._starts is not None:
+            entries = materialize(entries)
+        self._index.replace_partitions(entries)
+        return entries
