@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import utc_text
 
+_FREE_DIGITS = 6
+
 
 def _time_part(started_at: Column) -> Column:
     return utc_text(started_at, "yyyyMMdd'T'HHmmss-")
@@ -17,6 +19,27 @@ def new_run_id(started_at: Column, source: Column) -> Column:
     return F.concat(_time_part(started_at), F.substring(F.sha2(source, 256), 1, 8))
 
 
+def with_run_id(requests: DataFrame, key: str) -> DataFrame:
+    """Add a ``run_id`` for each row's ``started_at``. No two are equal, and a retry gives the same.
+
+    The digits come from ``key``. Within one second and one pair of leading digits, they are sorted,
+    and each is raised just enough to exceed the one before, so only colliding ids change.
+    """
+    drawn = new_run_id(F.col("started_at"), F.col(key))
+    stem = F.left(drawn, F.length(drawn) - _FREE_DIGITS)
+    # Halved, which leaves room to raise millions of them.
+    number = F.shiftright(F.conv(F.right(drawn, F.lit(_FREE_DIGITS)), 16, 10).cast("bigint"), 1)
+    neighbours = Window.partitionBy("_stem").orderBy("_number", key)
+    lead = F.max(F.col("_number") - F.col("_place")).over(neighbours)
+    digits = F.lpad(F.lower(F.hex(lead + F.col("_place"))), _FREE_DIGITS, "0")
+    return (
+        requests.withColumns({"_stem": stem, "_number": number})
+        .withColumn("_place", F.row_number().over(neighbours))
+        .withColumn("run_id", F.concat("_stem", digits))
+        .drop("_stem", "_number", "_place")
+    )
+
+
 def is_sound_run_id(run_id: Column, started_at: Column) -> Column:
     """Whether the id has the right form and agrees with the run's start; never null."""
     time_part = F.regexp_extract(run_id, r"\A(.*-)[0-9a-f]{8}\z", 1)

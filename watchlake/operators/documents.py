@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.parsing import evaluated_once
@@ -18,28 +18,30 @@ def with_document(rows: DataFrame, column: str, shape: str) -> DataFrame:
     """Parse ``column`` as a JSON object whose fields are declared in ``shape``, as DDL.
 
     Adds ``document``, and two flags that are never null: ``well_formed`` if the text is exactly
-    one JSON object, and ``fits_shape`` if its declared fields also have the declared types.
+    one JSON object, and ``fits_shape`` if its objects and lists are also where they are declared.
+    Where they are not, only the values that don't fit are null.
     """
-    # Spark stops reading after the first value. An envelope that must be read to its end
-    # exposes whatever trails the object.
-    envelope = F.concat(F.lit('{"content":['), F.col(column), F.lit('],"closed":true}'))
-    schema = f"content array<struct<{shape}>>, closed boolean, rejected string"
-    parsed = F.col("_parsed")
-    document = F.get(parsed["content"], 0)
-    fits = (
-        parsed["rejected"].isNull()
-        & parsed["closed"]
-        & (F.size(parsed["content"]) == 1)
-        & document.isNotNull()
-    ).eqNullSafe(True)
-    is_object_of_other_shape = (
-        F.col(column).rlike(r"\A\s*\{")
-        & F.try_variant_get(F.try_parse_json(envelope), "$.closed", "boolean")
-        & (F.json_array_length(F.get_json_object(envelope, "$.content")) == 1)
-    ).eqNullSafe(True)
-    flags = {"well_formed": fits | is_object_of_other_shape, "fits_shape": fits}
+    # Spark stops reading after the first value, and so overlooks what trails it. The text is
+    # therefore read between two seals. They hold its own hash, so it cannot forge them.
+    seal = F.xxhash64(column)
+    mark = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    envelope = F.concat(F.lit('{"content":['), mark, F.lit(","), column, F.lit(","), mark, F.lit("]}"))
+    content_type = f"array<struct<{shape}, _seal bigint>>"
+
+    def is_sealed(content: Column) -> Column:
+        first, inner, last = (F.get(content, place) for place in range(3))
+        sealed = (first["_seal"] == seal) & (last["_seal"] == seal)
+        return ((F.array_size(content) == 3) & sealed & inner.isNotNull()).eqNullSafe(True)
+
+    strict = F.from_json(envelope, f"content {content_type}, rejected string", _STRICT_JSON)
+    fits = F.col("_parsed.rejected").isNull()
+    lenient = F.try_variant_get(F.try_parse_json(envelope), "$.content", content_type)
+    content = F.when(fits, F.col("_parsed.content")).otherwise(lenient)
+    well_formed = is_sealed(F.col("_content"))
     return (
-        rows.withColumn("_parsed", evaluated_once(F.from_json(envelope, schema, _STRICT_JSON)))
-        .withColumns({"document": document, **flags})
-        .drop("_parsed")
+        rows.withColumn("_parsed", evaluated_once(strict))
+        .withColumn("_content", evaluated_once(content))
+        .withColumns({"well_formed": well_formed, "fits_shape": well_formed & fits})
+        .withColumn("document", F.get("_content", 1))
+        .drop("_parsed", "_content")
     )

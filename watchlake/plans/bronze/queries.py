@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchlake.plans.bronze import responses, watchlists
 from watchlake.plans.bronze.collection import Collection, record_failures
@@ -13,15 +14,25 @@ from watchlake.sources.lake import Lake
 __all__ = [
     "collection_failures",
     "collection_outcomes",
+    "failures_by_cause",
     "land_channels",
     "land_videos",
     "playlist_video_ids",
+    "run_open",
     "video_request_batches",
     "watchlist_tasks",
     "watchlist_validate",
 ]
 
 
+def run_open(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Open a run for each pending request at its start, with a new id and its snapshot label."""
+    pending = read_input(spark, input_dir, "pending_runs")
+    requests = pending.select(F.col("run_id").alias("request_id"), "started_at")
+    opened = watchlists.opened_runs(requests, "request_id", F.col("started_at"))
+    return opened.select("request_id", "run_id", "started_at", "ingested_at", "status")
+
+
 def watchlist_validate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each run's watchlist is accepted, and if not, why."""
     return watchlists.verdicts(read_input(spark, input_dir, "pending_runs"))
@@ -60,6 +71,11 @@ def collection_failures(spark: SparkSession, input_dir: str) -> DataFrame:
     return Collection.of(*read_pending(spark, input_dir)).failures()
 
 
+def failures_by_cause(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each run's failed tasks, counted by endpoint and by a closed list of causes."""
+    return Collection.of(*read_pending(spark, input_dir)).failure_counts()
+
+
 def land_channels(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the channel landing folder with what the pending runs collected."""
     lake, collection = Lake(spark, lake_dir), Collection.parsed(*read_pending(spark, input_dir))
