@@ -8,8 +8,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, at, channel, deliver, frame, rows, specified, video
+from tests.support import (
+    assert_same,
+    at,
+    channel,
+    data_files,
+    deliver,
+    frame,
+    rows,
+    specified,
+    video,
+)
+from watchlake.plans.silver.history import dated
 from watchlake.sources.schemas import BRONZE_CHANNELS, BRONZE_VIDEOS
+from watchlake.sources.tail import Tail
 from watchlake.streaming import queries, updates
 from watchlake.streaming.schedule import Schedule
 from watchlake.streaming.tables import LiveTables
@@ -55,24 +67,52 @@ def test_each_key_is_passed_on_once_across_a_restart(spark, lake, rough_dir, tmp
     assert set(passed) <= set(landed)
 
 
-def test_keys_are_forgotten_once_the_allowed_lateness_has_passed(spark, lake, tmp_path):
+def test_neither_an_old_file_nor_a_wild_date_loses_a_key(spark, lake, tmp_path):
     deliveries = [
         [
-            channel(1, "c", "forgotten", 1, 1),
-            channel(2, "c", "remembered", 9, 1),
+            channel(1, "c", "known", 9, 1),
+            channel(2, "c", "wild landing", 9, 1, landed_at=at(9).replace(year=2030)),
             channel(3, "c", "wild time", 9, 1, ingested_at="2999-01-01"),
         ],
         [
-            channel(4, "c", "forgotten", 1, 1, landed_at=at(10)),
-            channel(5, "c", "remembered", 9, 1, landed_at=at(10)),
-            channel(6, "c", "too late", 1, 1),
-            channel(7, "c", "in time", 8, 1),
+            channel(4, "c", "known", 9, 1, landed_at=at(10)),
+            channel(5, "c", "years old", 1, 1, landed_at=at(1).replace(year=2020)),
+            channel(6, "c", "ordinary", 10, 1),
         ],
     ]
     for loads in deliveries:
         folder = deliver(tmp_path, "bronze_channels", loads)
         passed = queries.stream_snapshot_dedup(spark, folder, lake.root, lateness="2 days")
-    assert rows(passed, "landing_id") == [(1,), (2,), (3,), (4,), (7,)]
+    assert rows(passed, "landing_id") == [(1,), (2,), (3,), (5,), (6,)]
+
+
+def test_keys_are_forgotten_once_the_allowed_lateness_has_passed(spark, lake, tmp_path):
+    for number, name in enumerate(["forgotten", "other", "forgotten"]):
+        folder = deliver(tmp_path, "bronze_channels", [channel(number, "c", name, 1, 1)])
+        passed = queries.stream_snapshot_dedup(spark, folder, lake.root, lateness="1 millisecond")
+    assert rows(passed, "landing_id") == [(0,), (1,), (2,)]
+
+
+def test_a_batch_opens_and_rewrites_only_what_it_bears_on(spark, lake):
+    live = LiveTables(lake)
+    history = [channel(day, "c", "a", day, day) for day in (1, 2, 3)]
+    updates.update_growth(live, frame(spark, BRONZE_CHANNELS, *history))
+    (first_day,) = data_files(live.growth.path, "*2026-03-01")
+    files, content = data_files(live.growth.path), first_day.read_bytes()
+
+    # Corrupted for the test: opening the first day would now fail.
+    first_day.write_bytes(b"not parquet")
+    noon = {"ingested_at": "2026-03-03T12:00Z"}
+    batch = [channel(8, "c", "a", 3, 7, **noon), channel(9, "c", "new", 3, 1, **noon)]
+    updates.update_growth(live, frame(spark, BRONZE_CHANNELS, *batch))
+    first_day.write_bytes(content)
+    assert files < data_files(live.growth.path)
+    deltas = rows(live.growth.read(), "channel_id", "ingested_at", "delta_subscribers")
+    assert deltas[-2:] == [("a", at(3, 12), 4), ("new", at(3, 12), None)]
+
+    late = dated(frame(spark, BRONZE_CHANNELS, channel(10, "c", "new", 1, 1), channel(11, "c", "a", 4, 1)))
+    reopened = Tail(live.growth, ["channel_id"], "channel_id", late).of(live.growth)
+    assert rows(reopened, "channel_id") == [("new",)]
 
 
 def test_a_late_reading_corrects_the_next_one_across_gaps(spark, lake):

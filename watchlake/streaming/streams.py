@@ -31,9 +31,9 @@ def start_first_arrivals(
 ) -> StreamingQuery:
     """Append the first arrival of each client, channel and snapshot, and drop its repeats.
 
-    A key is remembered until ``lateness`` after its row landed, and a row that arrives more than
-    ``lateness`` behind the newest load is ignored. The clock is the load time, because a single
-    wild value in the raw snapshot text would otherwise close every snapshot at once.
+    A key is remembered for ``lateness`` after the stream has first seen it. The clock is the time
+    of arrival in the stream and no time in the data. So no row is ever late: an unseen key is passed
+    on however old it is, and a wild date can neither drop rows nor make keys be forgotten.
     """
     output = LiveTables(lake).first_arrivals
     # Streams cannot combine rows before a shuffle. Each input partition's copies are therefore
@@ -41,11 +41,12 @@ def start_first_arrivals(
     firsts = (
         clean_channels(raw)
         .where(F.col("ingested_at").isNotNull())
-        .select(*output.schema.names, "landed_at", F.spark_partition_id().alias("salt"))
-        .withWatermark("landed_at", lateness)
+        .select(*output.schema.names, F.spark_partition_id().alias("salt"))
+        .withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", lateness)
         .dropDuplicatesWithinWatermark([*CHANNEL_KEY, "salt"])
         .dropDuplicatesWithinWatermark([*CHANNEL_KEY])
-        .drop("landed_at", "salt")
+        .drop("seen_at", "salt")
     )
     writer = firsts.writeStream.format("parquet").option("path", output.path)
     return schedule.start(writer, lake, "first_arrivals")

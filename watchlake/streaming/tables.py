@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.clock import utc_day
 from watchlake.sources.lake import CHANNEL_KEY, Lake
 from watchlake.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, columns
-from watchlake.sources.table import BY_SNAPSHOT_DAY, DatedTable, Partitioning, Table
+from watchlake.sources.table import BY_SNAPSHOT_DAY, DatedTable, Partitioning, Table, by_hash
 
 _LISTED = columns(client_name=TEXT, channel_id=TEXT, ingested_at=INSTANT)
 
@@ -43,7 +43,7 @@ CALL_HEALTH = columns(
     max_duration_ms=DOUBLE,
 )
 
-_BY_SIGHTING_DAY = Partitioning("first_seen_date", lambda: utc_day("first_seen_at"))
+_BY_CHANNEL = by_hash("channel_id")
 _BY_CALL_MONTH = Partitioning("call_month", lambda: F.trunc(utc_day("hour_start"), "month"))
 
 
@@ -60,9 +60,9 @@ class LiveTables:
             spark, f"{root}/list_ranks", LIST_RANKS, BY_SNAPSHOT_DAY, CHANNEL_KEY
         )
         self.alerts = DatedTable(spark, f"{root}/alerts", ALERTS, BY_SNAPSHOT_DAY, CHANNEL_KEY)
-        self.sightings = Table(spark, f"{root}/sightings", SIGHTINGS)
+        self.sightings = DatedTable(spark, f"{root}/sightings", SIGHTINGS, _BY_CHANNEL)
         self.uploads = DatedTable(
-            spark, f"{root}/uploads", UPLOADS, _BY_SIGHTING_DAY, ["channel_id", "video_id"]
+            spark, f"{root}/uploads", UPLOADS, _BY_CHANNEL, ["channel_id", "video_id"]
         )
         self.call_health = DatedTable(
             spark, f"{root}/call_health", CALL_HEALTH, _BY_CALL_MONTH, ["hour_start", "endpoint"]

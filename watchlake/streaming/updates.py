@@ -1,7 +1,8 @@
 """What one batch of raw rows does to the live tables.
 
 Rows may come in any order and any number of times. None is dropped for being late: the results
-that it bears on are computed again, and only days on which a result differs are rewritten.
+that it bears on are computed again, new ones are appended, and only days on which a stored result
+differs are rewritten.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from watchlake.plans.gold.series import with_deltas
 from watchlake.plans.silver.cleaning import clean_channels, clean_videos
 from watchlake.plans.silver.history import channel_readings, dated
 from watchlake.plans.trends.rivalry import LISTING, ranks_as_listed, with_list_movement
-from watchlake.sources.tail import Tail, first_day
+from watchlake.sources.tail import Tail
 from watchlake.streaming.tables import SIGHTINGS, LiveTables
 
 CROSSINGS = ("entrou", "saiu")
@@ -25,24 +26,25 @@ CROSSINGS = ("entrou", "saiu")
 def update_growth(live: LiveTables, raw: DataFrame) -> None:
     """Keep each reading's change since the one before; a late reading corrects the next one too."""
     reading = ["channel_id", "ingested_at", "subscriber_count", "view_count", "landing_id"]
-    arrived = dated(clean_channels(raw)).select(*reading)
-    tail = Tail(KeySet(arrived, "channel_id"), first_day(live.growth, arrived))
+    arrived = materialize(dated(clean_channels(raw)).select(*reading))
+    tail = Tail(live.growth, ["channel_id"], "channel_id", arrived)
     stored = tail.of(live.growth)
     readings = channel_readings(arrived.union(stored.select(*reading))).select(*reading)
-    deltas = with_deltas(tail.continued(live.growth, readings, ["channel_id"]))
+    deltas = with_deltas(tail.continued(readings))
     live.growth.revise(stored, tail.trimmed(deltas))
 
 
 def update_alerts(live: LiveTables, raw: DataFrame) -> None:
     """Keep the crossings of the top-five line; late rows add and withdraw alerts."""
     listing = [*LISTING, "ingested_at", "subscriber_count", "landing_id"]
-    arrived = dated(clean_channels(raw)).select(*listing)
-    tail = Tail(KeySet(arrived, "client_name"), first_day(live.list_ranks, arrived))
+    arrived = materialize(dated(clean_channels(raw)).select(*listing))
+    tail = Tail(live.list_ranks, LISTING, "client_name", arrived)
     stored = tail.of(live.list_ranks)
     ranks = materialize(ranks_as_listed(arrived.union(stored.select(*listing))))
-    moves = tail.trimmed(with_list_movement(tail.continued(live.list_ranks, ranks, LISTING)))
-    live.list_ranks.revise(stored, ranks)
+    moves = tail.trimmed(with_list_movement(tail.continued(ranks)))
+    # The moves are read from the stored ranks, so those change last.
     live.alerts.revise(tail.of(live.alerts), moves.where(F.col("status_top5").isin(*CROSSINGS)))
+    live.list_ranks.revise(stored, ranks)
 
 
 def update_uploads(live: LiveTables, raw: DataFrame) -> None:
@@ -52,7 +54,8 @@ def update_uploads(live: LiveTables, raw: DataFrame) -> None:
     replace it, are appended to the stored ones, and only their channels are looked at again.
     """
     seen = dated(clean_videos(raw)).withColumnRenamed("ingested_at", "first_seen_at")
-    known = live.sightings.read().withColumn("is_new", F.lit(False))
+    buckets = live.sightings.dates_of(raw)
+    known = live.sightings.read_dates(buckets).withColumn("is_new", F.lit(False))
     if live.sightings.exists():
         known = KeySet(raw, "channel_id").keep(known)
     firsts = materialize(
@@ -74,5 +77,6 @@ def update_uploads(live: LiveTables, raw: DataFrame) -> None:
         .withColumn("delay_seconds", delay)
     )
     # Sightings are stored last, so that a repeated batch still finds them new.
-    live.uploads.revise(look_up(live.uploads.read(), watches, ["channel_id"], "left_semi"), uploads)
+    stored = look_up(live.uploads.read_dates(buckets), watches, ["channel_id"], "left_semi")
+    live.uploads.revise(stored, uploads)
     live.sightings.append(firsts.where("is_new"))
