@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import re
 
-from tests.support import plan, settings
+import pytest
+
+from tests.support import at, channel, deliver, frame, plan, rows, settings, table_of
+from watchlake.operators.pagerank import pools
+from watchlake.plans.dashboard.queries import top_videos
 from watchlake.plans.gold import queries as gold
+from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels, clean_videos
 from watchlake.plans.silver.history import at_snapshot, dated, newest_instant
 from watchlake.plans.silver.queries import silver_channels
 from watchlake.plans.telemetry.queries import run_history
+from watchlake.plans.trends import rivalry
+from watchlake.plans.trends.queries import owner_overtakes
 from watchlake.sources.inputs import read_channels, read_videos
+from watchlake.sources.schemas import BRONZE_CHANNELS
 
 # The JVM never compiles a method with more bytecode than this, which halves the speed of a scan.
 JIT_METHOD_LIMIT = 8_000
@@ -42,3 +50,57 @@ def test_one_stored_snapshot_is_read_from_one_folder(spark, lake, tiny_dir):
 
 def test_recent_runs_need_no_global_sort(spark, tiny_dir):
     assert "TakeOrderedAndProject(limit=20" in plan(run_history(spark, tiny_dir))
+
+
+@pytest.mark.usefixtures("cluster_paths")
+def test_the_video_history_is_shuffled_twice_at_most_and_never_by_channel_alone(spark, tiny_dir):
+    steps = plan(gold.fact_video_stats(spark, tiny_dir))
+    above_the_scan = re.findall("Exchange .*", steps[: steps.index("FileScan")])
+    assert steps.count("FileScan") == 1 and len(above_the_scan) <= 2
+    assert all("video_id" in step or "client_name" in step for step in above_the_scan)
+
+
+@pytest.mark.usefixtures("cluster_paths")
+def test_top_videos_scans_the_videos_twice(spark, tiny_dir, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda one: plans.append(plan(one)) or checkpoint(one))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans.append(plan(top_videos(spark, tiny_dir)))
+    assert len(re.findall("FileScan.*bronze_videos", "".join(plans))) == 2
+
+
+def test_the_current_changes_rank_only_the_snapshots_that_they_need(spark):
+    days = {"steady": (1, 2, 3, 4, 5), "back": (1, 2, 5), "gone": (1, 2, 3)}
+    loads = [channel(day, "c", name, day, 1) for name in days for day in days[name]]
+    readings = StarSchema(frame(spark, BRONZE_CHANNELS, *loads)).recent_readings
+    assert [moment.day for (moment,) in rows(readings, "ingested_at")] == [2, 2, 2, 4, 5, 5]
+
+
+def test_a_big_client_pairs_only_the_channels_that_cross(spark, tmp_path, monkeypatch):
+    # All grow side by side, so their ranges overlap. Two swap while both are away in turn.
+    loads = [
+        channel(day * 10_000 + no, "c", f"ch{no}", day, day * 5_000 + 2 * no, is_owner=no % 2 == 0)
+        for no in range(2, 2_000)
+        for day in (1, 2, 3, 4)
+    ]
+    loads += [channel(1, "c", "own", day, n, is_owner=True) for day, n in {1: 1, 2: 1, 4: 4}.items()]
+    loads += [channel(2, "c", "rival", day, n) for day, n in {1: 2, 3: 3, 4: 3}.items()]
+    candidates, find = [], rivalry.overtake_candidates
+
+    def remember(tracks):
+        candidates.append(find(tracks))
+        return candidates[0]
+
+    monkeypatch.setattr(rivalry, "overtake_candidates", remember)
+    events = owner_overtakes(spark, deliver(tmp_path, "bronze_channels", loads))
+    assert rows(events) == [(1, "own", "rival", at(4), at(1), "overtook", 1)]
+    assert rows(candidates[0]) == [("own", "rival")]
+
+
+def test_owners_of_the_same_big_lists_share_their_pools(spark):
+    owners = [(name, f"owner{no}", True) for name in "ab" for no in range(300)]
+    members = [(name, f"{name}{no}", False) for name in "ab" for no in range(300)]
+    sources, draws = pools(table_of(spark, "list string, node string, owns boolean", owners + members))
+    assert rows(sources.select("out_degree").distinct()) == [(899,)]
+    assert draws.count() <= 2 * len(owners + members)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tests.support import at, channel, deliver, rows, video
@@ -90,6 +92,8 @@ def test_monetization_waits_for_the_slower_of_the_two_entry_rules(spark, tmp_pat
         "few views": (1_450, 1_460, 20),
         "shrinking": (900, 890, 1_000),
         "hidden": (None, 900, 1_000),
+        "reporting": (5_000, 5_000, 1_000),
+        "too slow": (1_459, 1_460, 1),
     }
     loads = []
     for name, (before, now, views) in cases.items():
@@ -98,11 +102,16 @@ def test_monetization_waits_for_the_slower_of_the_two_entry_rules(spark, tmp_pat
     deliver(tmp_path, "bronze_channels", loads)
     hour_long = {"video_duration": "PT1H", "view_count": "1"}
     clips = [video(no, "c", name, name, 2, **hour_long) for no, name in enumerate(cases)]
+    week = {"channel_id": "reporting", "week_end": at(2), "views": 10, "watch_minutes": 50}
+    reports = [week | {"report_id": cents, "revenue_cents": cents} for cents in (1, 5)]
+    deliver(tmp_path, "channel_earnings", reports)
     outlook = queries.monetization_projection(spark, deliver(tmp_path, "bronze_videos", clips))
-    assert rows(outlook, "channel_id", "status", "eligible_at", "monthly_revenue") == [
-        ("earning", "eligible", at(2), pytest.approx(60)),
-        ("few subscribers", "projected", at(12), pytest.approx(60)),
-        ("few views", "projected", at(25).replace(month=4), pytest.approx(4_000 / 146 * 0.06)),
+    assert rows(outlook, "channel_id", "status", "eligible_at", "monthly_revenue_cents") == [
+        ("earning", "eligible", at(2), pytest.approx(6_000)),
+        ("few subscribers", "projected", at(12), pytest.approx(6_000)),
+        ("few views", "projected", at(25).replace(month=4), pytest.approx(4_000 / 146 * 6)),
         ("hidden", "unknown", None, None),
+        ("reporting", "eligible", at(2), pytest.approx(15_000)),
         ("shrinking", "not_on_track", None, None),
+        ("too slow", "not_on_track", at(2) + timedelta(38_540), pytest.approx(4_000 / 146 * 6)),
     ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,25 @@ from pyspark.sql import functions as F
 _BANDS_PER_E = 8
 
 
-def overlapping_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _by_ratio(value: Column) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E)
+
+
+def overlapping_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    band: Callable[[Column], Column] = _by_ratio,
+) -> DataFrame:
     """Pairs of rows with equal ``keys`` whose ranges from ``low`` to ``high`` meet, each pair once.
 
-    Returns the keys and the two rows as the structs ``left`` and ``right``. The value axis is cut
-    into bands of equal ratio, and rows meet only in bands that both reach, so a large group is
-    spread over many join keys and rows that are far apart are never compared.
+    Returns the keys and the two rows as the structs ``left`` and ``right``. ``band`` cuts the value
+    axis into bands, by default of equal ratio. Rows meet only in bands that both reach, so a large
+    group is spread over many join keys and rows that are far apart are never compared.
     """
 
     def banded(rows: DataFrame, side: str) -> DataFrame:
-        bands = F.explode(F.sequence(_band(F.col("low")), _band(F.col("high"))))
+        bands = F.explode(F.sequence(band(F.col("low")), band(F.col("high"))))
         return rows.select(*keys, F.struct(*rows.columns).alias(side), bands.alias("_band"))
 
     overlap_start = F.greatest("left.low", "right.low")
@@ -28,10 +37,6 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         banded(left, "left")
         .join(banded(right, "right"), [*keys, "_band"])
         .where(overlap_start <= F.least("left.high", "right.high"))
-        .where(F.col("_band") == _band(overlap_start))
+        .where(F.col("_band") == band(overlap_start))
         .drop("_band")
     )
-
-
-def _band(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E)

@@ -1,9 +1,9 @@
 """PageRank over lists: each owner of a list links to every other member of it.
 
 A list with many owners stands for very many edges, so those are not spelled out. An owner pays its
-share into the pool of its largest list, and every member draws the pool's total. A private pool
-puts the rest right: it takes the owner's own share back, and reaches the members that only the
-owner's other lists have.
+share into the pool of its largest list, and every member draws the pool's total. Owners of the same
+lists form a circle, with one more pool for the members that only its other lists have. A private
+pool takes each owner's own share back.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from watchlake.operators.keyed import first_per_key, look_up
 from watchlake.operators.lineage import materialize
 
 _STEPS_PER_CHECKPOINT = 2
+_SOURCE = ("node", "main_list", "circle", "out_degree")
 
 
 def list_pagerank(memberships: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -28,7 +29,7 @@ def list_pagerank(memberships: DataFrame, damping: float, iterations: int) -> Da
         raise ValueError("PageRank needs at least one iteration")
     nodes = memberships.select("node").distinct()
     even_score = 1 / max(nodes.count(), 1)
-    sources, draws = _pools(memberships)
+    sources, draws = pools(memberships)
 
     # What sources do not hold is spread evenly. So a node gets its even part of everything,
     # less its part of one more pool into which the sources pay their whole scores.
@@ -42,7 +43,7 @@ def list_pagerank(memberships: DataFrame, damping: float, iterations: int) -> Da
     source_draws = draws.where(F.col("out_degree").isNotNull())
     state = source_draws.where("pool = 'all'").withColumn("score", F.lit(even_score))
     for step in range(1, iterations):
-        state = _drawn(source_draws, state).groupBy("node", "main_list", "out_degree").agg(score)
+        state = _drawn(source_draws, state).groupBy(*_SOURCE).agg(score)
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
 
@@ -55,32 +56,33 @@ def list_pagerank(memberships: DataFrame, damping: float, iterations: int) -> Da
     )
 
 
-def _pools(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pools(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with outgoing edges, and with what weight each node draws from each pool."""
     members = memberships.select("list", "node")
     sizes = members.groupBy("list").agg(F.count("*").alias("size"))
-    owned = look_up(memberships.where("owns"), sizes, ["list"], "inner")
-    main = first_per_key(owned, ["node"], [F.desc("size"), "list"]).selectExpr(
-        "node AS owner", "list AS main_list", "size"
+    # A list with only its owner on it gives no edge.
+    owned = materialize(look_up(memberships.where("owns"), sizes.where("size > 1"), ["list"], "inner"))
+    # Two independent sums of hashes name a set of lists, however many there are.
+    circle = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "list")) for seed in (0, 1)))
+    largest = F.max(F.struct("size", F.col("list").alias("main_list"))).alias("largest")
+    owners = materialize(
+        owned.groupBy("node").agg(circle.alias("circle"), largest).select("node", "circle", "largest.*")
     )
-    other_lists = look_up(
-        memberships.where("owns").selectExpr("node AS owner", "list"), main, ["owner"], "inner"
-    ).where("list != main_list")
-    beyond_main = (
-        other_lists.join(members, "list")
+    delegates = first_per_key(owners, ["circle"], ["node"]).drop("size")
+    other_lists = look_up(owned, delegates, ["node"], "inner").where("list != main_list")
+    beyond_main = materialize(
+        look_up(other_lists.select("circle", "main_list", "list"), members, ["list"], "inner")
         .join(members.toDF("main_list", "node"), ["main_list", "node"], "left_anti")
-        .select("owner", "node")
+        .select("circle", "node")
         .distinct()
     )
-    sources = (
-        main.join(beyond_main.groupBy("owner").agg(F.count("*").alias("more")), "owner", "left")
-        .selectExpr("owner AS node", "main_list", "size - 1 + coalesce(more, 0) AS out_degree")
-        .where("out_degree > 0")
-    )
+    more = beyond_main.groupBy("circle").agg(F.count("*").alias("more"))
+    out_degree = F.expr("size - 1 + coalesce(more, 0)")
+    sources = look_up(owners, more, ["circle"]).withColumn("out_degree", out_degree).select(*_SOURCE)
     draws = (
-        members.select(_list_pool("list").alias("pool"), "node", F.lit(1.0).alias("weight"))
-        .union(beyond_main.select(_private_pool("owner"), "node", F.lit(1.0)))
-        .union(main.select(_private_pool("owner"), "owner", F.lit(-1.0)))
+        members.select(_pool("list", "list").alias("pool"), "node", F.lit(1.0).alias("weight"))
+        .union(beyond_main.select(_pool("circle", "circle"), "node", F.lit(1.0)))
+        .union(owners.select(_pool("node", "node"), "node", F.lit(-1.0)))
     )
     return sources, draws
 
@@ -89,18 +91,15 @@ def _drawn(draws: DataFrame, state: DataFrame) -> DataFrame:
     """``draws`` with the ``total`` that the sources pay into each pool, and its ``payers``."""
     share = (F.col("score") / F.col("out_degree")).alias("amount")
     payments = F.array(
-        F.struct(_list_pool("main_list").alias("pool"), share),
-        F.struct(_private_pool("node").alias("pool"), share),
+        F.struct(_pool("list", "main_list").alias("pool"), share),
+        F.struct(_pool("circle", "circle").alias("pool"), share),
+        F.struct(_pool("node", "node").alias("pool"), share),
         F.struct(F.lit("all").alias("pool"), F.col("score").alias("amount")),
     )
-    pools = state.select(F.inline(payments)).groupBy("pool")
-    totals = pools.agg(F.sum("amount").alias("total"), F.count("*").alias("payers"))
+    paid = state.select(F.inline(payments)).groupBy("pool")
+    totals = paid.agg(F.sum("amount").alias("total"), F.count("*").alias("payers"))
     return look_up(draws, totals, ["pool"], "inner")
 
 
-def _list_pool(name: str) -> Column:
-    return F.concat(F.lit("list:"), name)
-
-
-def _private_pool(name: str) -> Column:
-    return F.concat(F.lit("node:"), name)
+def _pool(kind: str, column: str) -> Column:
+    return F.concat(F.lit(f"{kind}:"), column)

@@ -1,4 +1,4 @@
-"""Estimates over the tables of an input folder."""
+"""Estimates over the tables of an input folder or, if one is given, of a lake."""
 
 from __future__ import annotations
 
@@ -17,21 +17,29 @@ __all__ = [
 ]
 
 
-def approx_history_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_history_counts(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Distinct clients, channels, videos and snapshots in the video history, daily and overall."""
-    return sketches.history_counts(dated(read_videos(spark, input_dir)))
+    return sketches.history_counts(dated(read_videos(spark, input_dir, lake_dir)))
 
 
-def approx_call_latency(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_call_latency(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Median and tail latency of each API endpoint per day."""
-    return sketches.call_latency(read_calls(spark, input_dir))
+    return sketches.call_latency(read_calls(spark, input_dir, lake_dir))
 
 
-def approx_engagement_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_engagement_quartiles(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The quartiles of video engagement at each snapshot, as a yardstick for any one channel."""
-    return sketches.engagement_quartiles(video_readings(read_videos(spark, input_dir)))
+    return sketches.engagement_quartiles(video_readings(read_videos(spark, input_dir, lake_dir)))
 
 
-def approx_heavy_channels(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_heavy_channels(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The channels that take up most of the collected video rows."""
-    return sketches.heavy_channels(read_videos(spark, input_dir))
+    return sketches.heavy_channels(read_videos(spark, input_dir, lake_dir))

@@ -1,12 +1,12 @@
-"""Models fitted to the history in an input folder."""
+"""Models fitted to the history in an input folder or, if one is given, in a lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.plans.gold.queries import mart_channel_snapshot
+from watchlake.plans.gold.queries import open_gold
 from watchlake.plans.models import peers, themes
-from watchlake.sources.inputs import read_input
+from watchlake.sources.inputs import read_input, read_videos
 
 __all__ = [
     "channel_peer_segments",
@@ -16,22 +16,32 @@ __all__ = [
 ]
 
 
-def model_channel_match(spark: SparkSession, input_dir: str) -> DataFrame:
+def _picture(spark: SparkSession, input_dir: str, lake_dir: str | None) -> DataFrame:
+    return open_gold(spark, input_dir, lake_dir).mart_channel_snapshot
+
+
+def model_channel_match(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """For each client's own channel, the bigger channels on any watchlist that are most like it."""
-    return peers.role_models(peers.Profiles.of(mart_channel_snapshot(spark, input_dir)))
+    return peers.role_models(peers.Profiles.of(_picture(spark, input_dir, lake_dir)))
 
 
-def channel_peer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_peer_segments(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The current channels in five peer segments by size, engagement and cadence."""
-    return peers.segments(peers.Profiles.of(mart_channel_snapshot(spark, input_dir)))
+    return peers.segments(peers.Profiles.of(_picture(spark, input_dir, lake_dir)))
 
 
-def expected_engagement_fit(spark: SparkSession, input_dir: str) -> DataFrame:
+def expected_engagement_fit(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The engagement to expect for each channel's size, and whether it engages above that."""
-    return peers.engagement_expectation(mart_channel_snapshot(spark, input_dir))
+    return peers.engagement_expectation(_picture(spark, input_dir, lake_dir))
 
 
-def theme_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+def theme_classifier(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each channel's given theme, and the theme predicted from its video titles."""
-    videos = read_input(spark, input_dir, "bronze_videos")
+    videos = read_videos(spark, input_dir, lake_dir)
     return themes.classify(videos, read_input(spark, input_dir, "channel_themes"))

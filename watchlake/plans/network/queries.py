@@ -1,4 +1,4 @@
-"""Graph queries over the channel history in an input folder."""
+"""Graph queries over the channel history in an input folder or, if one is given, in a lake."""
 
 from __future__ import annotations
 
@@ -10,20 +10,26 @@ from watchlake.sources.inputs import read_channels
 __all__ = ["client_alias_groups", "competitor_groups", "reference_channel_score"]
 
 
-def _listings(spark: SparkSession, input_dir: str) -> DataFrame:
-    return graph.listings(read_channels(spark, input_dir))
+def _listings(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    return graph.listings(read_channels(spark, input_dir, lake_dir))
 
 
-def client_alias_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def client_alias_groups(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """All names that one client has had, through renames and changes of its own channel."""
-    return graph.alias_groups(_listings(spark, input_dir))
+    return graph.alias_groups(_listings(spark, input_dir, lake_dir))
 
 
-def competitor_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def competitor_groups(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Channels split into markets: groups tied together by shared watchlists."""
-    return graph.markets(_listings(spark, input_dir))
+    return graph.markets(_listings(spark, input_dir, lake_dir))
 
 
-def reference_channel_score(spark: SparkSession, input_dir: str) -> DataFrame:
+def reference_channel_score(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """How much each channel serves as a model: more when its watchers are watched themselves."""
-    return graph.model_scores(_listings(spark, input_dir))
+    return graph.model_scores(_listings(spark, input_dir, lake_dir))

@@ -4,35 +4,49 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.clock import DAY, shifted
+from watchlake.operators.keyed import first_per_key, top_per_key
 from watchlake.plans.trends.growth import linear_trend
 
+# A longer wait is still given in days, but its date would lie beyond the year 9999.
+_DATABLE_DAYS = 2_500_000
+
+# A daily gain below this is what rounding leaves of a flat trend.
+_FLAT = 1e-6
+
 
 @dataclass(frozen=True)
 class Assumptions:
-    """The platform's entry rules, and what the public counters do not tell."""
+    """The platform's entry rules, and what is assumed of a channel that reports no earnings."""
 
     min_subscribers: int = 1_000
     min_yearly_watch_hours: float = 4_000.0
     watched_share: float = 0.4
-    revenue_per_thousand_views: float = 2.0
+    cents_per_thousand_views: float = 200.0
+    report_weeks: int = 52
     horizon_days: int = 3_650
 
 
 def projection(
-    readings: DataFrame, videos: DataFrame, assumptions: Assumptions | None = None
+    readings: DataFrame,
+    videos: DataFrame,
+    earnings: DataFrame,
+    assumptions: Assumptions | None = None,
 ) -> DataFrame:
-    """Project each channel's start of earnings, from its readings and one row per video.
+    """Project each channel's start of earnings from its readings, videos and weekly reports.
 
     Subscribers follow their straight-line trend. Views come at their present daily pace, which
-    grows in step with the subscribers, and each view watches a fixed share of a video of the
-    channel's view-weighted length. ``status`` is ``eligible`` if both entry rules are met now,
-    ``projected`` if they will be within the horizon, ``not_on_track`` if not, and ``unknown``
-    without two readings of each counter and a video length. ``monthly_revenue`` is for the first
-    30 days of earning.
+    grows in step with the subscribers. Watch time and revenue per view are those of the channel's
+    latest reports. Without any, each view watches a fixed share of a video of the channel's
+    view-weighted length, and earns a fixed rate.
+
+    ``status`` is ``eligible`` if both entry rules are met now, ``projected`` if they will be within
+    the horizon, ``not_on_track`` if later or never, and ``unknown`` without two readings of each
+    counter and a watch time. ``days_to_entry`` is null only if the wait is unknown or endless.
+    ``monthly_revenue_cents`` is for the first 30 days of earning.
     """
     rules = assumptions or Assumptions()
     subscribers, pace = F.col("subscriber_count"), F.col("subscribers_per_day")
@@ -41,19 +55,19 @@ def projection(
     audience = F.greatest(subscribers, F.lit(1))
     for_hours = F.try_divide(audience * rules.min_yearly_watch_hours, hours)
     needed = F.when(hours > 0, F.greatest(for_hours, subscribers, F.lit(rules.min_subscribers)))
-    wait = F.when(needed <= subscribers, 0.0).when(pace > 0, (needed - subscribers) / pace)
-    days = F.col("days_to_eligible")
+    wait = F.when(needed <= subscribers, 0.0).when(pace > _FLAT, (needed - subscribers) / pace)
+    days = F.col("days_to_entry")
     status = (
         F.when(pace.isNull() | hours.isNull(), "unknown")
-        .when(days.isNull(), "not_on_track")
+        .when(days.isNull() | (days > rules.horizon_days), "not_on_track")
         .when(days == 0, "eligible")
         .otherwise("projected")
     )
-    revenue = views * needed / audience * 30 * rules.revenue_per_thousand_views / 1000
-    in_sight = pace.isNotNull() & (wait <= rules.horizon_days)
+    revenue = views * needed / audience * 30 * F.col("cents_per_view")
+    entry_at = shifted("last_at", F.ceil(F.round(days, 6)) * DAY)
     return (
-        _paces(readings, videos, rules.watched_share)
-        .withColumn("days_to_eligible", F.when(in_sight, wait))
+        _paces(readings, videos, _reported_rates(earnings, rules.report_weeks), rules)
+        .withColumn("days_to_entry", F.when(pace.isNotNull(), wait))
         .select(
             "channel_id",
             status.alias("status"),
@@ -62,13 +76,29 @@ def projection(
             views,
             hours,
             days,
-            shifted("last_at", F.ceil(F.round(days, 6)) * DAY).alias("eligible_at"),
-            F.when(days.isNotNull(), revenue).alias("monthly_revenue"),
+            F.when(days <= _DATABLE_DAYS, entry_at).alias("eligible_at"),
+            F.when(days.isNotNull(), revenue).alias("monthly_revenue_cents"),
         )
     )
 
 
-def _paces(readings: DataFrame, videos: DataFrame, watched_share: float) -> DataFrame:
+def _reported_rates(earnings: DataFrame, weeks: int) -> DataFrame:
+    """Watch time and revenue per view in each channel's latest weeks; a week's last report counts."""
+
+    def per_view(amount: str) -> Column:
+        return F.expr(f"try_divide(sum(double({amount})), sum(nvl2({amount}, double(views), 0)))")
+
+    final = first_per_key(earnings, ["channel_id", "week_end"], [F.desc("report_id")])
+    latest = top_per_key(final, ["channel_id"], [F.desc("week_end")], weeks).where("views > 0")
+    return latest.groupBy("channel_id").agg(
+        (60 * per_view("watch_minutes")).alias("reported_seconds"),
+        per_view("revenue_cents").alias("reported_cents"),
+    )
+
+
+def _paces(
+    readings: DataFrame, videos: DataFrame, rates: DataFrame, rules: Assumptions
+) -> DataFrame:
     """Every channel with its present subscribers, its daily gains and its yearly watch hours."""
     audience = linear_trend(readings, "subscriber_count").selectExpr(
         "channel_id", "last_at", "last AS subscriber_count", "per_day AS subscribers_per_day"
@@ -83,12 +113,15 @@ def _paces(readings: DataFrame, videos: DataFrame, watched_share: float) -> Data
         .groupBy("channel_id")
         .agg((F.sum(weight * F.col("video_duration_seconds")) / F.sum(weight)).alias("seconds"))
     )
-    hours = F.col("views_per_day") * 365 * F.col("seconds") * watched_share / 3600
+    watched = F.coalesce("reported_seconds", F.col("seconds") * rules.watched_share)
+    cents = F.coalesce("reported_cents", F.lit(rules.cents_per_thousand_views / 1000))
     return (
         readings.select("channel_id")
         .distinct()
         .join(audience, "channel_id", "left")
         .join(viewing, "channel_id", "left")
         .join(lengths, "channel_id", "left")
-        .withColumn("yearly_watch_hours", hours)
+        .join(rates, "channel_id", "left")
+        .withColumn("yearly_watch_hours", F.col("views_per_day") * 365 * watched / 3600)
+        .withColumn("cents_per_view", F.greatest(cents, F.lit(0.0)))
     )

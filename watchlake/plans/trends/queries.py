@@ -1,14 +1,14 @@
-"""Trend queries over the history in an input folder."""
+"""Trend queries over the history in an input folder or, if one is given, in a lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators.lineage import materialize
-from watchlake.plans.gold.queries import fact_channel_stats, fact_video_stats
-from watchlake.plans.silver.history import channel_readings, video_readings
+from watchlake.plans.gold.queries import open_gold
+from watchlake.plans.silver.history import channel_readings, newest_snapshot, video_readings
 from watchlake.plans.trends import growth, monetization, rivalry, videos
-from watchlake.sources.inputs import read_channels, read_input, read_videos
+from watchlake.sources.inputs import read_channels, read_input, read_optional_input, read_videos
 
 __all__ = [
     "channel_attribute_history",
@@ -22,76 +22,102 @@ __all__ = [
     "theme_top_five",
     "top_five_spells",
     "trending_videos",
+    "video_launch_views",
     "video_length_performance",
     "watchlist_ranking_as_listed",
 ]
 
 
-def daily_channel_growth(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_channel_growth(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Daily growth in subscribers, views and videos, whatever the snapshot interval was."""
-    return growth.daily_growth(read_channels(spark, input_dir))
+    return growth.daily_growth(read_channels(spark, input_dir, lake_dir))
 
 
-def subscriber_gain_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
+def subscriber_gain_frequency(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """How often and how fast each channel gains subscribers."""
-    return growth.gain_frequency(channel_readings(read_channels(spark, input_dir)))
+    return growth.gain_frequency(channel_readings(read_channels(spark, input_dir, lake_dir)))
 
 
-def subscriber_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def subscriber_forecast(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Each channel's subscriber trend, projected 30 days ahead."""
-    return growth.forecast(channel_readings(read_channels(spark, input_dir)))
+    return growth.forecast(channel_readings(read_channels(spark, input_dir, lake_dir)))
 
 
-def channel_attribute_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_attribute_history(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every version of each channel's title and country, with its time of validity."""
-    return growth.attribute_versions(channel_readings(read_channels(spark, input_dir)))
+    return growth.attribute_versions(channel_readings(read_channels(spark, input_dir, lake_dir)))
 
 
-def snapshot_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def snapshot_gaps(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The stretches of snapshots that each channel missed, open-ended ones included."""
-    return growth.gaps(read_channels(spark, input_dir))
+    return growth.gaps(read_channels(spark, input_dir, lake_dir))
 
 
-def monetization_projection(spark: SparkSession, input_dir: str) -> DataFrame:
+def monetization_projection(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """When each channel can start to earn money and how much, under the default assumptions."""
-    readings = channel_readings(read_channels(spark, input_dir))
+    readings = channel_readings(read_channels(spark, input_dir, lake_dir))
     counters = readings.select("channel_id", "ingested_at", "subscriber_count", "view_count")
-    catalogue = videos.newest_readings(read_videos(spark, input_dir))
-    return monetization.projection(materialize(counters), catalogue)
+    catalogue = videos.newest_readings(read_videos(spark, input_dir, lake_dir))
+    earnings = read_optional_input(spark, input_dir, "channel_earnings")
+    return monetization.projection(materialize(counters), catalogue, earnings)
 
 
-def theme_top_five(spark: SparkSession, input_dir: str) -> DataFrame:
+def theme_top_five(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The five biggest current channels of each theme, across all watchlists."""
     themes = read_input(spark, input_dir, "channel_themes")
-    return rivalry.theme_leaders(read_channels(spark, input_dir), themes)
+    return rivalry.theme_leaders(read_channels(spark, input_dir, lake_dir), themes)
 
 
-def top_five_spells(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_five_spells(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each unbroken stay of a channel in its watchlist's top five."""
-    return rivalry.spells(fact_channel_stats(spark, input_dir))
+    return rivalry.spells(open_gold(spark, input_dir, lake_dir, videos=False).fact_channel_stats)
 
 
-def owner_overtakes(spark: SparkSession, input_dir: str) -> DataFrame:
+def owner_overtakes(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every time a client's own channel passed a rival in subscribers, or was passed by one."""
-    return rivalry.overtakes(fact_channel_stats(spark, input_dir))
+    return rivalry.overtakes(open_gold(spark, input_dir, lake_dir, videos=False).fact_channel_stats)
 
 
-def watchlist_ranking_as_listed(spark: SparkSession, input_dir: str) -> DataFrame:
+def watchlist_ranking_as_listed(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Each watchlist ranked as it stood at the time, with no channel moved to another client."""
-    ranks = rivalry.ranks_as_listed(read_channels(spark, input_dir))
+    ranks = rivalry.ranks_as_listed(read_channels(spark, input_dir, lake_dir))
     return rivalry.with_list_movement(ranks).drop("landing_id")
 
 
-def trending_videos(spark: SparkSession, input_dir: str) -> DataFrame:
+def trending_videos(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The ten videos on each watchlist that gained views fastest over the last day."""
-    return videos.trending(fact_video_stats(spark, input_dir))
+    now = newest_snapshot(read_videos(spark, input_dir, lake_dir))
+    return videos.trending(open_gold(spark, input_dir, lake_dir).fact_video_stats, likely_now=now)
 
 
-def engagement_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def engagement_history(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Engagement and posting cadence of every channel at every snapshot."""
-    return videos.engagement_series(video_readings(read_videos(spark, input_dir)))
+    return videos.engagement_series(video_readings(read_videos(spark, input_dir, lake_dir)))
 
 
-def video_length_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+def video_length_performance(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Views and engagement of short, medium and long videos on each channel."""
-    return videos.length_performance(videos.newest_readings(read_videos(spark, input_dir)))
+    return videos.length_performance(videos.newest_readings(read_videos(spark, input_dir, lake_dir)))
+
+
+def video_launch_views(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Each video's views one, three and seven days after publication, against its channel's usual."""
+    return videos.launch_views(video_readings(read_videos(spark, input_dir, lake_dir)))

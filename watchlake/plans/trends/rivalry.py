@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.metrics import TOP_RANKS, change, top_five_status
 from watchlake.functions.parsing import handle_slug
-from watchlake.operators.intervals import overlapping_pairs
-from watchlake.operators.keyed import look_up, top_per_key
+from watchlake.operators.crossings import crossing_pairs
+from watchlake.operators.keyed import KeySet, look_up, top_per_key
+from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import channel_series, with_rank
-from watchlake.plans.silver.cleaning import clean_channels, with_snapshot_time
-from watchlake.plans.silver.history import (
-    at_snapshot,
-    channel_readings,
-    dated,
-    last_loaded,
-    newest_instant,
-)
+from watchlake.plans.silver.cleaning import clean_channels
+from watchlake.plans.silver.history import at_newest_snapshot, channel_readings, dated, last_loaded
 
 LISTING = ["client_name", "channel_id"]
 
+# With so few own channels, or so few rivals, a client has at most that many pairs per channel.
+_FEW_CHANNELS = 4
+
 
 def spells(facts: DataFrame) -> DataFrame:
     """Each unbroken stay of a channel in its list's top five. A missed snapshot ends none."""
@@ -46,27 +44,23 @@ def spells(facts: DataFrame) -> DataFrame:
 def overtakes(facts: DataFrame) -> DataFrame:
     """Each snapshot at which a client's own channel and a rival swapped places since they last met.
 
-    Two channels can swap only if the ranges of their subscriber counts overlap, so only such
-    channels are paired. Each carries its ranks as one track, as long as the schedule at most.
+    Each channel carries its ranks as one track, as long as the schedule at most. The two tracks of
+    each of the ``overtake_candidates`` are compared.
     """
-    stop = F.struct("ingested_at", F.struct("rank", "subscriber_count"))
-    tracks = (
-        facts.where(F.col("rank").isNotNull())
-        .groupBy("client_id", "channel_id", "is_owner")
-        .agg(
-            F.min("subscriber_count").alias("low"),
-            F.max("subscriber_count").alias("high"),
-            F.collect_list(stop).alias("track"),
-        )
-    )
-    pairs = overlapping_pairs(tracks.where("is_owner"), tracks.where("NOT is_owner"), ["client_id"])
+    stop = F.struct("ingested_at", F.struct("rank", "subscriber_count").alias("place"))
+    channels = facts.where(F.col("rank").isNotNull()).groupBy("client_id", "channel_id", "is_owner")
+    tracks = materialize(channels.agg(F.collect_list(stop).alias("track")))
+    pairs = overtake_candidates(tracks).toDF("left_id", "right_id")
+    for side in ("left", "right"):
+        whole = tracks.select(F.col("channel_id").alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = look_up(pairs, whole, [f"{side}_id"], "inner")
     meetings = F.col("meetings")
     steps = F.transform(
         meetings, lambda now, i: F.struct(now.alias("now"), F.get(meetings, i - 1).alias("before"))
     )
     return (
         pairs.select(
-            "client_id",
+            "left.client_id",
             F.col("left.channel_id").alias("owner_channel_id"),
             F.col("right.channel_id").alias("rival_channel_id"),
             _meetings(F.col("left.track"), F.col("right.track")).alias("meetings"),
@@ -85,6 +79,31 @@ def overtakes(facts: DataFrame) -> DataFrame:
     )
 
 
+def overtake_candidates(tracks: DataFrame) -> DataFrame:
+    """The ids of owners and rivals that may have swapped places.
+
+    An ordinary client's are all paired. In one with many of both, only crossing tracks are.
+    """
+    fewer_side = F.least(F.count_if("is_owner"), F.count_if(~F.col("is_owner"))).alias("fewer")
+    sizes = tracks.groupBy("client_id").agg(fewer_side)
+    large = KeySet(sizes.where(F.col("fewer") > _FEW_CHANNELS), "client_id")
+    ordinary = large.drop(tracks)
+    owners = ordinary.where("is_owner").selectExpr("client_id", "channel_id AS left")
+    rivals = ordinary.where("NOT is_owner").selectExpr("client_id", "channel_id AS right")
+    pairs = look_up(rivals, owners, ["client_id"], "inner").select("left", "right")
+    if large.is_empty():
+        return pairs
+    stops = large.keep(tracks).select("client_id", "channel_id", "is_owner", F.inline("track"))
+    points = stops.selectExpr(
+        "client_id AS group",
+        "channel_id AS id",
+        "is_owner AS is_left",
+        "ingested_at AS moment",
+        "struct(place.subscriber_count, -place.rank) AS standing",
+    )
+    return pairs.union(crossing_pairs(points))
+
+
 def _meetings(owner_track: Column, rival_track: Column) -> Column:
     """In time order, how the two stood at each snapshot that ranks both."""
 
@@ -125,9 +144,8 @@ def themes_by_slug(themes: DataFrame) -> DataFrame:
 
 def theme_leaders(history: DataFrame, themes: DataFrame, count: int = TOP_RANKS) -> DataFrame:
     """The biggest channels of each theme in the newest snapshot of the channel rows."""
-    newest = newest_instant(with_snapshot_time(history.select("ingested_at").distinct()))
     current = (
-        channel_readings(at_snapshot(history, newest))
+        channel_readings(at_newest_snapshot(history))
         .where(F.col("subscriber_count").isNotNull())
         .withColumn("slug", handle_slug(F.col("channel_handle")))
     )

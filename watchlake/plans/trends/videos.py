@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.clock import DAY, HOUR, micros_between
+from watchlake.functions.clock import DAY, HOUR, micros_between, shifted
 from watchlake.functions.metrics import change, pooled_engagement, posting_cadence
-from watchlake.operators.keyed import first_per_key, top_per_key
+from watchlake.operators.keyed import first_per_key, look_up, top_per_key
 from watchlake.operators.lineage import materialize
 from watchlake.operators.ordered import with_middle_value
 from watchlake.plans.gold.series import channel_series
 from watchlake.plans.silver.cleaning import clean_videos
-from watchlake.plans.silver.history import dated
+from watchlake.plans.silver.history import dated, newest_instant
 
 TRENDING_COUNT = 10
+LAUNCH_AGES = (1, 3, 7)
 
 # The longest short and the longest medium video, in seconds.
 SHORT_SECONDS = 60
@@ -27,23 +30,31 @@ def newest_readings(history: DataFrame) -> DataFrame:
     return clean_videos(first_per_key(dated(history), ["video_id"], newest_first))
 
 
-def trending(facts: DataFrame, count: int = TRENDING_COUNT) -> DataFrame:
+def trending(
+    facts: DataFrame, count: int = TRENDING_COUNT, likely_now: Column | None = None
+) -> DataFrame:
     """Per client, the videos of the newest snapshot that gained views fastest.
 
-    The gain is measured from the video's newest fact that is at least 24 hours older.
+    The gain is measured from the video's newest fact that is at least 24 hours older. If the facts
+    are costly to compute, a right guess at the newest snapshot, ``likely_now``, saves one pass.
     """
-    video = ["client_id", "channel_id", "video_id"]
-    baseline_at = F.when(micros_between("ingested_at", "seen_at") >= DAY, F.col("ingested_at"))
-    spans = materialize(
-        facts.dropna(subset=["client_id", "view_count"])
-        .withColumn("seen_at", F.max("ingested_at").over(Window.partitionBy(*video)))
-        .groupBy(*video, "seen_at")
-        .agg(
-            F.max_by("view_count", "ingested_at").alias("view_count"),
-            F.max(baseline_at).alias("baseline_at"),
-            F.max_by("view_count", baseline_at).alias("baseline_views"),
+    known = facts.dropna(subset=["client_id", "view_count"])
+
+    def spans_at(now: Column) -> DataFrame:
+        baseline_at = F.when(F.col("ingested_at") <= shifted(now, -DAY), F.col("ingested_at"))
+        return materialize(
+            known.groupBy("client_id", "channel_id", "video_id").agg(
+                F.max("ingested_at").alias("seen_at"),
+                F.max_by("view_count", "ingested_at").alias("view_count"),
+                F.max(baseline_at).alias("baseline_at"),
+                F.max_by("view_count", baseline_at).alias("baseline_views"),
+            )
         )
-    )
+
+    guess = newest_instant(known) if likely_now is None else likely_now
+    spans = spans_at(guess)
+    if not spans.select(F.max("seen_at").eqNullSafe(guess)).first()[0]:
+        spans = spans_at(newest_instant(spans, "seen_at"))
     hours = micros_between("baseline_at", "seen_at") / HOUR
     gains = (
         spans.where(F.col("seen_at") == spans.agg(F.max("seen_at")).scalar())
@@ -99,3 +110,30 @@ def length_performance(videos: DataFrame) -> DataFrame:
             pooled_engagement().alias("engagement_rate"),
         )
     )
+
+
+def launch_views(readings: DataFrame, ages: Sequence[int] = LAUNCH_AGES) -> DataFrame:
+    """Each video's views some days after publication, and how they compare within its channel.
+
+    Views are interpolated between the two readings around that time; without both there is no row.
+    A video keeps the channel and publication time of its earliest reading.
+    """
+    series = Window.partitionBy("video_id").orderBy("ingested_at")
+    moment, count, target = F.col("ingested_at"), F.col("view_count"), F.col("target")
+    share = micros_between(moment, target) / micros_between(moment, "next.ingested_at")
+    gain = F.coalesce(change("next.view_count", count), F.expr("double(next.view_count)") - count)
+    group = ["channel_id", "age_days"]
+    launches = (
+        readings.withColumn("first", F.first(F.struct("channel_id", "video_published_at")).over(series))
+        .where(count.isNotNull())
+        .withColumn("next", F.lead(F.struct(moment, count)).over(series))
+        .withColumn("age_days", F.explode(F.lit(list(ages)).cast("array<bigint>")))
+        .withColumn("target", shifted("first.video_published_at", F.col("age_days") * DAY))
+        .where((target == moment) | (target > moment) & (target < F.col("next.ingested_at")))
+        .withColumn("views", count + F.when(target > moment, gain * share).otherwise(0.0))
+        .select("video_id", "age_days", "first.*", "views")
+    )
+    placed = with_middle_value(launches, group, "views", "middle")
+    medians = placed.groupBy(*group).agg(F.avg("middle").alias("channel_median"))
+    compared = look_up(placed.drop("middle"), medians, group, "inner")
+    return compared.withColumn("relative_views", F.try_divide("views", "channel_median"))
