@@ -14,6 +14,7 @@ from watchlake.plans.telemetry.queries import run_history
 
 OPERATIONS_VIEWS = ("run_health", "run_history", "last_run_errors")
 CHANNEL_VIEWS = (
+    "client_picker",
     "kpi_cards",
     "metric_rankings",
     "size_vs_engagement",
@@ -73,6 +74,7 @@ def test_the_operations_page_is_written_although_gold_is_refused(spark, lake, ti
         assert_same(spark.read.parquet(f"{lake.root}/dashboard/{name}"), specified(tiny_dir, name))
 
 
-def test_headings_apply_to_the_columns_that_a_view_has(spark, tiny_dir):
-    view = run_history(spark, tiny_dir).select("run_id", "status", "api_errors")
-    assert with_headings(view).columns == ["Status", "Erros API"]
+def test_headings_keep_the_columns_that_have_none(spark, tiny_dir):
+    view = run_history(spark, tiny_dir).select("run_id", "status", "error_message")
+    assert with_headings(view, "run_history").columns == ["run_id", "Status", "Resumo dos erros"]
+    assert with_headings(view, "kpi_cards").columns == view.columns

@@ -8,6 +8,7 @@ from tests.collector import Run
 from tests.support import assert_same, at, channel, deliver, rows, specified, video
 from watchlake.jobs import monitor
 from watchlake.jobs.scheduled import scheduled_monitor, start_monitor
+from watchlake.jobs.telemetry import CAPTURES_TABLE
 from watchlake.streaming.schedule import Schedule
 
 
@@ -34,18 +35,49 @@ def test_a_cycle_stores_every_layer_and_can_be_repeated(spark, lake, tmp_path):
     assert rows(lake.gold["dim_client"].read()) == [(1, "new name", "@a")]
     assert rows(lake.gold["fact_video_stats"].read(), "client_id", "video_id") == [(1, "kept")]
     assert rows(lake.runs.read(), "status", "error_message", "data_latest_at", "gold_rows") == [
-        ("error", "run: watchlist refused as bad_client", None, None),
+        ("error", "run: watchlist refused as bad_client", None, 0),
         ("partial", "@lost: no call was made", at(2), 9),
     ]
 
-    before = state()
+    before, build = state(), lake.build().number
     monitor.monitor_run(spark, folder, lake.root)
-    assert state() == before
+    assert state() == before and lake.build().number == build
     assert (lake.runs.read().count(), lake.captures.read().count()) == (2, 11)
 
 
+def test_each_cycle_reports_the_gold_that_it_left_and_keeps_earlier_runs(spark, lake, tmp_path):
+    deliver(tmp_path, "bronze_channels", [channel(1, "c", "a", 1, 5, is_owner=True)])
+    second, third = (Run(day, "c", ["@a"]).finds("@a", day) for day in (2, 3))
+    stale = {"record_id": 9, "run_id": second.run_id, "status": "error"}
+    deliver(tmp_path, "run_log", [{"record_id": 1, "run_id": "0-old", "status": "partial"}, stale])
+    deliver(tmp_path, "api_calls", [{"run_id": "0-old"}, {"run_id": "0-old"}, stale])
+    for run in (second, third, Run(4, "refused", [])):
+        folder = run.deliver(tmp_path)
+
+    assert [row[1:] for row in rows(monitor.monitor_cycle_telemetry(spark, folder, lake.root))] == [
+        (False, None, "partial", None, None, None, None, None, None, 2),
+        (True, at(2, 1), "success", 1, 0, at(2), 2, 0, 7, 2),
+        (True, at(3, 1), "success", 1, 0, at(3), 3, 0, 9, 1),
+        (True, at(4, 1), "error", 0, 1, None, 0, 0, 0, 0),
+    ]
+    assert spark.table(CAPTURES_TABLE).count() == 3 * 11
+    # The second cycle wrote its own day only, and the refused run no gold at all.
+    writers = lake.gold["fact_channel_stats"].parts
+    assert [writers[day][0] for day in sorted(writers)] == ["1", "1", "2"]
+    assert lake.build().number == 2
+
+
+def test_rows_that_land_in_bronze_later_reach_a_used_lake(spark, lake, tmp_path):
+    folder = deliver(tmp_path, "bronze_channels", [channel(1, "c", "a", 1, 5)])
+    monitor.import_history(lake, folder)
+    deliver(tmp_path, "bronze_channels", [channel(2, "c", "a", 2, 6)])
+    monitor.monitor_run(spark, Run(3, "c", ["@a"]).finds("@a").deliver(tmp_path), lake.root)
+    facts = lake.gold["fact_channel_stats"].read()
+    assert rows(facts, "ingested_at") == [(at(1),), (at(2),), (at(3),)]
+
+
 def test_a_telemetry_failure_does_not_hide_the_cycles_own(spark, lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(monitor, "write_gold", failing("gold is read-only"))
+    monkeypatch.setattr(monitor, "refresh_gold", failing("gold is read-only"))
     monkeypatch.setattr(monitor, "take_capture", failing("no room for captures"))
     with pytest.raises(OSError, match="gold is read-only"):
         monitor.monitor_run(spark, Run(1, "c", ["@a"]).finds("@a").deliver(tmp_path), lake.root)
@@ -64,7 +96,7 @@ def test_an_interval_must_be_above_zero(minutes):
 def test_the_timer_survives_a_failed_cycle_and_a_restart(spark, lake, tmp_path, monkeypatch):
     folder = Run(2, "later", ["@a"], suffix=9).finds("@a", 30).deliver(tmp_path)
     with monkeypatch.context() as outage:
-        outage.setattr(monitor, "write_gold", failing("outage"))
+        outage.setattr(monitor, "refresh_gold", failing("outage"))
         stream = start_monitor(lake, folder, Schedule(interval_minutes=0.01))
         try:
             stream.processAllAvailable()

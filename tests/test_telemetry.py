@@ -48,6 +48,14 @@ def test_appending_the_same_calls_again_adds_nothing(spark, lake, tiny_dir):
     assert_same(again, specified(tiny_dir, "call_log_append"))
 
 
+def test_calls_that_are_logged_later_reach_a_used_lake(spark, lake, tmp_path):
+    deliver(tmp_path, "api_responses", [])
+    for resources in (["a", "a"], ["a", "b"], []):
+        folder = deliver(tmp_path, "api_calls", [{"run_id": "r", "resource": r} for r in resources])
+        log = queries.call_log_append(spark, folder, lake.root)
+    assert rows(log, "resource") == [("a",), ("a",), ("a",), ("b",)]
+
+
 def test_health_takes_the_data_time_from_the_last_run_that_produced_data(spark, tmp_path):
     assert queries.run_health(spark, str(tmp_path)).isEmpty()
     fields = ("record_id", "run_id", "status", "finished_at", "data_latest_at")

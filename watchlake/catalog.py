@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from watchlake.jobs.dashboard import dashboard_refresh
-from watchlake.jobs.monitor import monitor_run
+from watchlake.jobs.analytics import analytics_refresh
+from watchlake.jobs.backfill import history_backfill
+from watchlake.jobs.dashboard import client_lake_report, dashboard_refresh, presentation_tables
+from watchlake.jobs.monitor import monitor_cycle_telemetry, monitor_run
 from watchlake.jobs.scheduled import scheduled_monitor
 from watchlake.plans.bronze import queries as bronze
 from watchlake.plans.dashboard import queries as dashboard
@@ -20,7 +22,16 @@ from watchlake.plans.telemetry import queries as telemetry
 from watchlake.plans.trends import queries as trends
 from watchlake.streaming import queries as streaming
 
-_JOBS = (monitor_run, scheduled_monitor, dashboard_refresh)
+_JOBS = (
+    monitor_run,
+    scheduled_monitor,
+    monitor_cycle_telemetry,
+    history_backfill,
+    dashboard_refresh,
+    client_lake_report,
+    presentation_tables,
+    analytics_refresh,
+)
 _PLANS = (bronze, silver, gold, dashboard, telemetry, trends, network, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

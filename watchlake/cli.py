@@ -6,11 +6,13 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.catalog import QUERIES
+from watchlake.functions.parsing import instant
 from watchlake.jobs.telemetry import sync_telemetry
 from watchlake.plans.bronze import watchlists
 from watchlake.plans.dashboard.headings import with_headings
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except GoldRefusedError as refusal:
         print(f"gold was refused: {refusal}", file=sys.stderr)
         return 1
-    shown = with_headings(result) if args.headings else result
+    shown = with_headings(result, args.name) if args.command == "run" and args.headings else result
     if args.output:
         shown.write.parquet(args.output)
     else:
@@ -54,7 +56,6 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--output", help="write the result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-    common.add_argument("--headings", action="store_true", help="use the dashboard's headings")
 
     parser = argparse.ArgumentParser(prog="watchlake")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -68,7 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("name", choices=QUERIES, metavar="NAME")
     run.add_argument("--input", required=True, help="the folder that collectors fill")
-    run.add_argument("--lake", help="where a job keeps its tables; by default a scratch folder")
+    run.add_argument("--lake", help="the lake that a job keeps, or that a query reads")
+    run.add_argument("--client", help="show only the client of exactly this name")
+    run.add_argument("--channels", nargs="+", help="the client's channels to report on")
+    run.add_argument("--first-day", type=date.fromisoformat, help="first landing day to backfill")
+    run.add_argument("--last-day", type=date.fromisoformat, help="last landing day to backfill")
+    run.add_argument("--headings", action="store_true", help="use the dashboard's headings")
     run.add_argument("--interval-minutes", type=float, help="keep a stream running on this timer")
     run.add_argument("--files-per-batch", type=int, help="the most files a stream takes at once")
 
@@ -77,16 +83,18 @@ def _parser() -> argparse.ArgumentParser:
     telemetry.add_argument("--captured-at", help="ISO-8601 label of the capture; by default now")
     telemetry.add_argument("--logs", help="publish this input folder's logs, not the lake's")
 
-    command("tasks", _tasks).add_argument("path", help="a watchlist file, or a folder of them")
+    for opening in (command("open-runs", _open_runs), command("tasks", _tasks)):
+        opening.add_argument("path", help="a watchlist file, or a folder of them")
+        opening.add_argument("--at", type=datetime.fromisoformat, help="the start; by default now")
     command("check-watchlists", _check_watchlists).add_argument("path", help="as for tasks")
     command("check-gold", _check_gold).add_argument("path", help="the gold folder of a lake")
     return parser
 
 
 def _query_options(args: argparse.Namespace) -> dict[str, object]:
-    options: dict[str, object] = {}
-    if args.lake is not None:
-        options["lake_dir"] = args.lake
+    given = {name: getattr(args, name) for name in ("client", "channels", "first_day", "last_day")}
+    given["lake_dir"] = args.lake
+    options = {name: value for name, value in given.items() if value is not None}
     if args.interval_minutes is not None or args.files_per_batch is not None:
         options["schedule"] = Schedule(args.interval_minutes, args.files_per_batch)
     unknown = options.keys() - inspect.signature(QUERIES[args.name]).parameters.keys()
@@ -105,10 +113,15 @@ def _telemetry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sync_telemetry(Lake(spark, args.lake), args.captured_at, args.logs)
 
 
+def _open_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Open a run for each watchlist file, with its id and snapshot label."""
+    start = None if args.at is None else instant(F.lit(args.at.isoformat()))
+    return watchlists.opened_runs(read_watchlist_files(spark, args.path), "source_file", start)
+
+
 def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List what a collector has to fetch for a new run of each watchlist file."""
-    runs = watchlists.new_runs(read_watchlist_files(spark, args.path), F.current_timestamp())
-    return watchlists.tasks(runs)
+    return watchlists.tasks(_open_runs(spark, args))
 
 
 def _check_watchlists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,27 +1,34 @@
-"""The dashboard's refresh: every view for every saved selection, written from the stored gold."""
+"""The read-side jobs: the dashboard's views and tables, and a report for one client or all."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.functions import display
+from watchlake.jobs.monitor import monitored_lake
 from watchlake.operators.keyed import look_up
+from watchlake.operators.lineage import materialize
 from watchlake.plans.dashboard import selection_views, watchlist_views
+from watchlake.plans.dashboard.headings import LAYOUTS, cells
+from watchlake.plans.dashboard.queries import read_selections
 from watchlake.plans.gold.folder import GoldFolder
-from watchlake.plans.gold.queries import full_star
+from watchlake.plans.gold.queries import full_star, open_gold
 from watchlake.plans.gold.store import write_gold
 from watchlake.plans.telemetry import health
-from watchlake.plans.telemetry.queries import read_calls, read_runs
+from watchlake.plans.telemetry.queries import last_run_errors, read_calls, read_runs, run_history
 from watchlake.session import run_together
-from watchlake.sources.inputs import read_input
 from watchlake.sources.lake import Lake
+from watchlake.sources.schemas import DASHBOARD_SELECTIONS, with_absent_as_null
 from watchlake.sources.table import Table
 
-_READING_ORDER = ("metric", "ingested_at", "position", "rank")
+_READING_ORDER = ("metric", "ingested_at", "position", "rank", "row_no")
+
+# Views that are read from the greatest value of a column down.
+_DESCENDING = {"latest_videos_view": "view_count", "last_run_errors": "called_at"}
 
 
 def dashboard_refresh(
@@ -30,16 +37,63 @@ def dashboard_refresh(
     """Write the views of an input folder's saved selections, and return each page's header.
 
     Gold is read from the lake. Without a lake, it is first built from the input folder's history.
-    The operations page shows the lake's own runs or, while it has none, the input folder's logs.
+    The operations page shows the lake's own runs together with those in the input folder's logs.
     """
     lake = Lake(spark, lake_dir)
     if lake_dir is None:
         write_gold(lake, full_star(spark, input_dir))
-    if lake.runs.exists():
-        runs, calls = lake.runs.read(), lake.calls.read()
+    runs, calls = (read(spark, input_dir, lake_dir) for read in (read_runs, read_calls))
+    return refresh_views(lake, read_selections(spark, input_dir), runs, calls)
+
+
+def client_lake_report(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    client: str | None = None,
+    channels: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report on the channels of each saved selection from stored gold, and write the client picker.
+
+    Without a lake, the monitor first fills one from the input folder. ``client`` keeps only that
+    client's selections; with ``channels`` too, those are its one selection, numbered 0.
+    """
+    if channels is None:
+        selections = read_selections(spark, input_dir, client)
+    elif client is None:
+        raise ValueError("channels can only be chosen for a client")
     else:
-        runs, calls = read_runs(spark, input_dir), read_calls(spark, input_dir)
-    return refresh_views(lake, read_input(spark, input_dir, "dashboard_selections"), runs, calls)
+        choice = {"client_name": F.lit(client), "channel_ids": F.lit([*channels]).cast("array<string>")}
+        chosen = spark.range(1).toDF("selection_id").withColumns(choice)
+        selections = with_absent_as_null(chosen, DASHBOARD_SELECTIONS)
+    lake = monitored_lake(spark, input_dir, lake_dir)
+    gold = GoldFolder(spark, lake.gold_dir)
+    _write_view(lake, "client_picker", _picker(gold))
+    return selection_views.member_report(materialize(selection_views.resolve(selections, gold)), gold)
+
+
+def presentation_tables(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Write the dashboard's four tables with display headings and order, and return their cells."""
+    lake, gold = Lake(spark, lake_dir), open_gold(spark, input_dir, lake_dir)
+
+    def latest_videos() -> DataFrame:
+        members = materialize(selection_views.resolve(read_selections(spark, input_dir), gold))
+        return selection_views.SelectedVideos(members, gold).latest()
+
+    views = {
+        "ranking": lambda: watchlist_views.leaderboard(watchlist_views.snapshot_view(gold)),
+        "videos": latest_videos,
+        "runs": partial(run_history, spark, input_dir, lake_dir),
+        "errors": partial(last_run_errors, spark, input_dir, lake_dir),
+    }
+
+    def write(name: str) -> DataFrame:
+        return _write_view(lake, f"tables/{name}", LAYOUTS[name].present(views[name]()))
+
+    written = run_together(spark, *(partial(write, name) for name in views))
+    return cells(dict(zip(views, written, strict=True)))
 
 
 def refresh_views(
@@ -67,25 +121,32 @@ def _write_channel_pages(lake: Lake, selections: DataFrame) -> DataFrame:
     gold = GoldFolder(lake.spark, lake.gold_dir)
     snapshot = gold.mart_channel_snapshot
     bases = {
+        "client_picker": _picker(gold),
         "selection_channels": selection_views.resolve(selections, gold),
         "channel_snapshot_view": watchlist_views.snapshot_view(gold),
         "quick_reading": watchlist_views.standings(snapshot),
     }
     written = _write_views(lake, bases)
     members, view = written["selection_channels"], written["channel_snapshot_view"]
+    videos = selection_views.SelectedVideos(members, gold)
     details = {
         "kpi_cards": watchlist_views.headline_cards(view, snapshot),
         "leaderboard_report": watchlist_views.leaderboard(view),
         "metric_rankings": selection_views.rankings(members, snapshot),
         "size_vs_engagement": selection_views.scatter_points(members, snapshot),
         "channel_history_view": selection_views.history(members, gold),
-        "latest_videos_view": selection_views.latest_videos(members, gold),
-        "top_videos": selection_views.most_viewed_videos(members, gold),
+        "latest_videos_view": videos.latest(),
+        "top_videos": videos.most_viewed(),
     }
     written |= _write_views(lake, details)
     return _write_view(lake, "page_headers", _page_headers(selections, gold, written))
 
 
+def _picker(gold: GoldFolder) -> DataFrame:
+    """Ids are in name order, so with ranges of ids the files are too, one after the other."""
+    return watchlist_views.client_choices(gold).repartitionByRange("client_id")
+
+
 def _page_headers(
     selections: DataFrame, gold: GoldFolder, written: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -138,6 +199,8 @@ def _write_views(lake: Lake, views: Mapping[str, DataFrame]) -> dict[str, DataFr
 def _write_view(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     table = Table(lake.spark, f"{lake.root}/dashboard/{name}", rows.schema.toNullable())
     # A page looks up one selection or client, the first column. Sorting lets it skip row groups.
-    order = [column for column in _READING_ORDER if column in rows.columns]
-    table.overwrite(rows.sortWithinPartitions(rows.columns[0], *map(F.asc_nulls_last, order)))
+    order = [F.asc_nulls_last(column) for column in _READING_ORDER if column in rows.columns]
+    if name in _DESCENDING:
+        order = [F.desc_nulls_last(_DESCENDING[name])]
+    table.overwrite(rows.sortWithinPartitions(rows.columns[0], *order))
     return table.read()

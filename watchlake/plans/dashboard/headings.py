@@ -1,46 +1,143 @@
-"""Column headings for views that are shown or exported as tables."""
+"""The dashboard's four tables: their display headings and their display order."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
+
+from watchlake.operators.ordered import with_position
+
+# The column of ``cells`` that takes each kind of value, and its type.
+_VALUE_COLUMNS = (
+    ("text_value", StringType, "string"),
+    ("number_value", NumericType, "double"),
+    ("time_value", TimestampType, "timestamp"),
+)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a view is shown. Each value of ``page`` is a table; a ``-`` in ``order`` means descending."""
+
+    view: str
+    page: str | None
+    order: tuple[str, ...]
+    headings: Mapping[str, str]
+
+    def present(self, view: DataFrame) -> DataFrame:
+        """The view's ids, a ``row_no`` from 1 on each page, and its columns under their headings."""
+        order = [
+            F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
+            for name in self.order
+        ]
+        paged = view.withColumn("_page", F.col(self.page) if self.page else F.lit(0))
+        return with_position(paged, ["_page"], order, "row_no").select(
+            *(name for name in view.columns if name.endswith("_id")),
+            "row_no",
+            *(F.col(name).alias(heading) for name, heading in self.headings.items()),
+        )
+
 
 # What readers of the dashboard call each column.
-HEADINGS = {
-    "rank": "Posição",
-    "channel_label": "Canal",
-    "channel_title": "Canal",
-    "video_title": "Vídeo",
-    "video_published_at": "Publicado em",
-    "subscriber_count": "Inscritos",
-    "delta_subscribers": "Δ inscritos",
-    "view_count": "Views",
-    "delta_views": "Δ views",
-    "like_count": "Likes",
-    "comment_count": "Comentários",
-    "engagement_rate": "Engajamento",
-    "videos_per_week": "Vídeos/sem",
-    "movement_label": "Movimento",
-    "top5_label": "Top 5",
-    "finished_at": "Finalizada em",
-    "status": "Status",
-    "duration_seconds": "Duração (s)",
-    "requested_channels": "Canais solicitados",
-    "successful_channels": "Canais OK",
-    "failed_channels": "Canais com erro",
-    "api_calls": "Chamadas API",
-    "api_errors": "Erros API",
-    "gold_rows": "Linhas gold",
-    "called_at": "Iniciada em",
-    "endpoint": "Endpoint",
-    "resource": "Recurso",
-    "duration_ms": "Duração (ms)",
-    "http_status": "HTTP",
-    "error_type": "Tipo",
-    "error_message": "Erro",
+LAYOUTS = {
+    "ranking": Layout(
+        view="leaderboard_report",
+        page="client_id",
+        order=("rank", "channel_id"),
+        headings={
+            "rank": "Posição",
+            "channel_label": "Canal",
+            "subscriber_count": "Inscritos",
+            "delta_subscribers": "Δ inscritos",
+            "delta_views": "Δ views",
+            "movement_label": "Movimento",
+            "top5_label": "Top 5",
+            "engagement_rate": "Engajamento",
+            "videos_per_week": "Vídeos/sem",
+        },
+    ),
+    "videos": Layout(
+        view="latest_videos_view",
+        page="selection_id",
+        order=("-view_count", "video_id", "channel_id"),
+        headings={
+            "video_title": "Vídeo",
+            "channel_title": "Canal",
+            "video_published_at": "Publicado em",
+            "view_count": "Views",
+            "like_count": "Likes",
+            "comment_count": "Comentários",
+            "engagement_rate": "Engajamento",
+        },
+    ),
+    "runs": Layout(
+        view="run_history",
+        page=None,
+        order=("position",),
+        headings={
+            "finished_at": "Finalizada em",
+            "status": "Status",
+            "duration_seconds": "Duração (s)",
+            "requested_channels": "Canais solicitados",
+            "successful_channels": "Canais OK",
+            "failed_channels": "Canais com erro",
+            "api_calls": "Chamadas API",
+            "api_errors": "Erros API",
+            "gold_rows": "Linhas gold",
+            "error_message": "Resumo dos erros",
+        },
+    ),
+    "errors": Layout(
+        view="last_run_errors",
+        page=None,
+        order=(
+            "-called_at",
+            "endpoint",
+            "resource",
+            "duration_ms",
+            "http_status",
+            "error_type",
+            "error_message",
+        ),
+        headings={
+            "called_at": "Iniciada em",
+            "endpoint": "Endpoint",
+            "resource": "Recurso",
+            "duration_ms": "Duração (ms)",
+            "http_status": "HTTP",
+            "error_type": "Tipo",
+            "error_message": "Erro",
+        },
+    ),
+}
+_HEADINGS_BY_VIEW = {layout.view: layout.headings for layout in LAYOUTS.values()} | {
+    "top_videos": LAYOUTS["videos"].headings
 }
 
 
-def with_headings(view: DataFrame) -> DataFrame:
-    """Those columns of any view that have a heading, under that heading."""
-    shown = [name for name in view.columns if name in HEADINGS]
-    return view.select(*shown).toDF(*(HEADINGS[name] for name in shown))
+def with_headings(view: DataFrame, name: str) -> DataFrame:
+    """All columns of the view ``name``, those that have a heading under that heading."""
+    return view.withColumnsRenamed(dict(_HEADINGS_BY_VIEW.get(name, {})))
+
+
+def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per cell of some presented tables, nulls included, with the value in its type's column."""
+
+    def of_table(name: str, table: DataFrame) -> DataFrame:
+        layout, entries = LAYOUTS[name], []
+        for heading in layout.headings.values():
+            kind = table.schema[heading].dataType
+            values = [
+                (table[heading] if isinstance(kind, takes) else F.lit(None)).cast(cast).alias(column)
+                for column, takes, cast in _VALUE_COLUMNS
+            ]
+            entries.append(F.struct(F.lit(heading).alias("heading"), *values))
+        page = (F.col(layout.page) if layout.page else F.lit(0)).cast("bigint").alias("page_id")
+        return table.select(F.lit(name).alias("table_name"), page, "row_no", F.inline(F.array(*entries)))
+
+    return reduce(DataFrame.union, (of_table(*entry) for entry in tables.items()))

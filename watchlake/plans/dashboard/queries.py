@@ -1,12 +1,18 @@
-"""Each dashboard view by itself, computed straight from an input folder."""
+"""Each dashboard view by itself.
+
+A view is served from the stored gold of ``lake_dir`` or, without a lake, computed from the history in
+the input folder. ``client`` narrows it to the client of exactly that name.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchlake.operators.lineage import materialize
 from watchlake.plans.dashboard import selection_views, watchlist_views
-from watchlake.plans.gold.queries import channel_star, full_star
-from watchlake.plans.gold.star import StarSchema
+from watchlake.plans.dashboard.watchlist_views import Gold
+from watchlake.plans.gold.queries import open_gold
 from watchlake.sources.inputs import read_input
 
 __all__ = [
@@ -27,83 +33,131 @@ __all__ = [
 ]
 
 
-def _members(spark: SparkSession, input_dir: str, star: StarSchema) -> DataFrame:
-    return selection_views.resolve(read_input(spark, input_dir, "dashboard_selections"), star)
+def read_selections(spark: SparkSession, input_dir: str, client: str | None = None) -> DataFrame:
+    """The saved selections of all clients, or of one."""
+    selections = read_input(spark, input_dir, "dashboard_selections")
+    return selections if client is None else selections.where(F.col("client_name") == client)
+
+
+def _of_client(view: DataFrame, gold: Gold, client: str | None) -> DataFrame:
+    if client is None:
+        return view
+    found = gold.dim_client.where(F.col("client_name") == client).first()
+    return view.where(F.col("client_id") == (found and found.client_id))
 
 
-def channel_snapshot_view(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_snapshot_view(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """Every current channel with its attributes and its change since the previous snapshot."""
-    return watchlist_views.snapshot_view(full_star(spark, input_dir))
+    gold = open_gold(spark, input_dir, lake_dir)
+    return _of_client(watchlist_views.snapshot_view(gold), gold, client)
 
 
-def client_picker(spark: SparkSession, input_dir: str) -> DataFrame:
+def client_picker(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The clients to choose from, each with the channel that is highlighted by default."""
-    return watchlist_views.client_choices(channel_star(spark, input_dir))
+    gold = open_gold(spark, input_dir, lake_dir, videos=False)
+    return _of_client(watchlist_views.client_choices(gold), gold, client)
 
 
-def default_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+def default_comparison(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """For each current channel, the up to five channels it is compared with by default."""
-    return watchlist_views.default_comparisons(channel_star(spark, input_dir).current_channels)
+    gold = open_gold(spark, input_dir, lake_dir, videos=False)
+    return watchlist_views.default_comparisons(_of_client(gold.current_channels, gold, client))
 
 
-def leaderboard_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def leaderboard_report(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """Each client's ranking table, with captions for movement and top-five status."""
-    return watchlist_views.leaderboard(channel_snapshot_view(spark, input_dir))
+    return watchlist_views.leaderboard(channel_snapshot_view(spark, input_dir, lake_dir, client))
 
 
-def kpi_cards(spark: SparkSession, input_dir: str) -> DataFrame:
+def kpi_cards(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The headline figures of each current channel and their changes, as display text."""
-    star = full_star(spark, input_dir)
-    view = watchlist_views.snapshot_view(star)
-    return watchlist_views.headline_cards(view, star.current_channels)
+    gold = open_gold(spark, input_dir, lake_dir)
+    view = _of_client(watchlist_views.snapshot_view(gold), gold, client)
+    return watchlist_views.headline_cards(view, gold.current_channels)
 
 
-def quick_reading(spark: SparkSession, input_dir: str) -> DataFrame:
+def quick_reading(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """Each channel's distance to its list's leader, and its side of the median engagement."""
-    return watchlist_views.standings(full_star(spark, input_dir).mart_channel_snapshot)
+    gold = open_gold(spark, input_dir, lake_dir)
+    return watchlist_views.standings(_of_client(gold.mart_channel_snapshot, gold, client))
 
 
-def quick_reading_notes(spark: SparkSession, input_dir: str) -> DataFrame:
+def quick_reading_notes(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """``quick_reading`` in sentences."""
-    return watchlist_views.standing_notes(quick_reading(spark, input_dir))
+    return watchlist_views.standing_notes(quick_reading(spark, input_dir, lake_dir, client))
 
 
-def ranking_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def ranking_summary(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The current ranking in order, top five starred, with the number of snapshots so far."""
-    return watchlist_views.ranking_digest(full_star(spark, input_dir))
+    gold = open_gold(spark, input_dir, lake_dir)
+    return _of_client(watchlist_views.ranking_digest(gold), gold, client)
 
 
-def selection_channels(spark: SparkSession, input_dir: str) -> DataFrame:
+def selection_channels(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The highlight and the compared channels of each saved selection."""
-    return _members(spark, input_dir, channel_star(spark, input_dir)).drop("metric", "top_n")
+    gold = open_gold(spark, input_dir, lake_dir, videos=False)
+    members = selection_views.resolve(read_selections(spark, input_dir, client), gold)
+    return members.drop("metric", "top_n")
 
 
-def channel_history_view(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_history_view(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """Subscribers, views and rank over time for the channels of each selection."""
-    star = channel_star(spark, input_dir)
-    return selection_views.history(_members(spark, input_dir, star), star)
+    gold = open_gold(spark, input_dir, lake_dir, videos=False)
+    members = selection_views.resolve(read_selections(spark, input_dir, client), gold)
+    return selection_views.history(members, gold)
 
 
-def latest_videos_view(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_videos_view(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The newest video snapshot of each selection, with each video's engagement rate."""
-    star = full_star(spark, input_dir)
-    return selection_views.latest_videos(_members(spark, input_dir, star), star)
+    gold = open_gold(spark, input_dir, lake_dir)
+    members = materialize(selection_views.resolve(read_selections(spark, input_dir, client), gold))
+    return selection_views.SelectedVideos(members, gold).latest()
 
 
-def top_videos(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_videos(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The most viewed current videos of each selection."""
-    star = full_star(spark, input_dir)
-    return selection_views.most_viewed_videos(_members(spark, input_dir, star), star)
+    gold = open_gold(spark, input_dir, lake_dir)
+    members = materialize(selection_views.resolve(read_selections(spark, input_dir, client), gold))
+    return selection_views.SelectedVideos(members, gold).most_viewed()
 
 
-def metric_rankings(spark: SparkSession, input_dir: str) -> DataFrame:
+def metric_rankings(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The channels of each selection, ranked by subscribers, by engagement and by cadence."""
-    star = full_star(spark, input_dir)
-    return selection_views.rankings(_members(spark, input_dir, star), star.mart_channel_snapshot)
+    gold = open_gold(spark, input_dir, lake_dir)
+    members = selection_views.resolve(read_selections(spark, input_dir, client), gold)
+    return selection_views.rankings(members, gold.mart_channel_snapshot)
 
 
-def size_vs_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
+def size_vs_engagement(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, client: str | None = None
+) -> DataFrame:
     """The points of each selection's chart of size against engagement."""
-    star = full_star(spark, input_dir)
-    members = _members(spark, input_dir, star)
-    return selection_views.scatter_points(members, star.mart_channel_snapshot)
+    gold = open_gold(spark, input_dir, lake_dir)
+    members = selection_views.resolve(read_selections(spark, input_dir, client), gold)
+    return selection_views.scatter_points(members, gold.mart_channel_snapshot)

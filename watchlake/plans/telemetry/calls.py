@@ -40,9 +40,13 @@ def call_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def import_calls(lake: Lake, raw: DataFrame) -> None:
-    """Append an older call log as it is, repeated rows included."""
-    lake.calls.append(typed_calls(raw).withColumn("response_id", F.lit(None).cast("bigint")))
+def calls_to_import(lake: Lake, raw: DataFrame) -> DataFrame:
+    """The rows of a call log from elsewhere that the lake lacks. Each repeat of a row counts."""
+    calls = typed_calls(raw)
+    if lake.calls.exists():
+        stored = lake.calls.read_dates(lake.calls.dates_of(raw)).where("response_id IS NULL")
+        calls = calls.exceptAll(stored.select(*calls.columns))
+    return calls.withColumn("response_id", F.lit(None).cast("bigint"))
 
 
 def append_calls(lake: Lake, responses: DataFrame) -> None:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchlake.operators.keyed import first_per_key
 from watchlake.plans.bronze.collection import Collection
-from watchlake.plans.telemetry import calls, captures, digest, health, runs
-from watchlake.sources.inputs import read_input, read_optional_input, read_pending
+from watchlake.plans.telemetry import calls, captures, digest, health, quota, runs
+from watchlake.session import run_together
+from watchlake.sources.deliveries import new_rows
+from watchlake.sources.inputs import read_channels, read_input, read_optional_input, read_pending
 from watchlake.sources.lake import Lake
 
 __all__ = [
@@ -22,17 +26,51 @@ __all__ = [
     "run_log_audit",
     "run_log_upsert",
     "run_record",
+    "watchlist_quota_plan",
 ]
 
 
-def read_runs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The last record of each earlier run, typed; none before the first run."""
-    return runs.last_records(read_optional_input(spark, input_dir, "run_log"))
+def read_runs(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The last record of each run in the input folder's log and, if given, in a lake's, typed."""
+    raw = read_optional_input(spark, input_dir, "run_log")
+    if lake_dir is None:
+        return runs.last_records(raw)
+    both = runs.typed_runs(raw).unionByName(Lake(spark, lake_dir).runs.read())
+    return first_per_key(both, ["run_id"], [F.desc("record_id")])
 
 
-def read_calls(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every logged call of the earlier runs, typed; none before the first run."""
-    return calls.typed_calls(read_optional_input(spark, input_dir, "api_calls"))
+def read_calls(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every call in the input folder's log and, if given, in a lake's, typed."""
+    raw = read_optional_input(spark, input_dir, "api_calls")
+    if lake_dir is None:
+        return calls.typed_calls(raw)
+    lake = Lake(spark, lake_dir)
+    return lake.calls.read().unionByName(calls.calls_to_import(lake, raw)).drop("response_id")
+
+
+def import_logs(lake: Lake, input_dir: str) -> None:
+    """Give a lake the runs, calls and captures of an input folder that it has not had yet."""
+
+    def import_runs() -> None:
+        with new_rows(lake, input_dir, "run_log") as unseen:
+            lake.runs.upsert(runs.typed_runs(unseen))
+
+    def import_captures() -> None:
+        with new_rows(lake, input_dir, "layer_captures") as unseen:
+            # A capture's changes depend on the one before, which may lie in an older file.
+            if not unseen.isEmpty():
+                captures.import_captures(lake, read_input(lake.spark, input_dir, "layer_captures"))
+
+    run_together(lake.spark, import_runs, import_captures, lambda: _import_calls(lake, input_dir))
+
+
+def _import_calls(lake: Lake, input_dir: str) -> None:
+    with new_rows(lake, input_dir, "api_calls") as unseen:
+        # Calls have no key. Only the whole log tells a row that was logged twice from one that
+        # was delivered twice.
+        if not unseen.isEmpty():
+            whole = read_input(lake.spark, input_dir, "api_calls")
+            lake.calls.append(calls.calls_to_import(lake, whole))
 
 
 def run_record(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -67,11 +105,10 @@ def run_log_upsert(spark: SparkSession, input_dir: str, lake_dir: str | None = N
 def call_log_append(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the pending runs' calls to the lake's call log, and read it back.
 
-    A lake that has not yet imported the call log of the earlier runs gets that first.
+    The lake first gets whatever it lacks of the input folder's call log.
     """
     lake = Lake(spark, lake_dir)
-    if lake.calls.read().where("response_id IS NULL").isEmpty():
-        calls.import_calls(lake, read_optional_input(spark, input_dir, "api_calls"))
+    _import_calls(lake, input_dir)
     calls.append_calls(lake, read_input(spark, input_dir, "api_responses"))
     return lake.calls.read().drop("response_id")
 
@@ -87,24 +124,32 @@ def layer_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     return captures.capture_growth(attempts).drop("capture_id")
 
 
-def run_health(spark: SparkSession, input_dir: str) -> DataFrame:
+def run_health(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The state of the latest run, and when data was last brought up to date."""
-    return health.latest_state(read_runs(spark, input_dir))
+    return health.latest_state(read_runs(spark, input_dir, lake_dir))
 
 
-def run_health_cards(spark: SparkSession, input_dir: str) -> DataFrame:
+def run_health_cards(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """``run_health`` as display text."""
-    return health.state_cards(run_health(spark, input_dir))
+    return health.state_cards(run_health(spark, input_dir, lake_dir))
 
 
-def run_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The 20 most recent runs with their status, counts and errors."""
-    return health.recent_runs(read_runs(spark, input_dir))
+    return health.recent_runs(read_runs(spark, input_dir, lake_dir))
 
 
-def last_run_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+def last_run_errors(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The failed API calls of the latest run."""
-    return health.latest_errors(read_runs(spark, input_dir), read_calls(spark, input_dir))
+    logs = (read(spark, input_dir, lake_dir) for read in (read_runs, read_calls))
+    return health.latest_errors(*logs)
+
+
+def watchlist_quota_plan(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """The daily API calls that each current watchlist needs, alone and with shared channels pooled."""
+    return quota.call_plan(read_channels(spark, input_dir, lake_dir))
 
 
 def api_quota_daily(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from watchlake.sources.lake import Lake
 
 _TIMES = ("started_at", "finished_at", "ingested_at", "data_latest_at")
 
+# The lake's own records are numbered from here, so that no imported record replaces one.
+_FIRST_OWN_RECORD = 2**62
+
 
 def typed_runs(raw: DataFrame) -> DataFrame:
     """Raw run records with their times read; an unreadable time becomes null and the row stays."""
@@ -92,8 +95,8 @@ def _error_entries(collection: Collection, fatal_runs: DataFrame, crash: str | N
 
 def save_records(lake: Lake, records: DataFrame) -> None:
     """Store new records as later than all stored ones. Measures that they lack are null."""
-    next_id = lake.runs.read().agg(F.coalesce(F.max("record_id"), F.lit(0)) + 1).scalar()
-    records = records.withColumn("record_id", next_id)
+    next_id = lake.runs.read().agg(F.max("record_id") + 1).scalar()
+    records = records.withColumn("record_id", F.greatest(next_id, F.lit(_FIRST_OWN_RECORD)))
     lake.runs.upsert(schemas.with_absent_as_null(records, schemas.RUNS))
 
 
