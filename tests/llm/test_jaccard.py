@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import duckdb
@@ -25,7 +26,7 @@ from watchlake.llm.prefixes import cheapest_matches
 from watchlake.llm.specifications import NEAR_DUPLICATE_DOCUMENTS
 
 
-def brute_force(texts, percent=80, size=5):
+def brute_force(texts, percent=80, size=5, columns=3):
     split = [words_of(text, lower=True) for text in texts]
     sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, bool(w)))} for w in split]
     links = [
@@ -34,7 +35,8 @@ def brute_force(texts, percent=80, size=5):
         if a and 100 * len(a & b) >= percent * len(a | b)
     ]
     smallest = smallest_linked(range(len(texts)), links)
-    return [(i, len(shingles), smallest[i]) for i, shingles in enumerate(sets)]
+    counts = Counter(end for link in links for end in link)
+    return [(i, len(own), smallest[i], counts[i])[:columns] for i, own in enumerate(sets)]
 
 
 def drifting_copies(seed, count):
@@ -64,6 +66,12 @@ def test_drifting_copies_in_small_blocks_and_tiles(spark, percent, size):
     assert rows(near_duplicate_groups(documents(spark, texts).repartition(3), **options)) == expected
 
 
+def test_every_link_can_be_counted(spark):
+    texts = [*drifting_copies(1, 300), None, None]
+    counted = near_duplicate_groups(documents(spark, texts), count_links=True, tile_sets=16)
+    assert rows(counted) == brute_force(texts, columns=4)
+
+
 @pytest.mark.usefixtures("cluster_paths")
 def test_a_chain_the_exact_threshold_and_odd_texts(spark):
     chain = [numbered(start, start + 49) for start in range(100, 0, -5)]

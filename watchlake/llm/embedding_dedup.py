@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from watchlake.llm.arrays import offsets_of, pack, row_counts, unpack
-from watchlake.llm.links import compare_in_tiles, joined_roots, smallest_reachable
+from watchlake.llm.arrays import lists, offsets_of, pack, row_counts, unpack
+from watchlake.llm.links import Pairs, compare_in_tiles, link_counts, smallest_reachable
 from watchlake.llm.tasks import map_batches, stored
 from watchlake.operators.keyed import first_per_key, look_up
 
@@ -60,7 +60,8 @@ def near_duplicate_vectors(
     points = stored(originals.withColumn("member", F.monotonically_increasing_id()))
 
     pivots = _pivots(points, dtype, min(2 * points.count() // tile_rows + 1, max_pivots))
-    members = _routed(points.drop("digest"), dtype, pivots, np.sqrt(2 - 2 * threshold) + _MARGIN)
+    compared = points.select("member", F.col("vec_id").alias("id"), "copies", "vector")
+    members = _routed(compared, dtype, pivots, radius=np.sqrt(2 - 2 * threshold) + _MARGIN)
     loads = members.groupBy("cell").agg(
         (F.count_if(~F.col("visiting")) / tile_rows).alias("residents"),
         (F.count_if("visiting") / tile_rows).alias("visitors"),
@@ -69,7 +70,6 @@ def near_duplicate_vectors(
         members,
         loads,
         lambda tile, left, right: _compare(tile, left, right, dtype, threshold),
-        "member bigint, neighbours bigint, a bigint, b bigint",
         among_residents=F.lit(True),
     )
     return _verdicts(rows, points, stored(found))
@@ -151,50 +151,36 @@ def _routed(
         centres = shared.value.get(length, np.eye(1, vectors.shape[1]))
         homes, visits = cells_of(vectors, centres, radius)
         visits[np.arange(len(rows)), homes] = True
-        places, cells = np.nonzero(visits)
-        routed = rows.take(places).append_column("cell", pa.array(length << 32 | cells))
-        return routed.append_column("visiting", pa.array(cells != homes[places]))
+        cells = lists(length << 32 | np.nonzero(visits)[1], offsets_of(visits.sum(axis=1)))
+        housed = rows.append_column("home", pa.array(length << 32 | homes))
+        return housed.append_column("cells", cells)
 
     def route_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, rows in (group for batch in batches for group in _by_length(batch)):
             for start in range(0, len(rows), _ROWS_AT_ONCE):
                 yield route(rows.slice(start, _ROWS_AT_ONCE), length)
 
-    return points.mapInArrow(route_all, f"{points.schema.toDDL()}, cell bigint, visiting boolean")
+    # Stored, so that a retry on another machine can't round a vector into another cell.
+    schema = f"{points.schema.toDDL()}, home bigint, cells array<bigint>"
+    routes = stored(points.mapInArrow(route_all, schema)).withColumn("cell", F.explode("cells"))
+    return routes.selectExpr(*points.columns, "cell", "cell != home AS visiting")
 
 
 def _compare(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, dtype: np.dtype, threshold: float
-) -> pa.Table:
-    """For each linked point of a tile: how many rows it links to, and a link to its least relative."""
-    vectors, copies = _matrix(tile["vector"], dtype), tile["copies"].to_numpy()
+) -> Iterator[Pairs]:
+    vectors = _matrix(tile["vector"], dtype)
     norms, others = np.linalg.norm(vectors, axis=1), vectors[right].T
-    same_side = np.array_equal(left, right)
-    neighbours, roots = np.zeros(len(tile)), np.arange(len(tile))
     for start in range(0, len(left), _ROWS_AT_ONCE):
         strip = left[start : start + _ROWS_AT_ONCE]
         cosines = vectors[strip] @ others
         cosines /= np.outer(norms[strip], norms[right])
         a, b = np.unravel_index(np.flatnonzero(cosines >= threshold), cosines.shape)
-        a, b = strip[a], right[b]
-        if same_side:
-            a, b = a[a < b], b[a < b]
-        neighbours += np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-        roots = joined_roots(roots, a, b)
-    columns = {
-        "member": tile["member"],
-        "neighbours": neighbours.astype(np.int64),
-        "a": tile["vec_id"],
-        "b": tile["vec_id"].take(roots),
-    }
-    return pa.table(columns).filter(neighbours > 0)
+        yield strip[a], right[b]
 
 
 def _verdicts(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
-    neighbours = found.groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
-    counted = points.join(neighbours, "member", "left").selectExpr(
-        "digest", "vec_id AS original", "copies - 1 + coalesce(neighbours, 0) AS n_links"
-    )
+    counted = link_counts(points, found).selectExpr("digest", "vec_id AS original", "n_links")
     rows = stored(look_up(rows.select("vec_id", "digest"), counted, ["digest"]).drop("digest"))
     links = found.select("a", "b").unionByName(rows.selectExpr("vec_id AS a", "original AS b"))
     components = smallest_reachable(links).withColumnRenamed("node", "vec_id")

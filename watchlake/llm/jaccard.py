@@ -13,6 +13,7 @@ So every pair is ruled out by its prefixes, verified, or already connected; none
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from watchlake.llm import prefixes
 from watchlake.llm.arrays import unpack
 from watchlake.llm.gram_counts import BLOCK_WORDS, Block, BlockedCorpus
-from watchlake.llm.links import compare_in_tiles, joined_roots, smallest_reachable
+from watchlake.llm.links import compare_in_tiles, link_counts, smallest_reachable
 from watchlake.llm.tasks import map_batches, stored, texts_of
 from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
 
@@ -37,6 +38,7 @@ def near_duplicate_groups(
     *,
     threshold: float = 0.8,
     shingle_words: int = 5,
+    count_links: bool = False,
     block_words: int = BLOCK_WORDS,
     tile_sets: int = 1024,
 ) -> DataFrame:
@@ -46,6 +48,9 @@ def near_duplicate_groups(
     text is one shingle. Two sets link if their Jaccard similarity is ``threshold`` or more, compared
     in integers. ``block_words`` and ``tile_sets`` size tasks and change no result.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to directly. For that,
+    the different texts of a group are all compared with each other, which grows with its square.
+
     A null or wordless text has an empty set and links with nothing; a text may have any length. Rows
     with the same ``doc_id`` are one node, with the links of all their texts. A row with a null id
     links with nothing and has a null component. Other columns are ignored, and an empty table gives
@@ -56,23 +61,25 @@ def near_duplicate_groups(
     exact = Fraction(threshold).limit_denominator(1_000_000)
     every_set = _sets(texts_of(documents), shingle_words, exact, block_words)
     linkable = every_set.where("doc_id IS NOT NULL AND length > 0")
-    sets = stored(
-        first_per_key(linkable, ["digest"], ["doc_id"]).withColumn(
-            "member", F.monotonically_increasing_id()
-        )
-    )
+    sizes = linkable.groupBy("digest").agg(F.count("*").alias("copies"))
+    distinct = first_per_key(linkable, ["digest"], ["doc_id"]).join(sizes, "digest")
+    sets = stored(distinct.withColumn("member", F.monotonically_increasing_id()))
     originals = sets.select("digest", F.col("doc_id").alias("b"))
     copies = look_up(linkable.select("digest", F.col("doc_id").alias("a")), originals, ["digest"])
 
     cells = stored(_cells(sets, exact))
+    found = stored(_compare_cells(sets, cells, exact, tile_sets, count_links))
     links = (
         copies.select("a", "b")
-        .unionByName(cells.where("cell >= 0").select("a", "b"))
-        .unionByName(_links_between_cells(sets, cells, exact, tile_sets))
+        .union(cells.where("cell >= 0").select("a", "b"))
+        .union(found.select("a", "b"))
     )
-    components = smallest_reachable(links).withColumnRenamed("node", "doc_id")
-    labelled = look_up(every_set.select("doc_id", "n_shingles"), components, ["doc_id"])
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    rows = look_up(every_set, smallest_reachable(links).toDF("doc_id", "least"), ["doc_id"])
+    columns = ["doc_id", "n_shingles", "coalesce(least, doc_id) AS component_id"]
+    if count_links:
+        rows = look_up(rows, link_counts(sets, found).select("digest", "n_links"), ["digest"])
+        columns.append("coalesce(nvl2(doc_id, n_links, 0), 0) AS n_links")
+    return rows.selectExpr(*columns)
 
 
 def keep_one_per_group(documents: DataFrame, **options) -> DataFrame:
@@ -163,8 +170,8 @@ def _matching_cells(placed: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_cells(
-    sets: DataFrame, cells: DataFrame, threshold: Fraction, tile_sets: int
+def _compare_cells(
+    sets: DataFrame, cells: DataFrame, threshold: Fraction, tile_sets: int, every_cell: bool
 ) -> DataFrame:
     placed = sets.join(cells.select("member", "cell"), "member")
     loads = cells.groupBy("cell").agg((F.sum("load") / (tile_sets * _SET_BYTES)).alias("load"))
@@ -178,16 +185,12 @@ def _links_between_cells(
 
     guests = visits.groupBy(F.col("host").alias("cell")).agg(F.sum("load").alias("visitors"))
     hosts = loads.withColumnRenamed("load", "residents").join(guests, "cell", "left")
-    hosts = hosts.where("cell < 0 OR visitors IS NOT NULL").fillna({"visitors": 0})
+    inside = (F.col("cell") < 0) | every_cell
+    hosts = hosts.where(inside | F.col("visitors").isNotNull()).fillna({"visitors": 0})
 
-    residents = placed.select("cell", "member", *_VERIFIED, F.lit(False).alias("visiting"))
+    residents = placed.selectExpr("cell", "member", "copies", *_VERIFIED, "false AS visiting")
     visitors = look_up(residents, visits.select("cell", "host"), ["cell"], "inner")
     visitors = visitors.withColumns({"cell": F.col("host"), "visiting": F.lit(True)}).drop("host")
-
-    def spanning_links(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-        pairs = prefixes.linked_pairs(rows, left, right, threshold)
-        roots = joined_roots(np.arange(len(rows)), *pairs)
-        return pa.table({"a": rows["doc_id"], "b": rows["doc_id"].take(roots)})
-
-    members = residents.unionByName(visitors)
-    return compare_in_tiles(members, hosts, spanning_links, "a bigint, b bigint", F.col("cell") < 0)
+    members = residents.unionByName(visitors).withColumnRenamed("doc_id", "id")
+    compare = partial(prefixes.linked_pairs, threshold=threshold)
+    return compare_in_tiles(members, hosts, compare, among_residents=inside)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,26 @@ from watchlake.operators.components import linked_groups
 from watchlake.operators.keyed import look_up, lookup_bytes
 from watchlake.operators.ordered import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
 
+# Positions in a tile: each of the first array is linked to the same place of the second.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def compare_in_tiles(
     members: DataFrame,
     loads: DataFrame,
-    compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], Iterable[Pairs]],
     among_residents: Column,
 ) -> DataFrame:
     """Bring the residents of each ``cell`` together with its visitors, each pair in one tile.
 
-    ``members`` have a ``cell``, a flag ``visiting`` and a unique ``member`` number. ``loads`` says,
-    per cell, how many task-sized parts its ``residents`` and its ``visitors`` fill. A tile is two
-    parts. Residents also meet each other in the cells for which ``among_residents`` holds.
+    ``members`` have a ``cell``, a flag ``visiting``, a unique ``member`` number, an ``id`` and a
+    number of ``copies``. ``loads`` says, per cell, how many task-sized parts its ``residents`` and
+    its ``visitors`` fill. A tile is two parts. Residents also meet each other in the cells for
+    which ``among_residents`` holds.
 
-    ``compare`` gets a tile's rows and the positions of its two sides, which may be the same.
+    ``compare`` gets a tile's rows and the positions of its two sides, which may be the same, and
+    yields the linked pairs. They never leave the task. Each linked ``member`` gives one row per
+    tile: its ``neighbours`` there, with their copies, and a link (``a``, ``b``) of a spanning forest.
     """
     counts = stored(loads.select("cell", *(F.ceil(c).alias(c) for c in ("residents", "visitors"))))
     residents, visitors, draw = F.col("residents"), F.col("visitors"), F.xxhash64("member", "cell")
@@ -38,8 +43,9 @@ def compare_in_tiles(
     last = F.when(visiting, residents).otherwise(residents + visitors) - 1
 
     def compare_sides(tile: tuple, rows: pa.Table) -> pa.Table:
-        parts = rows["part"].to_numpy()
-        return compare(rows, *(np.flatnonzero(parts == side.as_py()) for side in tile[1:]))
+        parts, (_, low, high) = rows["part"].to_numpy(), (key.as_py() for key in tile)
+        pairs = compare(rows, np.flatnonzero(parts == low), np.flatnonzero(parts == high))
+        return _summary(rows, ((a[a < b], b[a < b]) for a, b in pairs) if low == high else pairs)
 
     return (
         look_up(members, counts, ["cell"], "inner", counts.select(lookup_bytes()).first()[0])
@@ -48,11 +54,33 @@ def compare_in_tiles(
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("residents", "visitors", "visiting", "other")
         .groupBy("cell", "low", "high")
-        .applyInArrow(compare_sides, schema)
+        .applyInArrow(compare_sides, "member bigint, neighbours bigint, a bigint, b bigint")
     )
 
 
-def joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def link_counts(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``n_links`` to each member: its neighbours in all tiles, and its own other copies."""
+    neighbours = found.groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
+    n_links = F.expr("copies - 1 + coalesce(neighbours, 0)")
+    return members.join(neighbours, "member", "left").withColumn("n_links", n_links)
+
+
+def _summary(tile: pa.Table, pairs: Iterable[Pairs]) -> pa.Table:
+    copies, size = tile["copies"].to_numpy(), len(tile)
+    neighbours, roots = np.zeros(size), np.arange(size)
+    for a, b in pairs:
+        neighbours += np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)
+        roots = _joined_roots(roots, a, b)
+    columns = {
+        "member": tile["member"],
+        "neighbours": neighbours.astype(np.int64),
+        "a": tile["id"],
+        "b": tile["id"].take(roots),
+    }
+    return pa.table(columns).filter(neighbours > 0)
+
+
+def _joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Add links to a forest in which each position points at the smallest one that it reaches."""
     roots = roots.copy()
     while (apart := roots[a] != roots[b]).any():
@@ -81,5 +109,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def _components(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
-    roots = joined_roots(np.arange(len(nodes)), *places.reshape(2, -1))
+    roots = _joined_roots(np.arange(len(nodes)), *places.reshape(2, -1))
     return pa.table({"node": nodes, "component_id": nodes[roots]})

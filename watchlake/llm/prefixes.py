@@ -8,6 +8,7 @@ to match as often as the smaller of its two choices.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -17,6 +18,7 @@ from xxhash import xxh3_128_digest
 
 from watchlake.llm.arrays import lists, offsets_of, pack, row_numbers, row_sums, spans, unpack
 from watchlake.llm.gram_counts import Block
+from watchlake.llm.links import Pairs
 from watchlake.llm.words import gram_hashes, places
 
 SETS = (
@@ -94,7 +96,7 @@ def cheapest_matches(
 
 def linked_pairs(
     sets: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[Pairs]:
     """The pairs of a ``left`` and a ``right`` row that match in their prefixes, and then verify."""
     hashes, offsets = unpack(sets["shingles"], np.uint64)
     sizes, matches, lengths = (sets[c].to_numpy() for c in ("n_shingles", "matches", "length"))
@@ -110,7 +112,7 @@ def linked_pairs(
 
     common = overlaps(left, right, np.diff(offsets))
     a, b = np.nonzero(candidates & _reaches(common, sizes[left, None] + sizes[right], threshold))
-    return left[a], right[b]
+    yield left[a], right[b]
 
 
 def is_linked(a: dict, b: dict, threshold: Fraction) -> bool:
