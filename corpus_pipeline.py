@@ -7,6 +7,8 @@ first stage, repeated rows shrink to one in the third, and an empty table stays
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from watchlake.llm.line_dedup import keep_original_lines
 from watchlake.llm.quality import keep_good
 from watchlake.llm.queries import read_table, training_pieces
 from watchlake.llm.tasks import stored
+from watchlake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +54,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
