@@ -47,7 +47,9 @@ def drifting_copies(seed, count):
         words = list(draw.choice(texts[: draw.choice([1, 6, len(texts)])]))
         for _ in range(draw.randint(0, 4)):
             place = draw.randrange(len(words) + 1)
-            words[place : place + draw.randint(0, 2)] = [f"w{draw.randrange(50)}"] * draw.randint(0, 2)
+            words[place : place + draw.randint(0, 2)] = [
+                f"w{draw.randrange(50)}"
+            ] * draw.randint(0, 2)
         texts.append(words)
     draw.shuffle(texts)
     return [" ".join(words) for words in texts]
@@ -60,10 +62,14 @@ def numbered(first, last):
 @pytest.mark.parametrize(("percent", "size"), [(80, 5), (55, 3), (93, 1)])
 def test_drifting_copies_in_small_blocks_and_tiles(spark, percent, size):
     texts = drifting_copies(percent, 400)
-    options = {"threshold": percent / 100, "shingle_words": size, "block_words": 4000, "tile_sets": 16}
+    options = {
+        "threshold": percent / 100, "shingle_words": size, "block_words": 4000, "tile_sets": 16
+    }
     expected = brute_force(texts, percent, size)
     assert 6 < len({component for _, _, component in expected}) < 350
-    assert rows(near_duplicate_groups(documents(spark, texts).repartition(3), **options)) == expected
+    assert rows(
+        near_duplicate_groups(documents(spark, texts).repartition(3), **options)
+    ) == expected
 
 
 def test_every_link_can_be_counted(spark):

@@ -89,7 +89,9 @@ def test_context_pays_on_held_out_text_however_it_is_partitioned(spark):
     result = score_documents(table, F.col("doc_id") < 30).toArrow()
     for held_out, base, score in rows(result, "held_out", "base_score", "score")[-30:]:
         assert held_out and 0.6 * base < score < 0
-    assert_same(score_documents(table.repartition(4), F.col("doc_id") < 30, block_words=500), result)
+    assert_same(
+        score_documents(table.repartition(4), F.col("doc_id") < 30, block_words=500), result
+    )
 
 
 def test_expectation_maximisation_finds_the_true_mixture():

@@ -26,7 +26,7 @@ A, B, C, D, E = (prose(seed, 8) for seed in range(5))
 
 
 def brute_force(texts):
-    """The lines that remain of each text if all stretches of eight words seen before are deleted."""
+    """The lines left of each text once all stretches of eight words seen before are deleted."""
     seen = set()
     for text in texts:
         lines = [line for line in text.split("\n") if words_of(line)]
@@ -88,7 +88,9 @@ def test_no_passage_escapes_by_being_frequent(spark):
     draw = random.Random(0)
     passages = [prose(seed, draw.randint(3, 60), draw.randint(3, 12)) for seed in range(12)]
     texts = [
-        "\n".join(f"{prose(1000 * i + k + 20, 9)}\n{p}" for k, p in enumerate(draw.sample(passages, 3)))
+        "\n".join(
+            f"{prose(1000 * i + k + 20, 9)}\n{p}" for k, p in enumerate(draw.sample(passages, 3))
+        )
         for i in range(300)
     ]
     texts += [texts[7]] * 300

@@ -90,7 +90,9 @@ def test_each_source_is_judged_by_its_own_kind(spark):
 def test_a_fifth_of_the_rows_cannot_pull_the_estimate(spark):
     draw, scatter = np.random.default_rng(1), np.array([[1, 0.9], [0.9, 1]])
     # The bad rows are ordinary in each coordinate alone.
-    sample = [*draw.multivariate_normal([5, 5], scatter, 4000), *draw.normal([7, 3], 0.1, (1000, 2))]
+    sample = [
+        *draw.multivariate_normal([5, 5], scatter, 4000), *draw.normal([7, 3], 0.1, (1000, 2))
+    ]
     made = [(i, "g", point.tolist()) for i, point in enumerate(sample)]
     points = table_of(spark, "id bigint, group string, point array<double>", made)
     estimates = RobustEstimates(points, [0.001, 0.001], min_rows=10)

@@ -40,9 +40,13 @@ def test_small_ranges_give_the_order_of_a_plain_sort(spark, mixed):
     by_source = defaultdict(list)
     for _, doc_id, source in rows(mixed.selectExpr("xxhash64(7, doc_id)", "doc_id", "source")):
         by_source[source or ""].append(doc_id)
-    ranked = [((r + 0.5) / len(ids), s, i) for s, ids in by_source.items() for r, i in enumerate(ids)]
+    ranked = [
+        ((r + 0.5) / len(ids), s, i) for s, ids in by_source.items() for r, i in enumerate(ids)
+    ]
     result = assign_shards(mixed.repartition(3), 8, seed=7, range_rows=20).toArrow()
-    assert [row[2] for row in rows(result, "shard", "slot", "doc_id")] == [r[2] for r in sorted(ranked)]
+    assert [row[2] for row in rows(result, "shard", "slot", "doc_id")] == [
+        r[2] for r in sorted(ranked)
+    ]
     assert_gapless_and_even(rows(result, "shard", "slot"), 8)
 
 

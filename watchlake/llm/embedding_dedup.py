@@ -38,15 +38,15 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if the cosine of their ``embedding`` is ``threshold`` or more, in double precision.
-    ``n_links`` counts a row's direct links, ``component_id`` is the least id that links reach, and
-    the row with that id is ``kept``. Pivots are fitted on eight sampled vectors each; there are at
-    most ``max_pivots``. That and ``tile_rows`` size tasks and change no result.
+    Two rows link if the cosine of their ``embedding`` is ``threshold`` or more, in double
+    precision. ``n_links`` counts a row's direct links, ``component_id`` is the least id that links
+    reach, and the row with that id is ``kept``. Pivots are fitted on eight sampled vectors each;
+    there are at most ``max_pivots``. That and ``tile_rows`` size tasks and change no result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths don't link. Rows with the same ``vec_id`` each count as a link
-    but share a component. A row with a null id links with nothing, has a null component and is kept.
-    Other columns are ignored, and an empty table gives an empty one.
+    but share a component. A row with a null id links with nothing, has a null component and is
+    kept. Other columns are ignored, and an empty table gives an empty one.
     """
     if not -1 <= threshold <= 1 or min(tile_rows, max_pivots) < 1:
         raise ValueError("threshold must be a cosine, and tile_rows and max_pivots positive")
@@ -93,7 +93,7 @@ def _packed(embeddings: DataFrame, dtype: np.dtype) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that no square overflows."""
+    """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
     matrix = unpack(vectors, dtype)[0].reshape(len(vectors), -1).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -123,8 +123,10 @@ def _pivots(points: DataFrame, dtype: np.dtype, count: int) -> dict[int, np.ndar
     return pivots
 
 
-def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """The home cell of each unit vector, and a flag for each vector and cell that it has to visit."""
+def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[
+    np.ndarray, np.ndarray
+]:
+    """The home cell of each unit vector, and a flag for each cell that it has to visit."""
     cosines = vectors @ pivots.T
     homes, best = np.argmax(cosines, axis=1), cosines.max(axis=1, keepdims=True)
     near = _distance(cosines) - _distance(best) <= 2 * radius

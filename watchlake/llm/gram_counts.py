@@ -119,7 +119,7 @@ class BlockedCorpus:
         schema: str,
         fold: int | None = None,
     ) -> DataFrame:
-        """Call ``function`` with each block, or each of one ``fold``, and its replies in key order."""
+        """Call ``function`` with each block, or those of a ``fold``, and its sorted replies."""
 
         def with_replies(block: pa.Table, answers: pa.Table) -> pa.Table:
             return function(Block.from_row(block), answers.sort_by("owner"))
@@ -140,7 +140,9 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.
         for fold in batch["fold"].unique().to_pylist():
             rows = batch.filter(pc.equal(batch["fold"], fold))
             data, offsets = unpack(rows["text"])
-            waiting[fold].append(Block(fold, rows["doc_id"], *word_hashes(lower_case(data), offsets)))
+            waiting[fold].append(
+                Block(fold, rows["doc_id"], *word_hashes(lower_case(data), offsets))
+            )
             if sum(len(part.words) + len(part.doc_ids) for part in waiting[fold]) >= block_words:
                 yield Block.joined(waiting.pop(fold)).to_row()
     for parts in waiting.values():

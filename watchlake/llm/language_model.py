@@ -64,8 +64,9 @@ def score_documents(
     ``perplexity``. Training documents have seen themselves, so compare them only with each other.
 
     A null or empty text is the end token alone, and a text may have any length. Each row is a
-    document, also with a null or repeated ``doc_id``, and trains where ``held_out`` is null. Without
-    training documents every score is 0. Other columns are ignored; an empty table gives an empty one.
+    document, also with a null or repeated ``doc_id``, and trains where ``held_out`` is null.
+    Without training documents every score is 0. Other columns are ignored; an empty table gives an
+    empty one.
     """
     if order not in (2, 3) or folds < 2:
         raise ValueError("order must be 2 or 3, and folds at least 2")

@@ -36,9 +36,9 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataF
     Lines without a word don't interrupt a block, and go only from between two deleted lines.
     ``text`` is replaced, and ``n_removed_lines``, of those with a word, is added or replaced.
 
-    Every row stays, with its other columns. A null or empty text stays as it is, a full copy becomes
-    empty, and a text may have any length. Rows with the same ``doc_id`` take nothing from each
-    other, and a null id comes after all others. An empty table gives an empty one.
+    Every row stays, with its other columns. A null or empty text stays as it is, a full copy
+    becomes empty, and a text may have any length. Rows with the same ``doc_id`` take nothing from
+    each other, and a null id comes after all others. An empty table gives an empty one.
     """
     cleaned = _cleaned(documents, min_words)
     kept = [name for name in documents.columns if name.lower() != "n_removed_lines"]
@@ -107,7 +107,9 @@ def _pairs(shared: DataFrame, min_words: int) -> DataFrame:
     stretches = stored(
         map_batches(shared, lambda batch: _stretches(batch, min_words), shared.schema.toDDL())
     )
-    rarest = F.array_min(F.transform("lines", lambda line: F.array(line.holders, line.first_holder)))
+    rarest = F.array_min(
+        F.transform("lines", lambda line: F.array(line.holders, line.first_holder))
+    )
     is_settled = (F.size("lines") == 1) | (rarest[0] == 2)
     by_line = stretches.where(is_settled).withColumn("partner", rarest[1])
 

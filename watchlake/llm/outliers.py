@@ -63,7 +63,9 @@ class RobustEstimates:
         joined = look_up(points, self.table, ["group"], "left", self._bytes)
         return joined.withColumn(name, distance).drop("centre", "whitens")
 
-    def _concentrated(self, points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+    def _concentrated(
+        self, points: DataFrame, floors: Sequence[float], support: float
+    ) -> DataFrame:
         terms = ["1D", *(f"point[{i}]" for i in range(self._width))]
         sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
         shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(F.col("distance") + 0.01))
@@ -84,14 +86,16 @@ class RobustEstimates:
                 for moments in batch["moments"].to_pylist()
             ]
             centres, matrices = (pa.array(column) for column in zip(*fits, strict=True))
-            return pa.record_batch({"group": batch["group"], "centre": centres, "whitens": matrices})
+            return pa.record_batch(
+                {"group": batch["group"], "centre": centres, "whitens": matrices}
+            )
 
         schema = "group string, centre array<double>, whitens array<double>"
         return map_batches(shells, estimate, schema)
 
 
 def on_grid(value: Column) -> Column:
-    """Round a coordinate to 1/1024: sums are then exact in any order, and medians need few values."""
+    """Round a coordinate to 1/1024: sums are then exact in any order, and medians cheap."""
     return F.rint(value * 1024) / 1024
 
 
@@ -112,7 +116,9 @@ def _chi_squared_below(value: float, freedom: int) -> float:
 def _median_start(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
     axes = range(len(floors))
     quartiles = [F.expr(f"percentile(point[{i}], array(0.25, 0.5, 0.75)) AS q{i}") for i in axes]
-    scales = [f"1 / hypot((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, {floors[i]})" for i in axes]
+    scales = [
+        f"1 / hypot((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, {floors[i]})" for i in axes
+    ]
     diagonal = ", ".join(scales[i] if i == j else "0D" for i in axes for j in axes)
     medians = ", ".join(f"q{i}[1]" for i in axes)
     return (

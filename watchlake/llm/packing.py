@@ -161,7 +161,7 @@ def fill_windows(
 
 
 def sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``offsets``, its ``length`` and its padded ``ids``."""
+    """One row per ``sequence_id``: its pieces' ``offsets``, its ``length`` and padded ``ids``."""
 
     def pad(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = unpack(batch["ids"], "<u4")
@@ -186,7 +186,9 @@ def _piece_rows(windows: list[tuple[int, list[Piece]]]) -> pa.RecordBatch:
         offset = 0
         for piece in window:
             length = len(piece.ids)
-            numbers.append((piece.doc_id, piece.start, length, piece.doc_tokens, sequence_id, offset))
+            numbers.append(
+                (piece.doc_id, piece.start, length, piece.doc_tokens, sequence_id, offset)
+            )
             ids.append(piece.ids)
             offset += length
     columns = [pa.array(column, pa.int64()) for column in zip(*numbers, strict=True)]

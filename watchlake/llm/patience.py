@@ -12,8 +12,9 @@ Lines = Sequence[Hashable]
 def align(left: Lines, right: Lines) -> dict[int, int]:
     """Matched positions, from ``left`` to ``right``, increasing on both sides.
 
-    Lines that occur once on each side are anchors. The longest chain of anchors that keeps its order
-    is matched, as are equal lines at the ends of each gap, and then every gap is aligned in turn.
+    Lines that occur once on each side are anchors. The longest chain of anchors that keeps its
+    order is matched, as are equal lines at the ends of each gap, and then every gap is aligned in
+    turn.
     """
     matches: dict[int, int] = {}
     gaps = [(range(len(left)), range(len(right)))]

@@ -38,7 +38,9 @@ class ChatTemplate:
         def add(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self.header(turn))
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            longer = F.array_append(
+                so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+            )
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
@@ -64,8 +66,9 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask``: spans of code points from 0, the end excluded. A row is
     ``trainable`` if both masks have a span, so not if the sides are equal or one is missing.
 
-    A pair is one row, with ``part`` 0. Turn numbers from ``turns_per_row`` on continue it in further
-    parts, whose prompts and completions are to be joined in order. So no conversation is too long.
+    A pair is one row, with ``part`` 0. Turn numbers from ``turns_per_row`` on continue it in
+    further parts, whose prompts and completions are to be joined in order. So no conversation is
+    too long.
 
     Turns are ordered by number, null first, then by role and text. A repeated row counts once. A
     null text is empty, a null role is the template's ``missing_role``, and a null ``conv_id`` is an

@@ -1,4 +1,4 @@
-"""Shingle sets with adaptive prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+"""Shingle sets with adaptive prefixes (Wang, Li and Feng, SIGMOD 2012).
 
 Shingles are ordered from rare to frequent. Two sets that share t shingles have k of them among
 their first n - t + k. A longer prefix means more postings, but asks for more matches and so leaves

@@ -66,8 +66,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -
     then the fixed rules alone decide.
 
     A null or empty text has no words and fails, and a text may have any length. A null ``lang`` or
-    ``source`` is a value like any other. Repeated rows each count and get the same verdict, in which
-    ``doc_id`` plays no part. Other columns are ignored, and an empty table gives an empty one.
+    ``source`` is a value like any other. Repeated rows each count and get the same verdict, in
+    which ``doc_id`` plays no part. Other columns are ignored, and an empty table gives an empty
+    one.
     """
     measured = stored(_measured(documents, F.col("doc_id"), rules))
     verdicts = _judged(measured, _fit(measured, rules), rules)

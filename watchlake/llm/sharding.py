@@ -21,9 +21,9 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's gapless place in it from 0.
 
     The rows of each ``source`` are shuffled by a hash of ``seed`` and ``doc_id``. Row r of n gets
-    the fractional rank (r + 1/2) / n. All rows are sorted by it, ties by source, and cut into shards
-    whose row counts are at most one apart. Every stretch of a shard then holds each source in
-    proportion. ``range_rows`` sizes the ranges that are sorted together, and changes no result.
+    the fractional rank (r + 1/2) / n. All rows are sorted by it, ties by source, and cut into
+    shards whose row counts are at most one apart. Every stretch of a shard then holds each source
+    in proportion. ``range_rows`` sizes the ranges that are sorted together, and changes no result.
 
     A null source is a source of its own. Rows with the same or a null ``doc_id`` each get a slot,
     in the order of their texts. Texts are otherwise carried as they are, null or of any length. All
@@ -68,15 +68,19 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new ``folder`` with a subfolder per shard, whose files, by name, are in slot order."""
+    """Write a new ``folder`` with a subfolder per shard, whose files are named in slot order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _starts(rows: DataFrame, group: list[str], most_ranges: int) -> DataFrame:
     """For each ``range`` of a group, its ``size`` and its ``start``: the group's rows before it."""
     sizes = rows.groupBy(*group, "range").agg(F.count("*").alias("size"))
-    summed = with_running_sum(sizes, group, ["range"], F.col("size"), "end", group_bound=most_ranges)
-    return materialize_as_table(summed.withColumn("start", F.col("end") - F.col("size")).drop("end"))
+    summed = with_running_sum(
+        sizes, group, ["range"], F.col("size"), "end", group_bound=most_ranges
+    )
+    return materialize_as_table(
+        summed.withColumn("start", F.col("end") - F.col("size")).drop("end")
+    )
 
 
 def _numbered(rows: DataFrame, starts: DataFrame, group: list[str], order: list[str]) -> DataFrame:

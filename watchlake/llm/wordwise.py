@@ -1,4 +1,4 @@
-"""What the tokenizers share: texts are cut where no token can cross, and no word is encoded twice."""
+"""What the tokenizers share: texts are cut where no token can cross, and words are remembered."""
 
 from __future__ import annotations
 
