@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document has, and documents of which no word is left."""
+    """Delete blocks of lines that an earlier document has, and documents left without a word."""
     return keep_original_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
