@@ -64,7 +64,9 @@ def test_the_video_history_is_shuffled_twice_at_most_and_never_by_channel_alone(
 def test_top_videos_scans_the_videos_twice(spark, tiny_dir, monkeypatch):
     frames, plans = type(spark.range(0)), []
     checkpoint = frames.checkpoint
-    monkeypatch.setattr(frames, "checkpoint", lambda one: plans.append(plan(one)) or checkpoint(one))
+    monkeypatch.setattr(
+        frames, "checkpoint", lambda one: plans.append(plan(one)) or checkpoint(one)
+    )
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plans.append(plan(top_videos(spark, tiny_dir)))
     assert len(re.findall("FileScan.*bronze_videos", "".join(plans))) == 2
@@ -84,7 +86,9 @@ def test_a_big_client_pairs_only_the_channels_that_cross(spark, tmp_path, monkey
         for no in range(2, 2_000)
         for day in (1, 2, 3, 4)
     ]
-    loads += [channel(1, "c", "own", day, n, is_owner=True) for day, n in {1: 1, 2: 1, 4: 4}.items()]
+    loads += [
+        channel(1, "c", "own", day, n, is_owner=True) for day, n in {1: 1, 2: 1, 4: 4}.items()
+    ]
     loads += [channel(2, "c", "rival", day, n) for day, n in {1: 2, 3: 3, 4: 3}.items()]
     candidates, find = [], rivalry.overtake_candidates
 
@@ -101,6 +105,8 @@ def test_a_big_client_pairs_only_the_channels_that_cross(spark, tmp_path, monkey
 def test_owners_of_the_same_big_lists_share_their_pools(spark):
     owners = [(name, f"owner{no}", True) for name in "ab" for no in range(300)]
     members = [(name, f"{name}{no}", False) for name in "ab" for no in range(300)]
-    sources, draws = pools(table_of(spark, "list string, node string, owns boolean", owners + members))
+    sources, draws = pools(
+        table_of(spark, "list string, node string, owns boolean", owners + members)
+    )
     assert rows(sources.select("out_degree").distinct()) == [(899,)]
     assert draws.count() <= 2 * len(owners + members)

@@ -110,7 +110,9 @@ def test_a_batch_opens_and_rewrites_only_what_it_bears_on(spark, lake):
     deltas = rows(live.growth.read(), "channel_id", "ingested_at", "delta_subscribers")
     assert deltas[-2:] == [("a", at(3, 12), 4), ("new", at(3, 12), None)]
 
-    late = dated(frame(spark, BRONZE_CHANNELS, channel(10, "c", "new", 1, 1), channel(11, "c", "a", 4, 1)))
+    late = dated(
+        frame(spark, BRONZE_CHANNELS, channel(10, "c", "new", 1, 1), channel(11, "c", "a", 4, 1))
+    )
     reopened = Tail(live.growth, ["channel_id"], "channel_id", late).of(live.growth)
     assert rows(reopened, "channel_id") == [("new",)]
 

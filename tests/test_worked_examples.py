@@ -57,7 +57,12 @@ def test_run_log_audit(spark, tmp_path):
     sound, short, extra, silent, untimed, upper = (f"20260301T000000-0000000{c}" for c in "12345A")
     recorded = [(sound, 9), (sound, 1), (short, 2), (extra, 1), (silent, None), (upper, 0)]
     log = [
-        {"record_id": no, "run_id": run, "api_calls": n, "started_at": "2026-02-28T21:00:00.9-03:00"}
+        {
+            "record_id": no,
+            "run_id": run,
+            "api_calls": n,
+            "started_at": "2026-02-28T21:00:00.9-03:00",
+        }
         for no, (run, n) in enumerate(recorded)
     ]
     log.append({"record_id": 9, "run_id": untimed, "api_calls": 1, "started_at": "n/a"})
@@ -80,7 +85,15 @@ def test_run_health_cards(spark, tmp_path):
     ]
     tied = [record | {"finished_at": "2026-03-05T11:07:09.9-03:00"} for record in log]
     assert result(spark, tmp_path, "run_health_cards", run_log=tied) == [
-        ("b", "paused", "05/03/2026 14:07:09 UTC", "2.2s", "7 (0 erros)", "—", "01/03/2026 00:00:00 UTC")
+        (
+            "b",
+            "paused",
+            "05/03/2026 14:07:09 UTC",
+            "2.2s",
+            "7 (0 erros)",
+            "—",
+            "01/03/2026 00:00:00 UTC",
+        )
     ]
 
 
@@ -131,7 +144,9 @@ def test_theme_leaders(spark, tmp_path):
     given = [(handle, "games") for handle in ("@@É", "é", *"bcdef", "hidden", "gone")]
     given += [("f", "Games"), ("plain", None)]
     themes = [{"channel_handle": handle, "theme": theme} for handle, theme in given]
-    leaders = result(spark, tmp_path, "theme_top_five", bronze_channels=loads, channel_themes=themes)
+    leaders = result(
+        spark, tmp_path, "theme_top_five", bronze_channels=loads, channel_themes=themes
+    )
     assert leaders == [
         ("Games", 1, "f", None, 5, None),
         *(("games", no, name, None, counts[name], None) for no, name in enumerate("ébcde", 1)),
@@ -208,7 +223,9 @@ def test_ranking_summary_and_reading_notes(spark, tmp_path):
     assert [row[1:4] for row in summary[4:]] == [("e", 5, "*"), ("f", 6, ""), ("g", None, "")]
 
     notes = result(spark, tmp_path, "quick_reading_notes")
-    above, below = (f"O engajamento está {s} da mediana da watchlist (25.00%)." for s in ("acima", "abaixo"))
+    above, below = (
+        f"O engajamento está {s} da mediana da watchlist (25.00%)." for s in ("acima", "abaixo")
+    )
     assert [row[2:] for row in notes if row[1] in "abcg"] == [
         ("O canal selecionado lidera a watchlist em inscritos.", above),
         ("A distância para Top, líder em inscritos, é de 1.5 mil.", below),

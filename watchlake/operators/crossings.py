@@ -20,9 +20,10 @@ def crossing_pairs(points: DataFrame) -> DataFrame:
     ``standing``. Where a series misses a moment of its group, its last standing holds. So every
     pair whose order differs between two moments that both have is found, and few others are.
 
-    From one moment to the next, each series moves over a range of places, and two can pass each other
-    only where their ranges meet. Those ranges add up to twice the number of swaps at most (Diaconis
-    and Graham, 1977), so the work grows with the points and the swaps, not with all pairs.
+    From one moment to the next, each series moves over a range of places, and two can pass each
+    other only where their ranges meet. Those ranges add up to twice the number of swaps at most
+    (Diaconis and Graham, 1977), so the work grows with the points and the swaps, not with all
+    pairs.
     """
     step = F.row_number().over(Window.partitionBy("group").orderBy("moment"))
     calendar = points.select("group", "moment").distinct().withColumn("step", step)

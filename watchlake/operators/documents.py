@@ -25,7 +25,9 @@ def with_document(rows: DataFrame, column: str, shape: str) -> DataFrame:
     # therefore read between two seals. They hold its own hash, so it cannot forge them.
     seal = F.xxhash64(column)
     mark = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
-    envelope = F.concat(F.lit('{"content":['), mark, F.lit(","), column, F.lit(","), mark, F.lit("]}"))
+    envelope = F.concat(
+        F.lit('{"content":['), mark, F.lit(","), column, F.lit(","), mark, F.lit("]}")
+    )
     content_type = f"array<struct<{shape}, _seal bigint>>"
 
     def is_sealed(content: Column) -> Column:

@@ -22,7 +22,7 @@ _VALUE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Layout:
-    """How a view is shown. Each value of ``page`` is a table; a ``-`` in ``order`` means descending."""
+    """How a view is shown: one table per value of ``page``. In ``order``, ``-`` is descending."""
 
     view: str
     page: str | None
@@ -30,7 +30,7 @@ class Layout:
     headings: Mapping[str, str]
 
     def present(self, view: DataFrame) -> DataFrame:
-        """The view's ids, a ``row_no`` from 1 on each page, and its columns under their headings."""
+        """The view's ids, a ``row_no`` from 1 on each page, and its columns under headings."""
         order = [
             F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
             for name in self.order
@@ -126,18 +126,22 @@ def with_headings(view: DataFrame, name: str) -> DataFrame:
 
 
 def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per cell of some presented tables, nulls included, with the value in its type's column."""
+    """One row per cell of some presented tables, nulls included, with a value column per type."""
 
     def of_table(name: str, table: DataFrame) -> DataFrame:
         layout, entries = LAYOUTS[name], []
         for heading in layout.headings.values():
             kind = table.schema[heading].dataType
             values = [
-                (table[heading] if isinstance(kind, takes) else F.lit(None)).cast(cast).alias(column)
+                (
+                    table[heading] if isinstance(kind, takes) else F.lit(None)
+                ).cast(cast).alias(column)
                 for column, takes, cast in _VALUE_COLUMNS
             ]
             entries.append(F.struct(F.lit(heading).alias("heading"), *values))
         page = (F.col(layout.page) if layout.page else F.lit(0)).cast("bigint").alias("page_id")
-        return table.select(F.lit(name).alias("table_name"), page, "row_no", F.inline(F.array(*entries)))
+        return table.select(
+            F.lit(name).alias("table_name"), page, "row_no", F.inline(F.array(*entries))
+        )
 
     return reduce(DataFrame.union, (of_table(*entry) for entry in tables.items()))

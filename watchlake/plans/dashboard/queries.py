@@ -1,7 +1,7 @@
 """Each dashboard view by itself.
 
-A view is served from the stored gold of ``lake_dir`` or, without a lake, computed from the history in
-the input folder. ``client`` narrows it to the client of exactly that name.
+A view is served from the stored gold of ``lake_dir`` or, without a lake, computed from the history
+in the input folder. ``client`` narrows it to the client of exactly that name.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def full_star(spark: SparkSession, input_dir: str) -> StarSchema:
 def open_gold(
     spark: SparkSession, input_dir: str, lake_dir: str | None, *, videos: bool = True
 ) -> StarSchema | GoldFolder:
-    """A lake's stored gold, once checked. Without a lake, gold is computed from the input folder."""
+    """A lake's stored gold, once checked; without a lake, gold computed from the input folder."""
     if lake_dir is not None:
         return GoldFolder(spark, Lake(spark, lake_dir).gold_dir)
     return full_star(spark, input_dir) if videos else channel_star(spark, input_dir)

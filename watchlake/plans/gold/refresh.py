@@ -43,7 +43,9 @@ def refresh_and_compare(lake: Lake) -> DataFrame:
     after = lake.build()
 
     def named_facts(build: Build) -> DataFrame:
-        facts = build["fact_channel_stats"].read() if refresh is None else refresh.stale_facts(build)
+        facts = build[
+            "fact_channel_stats"
+        ].read() if refresh is None else refresh.stale_facts(build)
         return look_up(facts, build["dim_client"].read(), ["client_id"])
 
     changes = _changed_facts(named_facts(before), named_facts(after))
@@ -109,7 +111,9 @@ class _Refresh:
     def _updated_roster(self, touched: KeySet) -> Roster:
         """A channel's ends are among its stored ends and its readings that have changed."""
         newest = self._before["roster"].read()
-        first = newest.withColumns({c: F.col("first_arrival")[c] for c in ("ingested_at", "load_order")})
+        first = newest.withColumns(
+            {c: F.col("first_arrival")[c] for c in ("ingested_at", "load_order")}
+        )
         ends = touched.drop(newest.union(first)).drop("first_arrival")
         changed = touched.keep(dated(self._lake.silver_channels.read_dates(self._touched_days)))
         return Roster(ends.unionByName(changed.select(*ends.columns)).select("*", "load_order.*"))
@@ -150,7 +154,9 @@ class _Refresh:
         kept = self._planned(facts.read_dates(others), "client_id")
         unknown = self._roster.unknown(silver.read_dates(others))
         fresh = VideoHistory(silver.read_dates(days).union(unknown), self._roster, merged=True)
-        steps = [lambda: self._write_days("fact_video_stats", days | others, kept, fresh.canonical())]
+        steps = [
+            lambda: self._write_days("fact_video_stats", days | others, kept, fresh.canonical())
+        ]
         if days:
             steps.append(lambda: write_first_videos(self._draft, self._first_videos(changed)))
         run_together(self._lake.spark, *steps)

@@ -124,7 +124,7 @@ class StarSchema:
 
     @cached_property
     def recent_readings(self) -> DataFrame:
-        """Each list's readings now, and whenever one of its current channels was last seen before."""
+        """Each list's readings now, and whenever one of its current channels was seen last."""
         history, now = dated(self._channels), self.roster.newest_snapshot
         channels = self.roster.with_client_id(self.roster.channels)
         previous = history.where(F.col("ingested_at") < now).groupBy("channel_id")

@@ -39,7 +39,9 @@ class VideoHistory:
         listed = self._rows.select(*listing).distinct().withColumn("listed", F.col("client_name"))
         resolved = self._roster.with_client_id(self._relabelled(listed))
         clients = materialize(
-            resolved.selectExpr("channel_id", "listed AS client_name", "client_name AS new", "client_id")
+            resolved.selectExpr(
+                "channel_id", "listed AS client_name", "client_name AS new", "client_id"
+            )
         )
         size = clients.select(lookup_bytes(*listing, "new")).first()[0]
         rows = look_up(dated(clean_videos(self._rows)), clients, listing, "inner", size)
@@ -65,8 +67,8 @@ class VideoHistory:
     def ends(self, channels: KeySet) -> VideoHistory:
         """What decides ``first_seen`` and ``last_seen`` for the videos of some channels.
 
-        That is each video's first and last snapshot, or all of a video that has changed its channel.
-        Two scans find these rows, and only they are kept.
+        That is each video's first and last snapshot, or all of a video that has changed its
+        channel. Two scans find these rows, and only they are kept.
         """
         rows = dated(self._rows)
         spans = rows.groupBy("video_id").agg(

@@ -148,7 +148,7 @@ def last_run_errors(spark: SparkSession, input_dir: str, lake_dir: str | None =
 def watchlist_quota_plan(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """The daily API calls that each current watchlist needs, alone and with shared channels pooled."""
+    """The daily API calls of each current watchlist, alone and with shared channels pooled."""
     return quota.call_plan(read_channels(spark, input_dir, lake_dir))
 
 

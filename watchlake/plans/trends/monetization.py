@@ -83,7 +83,7 @@ def projection(
 
 
 def _reported_rates(earnings: DataFrame, weeks: int) -> DataFrame:
-    """Watch time and revenue per view in each channel's latest weeks; a week's last report counts."""
+    """Watch time and revenue per view in a channel's latest weeks, by each week's last report."""
 
     def per_view(amount: str) -> Column:
         return F.expr(f"try_divide(sum(double({amount})), sum(nvl2({amount}, double(views), 0)))")

@@ -113,11 +113,13 @@ def video_length_performance(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Views and engagement of short, medium and long videos on each channel."""
-    return videos.length_performance(videos.newest_readings(read_videos(spark, input_dir, lake_dir)))
+    return videos.length_performance(
+        videos.newest_readings(read_videos(spark, input_dir, lake_dir))
+    )
 
 
 def video_launch_views(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Each video's views one, three and seven days after publication, against its channel's usual."""
+    """Each video's views one, three and seven days after publication, against its channel's."""
     return videos.launch_views(video_readings(read_videos(spark, input_dir, lake_dir)))

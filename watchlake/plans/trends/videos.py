@@ -124,7 +124,9 @@ def launch_views(readings: DataFrame, ages: Sequence[int] = LAUNCH_AGES) -> Data
     gain = F.coalesce(change("next.view_count", count), F.expr("double(next.view_count)") - count)
     group = ["channel_id", "age_days"]
     launches = (
-        readings.withColumn("first", F.first(F.struct("channel_id", "video_published_at")).over(series))
+        readings.withColumn(
+            "first", F.first(F.struct("channel_id", "video_published_at")).over(series)
+        )
         .where(count.isNotNull())
         .withColumn("next", F.lead(F.struct(moment, count)).over(series))
         .withColumn("age_days", F.explode(F.lit(list(ages)).cast("array<bigint>")))

@@ -100,7 +100,7 @@ class Build:
 
     @property
     def follows_silver(self) -> bool:
-        """Whether the build was made from its lake's silver, so that changes there can update it."""
+        """Whether the build was made from its lake's silver, whose changes can then update it."""
         return self["roster"].exists()
 
     def draft(self, *, inherit: bool) -> Draft:

@@ -135,7 +135,7 @@ class DatedTable(Table):
             self._write_empty_partition(None)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows without touching the stored ones. ``regroup`` is as in ``replace_partitions``."""
+        """Add rows without touching stored ones. ``regroup`` is as in ``replace_partitions``."""
         self._writer(rows, regroup).mode("append").save()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -157,7 +157,9 @@ class DatedTable(Table):
         wins = row != old
         if self.version:
             wins &= F.struct(*self.version) >= F.struct(*(old[v].alias(v) for v in self.version))
-        faced = join_null_safe(batch, rivals.select(*self.keys, row.alias("_old")), self.keys, "left")
+        faced = join_null_safe(
+            batch, rivals.select(*self.keys, row.alias("_old")), self.keys, "left"
+        )
         signs = {"_adds": F.lit(True), "_removes": old.isNotNull()}
         self._apply(faced.where(old.isNull() | wins).withColumns(signs).drop("_old"))
 
@@ -197,7 +199,7 @@ class DatedTable(Table):
         return look_up(stored, batch.select(*self.keys), self.keys, "left_semi", size)
 
     def _apply(self, changes: DataFrame) -> None:
-        """Take out the stored row of each key that a change ``_removes``; put in those it ``_adds``."""
+        """Take out the stored rows whose keys ``_removes`` marks; put in those with ``_adds``."""
         day = self.partitioning.value()
         changes = materialize(changes.withColumn(self.partitioning.name, day))
         removed_bytes = lookup_bytes(*self.keys, where=F.col("_removes"))

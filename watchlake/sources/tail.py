@@ -16,7 +16,7 @@ from watchlake.sources.table import DatedTable, by_hash
 
 
 class Tail:
-    """For each value of ``scope`` in a batch, its rows from the first day that the batch has for it.
+    """For each value of ``scope`` in a batch, its rows from its first day in that batch on.
 
     ``series`` has one time series per ``keys``, which include ``scope``. An index beside it lists
     each one's days, so a new key opens no older day and a late row reopens only its own scope.

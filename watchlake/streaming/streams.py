@@ -32,8 +32,8 @@ def start_first_arrivals(
     """Append the first arrival of each client, channel and snapshot, and drop its repeats.
 
     A key is remembered for ``lateness`` after the stream has first seen it. The clock is the time
-    of arrival in the stream and no time in the data. So no row is ever late: an unseen key is passed
-    on however old it is, and a wild date can neither drop rows nor make keys be forgotten.
+    of arrival in the stream and no time in the data. So no row is ever late: an unseen key is
+    passed on however old it is, and a wild date can neither drop rows nor make keys be forgotten.
     """
     output = LiveTables(lake).first_arrivals
     # Streams cannot combine rows before a shuffle. Each input partition's copies are therefore
