@@ -16,11 +16,10 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 _SYLLABLES = ("an", "be", "ção", "do", "el", "fü", "gi", "ho", "in", "ju", "ka", "le", "mo", "nu")
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = (
-    "row", "group", "point", "distance", "kept", "n_words", "statistics", "age", "digest", "deleted",
-    "place", "range", "start", "size", "draw", "fold", "block", "member", "cell", "component_id",
-    "length", "stream", "part", "side", "entry", "fork", "vector", "copies", "a", "b", "odd.name",
-)
+CLASHING_NAMES = """
+    row group point distance kept n_words statistics age digest deleted place range start size draw
+    fold block member cell component_id length stream part side entry fork vector a b odd.name
+""".split()
 
 ODD_TEXTS = [
     None,

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same, rows
+from tests.support import assert_same, rows, settings
 from watchlake.llm import queries
 from watchlake.llm.packing import OpenWindows, Piece, fill_windows, pack_documents, sequences
 from watchlake.llm.wordwise import vocabulary_path
@@ -67,7 +67,8 @@ def test_odd_texts_in_several_streams(spark):
     assert rows(sequences(pieces, pad_id=7, capacity=64), "sequence_id", "length", "ids") == [
         (number, len(ids), ids + [7] * (64 - len(ids))) for number, ids in packed.items()
     ]
-    assert_same(pack_documents(table.repartition(3), VOCABULARY, **options), pieces)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_same(pack_documents(table.repartition(3), VOCABULARY, **options), pieces)
 
 
 def test_rows_with_null_and_repeated_ids_are_all_packed(spark):

@@ -91,7 +91,8 @@ def test_any_ids_decode_as_in_the_library(ids):
 def test_a_unigram_model_gets_the_best_path_of_the_library(byte_fallback):
     # The public vocabulary with made-up scores, which are exact in single precision.
     model = ModelProto.FromString(Path(PIECES).read_bytes())
-    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, byte_fallback
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = byte_fallback
     if not byte_fallback:
         del model.pieces[3:259]
     scores = np.random.default_rng(0).permutation(len(model.pieces)) / -4096 - 1

@@ -134,12 +134,13 @@ def pack_documents(
 
     texts = texts_of(documents)
     streams = texts.count() // stream_documents + 1
+    tasks = min(streams, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         map_batches(texts, tokenize, "doc_id bigint, ids binary", balance="text")
         .withColumn("arrival", F.xxhash64("doc_id", "ids"))
         .withColumn("stream", F.pmod("arrival", F.lit(streams)).cast("int"))
-        .repartitionById(streams, "stream")
-        .sortWithinPartitions("arrival", "doc_id")
+        .repartitionById(tasks, "stream")
+        .sortWithinPartitions("stream", "arrival", "doc_id")
         .mapInArrow(pack_streams, _PIECES)
     )
 
