@@ -8,10 +8,10 @@ import pytest
 
 from tests.support import assert_same, at, channel, deliver, rows, specified, video
 from watchlake.jobs.backfill import history_backfill
-from watchlake.jobs.monitor import import_history
 from watchlake.plans.gold.folder import GoldFolder
 from watchlake.plans.gold.queries import gold_build, gold_incremental_refresh
 from watchlake.plans.gold.refresh import refresh_and_compare, refresh_gold
+from watchlake.plans.silver.queries import import_history
 from watchlake.sources.builds import SERIES, Draft
 from watchlake.sources.schemas import GOLD
 
@@ -73,6 +73,14 @@ def test_a_rename_that_keeps_its_id_and_days_delivered_together(spark, lake, tmp
     assert_rebuilt(lake, folder)
 
 
+def test_a_channel_refresh_keeps_the_videos_of_a_full_build(spark, lake, tmp_path):
+    deliver(tmp_path, "bronze_videos", [video(1, "m", "a", "v", 1)])
+    gold_build(spark, deliver(tmp_path, "bronze_channels", [channel(1, "m", "a", 1, 1)]), lake.root)
+    folder = deliver(tmp_path, "bronze_channels", [channel(2, "b", "new", 2, 1)])
+    gold_incremental_refresh(spark, folder, lake.root)
+    assert_rebuilt(lake, folder)
+
+
 @pytest.mark.parametrize("incremental", [False, True])
 def test_a_failed_write_leaves_readers_on_the_build_before(
     spark, lake, tmp_path, monkeypatch, incremental

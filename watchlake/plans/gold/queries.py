@@ -11,6 +11,7 @@ from watchlake.plans.gold.roster import channel_ends
 from watchlake.plans.gold.star import StarSchema
 from watchlake.plans.silver.cleaning import clean_channels
 from watchlake.plans.silver.history import accumulate, landed_on_newest_day
+from watchlake.plans.silver.queries import import_videos
 from watchlake.sources.deliveries import new_rows
 from watchlake.sources.inputs import read_channels, read_videos
 from watchlake.sources.lake import Lake
@@ -117,6 +118,9 @@ def gold_incremental_refresh(
     """
     lake, landed = Lake(spark, lake_dir), read_channels(spark, input_dir)
     in_batch = landed_on_newest_day(landed)
+    if not lake.gold["dim_video"].is_empty():
+        # Gold is built from silver from here on, so the videos that it shows have to be there.
+        import_videos(lake, input_dir)
     with new_rows(lake, input_dir, "bronze_channels") as unseen:
         accumulate(lake.silver_channels, clean_channels(unseen.where(~in_batch)))
         refresh_gold(lake)

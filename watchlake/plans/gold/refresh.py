@@ -84,7 +84,8 @@ class _Refresh:
                 F.min(utc_day("since")).cast("string"),
             ).first()
         )
-        self._past_changes = any_moved or not both.groupBy(*ids).count().where("count = 1").isEmpty()
+        same_ids = both.groupBy(*ids).count().where("count = 1").isEmpty()
+        self._past_changes = any_moved or not same_ids
         self._days = set(self._touched_days)
         if self._past_changes:
             self._days |= before["fact_channel_stats"].days() - {None}
@@ -192,7 +193,10 @@ def _channel_plan(roster: Roster, stored: DataFrame, touched: DataFrame) -> Data
     those, and for that its facts are needed from ``context_from`` on.
     """
     old = stored.selectExpr(
-        "channel_id", "client_name AS old_name", "is_owner AS was_owner", "ingested_at AS old_newest"
+        "channel_id",
+        "client_name AS old_name",
+        "is_owner AS was_owner",
+        "ingested_at AS old_newest",
     )
     channels = roster.with_client_id(roster.channels).join(old, "channel_id", "left")
     moved = channels.where("client_name != old_name OR is_owner != was_owner").selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchlake.operators.keyed import join_null_safe
 from watchlake.plans.silver import cleaning
 from watchlake.plans.silver.history import accumulate, landed_on_newest_day, merge_effects
+from watchlake.session import run_together
 from watchlake.sources import schemas
 from watchlake.sources.deliveries import new_rows
 from watchlake.sources.inputs import read_channels, read_input, read_videos
@@ -16,6 +17,22 @@ from watchlake.sources.lake import Lake
 __all__ = ["bronze_quality_profile", "silver_channels", "silver_upsert_batch", "silver_videos"]
 
 
+def import_history(lake: Lake, input_dir: str) -> None:
+    """Merge into silver every file of the input folder's bronze tables that it has not had yet."""
+
+    def import_channels() -> None:
+        with new_rows(lake, input_dir, "bronze_channels") as unseen:
+            accumulate(lake.silver_channels, cleaning.clean_channels(unseen))
+
+    run_together(lake.spark, import_channels, lambda: import_videos(lake, input_dir))
+
+
+def import_videos(lake: Lake, input_dir: str) -> None:
+    """The part of ``import_history`` that concerns videos."""
+    with new_rows(lake, input_dir, "bronze_videos") as unseen:
+        accumulate(lake.silver_videos, cleaning.clean_videos(unseen))
+
+
 def silver_channels(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge landed channel rows into the history: one row per client, channel and snapshot."""
     history = Lake(spark, lake_dir).silver_channels

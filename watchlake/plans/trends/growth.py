@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.clock import DAY, micros_between, shifted, utc_day
 from watchlake.functions.metrics import change
-from watchlake.operators.keyed import first_per_key, look_up
+from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
 from watchlake.operators.ordered import with_sequence
 from watchlake.plans.gold.series import channel_series
 from watchlake.plans.silver.cleaning import clean_channels, with_snapshot_time
@@ -128,10 +128,11 @@ def gaps(history: DataFrame) -> DataFrame:
     spellings = history.select("ingested_at").distinct()
     instants = with_snapshot_time(spellings).dropna().distinct()
     calendar = with_sequence(instants, ["ingested_at"], "number", total="snapshots")
+    calendar_bytes = calendar.select(lookup_bytes()).first()[0]
     presences = dated(history).select("channel_id", "ingested_at").distinct()
     series = channel_series()
     stretches = (
-        look_up(presences, calendar, ["ingested_at"], "inner")
+        look_up(presences, calendar, ["ingested_at"], "inner", calendar_bytes)
         .select(
             "channel_id",
             (F.col("number") + 1).alias("first_missed"),
@@ -143,7 +144,7 @@ def gaps(history: DataFrame) -> DataFrame:
     )
     for end in ("first_missed", "last_missed"):
         times = calendar.selectExpr(f"number AS {end}", f"ingested_at AS {end}_at")
-        stretches = look_up(stretches, times, [end], "inner")
+        stretches = look_up(stretches, times, [end], "inner", calendar_bytes)
     return stretches.selectExpr(
         "channel_id",
         "first_missed_at",

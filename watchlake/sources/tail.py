@@ -74,11 +74,11 @@ class Tail:
         rows = arrived.select(*self._keys, "ingested_at")
         if not self._index.exists():
             rows = rows.union(self._series.read().select(*rows.columns))
-        days = rows.select(*self._keys, utc_day("ingested_at").alias("day"))
+        entries = rows.groupBy(*self._keys).agg(F.collect_set(utc_day("ingested_at")).alias("days"))
         if self._index.exists():
-            known = self._index.read_dates(self._index.dates_of(arrived))
-            days = days.union(known.select(*self._keys, F.explode("days")))
-        entries = days.groupBy(*self._keys).agg(F.sort_array(F.collect_set("day")).alias("days"))
+            both = entries.union(self._index.read_dates(self._index.dates_of(arrived)))
+            days = F.array_distinct(F.flatten(F.collect_list("days")))
+            entries = both.groupBy(*self._keys).agg(days.alias("days"))
         if self._starts is not None:
             entries = materialize(entries)
         self._index.replace_partitions(entries)
