@@ -162,3 +162,9 @@ def test_naive_bayes_equals_training_without_the_item(spark):
         table_of(spark, "item string, word string, n long", words),
     )
     assert dict(rows(predicted, "item", "predicted")) == {item: predict(item) for item in labels}
+
+
+def test_too_many_labels_are_refused(spark):
+    items = spark.range(1_001).selectExpr("id AS item", "string(id) AS label")
+    with pytest.raises(ValueError, match="1001 labels"):
+        leave_one_out_labels(items, items.selectExpr("item", "'word' AS word", "1L AS n"))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.keyed import look_up
+from watchlake.operators.lineage import materialize
+
+MAX_LABELS = 1_000
 
 # Scores are added as integers in these units, so that the order of addition cannot decide a tie.
 _SCORE_UNITS = 1e6
@@ -17,8 +20,8 @@ def leave_one_out_labels(items: DataFrame, words: DataFrame, smoothing: float =
     ``items`` has ``item`` and a nullable ``label``; ``words`` has ``item``, ``word`` and ``n``, its
     count there. In training an item counts once per word, so that a huge item cannot drown the
     others of its label. The model is nothing but counts: taking an item's own out again gives
-    exactly the model trained without it, at the cost of training once. The set of labels must be
-    small, as each item is scored against all of them.
+    exactly the model trained without it, at the cost of training once. Each item is scored against
+    every label, so more than ``MAX_LABELS`` are refused.
     """
     worded = look_up(words, items, ["item"], "inner")
     lengths = words.groupBy("item").agg(F.sum("n").alias("length"), F.count("*").alias("variety"))
@@ -41,6 +44,9 @@ def leave_one_out_labels(items: DataFrame, words: DataFrame, smoothing: float =
         .groupBy(F.col("label").alias("candidate"))
         .agg(F.count("*").alias("class_items"), F.sum("variety").alias("class_words"))
     )
+    classes = materialize(classes)
+    if (labels := classes.count()) > MAX_LABELS:
+        raise ValueError(f"{labels} labels are too many to score every item against each")
     all_classes = classes.agg(F.collect_list(F.struct(*classes.columns))).scalar()
     vocabulary = words.agg(F.count_distinct("word") + 1).scalar()
     examples = F.col("class_items") - is_own
