@@ -69,8 +69,9 @@ def near_duplicate_groups(
 
     cells = stored(_cells(sets, exact))
     found = stored(_compare_cells(sets, cells, exact, tile_sets, count_links))
+    # The copies are stored by themselves, as Spark splits a hot digest only in a stage of its own.
     links = (
-        copies.select("a", "b")
+        stored(copies.select("a", "b"))
         .union(cells.where("cell >= 0").select("a", "b"))
         .union(found.select("a", "b"))
     )

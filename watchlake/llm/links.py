@@ -94,20 +94,41 @@ def _joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each ``node`` of the links (``a``, ``b``), the smallest one it reaches: ``component_id``.
 
-    Links that are measured to fit one task are resolved there, and more by distributed contraction.
+    Groups of copies are linked as stars. So every node first merges into the best-linked one among
+    it and its neighbours, which leaves only the few links between stars.
     """
-    links = stored(links.where("a != b").distinct())
+    links = _simple(links)
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    centres = stored(
+        look_up(ends, ends.groupBy("node").count(), ["node"], "inner")
+        .selectExpr("explode(array(node, neighbour)) AS member", "struct(count, node) AS offer")
+        .groupBy(F.col("member").alias("node"))
+        .agg(F.max("offer")["node"].alias("centre"))
+    )
+    for end in "ab":
+        links = look_up(links, centres.toDF(end, "centre"), [end], "inner")
+        links = links.withColumn(end, F.col("centre")).drop("centre")
+    joined = look_up(centres, _labels(_simple(links)).toDF("centre", "label"), ["centre"])
+    labelled = stored(joined.select("node", F.coalesce("label", "centre").alias("label")))
+    smallest = labelled.groupBy("label").agg(F.min("node").alias("component_id"))
+    return look_up(labelled, smallest, ["label"], "inner").drop("label")
+
+
+def _simple(links: DataFrame) -> DataFrame:
+    return stored(links.where("a != b").distinct())
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """A label for each node's component: at once if the links fit a task, else by contraction."""
     limit = int(links.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     if links.count() <= limit:
-        return links.groupBy().applyInArrow(_components, "node bigint, component_id bigint")
+        return links.groupBy().applyInArrow(_components, "node bigint, component bigint")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("via"))
-    labels = stored(linked_groups(ends, "node", "via"))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    return look_up(labels, smallest, ["component"]).drop("component")
+    return linked_groups(ends, "node", "via")
 
 
 def _components(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
     roots = _joined_roots(np.arange(len(nodes)), *places.reshape(2, -1))
-    return pa.table({"node": nodes, "component_id": nodes[roots]})
+    return pa.table({"node": nodes, "component": nodes[roots]})
