@@ -44,17 +44,18 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
-    A text's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter
-    text is one shingle. Two sets link if their Jaccard similarity is ``threshold`` or more, compared
-    in integers. ``block_words`` and ``tile_sets`` size tasks and change no result.
-
-    ``count_links`` adds ``n_links``, the number of other rows that a row links to directly. For that,
-    the different texts of a group are all compared with each other, which grows with its square.
-
-    A null or wordless text has an empty set and links with nothing; a text may have any length. Rows
-    with the same ``doc_id`` are one node, with the links of all their texts. A row with a null id
-    links with nothing and has a null component. Other columns are ignored, and an empty table gives
-    an empty one.
+    A text's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
+    shorter text is one shingle. Two sets link if their Jaccard similarity is ``threshold`` or more,
+    compared in integers. ``block_words`` and ``tile_sets`` size tasks and change no result.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links to directly. For
+    that, the different texts of a group are all compared with each other, which grows with its
+    square.
+
+    A null or wordless text has an empty set and links with nothing; a text may have any length.
+    Rows with the same ``doc_id`` are one node, with the links of all their texts. A row with a null
+    id links with nothing and has a null component. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words must be positive")
@@ -84,7 +85,7 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(documents: DataFrame, **options) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, the row with the least ``doc_id``, with all columns.
+    """Of each of the ``near_duplicate_groups``, the whole row with the least ``doc_id``.
 
     If that id is on several rows, the one with the least text stays. Rows with a null id all stay.
     """
@@ -156,7 +157,9 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _matching_cells(placed: DataFrame) -> DataFrame:
     """The pairs of cells, as ``cell`` and ``partner``, that may hold a link between them."""
     postings = (
-        placed.select("cell", "indexed", "matches", F.posexplode("prefix").alias("place", "shingle"))
+        placed.select(
+            "cell", "indexed", "matches", F.posexplode("prefix").alias("place", "shingle")
+        )
         .groupBy("shingle", "cell")
         .agg(F.min("matches").alias("matches"), F.expr("bool_or(place < indexed) AS indexed"))
     )

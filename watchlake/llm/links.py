@@ -1,4 +1,4 @@
-"""What the similarity joins share: tiles of bounded size, and components of the links found there."""
+"""What the similarity joins share: tiles of bounded size, and components of their links."""
 
 from __future__ import annotations
 
@@ -33,7 +33,8 @@ def compare_in_tiles(
 
     ``compare`` gets a tile's rows and the positions of its two sides, which may be the same, and
     yields the linked pairs. They never leave the task. Each linked ``member`` gives one row per
-    tile: its ``neighbours`` there, with their copies, and a link (``a``, ``b``) of a spanning forest.
+    tile: its ``neighbours`` there, with their copies, and a link (``a``, ``b``) of a spanning
+    forest.
     """
     counts = stored(loads.select("cell", *(F.ceil(c).alias(c) for c in ("residents", "visitors"))))
     residents, visitors, draw = F.col("residents"), F.col("visitors"), F.xxhash64("member", "cell")
