@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.operators.keyed import look_up
+from watchlake.operators.keyed import KeySet, look_up
 
 _SIDES = ("chosen", "rejected")
 
@@ -87,23 +87,23 @@ def format_preferences(
         turns.select("conv_id", part.alias("part"), F.lit(side).alias("side"), entry.alias("entry"))
         for side, turns in zip(_SIDES, (chosen, rejected), strict=True)
     )
-    in_order = [
-        F.array_sort(F.collect_set(F.when(F.col("side") == side, F.col("entry")))).alias(side)
-        for side in _SIDES
-    ]
-    parts = first.unionByName(second).groupBy("conv_id", "part").agg(*in_order)
-
-    differs = F.zip_with(*_SIDES, lambda a, b: ~(a.role.eqNullSafe(b.role) & (a.text == b.text)))
-    parts = parts.withColumn("fork", F.array_position(differs, True).cast("int"))
-    forks = parts.groupBy("conv_id").agg(
-        F.min(F.when(F.col("fork") > 0, F.col("part"))).alias("fork_part")
-    )
+    entries = first.unionByName(second)
+
+    # Only a conversation with several parts has to look for its first difference in the others.
+    parts, long = _compared(entries), KeySet(entries.where("part > 0"), "conv_id")
+    forked_part = F.when(F.col("fork") > 0, F.col("part"))
+    if long.is_empty():
+        parts = parts.withColumn("fork_part", forked_part)
+    else:
+        forks = _compared(long.keep(entries)).groupBy("conv_id").agg(F.min(forked_part).alias("at"))
+        parts = look_up(parts, forks, ["conv_id"])
+        parts = parts.withColumn("fork_part", F.coalesce("at", forked_part))
     shared = (
         F.when(F.col("part") > F.col("fork_part"), 0)
         .when(F.col("part") == F.col("fork_part"), F.col("fork") - 1)
         .otherwise(F.size("chosen"))
     )
-    split = look_up(parts, forks, ["conv_id"]).withColumn("prompt_turns", shared)
+    split = parts.withColumn("prompt_turns", shared)
 
     rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
     return split.select(
@@ -114,3 +114,14 @@ def format_preferences(
         *(template.render(rests[side]).alias(side) for side in _SIDES),
         *(template.mask(rests[side]).alias(f"{side}_mask") for side in _SIDES),
     ).withColumn("trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
+
+
+def _compared(entries: DataFrame) -> DataFrame:
+    """Each part's turns on both sides, and the ``fork``: the first that differs, from 1, else 0."""
+    in_order = [
+        F.array_sort(F.collect_set(F.when(F.col("side") == side, F.col("entry")))).alias(side)
+        for side in _SIDES
+    ]
+    differs = F.zip_with(*_SIDES, lambda a, b: ~(a.role.eqNullSafe(b.role) & (a.text == b.text)))
+    parts = entries.groupBy("conv_id", "part").agg(*in_order)
+    return parts.withColumn("fork", F.array_position(differs, True).cast("int"))
