@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DateType
 from watchlake.functions.clock import utc_day
 from watchlake.operators.keyed import first_per_key, look_up, lookup_bytes
 from watchlake.operators.lineage import materialize
+from watchlake.session import run_together
 from watchlake.sources.schemas import TEXT, columns
 from watchlake.sources.table import DatedTable, by_hash
 
@@ -63,23 +64,22 @@ class Tail:
         started = self._with_start(rows)
         return started.where(utc_day("ingested_at") >= F.col("_start")).drop("_start")
 
+    def store(self, revise: Callable[[], None]) -> None:
+        """Write the index while ``revise`` writes the series. If one fails, repeat the batch."""
+        run_together(self._series.spark, revise, lambda: self._index.replace_partitions(self._days))
+
     def _with_start(self, rows: DataFrame) -> DataFrame:
         return look_up(rows, self._starts, [self._scope], "inner", self._bytes)
 
     def _indexed(self, arrived: DataFrame) -> DataFrame:
-        """Add the batch's days to the index, and return the entries near the batch's.
-
-        The index is written first. If the batch then fails, it is repeated before any other.
-        """
+        """The index's entries in the batch's folders, with the batch's days added."""
         rows = arrived.select(*self._keys, "ingested_at")
-        if not self._index.exists():
+        is_indexed = bool(self._index.partition_folders())
+        if not is_indexed:
             rows = rows.union(self._series.read().select(*rows.columns))
         entries = rows.groupBy(*self._keys).agg(F.collect_set(utc_day("ingested_at")).alias("days"))
-        if self._index.exists():
+        if is_indexed:
             both = entries.union(self._index.read_dates(self._index.dates_of(arrived)))
             days = F.array_distinct(F.flatten(F.collect_list("days")))
             entries = both.groupBy(*self._keys).agg(days.alias("days"))
-        if self._starts is not None:
-            entries = materialize(entries)
-        self._index.replace_partitions(entries)
-        return entries
+        return entries if self._starts is None else materialize(entries)

@@ -31,7 +31,7 @@ def update_growth(live: LiveTables, raw: DataFrame) -> None:
     stored = tail.of(live.growth)
     readings = channel_readings(arrived.union(stored.select(*reading))).select(*reading)
     deltas = with_deltas(tail.continued(readings))
-    live.growth.revise(stored, tail.trimmed(deltas))
+    tail.store(lambda: live.growth.revise(stored, tail.trimmed(deltas)))
 
 
 def update_alerts(live: LiveTables, raw: DataFrame) -> None:
@@ -44,7 +44,7 @@ def update_alerts(live: LiveTables, raw: DataFrame) -> None:
     moves = tail.trimmed(with_list_movement(tail.continued(ranks)))
     # The moves are read from the stored ranks, so those change last.
     live.alerts.revise(tail.of(live.alerts), moves.where(F.col("status_top5").isin(*CROSSINGS)))
-    live.list_ranks.revise(stored, ranks)
+    tail.store(lambda: live.list_ranks.revise(stored, ranks))
 
 
 def update_uploads(live: LiveTables, raw: DataFrame) -> None:
