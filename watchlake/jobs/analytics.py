@@ -12,7 +12,7 @@ from watchlake.jobs.monitor import monitored_lake
 from watchlake.operators.keyed import first_per_key
 from watchlake.operators.lineage import materialize
 from watchlake.plans.estimates.sketches import engagement_quartiles
-from watchlake.plans.gold.folder import GoldFolder
+from watchlake.plans.gold.folder import GoldRefusedError
 from watchlake.plans.network import graph
 from watchlake.plans.silver.history import channel_readings, video_readings
 from watchlake.plans.trends import growth, monetization, rivalry, videos
@@ -48,7 +48,9 @@ def analytics_refresh(
 
 def refresh_analyses(lake: Lake, themes: DataFrame, earnings: DataFrame) -> DataFrame:
     """Write the eight analyses from silver and gold, which stay as they are."""
-    gold = GoldFolder(lake.spark, lake.gold_dir)
+    gold = lake.build()
+    if not gold.number:
+        raise GoldRefusedError(lake.gold_dir, "no_folder")
     channels, clips = lake.silver_channels.scan(), lake.silver_videos.scan()
     counters = ("channel_id", "ingested_at", "subscriber_count", "view_count")
     readings = materialize(channel_readings(channels).select(*counters))
@@ -59,7 +61,7 @@ def refresh_analyses(lake: Lake, themes: DataFrame, earnings: DataFrame) -> Data
         "monetization_projection": lambda: monetization.projection(readings, catalogue, earnings),
         "subscriber_forecast": lambda: growth.forecast(readings),
         "theme_top_five": lambda: rivalry.theme_leaders(channels, themes),
-        "trending_videos": lambda: videos.trending(gold.fact_video_stats),
+        "trending_videos": lambda: videos.trending(gold["fact_video_stats"].read()),
         "competitor_groups": lambda: graph.markets(graph.listings(channels)),
         "approx_engagement_quartiles": lambda: engagement_quartiles(video_readings(clips)),
     }
@@ -70,7 +72,7 @@ def refresh_analyses(lake: Lake, themes: DataFrame, earnings: DataFrame) -> Data
         written["daily_channel_growth"], ["channel_id"], [F.desc("snapshot_date")]
     )
     parts = [
-        gold.dim_channel.select("channel_id", "channel_title"),
+        gold["dim_channel"].read().select("channel_id", "channel_title"),
         last_day.select("channel_id", "snapshot_date", "delta_subscribers", "delta_views"),
         *(written[name].select("channel_id", *shown) for name, shown in _DIGEST.items()),
         written["theme_top_five"].groupBy("channel_id").agg(
