@@ -6,10 +6,11 @@ The two are aligned by patience diff, and their common blocks are deleted from t
 
 Rarity is relative, so there is no limit above which a passage escapes. Short lines that are all
 common are looked up together, as if they were one. Documents are paired with first holders only, so
-n copies make n - 1 pairs. Only hashes are shuffled to find the blocks.
+n copies make n - 1 pairs. Only hashes are shuffled to find the blocks, and a pair carries only the
+lines that its two documents share, so it costs the same however long the partner is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def _cleaned(documents: DataFrame, min_words: int) -> DataFrame:
     texts = documents.select(*key, F.col("text").cast("string"))
     schema = "age bigint, digest bigint, hashes array<bigint>, sizes array<bigint>"
     lines = stored(first_per_key(map_batches(texts, _hash_lines, schema, "text"), _KEY, ["age"]))
-    deletions = stored(_aligned_lines(_pairs(_shared_lines(lines), min_words), lines, min_words))
+    pairs = _overlaps(_with_partners(_shared_lines(lines), min_words), lines)
+    deletions = stored(_aligned_lines(pairs, min_words))
 
     size = lookup_bytes() + F.coalesce(F.sum(4 * F.size("deleted")), F.lit(0))
     rows = documents.select(*key, F.struct("*").alias("row"))
@@ -102,8 +104,8 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(shared: DataFrame, min_words: int) -> DataFrame:
-    """One row per document and ``partner``, with the ``lines`` that point to that partner."""
+def _with_partners(shared: DataFrame, min_words: int) -> DataFrame:
+    """One row per stretch of ``lines`` and ``partner``: an earlier document that may hold it."""
     stretches = stored(
         map_batches(shared, lambda batch: _stretches(batch, min_words), shared.schema.toDDL())
     )
@@ -119,12 +121,7 @@ def _pairs(shared: DataFrame, min_words: int) -> DataFrame:
     together = common.groupBy("hash").agg(F.min("age").alias("first_together"))
     partners = F.explode(F.array(F.array_max("lines.first_holder"), "first_together"))
     by_stretch = look_up(common, together, ["hash"], "inner").select(*stretches.columns, partners)
-    return (
-        by_line.union(by_stretch)
-        .where("partner < age")
-        .groupBy(*_KEY, "partner")
-        .agg(F.flatten(F.collect_list("lines")).alias("lines"))
-    )
+    return by_line.union(by_stretch).where("partner < age")
 
 
 def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -143,34 +140,44 @@ def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     return batch.select(_KEY).take(document[first]).append_column("lines", runs)
 
 
-def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+def _overlaps(stretches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per document and partner, their common ``lines``, each with its places over ``there``."""
+    placed = lines.select(*_KEY, F.posexplode("hashes").alias("place", "hash"))
+    index = placed.groupBy(*_KEY, "hash").agg(F.collect_list("place"))
+    index = index.toDF("partner", "partner_digest", "hash", "there")
+    sought = stretches.select(*_KEY, "partner", F.inline("lines"))
+    return (
+        look_up(sought, index, ["partner", "hash"], "inner")
+        .groupBy(*_KEY, "partner", "partner_digest")
+        .agg(F.collect_set(F.struct("place", "hash", "size", "there")).alias("lines"))
+    )
+
+
+def _aligned_lines(pairs: DataFrame, min_words: int) -> DataFrame:
     """Per document, the places of its ``deleted`` lines among those that have a word."""
 
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
-        both = zip(batch["lines"], batch["hashes"], strict=True)
-        deleted = [
-            _in_blocks(own.as_py(), theirs.values.to_numpy().tolist(), min_words)
-            for own, theirs in both
-        ]
+        deleted = [_in_blocks(lines.as_py(), min_words) for lines in batch["lines"]]
         return batch.select(_KEY).append_column("places", pa.array(deleted, pa.list_(pa.int32())))
 
-    partners = lines.select(F.col("age").alias("partner"), "hashes")
-    paired = look_up(pairs, partners, ["partner"], "inner")
-    aligned = map_batches(paired, align, "age bigint, digest bigint, places array<int>")
+    aligned = map_batches(pairs, align, "age bigint, digest bigint, places array<int>")
     deleted = F.array_distinct(F.flatten(F.collect_list("places")))
     return aligned.where(F.size("places") > 0).groupBy(*_KEY).agg(deleted.alias("deleted"))
 
 
-def _in_blocks(lines: list[dict], partner: list[int], min_words: int) -> list[int]:
-    # Where lines between two stretches were left out, a line that matches nothing stands for them.
-    own = []
-    for place, line in sorted({line["place"]: line for line in lines}.items()):
-        if own and place != own[-1]["place"] + 1:
-            own.append({"hash": None})
-        own.append(line)
-    blocks = common_blocks([line["hash"] for line in own], partner)
-    long_blocks = (block for block in blocks if sum(own[i]["size"] for i in block) >= min_words)
-    return list({own[i]["place"] for block in long_blocks for i in block})
+def _in_blocks(lines: list[dict], min_words: int) -> list[int]:
+    sizes = {line["place"]: line["size"] for line in lines}
+    places, own = _outline({line["place"]: line["hash"] for line in lines})
+    _, partner = _outline({place: line["hash"] for line in lines for place in line["there"]})
+    blocks = (places[block.start : block.stop] for block in common_blocks(own, partner))
+    long_blocks = (block for block in blocks if sum(map(sizes.get, block)) >= min_words)
+    return list({place for block in long_blocks for place in block})
+
+
+def _outline(hashes: dict[int, int]) -> tuple[list[int], list[Hashable]]:
+    """Places and hashes in order. A line that matches nothing stands for each run of absent ones."""
+    places = sorted(hashes.keys() | {place + 1 for place in hashes} | {0})
+    return places, [hashes.get(place, object()) for place in places]
 
 
 def _without(text: Column, deleted: Column) -> Column:
