@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same, rows
-from watchlake.llm import queries
+from watchlake.llm import jaccard, queries
 from watchlake.llm.jaccard import keep_one_per_group, near_duplicate_groups
 from watchlake.llm.prefixes import cheapest_matches
 from watchlake.llm.specifications import NEAR_DUPLICATE_DOCUMENTS
@@ -47,9 +47,8 @@ def drifting_copies(seed, count):
         words = list(draw.choice(texts[: draw.choice([1, 6, len(texts)])]))
         for _ in range(draw.randint(0, 4)):
             place = draw.randrange(len(words) + 1)
-            words[place : place + draw.randint(0, 2)] = [
-                f"w{draw.randrange(50)}"
-            ] * draw.randint(0, 2)
+            inserted = [f"w{draw.randrange(50)}"] * draw.randint(0, 2)
+            words[place : place + draw.randint(0, 2)] = inserted
         texts.append(words)
     draw.shuffle(texts)
     return [" ".join(words) for words in texts]
@@ -62,14 +61,13 @@ def numbered(first, last):
 @pytest.mark.parametrize(("percent", "size"), [(80, 5), (55, 3), (93, 1)])
 def test_drifting_copies_in_small_blocks_and_tiles(spark, percent, size):
     texts = drifting_copies(percent, 400)
-    options = {
-        "threshold": percent / 100, "shingle_words": size, "block_words": 4000, "tile_sets": 16
-    }
     expected = brute_force(texts, percent, size)
     assert 6 < len({component for _, _, component in expected}) < 350
-    assert rows(
-        near_duplicate_groups(documents(spark, texts).repartition(3), **options)
-    ) == expected
+    table = documents(spark, texts).repartition(3)
+    groups = near_duplicate_groups(
+        table, threshold=percent / 100, shingle_words=size, block_words=4000, tile_sets=16
+    )
+    assert rows(groups) == expected
 
 
 def test_every_link_can_be_counted(spark):
@@ -90,6 +88,22 @@ def test_a_chain_the_exact_threshold_and_odd_texts(spark):
     assert rows(near_duplicate_groups(with_clashing_columns(documents(spark, texts)))) == expected
 
 
+def test_an_anthology_is_not_copied_to_the_texts_in_it(spark, monkeypatch):
+    stories, licence = [prose(seed, 100) for seed in range(40)], prose(40, 300)
+    texts = [" ".join([*stories, licence]), *stories, *[licence] * 5]
+    paired, beside_hubs = [], jaccard._beside_hubs
+
+    def recorded(*arguments):
+        paired.append(beside_hubs(*arguments))
+        return paired[0]
+
+    monkeypatch.setattr(jaccard, "_beside_hubs", recorded)
+    assert rows(near_duplicate_groups(documents(spark, texts))) == brute_force(texts)
+    sent = dict(paired[0].select("own.doc_id", "theirs.doc_id").collect())
+    assert [doc_id for doc_id, hub in sent.items() if hub == 0] == [0]
+    assert sum(hub is None for hub in sent.values()) > len(stories) / 2
+
+
 def test_a_prefix_grows_until_its_next_shingle_is_too_frequent():
     others = np.array([1, 1, 1, 1, 1, 900, 900, 900] + [1] * 12)
     choices = cheapest_matches(others, np.array([0, 8, 20]), np.array([2, 2]), np.array([999, 999]))

@@ -122,7 +122,7 @@ def _sets(texts: DataFrame, size: int, threshold: Fraction, block_words: int) ->
 
 
 def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``member``'s ``cell`` and ``load``, its id ``a``, and the id ``b`` of its hub.
+    """Each ``member``'s ``cell`` and ``load``, its id ``a``, and the id ``b`` of a linked hub.
 
     The cell is the hub's number if the two link, and its negative complement otherwise.
     """
@@ -137,8 +137,10 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = zip(batch["own"], batch["theirs"], strict=True)
-        linked = [a == b or prefixes.is_linked(a.as_py(), b.as_py(), threshold) for a, b in rows]
+        linked = [
+            b.is_valid and (a == b or prefixes.is_linked(a.as_py(), b.as_py(), threshold))
+            for a, b in zip(batch["own"], batch["theirs"], strict=True)
+        ]
         hub = batch["hub"].to_numpy()
         columns = {
             "member": batch["member"],
@@ -149,9 +151,20 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
         }
         return pa.record_batch(columns)
 
+    paired = _beside_hubs(sets, hubs, threshold)
+    return map_batches(paired, check, "member bigint, cell bigint, load bigint, a bigint, b bigint")
+
+
+def _beside_hubs(sets: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's ``own`` set, and its hub's as ``theirs`` unless their sizes rule out a link.
+
+    So an anthology isn't copied to each of the short texts that it contains.
+    """
     own = sets.select("member", F.struct(*_VERIFIED).alias("own"))
     paired = look_up(own.join(hubs, "member"), own.toDF("hub", "theirs"), ["hub"], "inner")
-    return map_batches(paired, check, "member bigint, cell bigint, load bigint, a bigint, b bigint")
+    sizes = "own.n_shingles", "theirs.n_shingles"
+    may_link = F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator
+    return paired.withColumn("theirs", F.when(may_link, F.col("theirs")))
 
 
 def _matching_cells(placed: DataFrame) -> DataFrame:
