@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import rows
-from watchlake.llm import queries
+from watchlake.llm import line_dedup, queries
 from watchlake.llm.line_dedup import dedup_lines, keep_original_lines
 from watchlake.llm.patience import align, common_blocks
 
@@ -98,6 +98,21 @@ def test_no_passage_escapes_by_being_frequent(spark):
     assert remaining(dedup_lines(table)) == list(brute_force(texts))
 
 
+def test_a_long_partner_sends_only_the_lines_that_are_quoted(spark, monkeypatch):
+    book = prose(1, 60_000).split("\n")
+    quotes = ["\n".join([f"note {i}", *book[10 * i : 10 * i + 2]]) for i in range(200)]
+    pairs, aligned_lines = [], line_dedup._aligned_lines
+
+    def recorded(overlaps, min_words):
+        pairs.extend(overlaps.collect())
+        return aligned_lines(overlaps, min_words)
+
+    monkeypatch.setattr(line_dedup, "_aligned_lines", recorded)
+    result = dedup_lines(documents(spark, ["\n".join(book), *quotes]))
+    assert remaining(result) == [book, *([f"note {i}"] for i in range(200))]
+    assert [[len(line.there) for line in pair.lines] for pair in pairs] == [[1, 1]] * 200
+
+
 def test_the_query_against_a_plain_search(spark, small_dir):
     given = rows(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
     expected = list(brute_force(text for _, text in given))

@@ -175,7 +175,7 @@ def _in_blocks(lines: list[dict], min_words: int) -> list[int]:
 
 
 def _outline(hashes: dict[int, int]) -> tuple[list[int], list[Hashable]]:
-    """Places and hashes in order. A line that matches nothing stands for each run of absent ones."""
+    """Places and hashes in order. One line that matches nothing stands for each gap."""
     places = sorted(hashes.keys() | {place + 1 for place in hashes} | {0})
     return places, [hashes.get(place, object()) for place in places]
 
