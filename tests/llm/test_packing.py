@@ -80,9 +80,8 @@ def test_rows_with_null_and_repeated_ids_are_all_packed(spark):
 def test_the_manifest_has_every_id_once_and_little_padding(spark, small_dir):
     given = rows(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
     expected, done, filled = ids_of(text for _, text in given), Counter(), Counter()
-    for doc, start, length, crc, total, sequence, _ in rows(
-        queries.packed_pieces(spark, small_dir)
-    ):
+    manifest = rows(queries.packed_pieces(spark, small_dir))
+    for doc, start, length, crc, total, sequence, _ in manifest:
         assert (start, total) == (done[doc], len(expected[doc]))
         assert crc == crc32(np.array(expected[doc][start : start + length], "<u4"))
         done[doc] += length

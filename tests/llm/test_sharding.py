@@ -44,9 +44,8 @@ def test_small_ranges_give_the_order_of_a_plain_sort(spark, mixed):
         ((r + 0.5) / len(ids), s, i) for s, ids in by_source.items() for r, i in enumerate(ids)
     ]
     result = assign_shards(mixed.repartition(3), 8, seed=7, range_rows=20).toArrow()
-    assert [row[2] for row in rows(result, "shard", "slot", "doc_id")] == [
-        r[2] for r in sorted(ranked)
-    ]
+    in_slot_order = [doc_id for _, _, doc_id in rows(result, "shard", "slot", "doc_id")]
+    assert in_slot_order == [doc_id for _, _, doc_id in sorted(ranked)]
     assert_gapless_and_even(rows(result, "shard", "slot"), 8)
 
 

@@ -123,9 +123,9 @@ def _pivots(points: DataFrame, dtype: np.dtype, count: int) -> dict[int, np.ndar
     return pivots
 
 
-def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[
-    np.ndarray, np.ndarray
-]:
+def cells_of(
+    vectors: np.ndarray, pivots: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The home cell of each unit vector, and a flag for each cell that it has to visit."""
     cosines = vectors @ pivots.T
     homes, best = np.argmax(cosines, axis=1), cosines.max(axis=1, keepdims=True)
