@@ -38,11 +38,8 @@ def analytics_refresh(
     Without a lake, the monitor first fills one from the input folder. Otherwise only themes and
     earnings are read from there.
     """
-    themes, earnings = (
-        read_optional_input(spark, input_dir, name) for name in (
-            "channel_themes", "channel_earnings"
-        )
-    )
+    themes = read_optional_input(spark, input_dir, "channel_themes")
+    earnings = read_optional_input(spark, input_dir, "channel_earnings")
     return refresh_analyses(monitored_lake(spark, input_dir, lake_dir), themes, earnings)
 
 
@@ -68,16 +65,13 @@ def refresh_analyses(lake: Lake, themes: DataFrame, earnings: DataFrame) -> Data
     writes = [partial(_write, lake, name, analysis) for name, analysis in analyses.items()]
     written = dict(zip(analyses, run_together(lake.spark, *writes), strict=True))
 
-    last_day = first_per_key(
-        written["daily_channel_growth"], ["channel_id"], [F.desc("snapshot_date")]
-    )
+    daily, leaders = written["daily_channel_growth"], written["theme_top_five"]
+    last_day = first_per_key(daily, ["channel_id"], [F.desc("snapshot_date")])
     parts = [
         gold["dim_channel"].read().select("channel_id", "channel_title"),
         last_day.select("channel_id", "snapshot_date", "delta_subscribers", "delta_views"),
         *(written[name].select("channel_id", *shown) for name, shown in _DIGEST.items()),
-        written["theme_top_five"].groupBy("channel_id").agg(
-            F.min("position").alias("theme_position")
-        ),
+        leaders.groupBy("channel_id").agg(F.min("position").alias("theme_position")),
     ]
     return reduce(lambda digest, part: digest.join(part, "channel_id", "left"), parts)
 

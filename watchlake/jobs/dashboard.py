@@ -63,17 +63,15 @@ def client_lake_report(
     elif client is None:
         raise ValueError("channels can only be chosen for a client")
     else:
-        choice = {
-            "client_name": F.lit(client), "channel_ids": F.lit([*channels]).cast("array<string>")
-        }
+        channel_ids = F.lit([*channels]).cast("array<string>")
+        choice = {"client_name": F.lit(client), "channel_ids": channel_ids}
         chosen = spark.range(1).toDF("selection_id").withColumns(choice)
         selections = with_absent_as_null(chosen, DASHBOARD_SELECTIONS)
     lake = monitored_lake(spark, input_dir, lake_dir)
     gold = GoldFolder(spark, lake.gold_dir)
     _write_view(lake, "client_picker", _picker(gold))
-    return selection_views.member_report(
-        materialize(selection_views.resolve(selections, gold)), gold
-    )
+    members = materialize(selection_views.resolve(selections, gold))
+    return selection_views.member_report(members, gold)
 
 
 def presentation_tables(

@@ -68,9 +68,9 @@ def pools(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     circle = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "list")) for seed in (0, 1)))
     largest = F.max(F.struct("size", F.col("list").alias("main_list"))).alias("largest")
     owners = materialize(
-        owned.groupBy("node").agg(circle.alias("circle"), largest).select(
-            "node", "circle", "largest.*"
-        )
+        owned.groupBy("node")
+        .agg(circle.alias("circle"), largest)
+        .select("node", "circle", "largest.*")
     )
     delegates = first_per_key(owners, ["circle"], ["node"]).drop("size")
     other_lists = look_up(owned, delegates, ["node"], "inner").where("list != main_list")
@@ -82,9 +82,8 @@ def pools(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     more = beyond_main.groupBy("circle").agg(F.count("*").alias("more"))
     out_degree = F.expr("size - 1 + coalesce(more, 0)")
-    sources = look_up(owners, more, ["circle"]).withColumn(
-        "out_degree", out_degree
-    ).select(*_SOURCE)
+    with_degree = look_up(owners, more, ["circle"]).withColumn("out_degree", out_degree)
+    sources = with_degree.select(*_SOURCE)
     draws = (
         members.select(_pool("list", "list").alias("pool"), "node", F.lit(1.0).alias("weight"))
         .union(beyond_main.select(_pool("circle", "circle"), "node", F.lit(1.0)))

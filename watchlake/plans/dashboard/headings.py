@@ -129,19 +129,17 @@ def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per cell of some presented tables, nulls included, with a value column per type."""
 
     def of_table(name: str, table: DataFrame) -> DataFrame:
-        layout, entries = LAYOUTS[name], []
-        for heading in layout.headings.values():
-            kind = table.schema[heading].dataType
-            values = [
-                (
-                    table[heading] if isinstance(kind, takes) else F.lit(None)
-                ).cast(cast).alias(column)
-                for column, takes, cast in _VALUE_COLUMNS
-            ]
-            entries.append(F.struct(F.lit(heading).alias("heading"), *values))
+        layout = LAYOUTS[name]
+        entries = F.array(*(_cell(table, heading) for heading in layout.headings.values()))
         page = (F.col(layout.page) if layout.page else F.lit(0)).cast("bigint").alias("page_id")
-        return table.select(
-            F.lit(name).alias("table_name"), page, "row_no", F.inline(F.array(*entries))
-        )
+        return table.select(F.lit(name).alias("table_name"), page, "row_no", F.inline(entries))
 
     return reduce(DataFrame.union, (of_table(*entry) for entry in tables.items()))
+
+
+def _cell(table: DataFrame, heading: str) -> Column:
+    kind, values = table.schema[heading].dataType, []
+    for column, takes, cast in _VALUE_COLUMNS:
+        value = table[heading] if isinstance(kind, takes) else F.lit(None)
+        values.append(value.cast(cast).alias(column))
+    return F.struct(F.lit(heading).alias("heading"), *values)

@@ -43,9 +43,7 @@ def refresh_and_compare(lake: Lake) -> DataFrame:
     after = lake.build()
 
     def named_facts(build: Build) -> DataFrame:
-        facts = build[
-            "fact_channel_stats"
-        ].read() if refresh is None else refresh.stale_facts(build)
+        facts = refresh.stale_facts(build) if refresh else build["fact_channel_stats"].read()
         return look_up(facts, build["dim_client"].read(), ["client_id"])
 
     changes = _changed_facts(named_facts(before), named_facts(after))

@@ -11,7 +11,10 @@ from watchlake.operators.ordered import with_position
 from watchlake.sources import schemas
 
 VIDEO_ATTRIBUTES = (
-    "video_title", "video_published_at", "video_duration_seconds", "video_definition"
+    "video_title",
+    "video_published_at",
+    "video_duration_seconds",
+    "video_definition",
 )
 _VIDEO_FACT = schemas.columns(schemas.GOLD["fact_video_stats"], client_id=None).names
 

@@ -113,9 +113,8 @@ def video_length_performance(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Views and engagement of short, medium and long videos on each channel."""
-    return videos.length_performance(
-        videos.newest_readings(read_videos(spark, input_dir, lake_dir))
-    )
+    newest = videos.newest_readings(read_videos(spark, input_dir, lake_dir))
+    return videos.length_performance(newest)
 
 
 def video_launch_views(
