@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,6 +24,12 @@ _LAST_SPACE = 0x3000
 # The library needs some hundred bytes per character while it encodes.
 _CHARACTERS_PER_CALL = 1 << 15
 
+# The last of a run of letters (ASCII, kana, Han, Hangul) or of digits, as the next character shows.
+_RUN_END = re.compile(
+    r"[A-Za-zぁ-ゖァ-ヺ一-龥가-힣](?=[!-@\[-`{-~、。！，：；？])"
+    r"|[0-9](?=[!-/:-~])"
+)
+
 
 def _endings(characters) -> np.ndarray:
     """A table, by the last two bytes of a text, of whether it may end in one of ``characters``."""
@@ -39,8 +48,10 @@ class BytePairEncoder(WordwiseEncoder):
     """The ids that ``tokenizers`` gives, without added special tokens, truncation or padding.
 
     The byte-level pre-tokenizer always starts anew at the first white space after another
-    character, and at punctuation after a letter. Texts are cut only there, and only if the file
-    asks for that pre-tokenizer and for nothing that looks across a cut. Otherwise they stay whole.
+    character, and at punctuation after a letter. Texts are cut there. A long stretch without such
+    a place, as in Chinese prose or encoded data, is cut where a run of letters or digits ends.
+    Texts stay whole if the file asks for another pre-tokenizer, or for anything that looks across
+    a cut.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -49,7 +60,9 @@ class BytePairEncoder(WordwiseEncoder):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _allows_cuts(json.loads(content))
+        settings = json.loads(content)
+        self._may_cut = _allows_cuts(settings)
+        self._added = [token["content"] for token in settings.get("added_tokens", ())]
         super().__init__(self._tokenizer.get_vocab_size())
 
     def boundaries(self, data: np.ndarray) -> np.ndarray:
@@ -63,6 +76,23 @@ class BytePairEncoder(WordwiseEncoder):
         return np.concatenate([spaces, marks]) + 2
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
+        if not self._may_cut or max(map(len, words), default=0) <= _CHARACTERS_PER_CALL:
+            return self._encoded(words)
+        parts = [list(self._parts(word)) for word in words]
+        ids = iter(self._encoded(list(chain.from_iterable(parts))))
+        return [list(chain.from_iterable(islice(ids, len(own)))) for own in parts]
+
+    def _parts(self, word: str) -> Iterator[str]:
+        """The word in parts of about one call each. No cut falls into an added token."""
+        start, cut = 0, _CHARACTERS_PER_CALL
+        while found := _RUN_END.search(word, cut):
+            cut = found.end()
+            if not any(t in word[max(cut - len(t), 0) : cut + len(t)] for t in self._added):
+                yield word[start:cut]
+                start, cut = cut, cut + _CHARACTERS_PER_CALL
+        yield word[start:]
+
+    def _encoded(self, words: list[str]) -> list[list[int]]:
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         encode = self._tokenizer.encode_batch_fast
         return [
