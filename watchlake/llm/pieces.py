@@ -1,6 +1,7 @@
 """SentencePiece encoding by shared-prefix Viterbi, and decoding. Neither needs a shuffle."""
 
 import codecs
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -22,6 +23,9 @@ from watchlake.llm.wordwise import SharedEncoder, WordwiseEncoder
 _MARK = "▁"
 _Kind = ModelProto.SentencePiece
 
+# The first byte of a character from U+0800 on, where the scripts without spaces lie.
+_WIDE_CHARACTER = 0xE0
+
 codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
 
 
@@ -91,11 +95,14 @@ class PieceEncoder(WordwiseEncoder):
         self._adds_mark = model.normalizer_spec.add_dummy_prefix
         self._unknown_id = model.trainer_spec.unk_id
 
-        self._ids, self._byte_ids, scores, spellings = {}, {}, {}, []
+        self._ids, self._byte_ids, scores, symbols, spellings = {}, {}, {}, [], []
         for number, entry in enumerate(model.pieces):
             piece, spelling = entry.piece.replace(_MARK, " "), b""
             if entry.type == _Kind.NORMAL:
                 self._ids[piece], scores[piece], spelling = (number,), entry.score, piece.encode()
+            elif entry.type == _Kind.USER_DEFINED:
+                self._ids[piece], spelling = (number,), piece.encode()
+                symbols.append(piece)
             elif entry.type == _Kind.BYTE:
                 spelling = bytes([int(piece.strip("<>"), 16)])
                 self._byte_ids[spelling[0]] = number
@@ -105,20 +112,22 @@ class PieceEncoder(WordwiseEncoder):
         self._spellings, self._spelling_offsets = unpack(pa.array(spellings))
         self._is_marked = np.array([entry.piece.startswith(_MARK) for entry in model.pieces])
         self._lattice = Lattice(scores, merged=model.trainer_spec.model_type == TrainerSpec.BPE)
+        longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbols = re.compile(f"({longest_first})") if symbols else None
 
         self._joined_in_a_piece = np.zeros((256, 256), bool)
-        for pair in {pair for piece in scores for pair in pairwise(piece.encode())}:
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._joined_in_a_piece[pair] = True
 
     def boundaries(self, data: np.ndarray) -> np.ndarray:
         # Marks, line ends, digits and the common punctuation all come before the letters in ASCII.
-        before = np.flatnonzero(data[1:] < ord("A"))
+        before = np.flatnonzero((data[1:] < ord("A")) | (data[1:] >= _WIDE_CHARACTER))
         return before[~self._joined_in_a_piece[data[before], data[before + 1]]] + 1
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [
             [number for piece in pieces for number in self._ids.get(piece) or self._unknown(piece)]
-            for pieces in self._lattice.segment(words)
+            for pieces in self._segmented(words)
         ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +151,15 @@ class PieceEncoder(WordwiseEncoder):
         ranges = balanced_ranges(offsets, BATCH_BYTES // 4)
         return pa.array([t for a, b in ranges for t in self._texts(rows[a:b])], pa.string())
 
+    def _segmented(self, words: list[str]) -> list[list[str]]:
+        """The pieces of each word. User-defined symbols stay whole and merge with nothing."""
+        if self._symbols is None:
+            return self._lattice.segment(words)
+        split = [self._symbols.split(word) for word in words]
+        between = list({part for parts in split for part in parts[::2]})
+        found = dict(zip(between, self._lattice.segment(between), strict=True))
+        return [[piece for part in parts for piece in found.get(part, [part])] for parts in split]
+
     def _texts(self, rows: pa.Array) -> Iterator[str | None]:
         offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
         ids = rows.flatten().fill_null(-1).to_numpy()
@@ -168,8 +186,11 @@ class PieceEncoder(WordwiseEncoder):
 def _check_supported(model: ModelProto) -> None:
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and byte-pair models are supported")
-    if any(entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for entry in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    kinds = {entry.type for entry in model.pieces}
+    if _Kind.UNUSED in kinds:
+        raise ValueError("models with unused pieces are not supported")
+    if _Kind.USER_DEFINED in kinds and model.trainer_spec.model_type != TrainerSpec.BPE:
+        raise ValueError("user-defined symbols are supported only in byte-pair models")
     marks_starts = not model.trainer_spec.treat_whitespace_as_suffix
     if not (marks_starts and model.normalizer_spec.escape_whitespaces):
         raise ValueError("the model has to mark the start of each word")
