@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from base64 import b64encode
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import plan, rows, table_of
-from watchlake.llm import queries, wordwise
+from watchlake.llm import byte_pairs, queries, wordwise
 from watchlake.llm.arrays import balanced_ranges, offsets_of
 from watchlake.llm.byte_pairs import BytePairEncoder
 from watchlake.llm.pieces import PieceEncoder, round_trip, with_decoded_text, with_piece_ids
@@ -74,6 +77,25 @@ def test_a_text_split_over_batches_and_a_full_memory_change_nothing(path, monkey
     assert encoder(path).count(pa.array(TEXTS)).tolist() == [len(ids) for ids in expected]
 
 
+@many_examples
+@given(st.lists(st.sampled_from([*_FRAGMENTS, *"+/{9Z。，の한½"]), min_size=10).map("".join))
+def test_cuts_inside_a_long_stretch_change_nothing(text):
+    with patch.object(byte_pairs, "_CHARACTERS_PER_CALL", 1):
+        assert encoder(BYTE_PAIRS).encode_words([text, ""]) == [library(BYTE_PAIRS)(text), []]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["漢字とかなの文，次の文。" * 9_000, b64encode(random.Random(0).randbytes(80_000)).decode()],
+    ids=["unspaced_prose", "encoded_data"],
+)
+def test_a_text_without_white_space_reaches_the_library_in_parts(text):
+    by = encoder(BYTE_PAIRS)
+    with patch.object(by, "_encoded", wraps=by._encoded) as calls:
+        assert encoded(by, [text]) == [library(BYTE_PAIRS)(text)]
+    assert max(len(part) for call in calls.call_args_list for part in call.args[0]) < len(text) / 3
+
+
 def test_batches_are_balanced_by_bytes_and_not_by_rows():
     assert list(balanced_ranges(offsets_of([90] + [10] * 9), 100)) == [(0, 1), (1, 10)]
     assert list(balanced_ranges(offsets_of([0, 0]), 100)) == [(0, 2)]
@@ -103,6 +125,41 @@ def test_a_unigram_model_gets_the_best_path_of_the_library(byte_fallback):
     assert encoded(PieceEncoder(content), texts) == expected
 
 
+def with_symbols(symbols: list[str]) -> ModelProto:
+    model = ModelProto.FromString(Path(PIECES).read_bytes())
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    return model
+
+
+def test_user_defined_symbols_stay_whole_as_in_the_library():
+    # Made-up symbols that overlap each other and ordinary pieces.
+    symbols = ["<turn>", "<turn>user", "\n\n", "▁the▁end", "zing漢"]
+    content, draw = with_symbols(symbols).SerializeToString(), random.Random(0)
+    fragments = [*_FRAGMENTS, "<turn>", "user", "<tu", " the end", "amazing"]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(0, 20))) for _ in range(1000)]
+    processor, by = SentencePieceProcessor(model_proto=content), PieceEncoder(content)
+    expected = processor.encode(texts)
+    assert set(range(32_000, 32_005)) <= {number for ids in expected for number in ids}
+    assert encoded(by, texts) == expected
+    decoded = by.decode(pa.array(expected, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [processor.decode(ids) for ids in expected]
+
+
+def test_a_model_whose_ids_could_differ_is_refused():
+    model = with_symbols(["<turn>"])
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    with pytest.raises(ValueError, match="only in byte-pair models"):
+        PieceEncoder(model.SerializeToString())
+
+
+def test_prose_without_spaces_is_segmented_in_short_words():
+    text, by = "漢字とかなの文，次の文。" * 2_000, PieceEncoder(Path(PIECES).read_bytes())
+    with patch.object(by, "encode_words", wraps=by.encode_words) as calls:
+        assert encoded(by, [text]) == [library(PIECES)(text)]
+    assert max(map(len, calls.call_args.args[0])) < 12
+
+
 def test_each_trie_node_is_solved_once():
     solved = []
 
