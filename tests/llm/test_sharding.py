@@ -16,9 +16,10 @@ from tests.llm.corpus import (
     has_clashing_columns,
     with_clashing_columns,
 )
-from tests.support import plan, rows, table_of
+from tests.support import plan, rows, settings, table_of
 from watchlake.llm import queries
 from watchlake.llm.sharding import assign_shards, write_shards
+from watchlake.operators.ordered import GROUP_ROWS_SETTING
 
 MIXTURE = {"hot": 601, "a": 150, "b": 150, None: 99, "rare": 3}
 
@@ -49,6 +50,29 @@ def test_small_ranges_give_the_order_of_a_plain_sort(spark, mixed):
     assert_gapless_and_even(rows(result, "shard", "slot"), 8)
 
 
+def test_the_size_of_the_ranges_changes_no_place(mixed):
+    small, large = (assign_shards(mixed, 8, range_rows=size) for size in (7, 4096))
+    assert rows(small) == rows(large)
+
+
+def test_one_id_on_a_third_of_the_rows_is_split_without_changing_a_place(spark):
+    ids = [*range(100, 160), *[5] * 40, *[None] * 20]
+    table = documents(spark, [f"text {i % 2}" for i in range(len(ids))], ids)
+    in_one_task = rows(assign_shards(table, 3, range_rows=4), "shard", "slot", "doc_id", "text")
+    with settings(spark, {GROUP_ROWS_SETTING: "30"}):
+        split = rows(assign_shards(table, 3, range_rows=8), "shard", "slot", "doc_id", "text")
+    assert split == in_one_task
+    assert_gapless_and_even([row[:2] for row in split], 3)
+
+
+def test_texts_are_read_once_and_shuffled_once(spark, tiny_dir, capsys):
+    queries.stratified_shards(spark, tiny_dir).explain("formatted")
+    steps = capsys.readouterr().out
+    assert len(re.findall(r"ReadSchema: .*\btext:", steps)) == 1
+    shuffled = re.findall(r"\) Exchange\nInput .*", steps)
+    assert sum(bool(re.search(r"\b(row|text|_extract_text)#", step)) for step in shuffled) == 1
+
+
 def test_every_written_shard_matches_the_mixture(mixed, tmp_path):
     write_shards(assign_shards(mixed, 4), str(tmp_path / "shards"))
     for shard in range(4):

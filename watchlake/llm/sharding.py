@@ -1,8 +1,8 @@
 """Shards that each match the mixture of sources, by proportional stratified interleaving.
 
-Both orders that this needs, within a source and over all rows, are cut into ranges of bounded size.
-Rows are numbered inside their range and shifted by the sizes of the ranges before it, so no task
-sorts a whole source.
+Both orders that this needs, within a source and over all rows, are cut into ranges of bounded size,
+so no task sorts a whole source. Where the r-th row of a source ends up follows from counts alone.
+So the ranks are interleaved without their rows, and a text is shuffled once, to meet its rank.
 """
 
 from __future__ import annotations
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.keyed import look_up, lookup_bytes
 from watchlake.operators.lineage import materialize_as_table
-from watchlake.operators.ordered import with_running_sum
+from watchlake.operators.ordered import (
+    DEFAULT_GROUP_ROWS,
+    GROUP_ROWS_SETTING,
+    with_position,
+    with_running_sum,
+)
+
+_SHUFFLED_ORDER = ["draw", "doc_id", "text_hash"]
 
 
 def assign_shards(
@@ -25,18 +32,19 @@ def assign_shards(
     shards whose row counts are at most one apart. Every stretch of a shard then holds each source
     in proportion. ``range_rows`` sizes the ranges that are sorted together, and changes no result.
 
-    A null source is a source of its own. Rows with the same or a null ``doc_id`` each get a slot,
-    in the order of their texts. Texts are otherwise carried as they are, null or of any length. All
-    columns stay; an existing ``shard`` or ``slot`` is replaced. An empty table gives an empty one.
+    A null source is a source of its own. Rows with the same or a null ``doc_id``, however many,
+    each get a slot, in the order of a hash of their texts. Texts are carried as they are, null or
+    of any length. All columns stay; an existing ``shard`` or ``slot`` is replaced. An empty table
+    gives an empty one.
     """
     if shards < 1 or range_rows < 1:
         raise ValueError("shards and range_rows must be positive")
-    identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string"),
-        F.xxhash64(F.lit(seed), identity).alias("draw"),
-    )
+        F.col("doc_id").cast("bigint"),
+        F.xxhash64("text").alias("text_hash"),
+    ).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     sources = materialize_as_table(rows.groupBy("source").agg(F.count("*").alias("source_rows")))
     total, source_bytes = sources.select(F.sum("source_rows"), lookup_bytes("source")).first()
     total = total or 0
@@ -44,18 +52,18 @@ def assign_shards(
     def range_of(share: Column, of_rows: Column) -> Column:
         return F.floor(share * F.ceil(of_rows / range_rows))
 
+    most_ranges = total // range_rows + 2
     sized = look_up(rows, sources, ["source"], "inner", source_bytes)
     drawn = sized.withColumn("range", range_of(F.col("draw") / 2.0**64 + 0.5, F.col("source_rows")))
-    ranges = _starts(drawn, ["source", "source_rows"], total // range_rows + 2)
-    ranked = _numbered(drawn, ranges, ["source", "source_rows"], ["draw", "row.doc_id", "row.text"])
+    blocks = _starts(drawn, ["source", "source_rows"], most_ranges)
+    block = F.struct("source", "range").alias("block")
 
-    # The sizes of the ranges of fractional rank follow from counts alone, without the rows.
-    fraction = (F.col("place") + 0.5) / F.col("source_rows")
-    overall = {"fraction": fraction, "range": range_of(fraction, F.lit(total))}
-    every_place = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1))
-    ranks = ranges.select("source_rows", every_place.alias("place")).withColumns(overall)
-    stretches = _starts(ranks, [], total // range_rows + 2)
-    placed = _numbered(ranked.withColumns(overall), stretches, [], ["fraction", "source"])
+    fraction = (F.col("start") + F.col("rank") - 0.5) / F.col("source_rows")
+    ranks = _every_rank(blocks, range_rows).select(block, "rank", fraction.alias("fraction"))
+    ranks = ranks.withColumn("range", range_of(F.col("fraction"), F.lit(total)))
+    places = _interleaved(ranks, most_ranges)
+    largest = blocks.select(F.max("size")).first()[0] or 0
+    placed = _with_places(drawn.select("row", block, *_SHUFFLED_ORDER), places, largest)
 
     shard = F.expr(f"place * {shards} div {max(total, 1)}")
     first_place = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
@@ -83,10 +91,33 @@ def _starts(rows: DataFrame, group: list[str], most_ranges: int) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, starts: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Add ``place``: the number of the group's rows before this one."""
-    keys = [*group, "range"]
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    start_bytes = starts.select(lookup_bytes(*group)).first()[0]
-    shifted = look_up(rows, starts.drop("size"), keys, "inner", start_bytes)
-    return shifted.withColumn("place", F.col("start") + within).drop("start")
+def _every_rank(blocks: DataFrame, at_once: int) -> DataFrame:
+    """Each block once for every ``rank`` from 1 to its ``size``, spread over all tasks."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = blocks.withColumn("first", F.explode(F.sequence(F.lit(1), "size", F.lit(at_once))))
+    run = F.sequence("first", F.least(F.col("first") + at_once - 1, "size"))
+    return runs.repartition(tasks, "source", "range", "first").withColumn("rank", F.explode(run))
+
+
+def _interleaved(ranks: DataFrame, most_ranges: int) -> DataFrame:
+    """The ``place`` of each ``block`` and ``rank``, from 0, in the order of their ``fraction``."""
+    starts = _starts(ranks, [], most_ranges).drop("size")
+    shifted = look_up(ranks, starts, ["range"], "inner", starts.select(lookup_bytes()).first()[0])
+    within = F.row_number().over(Window.partitionBy("range").orderBy("fraction", "block.source"))
+    return shifted.select("block", "rank", (F.col("start") + within - 1).alias("place"))
+
+
+def _with_places(rows: DataFrame, places: DataFrame, largest_block: int) -> DataFrame:
+    """Rank the rows of each ``block``, and add the ``place`` that belongs to that rank."""
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if largest_block > limit:
+        # One id on very many rows. Numbering the copies lets even equal ones go to different tasks.
+        copies = rows.withColumn("copy", F.monotonically_increasing_id())
+        ranked = with_position(copies, ["block"], [*_SHUFFLED_ORDER, "copy"], "rank")
+        return ranked.join(places, ["block", "rank"])
+
+    # A merge join on the block alone reuses the shuffle and the sort that ranked the rows.
+    rank = F.row_number().over(Window.partitionBy("block").orderBy(*_SHUFFLED_ORDER))
+    by_block = places.groupBy("block").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    joined = rows.withColumn("rank", rank).join(by_block.hint("merge"), "block")
+    return joined.withColumn("place", F.element_at("places", F.col("rank")))
