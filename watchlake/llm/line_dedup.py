@@ -142,7 +142,9 @@ def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 
 def _overlaps(stretches: DataFrame, lines: DataFrame) -> DataFrame:
     """Per document and partner, their common ``lines``, each with its places over ``there``."""
-    placed = lines.select(*_KEY, F.posexplode("hashes").alias("place", "hash"))
+    partners = stretches.select(F.col("partner").alias("age")).distinct()
+    quoted = lines.join(partners, "age", "left_semi")
+    placed = quoted.select(*_KEY, F.posexplode("hashes").alias("place", "hash"))
     index = placed.groupBy(*_KEY, "hash").agg(F.collect_list("place"))
     index = index.toDF("partner", "partner_digest", "hash", "there")
     sought = stretches.select(*_KEY, "partner", F.inline("lines"))
