@@ -63,6 +63,15 @@ def test_a_cosine_at_the_threshold_links(spark):
     assert rows(near_duplicate_vectors(table), "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]
 
 
+def test_cosines_that_single_precision_cannot_tell_apart(spark):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(200, 200)))[0]
+    cosines = 0.9 + np.tile([1e-11, -1e-11], 50)[:, None]
+    partners = cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]
+    table = table_of(spark, VECTORS, enumerate([*axes[:100].tolist(), *partners.tolist()]))
+    result = near_duplicate_vectors(table, tile_rows=16)
+    assert rows(result, "vec_id", "n_links") == [(i, 1 - i % 2) for i in range(200)]
+
+
 def test_the_query_against_its_sql(spark, small_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{small_dir}/embeddings.parquet").create_view("embeddings")

@@ -171,14 +171,20 @@ def _routed(
 def _compare(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, dtype: np.dtype, threshold: float
 ) -> Iterator[Pairs]:
+    """Single precision rules out what is clearly too far apart; double precision decides."""
     vectors = _matrix(tile["vector"], dtype)
-    norms, others = np.linalg.norm(vectors, axis=1), vectors[right].T
+    norms, rough = np.linalg.norm(vectors, axis=1), _unit(vectors).astype(np.float32)
+    # Twice the most that rounding can take from a product of two unit vectors.
+    error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    others = rough[right].T
     for start in range(0, len(left), _ROWS_AT_ONCE):
         strip = left[start : start + _ROWS_AT_ONCE]
-        cosines = vectors[strip] @ others
-        cosines /= np.outer(norms[strip], norms[right])
-        a, b = np.unravel_index(np.flatnonzero(cosines >= threshold), cosines.shape)
-        yield strip[a], right[b]
+        close = rough[strip] @ others >= threshold - error
+        rows, columns = strip[close.any(axis=1)], right[close.any(axis=0)]
+        cosines = vectors[rows] @ vectors[columns].T
+        cosines /= np.outer(norms[rows], norms[columns])
+        a, b = np.divmod(np.flatnonzero(cosines >= threshold), len(columns))
+        yield rows[a], columns[b]
 
 
 def _verdicts(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
