@@ -18,6 +18,7 @@ DECISIVE_ROWS = 2 * VIDEOS + 3
 
 JOBS = [
     "monitor_run",
+    "scheduled_monitor",
 ]
 
 
