@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, channel, deliver, settings, table_of, video
+from tests.support import assert_same, at, channel, deliver, rows, settings, table_of, video
 from watchlake.catalog import QUERIES
 from watchlake.operators import keyed
 from watchlake.operators.sieve import without_repeats
 from watchlake.sources.lake import Lake
+from watchlake.sources.schemas import INSTANT, LONG, columns
+from watchlake.sources.table import BY_SNAPSHOT_DAY, DatedTable
 
 VIDEOS, DAYS = 20, 10
 
@@ -19,6 +21,7 @@ DECISIVE_ROWS = 2 * VIDEOS + 3
 JOBS = [
     "monitor_run",
     "scheduled_monitor",
+    "history_backfill",
 ]
 
 
@@ -82,3 +85,18 @@ def test_a_lake_bounds_the_scans_of_a_session_unless_its_owner_has(spark, tmp_pa
     for session in (plain, tuned):
         Lake(session, str(tmp_path))
     assert (plain.conf.get(key), tuned.conf.get(key)) == ("16m", "1g")
+
+
+@pytest.mark.parametrize("limit", ["64", "1000000"])
+def test_a_bulky_merge_is_exact_and_repeatable_however_crowded_the_sieve_is(spark, tmp_path, limit):
+    schema, keys = columns(key=LONG, ingested_at=INSTANT, version=LONG), ["key", "ingested_at"]
+    path = str(tmp_path / "t")
+    table = DatedTable(spark, path, schema, BY_SNAPSHOT_DAY, keys, ["version"], is_bulky=True)
+    kept = [(no, at(1), 5) for no in range(30)]
+    beaten, winners = ([(None, at(1), version), (1, None, version)] for version in (5, 6))
+    added = [(no, at(day), 1) for no in range(30, 60) for day in (1, 2)]
+    with settings(spark, {keyed.BROADCAST_SETTING: limit}):
+        table.upsert(table_of(spark, schema, kept + beaten))
+        for _ in range(2):
+            table.upsert(table_of(spark, schema, [*winners, *added, added[0], (0, at(1), 4)]))
+            assert rows(table.read()) == rows(table_of(spark, schema, kept + winners + added))
