@@ -22,6 +22,7 @@ JOBS = [
     "monitor_run",
     "scheduled_monitor",
     "history_backfill",
+    "monitor_cycle_telemetry",
 ]
 
 
