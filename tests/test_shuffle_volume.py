@@ -23,6 +23,7 @@ JOBS = [
     "scheduled_monitor",
     "history_backfill",
     "monitor_cycle_telemetry",
+    "client_lake_report",
 ]
 
 
