@@ -24,6 +24,7 @@ JOBS = [
     "history_backfill",
     "monitor_cycle_telemetry",
     "client_lake_report",
+    "silver_upsert_batch",
 ]
 
 
