@@ -25,6 +25,7 @@ JOBS = [
     "monitor_cycle_telemetry",
     "client_lake_report",
     "silver_upsert_batch",
+    "silver_videos",
 ]
 
 
