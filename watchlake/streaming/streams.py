@@ -22,8 +22,12 @@ DEFAULT_LATENESS = "90 days"
 
 def start_video_history(raw: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Merge arriving video rows into the silver history."""
-    merge = partial(accumulate, lake.silver_videos)
-    return schedule.start_batches(clean_videos(raw), lake, "video_history", merge)
+
+    def merge(batch: DataFrame) -> None:
+        # Cleaned within the batch, so that a pass over its keys does not parse the other columns.
+        accumulate(lake.silver_videos, clean_videos(batch))
+
+    return schedule.start_batches(raw, lake, "video_history", merge)
 
 
 def start_first_arrivals(
