@@ -28,6 +28,7 @@ JOBS = [
     "silver_videos",
     "stream_video_upsert",
     "latest_videos_view",
+    "top_videos",
 ]
 
 
