@@ -29,6 +29,7 @@ JOBS = [
     "stream_video_upsert",
     "latest_videos_view",
     "top_videos",
+    "dashboard_refresh",
 ]
 
 
