@@ -30,6 +30,7 @@ JOBS = [
     "latest_videos_view",
     "top_videos",
     "dashboard_refresh",
+    "presentation_tables",
 ]
 
 
