@@ -31,6 +31,7 @@ JOBS = [
     "top_videos",
     "dashboard_refresh",
     "presentation_tables",
+    "gold_build",
 ]
 
 
