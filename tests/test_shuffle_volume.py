@@ -32,6 +32,7 @@ JOBS = [
     "dashboard_refresh",
     "presentation_tables",
     "gold_build",
+    "canonical_videos",
 ]
 
 
