@@ -15,7 +15,7 @@ from watchlake.operators.keyed import KeySet, first_per_key, look_up
 from watchlake.operators.lineage import materialize
 from watchlake.plans.gold.series import with_deltas
 from watchlake.plans.silver.cleaning import clean_channels, clean_videos
-from watchlake.plans.silver.history import channel_readings, dated
+from watchlake.plans.silver.history import channel_readings, dated, sifted_to_end
 from watchlake.plans.trends.rivalry import LISTING, ranks_as_listed, with_list_movement
 from watchlake.sources.tail import Tail
 from watchlake.streaming.tables import SIGHTINGS, LiveTables
@@ -53,7 +53,8 @@ def update_uploads(live: LiveTables, raw: DataFrame) -> None:
     Most of a batch repeats known videos. Only sightings that are earlier than the known one, or
     replace it, are appended to the stored ones, and only their channels are looked at again.
     """
-    seen = dated(clean_videos(raw)).withColumnRenamed("ingested_at", "first_seen_at")
+    earliest = sifted_to_end(dated(raw), ["video_id", "channel_id"], F.min)
+    seen = clean_videos(earliest).withColumnRenamed("ingested_at", "first_seen_at")
     buckets = live.sightings.dates_of(raw)
     known = live.sightings.read_dates(buckets).withColumn("is_new", F.lit(False))
     if live.sightings.exists():
