@@ -14,7 +14,7 @@ from watchlake.operators.lineage import materialize
 from watchlake.operators.ordered import with_middle_value
 from watchlake.plans.gold.series import channel_series
 from watchlake.plans.silver.cleaning import clean_videos
-from watchlake.plans.silver.history import dated, newest_instant
+from watchlake.plans.silver.history import dated, newest_instant, sifted_to_end
 
 TRENDING_COUNT = 10
 LAUNCH_AGES = (1, 3, 7)
@@ -27,7 +27,8 @@ MEDIUM_SECONDS = 1200
 def newest_readings(history: DataFrame) -> DataFrame:
     """Of raw or cleaned video rows, the newest reading of each video, cleaned."""
     newest_first = [F.desc("ingested_at"), F.desc("load_order")]
-    return clean_videos(first_per_key(dated(history), ["video_id"], newest_first))
+    latest = sifted_to_end(dated(history), ["video_id"], F.max)
+    return clean_videos(first_per_key(latest, ["video_id"], newest_first))
 
 
 def trending(
