@@ -24,6 +24,7 @@ JOBS = [
     "history_backfill",
     "monitor_cycle_telemetry",
     "client_lake_report",
+    "analytics_refresh",
     "silver_upsert_batch",
     "silver_videos",
     "stream_video_upsert",
