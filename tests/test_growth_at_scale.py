@@ -6,6 +6,8 @@ from tests import support
 from tests.test_shuffle_volume import DAYS, VIDEOS, deliver_history
 from watchlake.catalog import QUERIES
 from watchlake.operators.sieve import Sieve
+from watchlake.plans.gold.refresh import refresh_gold
+from watchlake.plans.silver.queries import import_history
 
 
 def watch_counted_keys(monkeypatch) -> list[int]:
@@ -26,3 +28,21 @@ def test_gold_finds_the_copies_in_silver_by_channel(spark, lake, tmp_path, monke
     # Only the import into silver looks at the key of every video row.
     assert sum(count >= VIDEOS * DAYS for count in counts) == 1
     assert lake.gold["fact_video_stats"].read().count() == VIDEOS * DAYS
+
+
+def test_a_new_channel_costs_only_its_own_past_videos(spark, lake, tmp_path, monkeypatch):
+    early = [
+        support.video(6_000 + 2 * day + no, client, "new", "w", day, video_title=client)
+        for day in range(1, DAYS + 1)
+        for no, client in enumerate(("c", "rival"))
+    ]
+    folder = support.deliver(deliver_history(tmp_path), "bronze_videos", early)
+    import_history(lake, folder)
+    refresh_gold(lake)
+    support.deliver(folder, "bronze_channels", [support.channel(2, "c", "new", DAYS, 1)])
+    import_history(lake, folder)
+    counts = watch_counted_keys(monkeypatch)
+    refresh_gold(lake)
+    assert 0 < max(counts) <= len(early)
+    for name in ("fact_video_stats", "dim_video"):
+        support.assert_same(lake.gold[name].read(), support.specified(folder, name))
