@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tests import support
 from tests.test_shuffle_volume import DAYS, VIDEOS, deliver_history
 from watchlake.catalog import QUERIES
+from watchlake.operators import keyed
 from watchlake.operators.sieve import Sieve
 from watchlake.plans.gold.refresh import refresh_gold
 from watchlake.plans.silver.queries import import_history
@@ -22,6 +25,19 @@ def watch_counted_keys(monkeypatch) -> list[int]:
     return counts
 
 
+def watch_video_tables(monkeypatch, name: str) -> list[tuple[DataFrame, tuple]]:
+    """A list that gets each table of videos that a keyed operator takes, with its arguments."""
+    calls, step = [], getattr(keyed, name)
+
+    def noted(table, *arguments):
+        if "video_id" in table.columns:
+            calls.append((table, arguments))
+        return step(table, *arguments)
+
+    monkeypatch.setattr(keyed, name, noted)
+    return calls
+
+
 def test_gold_finds_the_copies_in_silver_by_channel(spark, lake, tmp_path, monkeypatch):
     counts = watch_counted_keys(monkeypatch)
     QUERIES["scheduled_monitor"](spark, deliver_history(tmp_path), lake.root)
@@ -46,3 +62,13 @@ def test_a_new_channel_costs_only_its_own_past_videos(spark, lake, tmp_path, mon
     assert 0 < max(counts) <= len(early)
     for name in ("fact_video_stats", "dim_video"):
         support.assert_same(lake.gold[name].read(), support.specified(folder, name))
+
+
+def test_a_report_joins_only_the_last_videos_of_a_quiet_channel(spark, lake, tmp_path, monkeypatch):
+    later = support.channel(2, "c", "ch", DAYS + 1, 6, is_owner=True)
+    folder = support.deliver(deliver_history(tmp_path), "bronze_channels", [later])
+    QUERIES["gold_build"](spark, folder, lake.root)
+    joins = watch_video_tables(monkeypatch, "join_null_safe")
+    report = QUERIES["client_lake_report"](spark, folder, lake.root)
+    assert support.rows(report, "video_rows", "top_video_id") == [(VIDEOS, f"v{VIDEOS - 1}")]
+    assert [table.count() for table, (_, keys, _) in joins if "ingested_at" in keys] == [VIDEOS]
