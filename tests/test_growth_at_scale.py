@@ -72,3 +72,9 @@ def test_a_report_joins_only_the_last_videos_of_a_quiet_channel(spark, lake, tmp
     report = QUERIES["client_lake_report"](spark, folder, lake.root)
     assert support.rows(report, "video_rows", "top_video_id") == [(VIDEOS, f"v{VIDEOS - 1}")]
     assert [table.count() for table, (_, keys, _) in joins if "ingested_at" in keys] == [VIDEOS]
+
+
+def test_only_videos_with_several_first_rows_are_sorted(spark, tmp_path, monkeypatch):
+    folder, windows = deliver_history(tmp_path), watch_video_tables(monkeypatch, "top_per_key")
+    support.assert_same(QUERIES["dim_video"](spark, folder), support.specified(folder, "dim_video"))
+    assert 0 < max(table.count() for table, _ in windows) < VIDEOS / 2
