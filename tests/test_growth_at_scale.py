@@ -78,3 +78,18 @@ def test_only_videos_with_several_first_rows_are_sorted(spark, tmp_path, monkeyp
     folder, windows = deliver_history(tmp_path), watch_video_tables(monkeypatch, "top_per_key")
     support.assert_same(QUERIES["dim_video"](spark, folder), support.specified(folder, "dim_video"))
     assert 0 < max(table.count() for table, _ in windows) < VIDEOS / 2
+
+
+def test_the_effects_of_a_merge_group_only_contested_keys(spark, tmp_path, monkeypatch):
+    counts, frames = [], type(spark.range(0))
+    group = frames.groupBy
+
+    def counted(table, *keys):
+        if "video_id" in map(str, keys):
+            counts.append(table.count())
+        return group(table, *keys)
+
+    monkeypatch.setattr(frames, "groupBy", counted)
+    folder, job = deliver_history(tmp_path), "silver_upsert_batch"
+    support.assert_same(QUERIES[job](spark, folder), support.specified(folder, job))
+    assert 0 < max(counts) < VIDEOS / 2
