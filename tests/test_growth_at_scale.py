@@ -8,7 +8,7 @@ from tests import support
 from tests.test_shuffle_volume import DAYS, VIDEOS, deliver_history
 from watchlake.catalog import QUERIES
 from watchlake.operators import keyed
-from watchlake.operators.sieve import Sieve
+from watchlake.operators.sieve import Sieve, without_repeats
 from watchlake.plans.gold.refresh import refresh_gold
 from watchlake.plans.silver.queries import import_history
 
@@ -93,3 +93,12 @@ def test_the_effects_of_a_merge_group_only_contested_keys(spark, tmp_path, monke
     folder, job = deliver_history(tmp_path), "silver_upsert_batch"
     support.assert_same(QUERIES[job](spark, folder), support.specified(folder, job))
     assert 0 < max(counts) < VIDEOS / 2
+
+
+def test_many_repeated_keys_draw_few_others_into_the_shuffle(spark, monkeypatch):
+    table = spark.range(70_000).selectExpr("id % 60000 AS video_id", "id AS version")
+    windows = watch_video_tables(monkeypatch, "top_per_key")
+    with support.settings(spark, {keyed.BROADCAST_SETTING: "64000"}):
+        assert without_repeats(table, ["video_id"], ["version"]).count() == 60_000
+    ((shuffled, _),) = windows
+    assert 20_000 <= shuffled.count() < 20_100
