@@ -38,6 +38,20 @@ def watch_video_tables(monkeypatch, name: str) -> list[tuple[DataFrame, tuple]]:
     return calls
 
 
+def watch_shuffles_of_writes(spark, monkeypatch, column: str) -> list[int]:
+    """A list that gets the number of shuffles before each write of a series with ``column``."""
+    counts, frames = [], type(spark.range(0))
+    sort = frames.sortWithinPartitions
+
+    def counted(table, *order):
+        if {column, "ingested_date"} <= set(table.columns):
+            counts.append(support.plan(table).count(" Exchange "))
+        return sort(table, *order)
+
+    monkeypatch.setattr(frames, "sortWithinPartitions", counted)
+    return counts
+
+
 def test_gold_finds_the_copies_in_silver_by_channel(spark, lake, tmp_path, monkeypatch):
     counts = watch_counted_keys(monkeypatch)
     QUERIES["scheduled_monitor"](spark, deliver_history(tmp_path), lake.root)
@@ -102,3 +116,10 @@ def test_many_repeated_keys_draw_few_others_into_the_shuffle(spark, monkeypatch)
         assert without_repeats(table, ["video_id"], ["version"]).count() == 60_000
     ((shuffled, _),) = windows
     assert 20_000 <= shuffled.count() < 20_100
+
+
+def test_one_shuffle_ranks_channel_facts_and_groups_their_days(spark, tmp_path, monkeypatch):
+    shuffles = watch_shuffles_of_writes(spark, monkeypatch, "video_count")
+    QUERIES["gold_build"](spark, deliver_history(tmp_path))
+    # The other one chooses among the copies of a reading.
+    assert shuffles == [2]
