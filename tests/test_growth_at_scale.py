@@ -123,3 +123,15 @@ def test_one_shuffle_ranks_channel_facts_and_groups_their_days(spark, tmp_path,
     QUERIES["gold_build"](spark, deliver_history(tmp_path))
     # The other one chooses among the copies of a reading.
     assert shuffles == [2]
+
+
+def test_top_videos_sort_one_title_per_video(spark, tmp_path, monkeypatch):
+    retitled = [
+        support.video(6_000 + day, "c", "ch", "w", day, video_title=f"t{day}", view_count="999")
+        for day in range(1, DAYS + 1)
+    ]
+    folder = support.deliver(deliver_history(tmp_path), "bronze_videos", retitled)
+    windows = watch_video_tables(monkeypatch, "top_per_key")
+    best = QUERIES["top_videos"](spark, folder)
+    support.assert_same(best, support.specified(folder, "top_videos"))
+    assert max(table.where("video_title IS NOT NULL").count() for table, _ in windows) == 1
