@@ -135,3 +135,9 @@ def test_top_videos_sort_one_title_per_video(spark, tmp_path, monkeypatch):
     best = QUERIES["top_videos"](spark, folder)
     support.assert_same(best, support.specified(folder, "top_videos"))
     assert max(table.where("video_title IS NOT NULL").count() for table, _ in windows) == 1
+
+
+def test_the_growth_mart_is_written_by_the_tasks_that_compute_it(spark, tmp_path, monkeypatch):
+    shuffles = watch_shuffles_of_writes(spark, monkeypatch, "movement")
+    QUERIES["gold_build"](spark, deliver_history(tmp_path))
+    assert shuffles == [1]
