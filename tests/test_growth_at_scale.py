@@ -141,3 +141,12 @@ def test_the_growth_mart_is_written_by_the_tasks_that_compute_it(spark, tmp_path
     shuffles = watch_shuffles_of_writes(spark, monkeypatch, "movement")
     QUERIES["gold_build"](spark, deliver_history(tmp_path))
     assert shuffles == [1]
+
+
+def test_the_ends_of_videos_too_many_to_broadcast_need_no_join(spark, tmp_path, monkeypatch):
+    folder, view = deliver_history(tmp_path), "latest_videos_view"
+    joins = watch_video_tables(monkeypatch, "join_null_safe")
+    with support.settings(spark, {keyed.BROADCAST_SETTING: "1000"}):
+        support.assert_same(QUERIES[view](spark, folder), support.specified(folder, view))
+    # The one join by video gives the shown videos their attributes.
+    assert [table.count() for table, (_, keys, _) in joins if "video_id" in keys] == [VIDEOS]
