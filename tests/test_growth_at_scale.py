@@ -52,6 +52,24 @@ def watch_shuffles_of_writes(spark, monkeypatch, column: str) -> list[int]:
     return counts
 
 
+def video_rows_in_shuffle_joins(spark, tmp_path, monkeypatch, name: str, limit: int) -> int:
+    """Check a query's result under a broadcast limit, and count the rows that its joins shuffle."""
+    strays = [
+        support.video(6_000, "former", "ch", "w", 1),
+        support.video(6_001, "c", "unknown", "x", 1),
+        support.video(6_002, "rival", "unknown", "y", 1),
+    ]
+    folder = support.deliver(deliver_history(tmp_path), "bronze_videos", strays)
+    joins = watch_video_tables(monkeypatch, "join_null_safe")
+    with support.settings(spark, {keyed.BROADCAST_SETTING: str(limit)}):
+        support.assert_same(QUERIES[name](spark, folder), support.specified(folder, name))
+
+    def is_broadcast(table: DataFrame) -> bool:
+        return "broadcast" in support.plan(table, "extended").splitlines()[1]
+
+    return sum(table.count() for table, (other, _, _) in joins if not is_broadcast(other))
+
+
 def test_gold_finds_the_copies_in_silver_by_channel(spark, lake, tmp_path, monkeypatch):
     counts = watch_counted_keys(monkeypatch)
     QUERIES["scheduled_monitor"](spark, deliver_history(tmp_path), lake.root)
@@ -150,3 +168,8 @@ def test_the_ends_of_videos_too_many_to_broadcast_need_no_join(spark, tmp_path,
         support.assert_same(QUERIES[view](spark, folder), support.specified(folder, view))
     # The one join by video gives the shown videos their attributes.
     assert [table.count() for table, (_, keys, _) in joins if "video_id" in keys] == [VIDEOS]
+
+
+def test_video_facts_skip_the_lookup_of_too_many_listings(spark, tmp_path, monkeypatch):
+    shuffled = video_rows_in_shuffle_joins(spark, tmp_path, monkeypatch, "fact_video_stats", 400)
+    assert 0 < shuffled < VIDEOS
