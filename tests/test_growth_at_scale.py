@@ -173,3 +173,8 @@ def test_the_ends_of_videos_too_many_to_broadcast_need_no_join(spark, tmp_path,
 def test_video_facts_skip_the_lookup_of_too_many_listings(spark, tmp_path, monkeypatch):
     shuffled = video_rows_in_shuffle_joins(spark, tmp_path, monkeypatch, "fact_video_stats", 400)
     assert 0 < shuffled < VIDEOS
+
+
+def test_canonical_videos_skip_the_lookup_of_too_many_clients(spark, tmp_path, monkeypatch):
+    shuffled = video_rows_in_shuffle_joins(spark, tmp_path, monkeypatch, "canonical_videos", 96)
+    assert 0 < shuffled < VIDEOS
